@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -42,6 +43,7 @@ NO_RULE_LABEL = "Clear Sky"
 LABELS = tuple(sorted({NO_RULE_LABEL, *(rule.label for rule in RULES)}))
 
 
+@cache
 def first_rule(thresholds: Thresholds) -> Column:
     """The number of the first rule that a record meets, or null if it meets none."""
     return F.coalesce(*(F.when(rule.holds(thresholds), number) for number, rule in enumerate(RULES, 1)))

@@ -36,8 +36,8 @@ def number_text(value: Column) -> Column:
 
 def local_midnight_text(day: Column, zone: str) -> Column:
     """The day's midnight with the offset then in force in ``zone``: ``2016-03-09T00:00:00.000+11:00``."""
-    midnight = F.make_timestamp(F.year(day), F.month(day), F.dayofmonth(day), F.lit(0), F.lit(0), F.lit(0), F.lit(zone))
-    offset = F.unix_date(day).cast("long") * _SECONDS_PER_DAY - F.unix_seconds(midnight)
+    wall_clock = F.unix_date(day).cast("long") * _SECONDS_PER_DAY
+    offset = wall_clock - F.unix_seconds(F.to_utc_timestamp(F.timestamp_seconds(wall_clock), zone))
     minutes = F.floor(F.abs(offset) / 60)
     return F.concat(
         day.cast("string"),

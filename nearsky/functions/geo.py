@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from nearsky.kernels.sphere import EARTH_RADIUS_MILES
 
 
+@cache
 def valid_point(latitude: str = "latitude", longitude: str = "longitude") -> Column:
     """Whether two columns name a point on the globe. False, never null, for null and NaN."""
     return F.coalesce(F.col(latitude).between(-90, 90) & F.col(longitude).between(-180, 180), F.lit(False))
@@ -23,6 +26,19 @@ def _cos_latitude(latitude: Column) -> Column:
     return F.sin(F.radians(90 - F.abs(latitude)))
 
 
+def haversine(latitude: Column, longitude: Column, other_latitude: Column, other_longitude: Column) -> Column:
+    """The haversine of the angle between two points: exactly 0 for one position and 1 for opposite ones."""
+    apart = F.abs(longitude - other_longitude)
+    north = F.sin(F.radians(latitude - other_latitude) / 2)
+    east = F.sin(F.radians(F.least(apart, 360 - apart)) / 2)
+    return F.pow(north, 2) + _cos_latitude(latitude) * _cos_latitude(other_latitude) * F.pow(east, 2)
+
+
+def arc_length(haversine: Column, radius: float = EARTH_RADIUS_MILES) -> Column:
+    """The distance that a haversine stands for. Rounding can leave one just above 1, which counts as 1."""
+    return 2 * radius * F.asin(F.sqrt(F.when(haversine.between(1, 2), 1.0).otherwise(haversine)))
+
+
 def great_circle(
     latitude: Column,
     longitude: Column,
@@ -30,12 +46,8 @@ def great_circle(
     other_longitude: Column,
     radius: float = EARTH_RADIUS_MILES,
 ) -> Column:
-    """The haversine distance, in miles by default: exactly 0 for one position, null if a coordinate is."""
-    apart = F.abs(longitude - other_longitude)
-    north = F.sin(F.radians(latitude - other_latitude) / 2)
-    east = F.sin(F.radians(F.least(apart, 360 - apart)) / 2)
-    haversine = F.pow(north, 2) + _cos_latitude(latitude) * _cos_latitude(other_latitude) * F.pow(east, 2)
-    return 2 * radius * F.asin(F.sqrt(F.when(haversine > 1, 1.0).otherwise(haversine)))
+    """The distance between two points, in miles by default; null if a coordinate is."""
+    return arc_length(haversine(latitude, longitude, other_latitude, other_longitude), radius)
 
 
 def whole_miles(distance: Column) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 MISSING_MARKER = "NA"
 
-_NUMBER_CHARACTERS = "0123456789.-+eE "
+_FOREIGN_TO_NUMBERS = "[^0-9.eE +-]"
 _DAY_PREFIX = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 # RFC 4180. The quantifiers are possessive, so a long or broken line cannot make them backtrack.
@@ -20,21 +20,13 @@ _WELL_QUOTED_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _FIELD_AND_COMMA = rf'\G"?+((?<="){_QUOTED_TEXT}|{_BARE_TEXT})"?,'
 
 
-def evaluated_once(value: Column) -> Column:
-    """``value`` as a new column that filters cannot be pushed through.
-
-    Spark would otherwise copy a costly expression into every later test of it.
-    """
-    return F.explode(F.array(value))
-
-
 def parse_number(text: Column) -> Column:
     """The value of a finite decimal number, with optional sign, exponent and surrounding spaces.
 
     A cast alone would also accept ``NaN``, ``Infinity``, ``0x1p3`` and ``5d``. Screening the
     characters first rules those out, and spares the cast an exception for every ``NA``.
     """
-    numeric = (F.ltrim(text, F.lit(_NUMBER_CHARACTERS)) == "") & (text != "")
+    numeric = ~text.rlike(_FOREIGN_TO_NUMBERS) & (text != "")
     value = F.when(numeric, text).try_cast("double")
     return F.nullif(F.nullif(value, F.lit(math.inf)), F.lit(-math.inf)) + 0.0
 

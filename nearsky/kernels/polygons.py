@@ -40,13 +40,13 @@ def _hemisphere(pole: np.ndarray) -> list[np.ndarray]:
 
 def _clip(ring: list[np.ndarray], inward: np.ndarray) -> list[np.ndarray]:
     """The part of a polygon within the hemisphere around ``inward``."""
-    height = np.array(ring) @ inward
-    outside = height < -_ON_THE_LINE
-    if not outside.any():
+    height = np.dot(ring, inward).tolist()
+    outside = [value < -_ON_THE_LINE for value in height]
+    if not any(outside):
         return ring
     # The corners inside form one run. Turn the ring so that the run comes first.
-    start = np.flatnonzero(~outside & np.roll(outside, 1))[0]
-    ring, height, inside = ring[start:] + ring[:start], np.roll(height, -start), int((~outside).sum())
+    start = next(index for index, lost in enumerate(outside) if outside[index - 1] and not lost)
+    ring, height, inside = ring[start:] + ring[:start], height[start:] + height[:start], outside.count(False)
 
     def crossing(kept: int, lost: int) -> list[np.ndarray]:
         return [_unit(height[kept] * ring[lost] - height[lost] * ring[kept])] if height[kept] > _ON_THE_LINE else []

@@ -44,7 +44,7 @@ def spread_over_year(daily: DataFrame, settings: Settings) -> DataFrame:
 
 def gaps(observations: DataFrame) -> DataFrame:
     """The runs of days without a record that lie between two of a station's records."""
-    covered = records.with_day(observations).where(records.has_station_day()).select(STATION_DAY).distinct()
+    covered = records.dated(observations).select(STATION_DAY).distinct()
     return (
         covered.withColumn("next_day", F.lead("obs_day").over(along_station_days()))
         .select(
@@ -91,7 +91,7 @@ def monthly_climate(daily: DataFrame) -> DataFrame:
 
 def measure_quantiles(observations: DataFrame, percents: Sequence[int]) -> DataFrame:
     """Estimated percentiles of each measure by calendar month, from sketches that merge across tasks."""
-    dated = records.clean(observations).where(F.col("obs_day").isNotNull())
+    dated = records.clean(observations).dropna(subset="obs_day")
     fractions = [percent / 100 for percent in percents]
     summaries = [
         F.struct(

@@ -24,12 +24,23 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     return rows.join(table.withColumnsRenamed(aliases), equal, how).drop(*aliases.values())
 
 
-def broadcast_if_small(table: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
-    """Compute and measure ``table``, and mark it for broadcast only if it is within ``limit`` bytes.
+def size_in_bytes(table: DataFrame) -> int:
+    """Measure a table of flat columns: eight bytes for each row and each value, plus all its text."""
+    texts = [F.sum(F.octet_length(name)) for name, kind in table.dtypes if kind == "string"]
+    rows, *text_bytes = table.agg(F.count("*"), *texts).first()
+    return 8 * rows * (1 + len(table.columns)) + sum(filter(None, text_bytes))
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the measured size of ``table`` is within ``BROADCAST_BYTES``."""
+    return size_in_bytes(table) <= BROADCAST_BYTES
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Compute and measure ``table``, and mark it for broadcast only if it fits. Otherwise its join shuffles.
 
     Spark takes a summary of a large table to be large, and learns better only after it has shuffled
     the other side of the join. Measuring first saves that shuffle.
     """
     table = materialize(table)
-    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})))).first()[0]
-    return F.broadcast(table) if (size or 0) <= limit else table
+    return F.broadcast(table) if fits_broadcast(table) else table

@@ -28,6 +28,7 @@ from nearsky.functions.geo import unit_vector, valid_point
 from nearsky.kernels import kdtree, matching
 from nearsky.kernels.matching import LAYER, STATION_POSITION
 from nearsky.kernels.sphere import EARTH_RADIUS_MILES
+from nearsky.operators.joins import BROADCAST_BYTES, size_in_bytes
 from nearsky.workspace import materialize
 
 # These two bound all that tiling collects and broadcasts: a sample of about a million positions.
@@ -42,8 +43,7 @@ _NO_TILE = -1
 class SearchLimits:
     """How much one broadcast and one task may hold. Limits choose the plan; they never change a result."""
 
-    broadcast_stations: int = 500_000
-    broadcast_name_bytes: int = 32 << 20
+    broadcast_bytes: int = BROADCAST_BYTES
     stations_per_task: int = 250_000
     points_per_task: int = 500_000
 
@@ -107,7 +107,7 @@ class StationSearch:
         if within:
             sites = materialize(sites)
             self._tiles = _tiles_of_whole_layers(sites, limits) or _tiles_by_position(sites, count, limits)
-        elif _fits_broadcast(sites, limits):
+        elif size_in_bytes(sites) <= limits.broadcast_bytes:
             self._broadcast_matches = self._broadcast(sites)
         else:
             self._tiles = _tiles_by_position(sites, count, limits)
@@ -197,11 +197,6 @@ def _layer_number(stations: DataFrame, within: str | None) -> Column:
     return F.unix_date(within) if stations.schema[within].dataType == DateType() else F.col(within).cast("int")
 
 
-def _fits_broadcast(sites: DataFrame, limits: SearchLimits) -> bool:
-    rows, name_bytes = sites.agg(F.count("*"), F.sum(F.octet_length("station"))).first()
-    return rows <= limits.broadcast_stations and (name_bytes or 0) <= limits.broadcast_name_bytes
-
-
 def _tile_count(sites: DataFrame, rows: int, limits: SearchLimits) -> int:
     """A power of two that leaves tiles half full and gives every core some."""
     wanted = max(2 * rows / limits.stations_per_task, 2 * sites.sparkSession.sparkContext.defaultParallelism)

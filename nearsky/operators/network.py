@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nearsky.functions.geo import canonical_longitude, great_circle, unit_vector, valid_point
+from nearsky.functions.geo import arc_length, canonical_longitude, great_circle, haversine, unit_vector, valid_point
 from nearsky.kernels.sphere import degrees_of
 from nearsky.operators.clustering import k_means, nearest_centre
 from nearsky.operators.joins import lookup
@@ -127,20 +127,23 @@ def propose_sites(places: DataFrame, stations: DataFrame, count: int, area: Area
 
     The stations are searched once. Each pick is then one scan, without a shuffle, that returns one row.
     """
-    candidates = places.where(area.holds_point()).select(PLACE_POINT)
-    gaps = materialize(nearest_station(candidates, stations).select(*PLACE_POINT, F.col("distance").alias("gap")))
-    schema = gaps.select(F.lit(0).alias("pick_no"), "*").schema
+    point = F.col("latitude"), F.col("longitude")
+    matched = nearest_station(places.where(area.holds_point()).select(PLACE_POINT), stations)
+    # Haversines sort like distances and are cheaper, so only the picks' are turned into miles.
+    to_station = haversine(*point, F.col("station_latitude"), F.col("station_longitude"))
+    candidates = materialize(matched.select(*PLACE_POINT, to_station.alias("gap")))
 
-    picks = []
+    picks, gap = [], F.col("gap")
     for pick_no in range(1, count + 1):
-        widest = gaps.orderBy(F.desc("gap"), "place_id").first()
+        widest = candidates.withColumn("gap", gap).orderBy(F.desc("gap"), "place_id").first()
         if widest is None or widest.gap == 0:
             break
-        picks.append({"pick_no": pick_no, **widest.asDict()})
-        to_pick = great_circle(F.col("latitude"), F.col("longitude"), F.lit(widest.latitude), F.lit(widest.longitude))
-        gaps = gaps.withColumn("gap", F.least("gap", to_pick))
-    columns = {name: [pick[name] for pick in picks] for name in schema.names}
-    return places.sparkSession.createDataFrame(pa.table(columns), schema)
+        picks.append((pick_no, *widest))
+        gap = F.least(gap, haversine(*point, F.lit(widest.latitude), F.lit(widest.longitude)))
+
+    schema = candidates.select(F.lit(0).alias("pick_no"), "*").schema
+    columns = {name: [pick[index] for pick in picks] for index, name in enumerate(schema.names)}
+    return places.sparkSession.createDataFrame(pa.table(columns), schema).withColumn("gap", arc_length(F.col("gap")))
 
 
 def plan_network(places: DataFrame, sites: int, seed: int) -> DataFrame:

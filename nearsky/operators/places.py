@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearsky.functions.draws import drawn_day
+from nearsky.functions.evaluation import evaluated_once
 from nearsky.functions.geo import valid_point
 from nearsky.operators.joins import lookup
 from nearsky.settings import Settings
@@ -20,7 +21,7 @@ def with_place_key(places: DataFrame) -> DataFrame:
 
 def with_drawn_day(places: DataFrame, settings: Settings, key: str = "place_id") -> DataFrame:
     """Add each place's random day as ``obs_day``."""
-    return places.withColumn("obs_day", drawn_day(F.col(key), settings))
+    return places.withColumn("obs_day", evaluated_once(drawn_day(F.col(key), settings)))
 
 
 def validate(places: DataFrame) -> DataFrame:

@@ -68,7 +68,7 @@ def rule_counts(observations: DataFrame, settings: Settings = STANDARD) -> DataF
         )
         for number, rule in enumerate(RULES, 1)
     ]
-    labelled = records.label(records.clean(observations), settings)
+    labelled = records.label(records.typed(observations), settings)
     return labelled.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
 
 
@@ -175,9 +175,9 @@ def condition_drift(
     coded = report.with_codes(report.assign(places.select(PLACE_POINT), stations, settings), station_codes)
     demand = coded.groupBy(STATION_DAY).agg(F.count("*").alias("lines_per_record"))
 
-    labelled = records.label(records.clean(records.in_drawn_year(observations, settings)), settings)
+    dated = records.dated(records.in_drawn_year(observations, settings))
     station_days = (
-        labelled.where(records.has_station_day())
+        records.label(records.typed(dated), settings)
         .groupBy(STATION_DAY)
         .agg(
             rule_label(F.max_by("rule_no", "record_id")).alias("latest"),

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from datetime import date, timedelta
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nearsky.functions.conditions import first_rule, rule_label
+from nearsky.functions.evaluation import evaluated_once
 from nearsky.functions.measures import MEASURES, READINGS, filled_readings, mid_temperature
 from nearsky.functions.parsing import parse_day, parse_flag, parse_number
 from nearsky.operators.ranking import first_per_group
@@ -42,13 +44,28 @@ def has_station_day() -> Column:
     return F.col("station").isNotNull() & F.col("obs_day").isNotNull()
 
 
+def dated(raw: DataFrame) -> DataFrame:
+    """The raw records that name both a station and a day, with ``obs_day``."""
+    return raw.withColumn("obs_day", evaluated_once(parse_day(F.col("obs_date")))).where(has_station_day())
+
+
+def typed(raw: DataFrame) -> DataFrame:
+    """Turn the measures into numbers, with null as the only kind of missing."""
+    return raw.withColumns({name: _number(name) for name in MEASURES})
+
+
+@cache
+def _number(measure: str) -> Column:
+    return parse_number(F.col(measure))
+
+
 def clean(raw: DataFrame) -> DataFrame:
-    """Add ``obs_day`` and turn the measures into numbers, with null as the only kind of missing."""
-    return with_day(raw).withColumns({name: parse_number(F.col(name)) for name in MEASURES})
+    """Every raw record with typed measures and its ``obs_day``, if it has one."""
+    return typed(with_day(raw))
 
 
 def label(records: DataFrame, settings: Settings = STANDARD) -> DataFrame:
-    """Add ``rain_flag``, ``mid_temp``, ``rule_no`` and ``conditions`` to clean records."""
+    """Add ``rain_flag``, ``mid_temp``, ``rule_no`` and ``conditions`` to typed records."""
     derived = {
         "rain_flag": parse_flag(F.col("rain_today")),
         "mid_temp": mid_temperature(F.col("min_temp"), F.col("max_temp")),
@@ -73,7 +90,7 @@ def daily_history(observations: DataFrame, settings: Settings = STANDARD) -> Dat
     Each column is picked by an aggregate of its own. A caller that reads three columns therefore
     parses and shuffles only those, and a station's repeats collapse before the shuffle.
     """
-    records = label(clean(observations), settings).where(has_station_day())
+    records = label(typed(dated(observations)), settings)
     values = [*RECORD_VALUES, "rain_flag", "mid_temp", "rule_no"]
     latest = records.groupBy(*STATION_DAY).agg(
         F.max("record_id").alias("record_id"),
@@ -89,8 +106,8 @@ def daily_weather(daily: DataFrame, settings: Settings) -> DataFrame:
 
 
 def usable_messages(feed: DataFrame) -> DataFrame:
-    """The clean feed messages that name a station and a day."""
-    return clean(feed).where(has_station_day()).select(*STATION_DAY, "message_id", "received_at", *RECORD_VALUES)
+    """The typed feed messages that name a station and a day."""
+    return typed(dated(feed)).select(*STATION_DAY, "message_id", "received_at", *RECORD_VALUES)
 
 
 def newest_messages(messages: DataFrame) -> DataFrame:

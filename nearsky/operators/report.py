@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nearsky.functions.formatting import decimal_text, local_midnight_text, number_text, position_text, round_coordinate
 from nearsky.operators import records
-from nearsky.operators.joins import lookup
+from nearsky.operators.joins import fits_broadcast, lookup
 from nearsky.operators.nearest import nearest_station
 from nearsky.operators.places import PLACE_POINT, with_drawn_day, with_place_key
 from nearsky.operators.ranking import first_per_group
 from nearsky.operators.records import STATION_DAY
 from nearsky.operators.sampling import sample_exact
 from nearsky.settings import STANDARD, Settings
+from nearsky.workspace import materialize
 
 
 def assign(places: DataFrame, stations: DataFrame, settings: Settings = STANDARD, how: str = "inner") -> DataFrame:
@@ -29,10 +31,10 @@ def collapse_keys(assigned: DataFrame, tie_break: Sequence[str]) -> DataFrame:
     return first_per_group(assigned, ["place_key", keyless], ["distance", *tie_break])
 
 
-def reportable_records(observations: DataFrame, settings: Settings = STANDARD, keep: Sequence[str] = ()) -> DataFrame:
-    """The station, day and weather of every raw record that has a station and a day; repeats stay."""
-    labelled = records.label(records.clean(observations), settings).where(records.has_station_day())
-    return labelled.select(*keep, *STATION_DAY, *records.weather(settings), *records.filled_flags())
+def reportable_records(dated: DataFrame, settings: Settings = STANDARD) -> DataFrame:
+    """The id, station, day and weather of dated raw records; repeats stay."""
+    labelled = records.label(records.typed(dated), settings)
+    return labelled.select("record_id", *STATION_DAY, *records.weather(settings), *records.filled_flags())
 
 
 def with_codes(rows: DataFrame, station_codes: DataFrame) -> DataFrame:
@@ -40,14 +42,27 @@ def with_codes(rows: DataFrame, station_codes: DataFrame) -> DataFrame:
     return rows.join(station_codes.select("station", "code"), "station")
 
 
-def borrow(assigned: DataFrame, reportable: DataFrame, station_codes: DataFrame) -> DataFrame:
+def borrow(
+    assigned: DataFrame,
+    observations: DataFrame,
+    station_codes: DataFrame,
+    settings: Settings = STANDARD,
+    key: str = "place_id",
+) -> DataFrame:
     """One row per assigned place, code row of its station and record of its station-day.
 
     A busy station multiplies its places by its repeated records. That join comes last, so that its
     output is never shuffled, and the random day spreads such a station over a year's worth of keys.
+    If the places are few enough to broadcast, the history is not shuffled at all, and only the
+    records that they borrow are parsed.
     """
-    rounded = assigned.withColumns({name: round_coordinate(F.col(name)) for name in ("latitude", "longitude")})
-    return with_codes(rounded, station_codes).join(reportable, STATION_DAY)
+    position = [round_coordinate(F.col(name)).alias(name) for name in ("latitude", "longitude")]
+    wanted = materialize(with_codes(assigned.select(key, *STATION_DAY, *position), station_codes))
+    dated = records.dated(records.in_drawn_year(observations, settings))
+    if fits_broadcast(wanted):
+        dated = dated.join(F.broadcast(wanted.select(STATION_DAY)), STATION_DAY, "left_semi")
+        wanted = F.broadcast(wanted)
+    return reportable_records(dated, settings).join(wanted, STATION_DAY)
 
 
 def full_report(
@@ -58,8 +73,7 @@ def full_report(
     settings: Settings = STANDARD,
 ) -> DataFrame:
     """The typed report rows of every place, each with the ``record_id`` that it borrows."""
-    reportable = reportable_records(records.in_drawn_year(observations, settings), settings, keep=["record_id"])
-    return borrow(assign(places.select(PLACE_POINT), stations, settings), reportable, station_codes)
+    return borrow(assign(places.select(PLACE_POINT), stations, settings), observations, station_codes, settings)
 
 
 def sampled_report(
@@ -73,7 +87,7 @@ def sampled_report(
     """The typed report rows of a sample of ``size`` places, one place per key."""
     sample = sample_exact(with_place_key(places).select(*PLACE_POINT, "place_key"), size, settings.seed)
     assigned = collapse_keys(assign(sample, stations, settings), ["place_id"])
-    return borrow(assigned, reportable_records(records.in_drawn_year(observations, settings), settings), station_codes)
+    return borrow(assigned, observations, station_codes, settings)
 
 
 def keyed_report(
@@ -87,23 +101,24 @@ def keyed_report(
     keyed = with_place_key(places).select("place_key", "latitude", "longitude")
     collapsed = collapse_keys(nearest_station(keyed, stations), ["latitude", "longitude"])
     assigned = with_drawn_day(collapsed, settings, key="place_key")
-    return borrow(assigned, reportable_records(records.in_drawn_year(observations, settings), settings), station_codes)
+    return borrow(assigned, observations, station_codes, settings, key="place_key")
 
 
-def record_text(settings: Settings) -> list[Column]:
+@cache
+def record_text(settings: Settings) -> tuple[Column, ...]:
     """The time, label and readings of a reportable record as they are printed.
 
     A computed temperature always has a decimal point. That tells it apart from the default.
     """
     temperature = F.col("temperature")
     temperature_text = F.when(F.col("temperature_filled"), number_text(temperature)).otherwise(decimal_text(temperature))
-    return [
+    return (
         local_midnight_text(F.col("obs_day"), settings.zone).alias("local_time"),
         F.col("conditions"),
         temperature_text.alias("temperature"),
         number_text(F.col("pressure")).alias("pressure"),
         number_text(F.col("humidity")).alias("humidity"),
-    ]
+    )
 
 
 def render(report: DataFrame, settings: Settings = STANDARD, keep: Sequence[str] = ()) -> DataFrame:
@@ -117,7 +132,7 @@ def line_counts(assigned: DataFrame, observations: DataFrame, station_codes: Dat
 
     Summaries of the report start here, so they never have to produce its multiplied rows.
     """
-    dated = records.with_day(records.in_drawn_year(observations, settings)).where(records.has_station_day())
+    dated = records.dated(records.in_drawn_year(observations, settings))
     record_counts = dated.groupBy(STATION_DAY).agg(F.count("*").alias("records"))
     code_counts = station_codes.dropna(subset="station").groupBy("station").agg(F.count("*").alias("code_rows"))
     counted = lookup(lookup(assigned, code_counts, ["station"], "left"), record_counts, STATION_DAY, "left")

@@ -14,7 +14,7 @@ from nearsky.kernels import polygons
 from nearsky.operators.nearest import SearchLimits, StationSearch, usable_stations
 from nearsky.workspace import materialize
 
-_FIRST_RIVALS = 20
+_RIVALS_PER_SEARCH = 16
 _TOLERANCE_MILES = 1e-6
 _OUTLINE_DECIMALS = 9
 _SITE = ["owner", "site_latitude", "site_longitude"]
@@ -25,7 +25,7 @@ def service_areas(stations: DataFrame, limits: SearchLimits = SearchLimits()) ->
 
     Each cell is first drawn against its nearest positions only. A cell is convex, so it is exact as
     soon as none of its corners is nearer to another position. Cells that fail this test take on the
-    positions found as further rivals and are drawn again; few need more than two passes.
+    positions found as further rivals and are drawn again. Only those at the edge of the network need many passes.
 
     Returns:
         ``station`` (the lowest name at the position), ``latitude``, ``longitude``, ``area_sq_miles``,
@@ -38,11 +38,11 @@ def service_areas(stations: DataFrame, limits: SearchLimits = SearchLimits()) ->
     # Two points of one station are rivals too, so the search sees each position under a name of its own.
     named = sites.select(F.concat_ws(" ", "latitude", "longitude").alias("station"), "latitude", "longitude")
 
-    nearby = StationSearch(named, count=_FIRST_RIVALS + 1, limits=limits).with_matches(sites)
-    rivals = F.transform(F.slice("matches", 2, _FIRST_RIVALS), _position_of)
-    open_cells = nearby.select("owner", "latitude", "longitude", rivals).toDF(*_SITE, "rivals")
+    search = StationSearch(named, count=_RIVALS_PER_SEARCH, limits=limits)
+    rivals = F.transform(F.slice("matches", 2, _RIVALS_PER_SEARCH), _position_of)
+    open_cells = search.with_matches(sites).select("owner", "latitude", "longitude", rivals).toDF(*_SITE, "rivals")
 
-    search, finished = StationSearch(named, limits=limits), []
+    finished = []
     while not finished or not open_cells.isEmpty():
         tested = materialize(_with_intruders(_draw(open_cells), search))
         finished.append(tested.where(F.size("intruders") == 0))
@@ -70,7 +70,9 @@ def _draw(cells: DataFrame) -> DataFrame:
     def draw_cells(latitude: pa.Array, longitude: pa.Array, rivals: pa.Array) -> pa.Array:
         return pa.array(map(polygons.cell, latitude.to_pylist(), longitude.to_pylist(), rivals.to_pylist()), shape)
 
-    drawn = cells.withColumn("cell", draw_cells("site_latitude", "site_longitude", "rivals"))
+    # A cell is much work for so small a row, so sizing tasks by bytes would leave most cores idle.
+    spread = cells.repartition(cells.sparkSession.sparkContext.defaultParallelism, *_SITE)
+    drawn = spread.withColumn("cell", draw_cells("site_latitude", "site_longitude", "rivals"))
     return drawn.select(*cells.columns, "cell.*")
 
 
@@ -81,11 +83,14 @@ def _with_intruders(cells: DataFrame, search: StationSearch) -> DataFrame:
     cell = F.when(F.coalesce("corner_no", F.lit(0)) == 0, F.struct("rivals", "corners", "area"))
     probes = search.with_matches(corners.select(*_SITE, cell.alias("cell"), "corner.*"))
 
-    nearest = F.get("matches", 0)
     own_distance = great_circle(*map(F.col, ("latitude", "longitude", "site_latitude", "site_longitude")))
-    intruder = F.when(nearest["distance"] < own_distance - _TOLERANCE_MILES, _position_of(nearest))
-    tested = probes.groupBy(_SITE).agg(F.any_value("cell", True).alias("cell"), F.collect_set(intruder).alias("found"))
-    return tested.select(*_SITE, "cell.*", F.array_except("found", "cell.rivals").alias("intruders"))
+    nearer = F.filter("matches", lambda match: match["distance"] < F.col("own_distance") - _TOLERANCE_MILES)
+    tested = (
+        probes.withColumn("own_distance", own_distance)
+        .groupBy(_SITE)
+        .agg(F.any_value("cell", True).alias("cell"), F.collect_list(F.transform(nearer, _position_of)).alias("found"))
+    )
+    return tested.select(*_SITE, "cell.*", F.array_except(F.flatten("found"), "cell.rivals").alias("intruders"))
 
 
 def _well_known_text(corners: Column) -> Column:

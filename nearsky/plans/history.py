@@ -14,7 +14,7 @@ _PERCENTILES = (1, 25, 50, 75, 99)
 
 
 def _labelled(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    return records.label(records.clean(Tables(spark, data_dir)["observations"]), settings)
+    return records.label(records.typed(Tables(spark, data_dir)["observations"]), settings)
 
 
 def _daily(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:

@@ -85,7 +85,7 @@ def station_day_join(spark: SparkSession, data_dir: str, *, settings: Settings =
     """Trace the report back to its source: the raw records of every place's station on its day."""
     tables = Tables(spark, data_dir)
     assigned = report.assign(tables["places"].select(PLACE_POINT), tables["stations"], settings)
-    raw = records.with_day(records.in_drawn_year(tables["observations"], settings))
+    raw = records.dated(records.in_drawn_year(tables["observations"], settings))
     return assigned.join(raw, STATION_DAY).select("place_id", "record_id", *STATION_DAY, *RECORD_VALUES)
 
 
@@ -94,7 +94,7 @@ def export_coded_history(
 ) -> DataFrame:
     """Export the stations' whole history under their airport codes, printed as in the report."""
     tables = Tables(spark, data_dir)
-    history = report.reportable_records(tables["observations"], settings, keep=["record_id"])
+    history = report.reportable_records(records.dated(tables["observations"]), settings)
     coded = report.with_codes(history, tables["station_codes"])
     lines = materialize(coded.select("record_id", "code", *report.record_text(settings)))
     write_report(lines.drop("record_id"), output or new_folder(spark, "coded-history"))

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearsky.functions import draws, formatting, geo
-from nearsky.functions.conditions import RULES
+from nearsky.functions.conditions import NO_RULE_LABEL, RULES
+from nearsky.functions.evaluation import evaluated_once
 from nearsky.functions.measures import MEASURES, READINGS, or_default
 from nearsky.functions.parsing import parse_number
 from nearsky.operators import records, report
@@ -23,7 +24,7 @@ _BOTH_POINTS = ["place_latitude", "place_longitude", "station_latitude", "statio
 
 
 def _labelled(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    return records.label(records.clean(Tables(spark, data_dir)["observations"]), settings)
+    return records.label(records.typed(Tables(spark, data_dir)["observations"]), settings)
 
 
 def _raw_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,8 +106,8 @@ def threshold_predicates(spark: SparkSession, data_dir: str, *, settings: Settin
 
 def default_condition(spark: SparkSession, data_dir: str, *, settings: Settings = STANDARD) -> DataFrame:
     """List the records that meet no rule and fall back on Clear Sky, with the sunshine that let them through."""
-    unruled = _labelled(spark, data_dir, settings).where(F.col("rule_no").isNull())
-    return unruled.select("record_id", "station", "sunshine", "conditions")
+    labelled = _labelled(spark, data_dir, settings).withColumn("conditions", evaluated_once(F.col("conditions")))
+    return labelled.where(F.col("conditions") == NO_RULE_LABEL).select("record_id", "station", "sunshine", "conditions")
 
 
 def average_temperature(spark: SparkSession, data_dir: str, *, settings: Settings = STANDARD) -> DataFrame:

@@ -14,6 +14,8 @@ RECOMMENDED = {
     "spark.sql.files.openCostInBytes": "512k",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One job compiles more classes than the default cache holds, and a stream needs them again in every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 

@@ -13,8 +13,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from nearsky.functions.evaluation import evaluated_once
 from nearsky.functions.geo import valid_point
-from nearsky.functions.parsing import MISSING_MARKER, evaluated_once, field_text, parse_day, parse_number, split_fields
+from nearsky.functions.parsing import MISSING_MARKER, field_text, parse_day, parse_number, split_fields
 from nearsky.operators import records
 from nearsky.operators.joins import broadcast_if_small, lookup
 from nearsky.operators.places import with_place_key
@@ -94,7 +95,9 @@ def bind_by_name(lines: DataFrame, headers: Mapping[str, str]) -> DataFrame:
 
 
 def _with_typed_point(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({name: parse_number(F.col(name)) for name in ("latitude", "longitude")})
+    for name in ("latitude", "longitude"):
+        rows = rows.withColumn(name, evaluated_once(parse_number(F.col(name))))
+    return rows
 
 
 def scan_observations(lines: DataFrame) -> DataFrame:

@@ -40,8 +40,7 @@ class PlaceReport(StreamJob):
         super().__init__(places.sparkSession, folder)
         self._places = with_drawn_day(places.select(PLACE_POINT), settings)
         self._search = StationSearch(stations)
-        self._reportable = report.reportable_records(records.in_drawn_year(observations, settings), settings)
-        self._station_codes, self._settings = station_codes, settings
+        self._observations, self._station_codes, self._settings = observations, station_codes, settings
 
     def writers(self) -> dict[str, DataStreamWriter]:
         return {"report": self._places.writeStream.foreachBatch(self.once_per_batch(self._write))}
@@ -53,7 +52,7 @@ class PlaceReport(StreamJob):
         return files.read_parquet_if_present(self.spark, f"{self.folder}/{table}", self._SCHEMA)
 
     def _write(self, batch: DataFrame, batch_id: int) -> None:
-        rows = report.borrow(self._search.join(batch), self._reportable, self._station_codes)
+        rows = report.borrow(self._search.join(batch), self._observations, self._station_codes, self._settings)
         table = f"records/batch={batch_id}"
         report.render(rows, self._settings, keep=["place_id"]).write.mode("overwrite").parquet(f"{self.folder}/{table}")
         write_report(self._read(table).select(FIELDS), f"{self.folder}/report/batch={batch_id}")
