@@ -51,12 +51,12 @@ class Tree(NamedTuple):
 def split(position: np.ndarray, leaves: int) -> np.ndarray:
     """Halve points along their widest axis until there are ``leaves`` equal lines of row numbers."""
     members = np.resize(np.arange(len(position)), (1, leaves * -(-len(position) // leaves)))
-    axes = np.ascontiguousarray(position.T)
     while len(members) < leaves:
-        values = axes[:, members]
-        widest = values[np.ptp(values, axis=2).argmax(axis=0), np.arange(len(members))]
         half = members.shape[1] // 2
-        members = np.take_along_axis(members, np.argpartition(widest, half, axis=1), axis=1).reshape(-1, half)
+        # A few points of each line are enough to tell its widest axis.
+        probes = position.take(members[:, :: max(1, half // 8)].T, axis=0)
+        values = position.take(3 * members + np.ptp(probes, axis=0).argmax(axis=1)[:, None])
+        members = np.take_along_axis(members, np.argpartition(values, half, axis=1), axis=1).reshape(-1, half)
     return members
 
 

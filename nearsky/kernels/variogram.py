@@ -42,10 +42,21 @@ def fit(miles: np.ndarray, semivariance: np.ndarray, pairs: np.ndarray) -> Vario
     return Variogram(*map(float, best))
 
 
-def krige(
+def krige(model: Variogram, used: np.ndarray, *columns: np.ndarray) -> np.ndarray:
+    """A line of estimates and a line of their standard deviations, for places with ``used`` stations each.
+
+    ``columns`` are the latitude, longitude, miles and reading of those stations, place after place.
+    """
+    starts, results = np.cumsum(used) - used, np.zeros((2, len(used)))
+    for count in np.unique(used[used > 0]):
+        rows = starts[used == count, None] + np.arange(count)
+        results[:, used == count] = _solve(model, *(values[rows] for values in columns))
+    return results
+
+
+def _solve(
     model: Variogram, latitude: np.ndarray, longitude: np.ndarray, miles: np.ndarray, value: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Estimates and their standard deviations. Each argument has one line per place and one column per station."""
     places, count = value.shape
     position = unit_vectors(latitude, longitude)
     system = np.ones((places, count + 1, count + 1))

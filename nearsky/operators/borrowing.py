@@ -15,8 +15,8 @@ from nearsky.operators.history import along_station_days, spread_over_year
 from nearsky.operators.nearest import StationSearch, nearest_station, usable_stations
 from nearsky.operators.network import Area
 from nearsky.operators.places import PLACE_POINT, with_drawn_day
-from nearsky.operators.records import STATION_DAY, WEATHER, daily_weather
-from nearsky.operators.report import assign
+from nearsky.operators.records import STATION_DAY, WEATHER, daily_weather, filled_flags, weather
+from nearsky.operators.report import assign, with_rounded_point
 from nearsky.settings import STANDARD, Settings
 from nearsky.workspace import materialize
 
@@ -60,12 +60,23 @@ def on_latest_earlier_day(
 
 
 def from_nearest_reporting_station(
-    places: DataFrame, stations: DataFrame, daily: DataFrame, settings: Settings = STANDARD
+    places: DataFrame, stations: DataFrame, station_days: DataFrame, settings: Settings = STANDARD
+) -> DataFrame:
+    """Give each place the ``station_days`` row of the nearest station that has one for its day, however far away."""
+    reporting = materialize(station_days.join(usable_stations(stations).distinct(), "station"))
+    return nearest_station(with_drawn_day(places.select(PLACE_POINT), settings), reporting, within="obs_day")
+
+
+def complete_report(
+    places: DataFrame, stations: DataFrame, daily: DataFrame, station_codes: DataFrame, settings: Settings = STANDARD
 ) -> DataFrame:
-    """Give each place the record of the nearest station that reported on its day, however far away."""
-    reporting = daily_weather(daily, settings).join(usable_stations(stations).distinct(), "station")
-    matched = nearest_station(with_drawn_day(places.select(PLACE_POINT), settings), reporting, within="obs_day")
-    return matched.select("place_id", "obs_day", "station", "distance", *WEATHER)
+    """Typed report rows, one per place: from the nearest station that has a code and reported on the place's day.
+
+    A station with several codes goes by the lowest.
+    """
+    codes = station_codes.where(F.col("code") != "").groupBy("station").agg(F.min("code").alias("code"))
+    station_days = daily.select(*STATION_DAY, *weather(settings), *filled_flags())
+    return with_rounded_point(from_nearest_reporting_station(places, stations.join(codes, "station"), station_days, settings))
 
 
 def day_series(

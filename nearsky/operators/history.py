@@ -42,11 +42,24 @@ def spread_over_year(daily: DataFrame, settings: Settings) -> DataFrame:
     return offsets.select(*daily.columns, F.date_add("_from", "_offset").alias("calendar_day"))
 
 
+def covered_days(observations: DataFrame) -> DataFrame:
+    """Each station-day that has a record, once. The days cross the network as bits, 64 to a row."""
+    day = F.unix_date("obs_day")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), day.bitwiseAND(63))
+    words = records.dated(observations).groupBy("station", day.bitwiseAND(~63).alias("start")).agg(F.bit_or(bit).alias("bits"))
+    return (
+        words.repartition("station")
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(63))))
+        .where(F.bit_get("bits", "offset") == 1)
+        .select("station", F.date_from_unix_date(F.col("start") + F.col("offset")).alias("obs_day"))
+    )
+
+
 def gaps(observations: DataFrame) -> DataFrame:
     """The runs of days without a record that lie between two of a station's records."""
-    covered = records.dated(observations).select(STATION_DAY).distinct()
     return (
-        covered.withColumn("next_day", F.lead("obs_day").over(along_station_days()))
+        covered_days(observations)
+        .withColumn("next_day", F.lead("obs_day").over(along_station_days()))
         .select(
             "station",
             F.date_add("obs_day", 1).alias("gap_start"),

@@ -11,12 +11,15 @@ from nearsky.functions.geo import valid_point
 from nearsky.functions.measures import plausible
 from nearsky.kernels import variogram
 from nearsky.kernels.variogram import Variogram
+from nearsky.operators.joins import broadcast_if_small
 from nearsky.operators.nearest import StationSearch
 from nearsky.operators.network import station_points
 from nearsky.operators.records import STATION_DAY
 from nearsky.workspace import materialize
 
 _MAX_THINNINGS = 40
+# Gives a station at the very point a finite, overwhelming weight.
+_LEAST_SQUARED_MILES = 1e-12
 
 
 def located_temperatures(daily: DataFrame, stations: DataFrame) -> DataFrame:
@@ -43,9 +46,8 @@ def empirical_variogram(temperatures: DataFrame) -> DataFrame:
         .distinct()
     )
     readings = temperatures.select(*STATION_DAY, "mid_temp")
-    pairs = links.join(readings.toDF("first", "obs_day", "here"), "first").join(
-        readings.toDF("second", "obs_day", "there"), ["second", "obs_day"]
-    )
+    firsts = readings.toDF("first", "obs_day", "here").join(broadcast_if_small(links), "first")
+    pairs = firsts.join(readings.toDF("second", "obs_day", "there").hint("merge"), ["second", "obs_day"])
     return pairs.groupBy(F.floor(F.log2(F.col("distance") + 1)).cast("int").alias("band_no")).agg(
         F.avg("distance").alias("mean_distance"),
         (F.avg(F.pow(F.col("here") - F.col("there"), 2)) / 2).alias("semivariance"),
@@ -66,23 +68,51 @@ def krige(points: DataFrame, temperatures: DataFrame, model: Variogram | None, c
     deviation of a reading taken at the point. Without a model the estimate is the stations' plain
     mean and the uncertainty is null; without a station both are null.
     """
-    weighting = model or Variogram(nugget=1.0, slope=0.0, exponent=1.0)
-    fields = ("station_latitude", "station_longitude", "distance", "mid_temp")
-
-    @F.arrow_udf("temperature double, uncertainty double")
-    def estimate(matches: pa.Array) -> pa.Array:
-        used, stations = matches.value_lengths().to_numpy(), matches.flatten()
-        starts, results = np.cumsum(used) - used, np.zeros((2, len(used)))
-        for size in np.unique(used[used > 0]):
-            rows = starts[used == size, None] + np.arange(size)
-            results[:, used == size] = variogram.krige(weighting, *(stations.field(name).to_numpy()[rows] for name in fields))
-        return pa.StructArray.from_arrays([pa.array(line, mask=used == 0) for line in results], ["temperature", "uncertainty"])
-
     matched = StationSearch(temperatures, count, within="obs_day").with_matches(points.where(valid_point()))
-    return matched.withColumn("estimate", estimate("matches")).select(
+    return _with_estimate(matched, model).select(
         *points.columns,
         F.size("matches").alias("stations_used"),
         F.get("matches", 0)["distance"].alias("nearest_distance"),
         "estimate.temperature",
         F.when(F.lit(model is not None), F.col("estimate.uncertainty")).alias("uncertainty"),
     )
+
+
+def leave_one_out_errors(temperatures: DataFrame, model: Variogram | None, count: int) -> DataFrame:
+    """Estimate every station-day from its ``count`` nearest other stations, and give each method's errors."""
+    targets = temperatures.withColumnsRenamed({"station": "origin", "mid_temp": "observed"})
+    matched = StationSearch(temperatures, count + 1, within="obs_day").with_matches(targets)
+    others = F.slice(F.filter("matches", lambda match: match["station"] != F.col("origin")), 1, count)
+
+    stations = [F.get("matches", index) for index in range(count)]
+    weights = [F.coalesce(1 / (station["distance"] ** 2 + _LEAST_SQUARED_MILES), F.lit(0.0)) for station in stations]
+    weighted = (F.coalesce(weight * station["mid_temp"], F.lit(0.0)) for weight, station in zip(weights, stations))
+    estimates = _with_estimate(matched.withColumn("matches", others), model).select(
+        "observed",
+        stations[0]["mid_temp"].alias("nearest"),
+        F.try_divide(sum(weighted), sum(weights)).alias("inverse_distance"),
+        F.col("estimate.temperature").alias("kriging"),
+    )
+    error = F.col("estimate") - F.col("observed")
+    return (
+        estimates.unpivot("observed", None, "method", "estimate")
+        .groupBy("method")
+        .agg(
+            F.count("estimate").alias("station_days"),
+            F.avg(F.abs(error)).alias("mean_absolute_error"),
+            F.sqrt(F.avg(error * error)).alias("rmse"),
+        )
+    )
+
+
+def _with_estimate(matched: DataFrame, model: Variogram | None) -> DataFrame:
+    weighting = model or Variogram(nugget=1.0, slope=0.0, exponent=1.0)
+
+    @F.arrow_udf("temperature double, uncertainty double")
+    def krige_batch(matches: pa.Array) -> pa.Array:
+        used, stations = matches.value_lengths().to_numpy(), matches.flatten()
+        columns = (stations.field(name).to_numpy() for name in ("station_latitude", "station_longitude", "distance", "mid_temp"))
+        results = [pa.array(values, mask=used == 0) for values in variogram.krige(weighting, used, *columns)]
+        return pa.StructArray.from_arrays(results, ["temperature", "uncertainty"])
+
+    return matched.withColumn("estimate", krige_batch("matches"))

@@ -104,8 +104,8 @@ def _bent(value: Column, knots: Sequence[float]) -> list[Column]:
     return [value.isNull().cast("double"), F.least(value - knots[0], zero), *hinges]
 
 
-def _with_day_features(daily: DataFrame, use_sunshine: bool) -> DataFrame:
-    """Add ``features``, made from a day's own readings and its time of year."""
+def _with_day_features(daily: DataFrame, keep: Sequence[str], use_sunshine: bool) -> DataFrame:
+    """The columns ``keep`` and ``features`` made from a day's own readings and its time of year, cheap to reread."""
     inputs = {
         "_range": (_sound("max_temp") - _sound("min_temp"), [6, 10, 14]),
         "_warmth": (_sound("max_temp"), [25]),
@@ -117,9 +117,9 @@ def _with_day_features(daily: DataFrame, use_sunshine: bool) -> DataFrame:
     }
     if use_sunshine:
         inputs["_sunshine"] = (_sound("sunshine"), [4, 9])
+    screened = materialize(daily.select(*keep, *(value.alias(name) for name, (value, _) in inputs.items())))
     features = [feature for name, (_, knots) in inputs.items() for feature in _bent(F.col(name), knots)]
-    screened = daily.withColumns({name: value for name, (value, _) in inputs.items()})
-    return screened.select(*daily.columns, F.array(*features, *_season()).alias("features"))
+    return screened.select(*keep, F.array(*features, *_season()).alias("features"))
 
 
 def _scored(estimator: LinearRegression | LogisticRegression, training: DataFrame, rows: DataFrame) -> DataFrame:
@@ -138,7 +138,7 @@ def _within(value: Column, lowest: float, highest: float) -> Column:
 
 def learn_sunshine(daily: DataFrame, held_out_from: date) -> DataFrame:
     """Predict sunshine from a day's other readings, for the days that lack it and for all held-out days."""
-    days = materialize(_with_day_features(daily, use_sunshine=False).select(*STATION_DAY, "sunshine", "features"))
+    days = _with_day_features(daily, [*STATION_DAY, "sunshine"], use_sunshine=False)
     held_out = F.col("obs_day") >= held_out_from
     training = days.where(~held_out & plausible("sunshine")).withColumnRenamed("sunshine", "label")
     wanted = days.where(held_out | F.col("sunshine").isNull())
@@ -154,7 +154,7 @@ def predict_rain(daily: DataFrame, held_out_from: date) -> DataFrame:
     """
     consecutive = F.lead("obs_day").over(along_station_days()) == F.date_add("obs_day", 1)
     labelled = daily.withColumn("rained", F.when(consecutive, F.lead("rain_flag").over(along_station_days())))
-    days = materialize(_with_day_features(labelled, use_sunshine=True).select(*STATION_DAY, "rained", "features"))
+    days = _with_day_features(labelled, [*STATION_DAY, "rained"], use_sunshine=True)
 
     known = (F.col("obs_day") < held_out_from - timedelta(days=1)) & F.col("rained").isNotNull()
     training = days.where(known).withColumnRenamed("rained", "label")
@@ -179,11 +179,11 @@ def learn_place_temperature(
     The drawn year is left out of the training, so ``borrowed`` is a fair test of ``predicted``.
     """
     temperatures = materialize(daily.where(F.col("mid_temp").isNotNull()).select(*STATION_DAY, "mid_temp"))
-    sound = F.col("mid_temp").between(*PLAUSIBLE_RANGES["max_temp"])
+    possible = PLAUSIBLE_RANGES["max_temp"]
     training = (
-        temperatures.where((F.year("obs_day") != settings.year) & sound)
+        temperatures.where(F.year("obs_day") != settings.year)
         .join(station_points(stations), "station")
-        .select(F.col("mid_temp").alias("label"), _position_features().alias("features"))
+        .select(_within(F.col("mid_temp"), *possible).alias("label"), _position_features().alias("features"))
     )
     wanted = (
         assign(places.select(PLACE_POINT), stations, settings)
@@ -191,5 +191,5 @@ def learn_place_temperature(
         .withColumn("features", _position_features())
     )
     scored = _scored(LinearRegression(solver="normal", regParam=_RIDGE), training, wanted)
-    degrees = _within(F.col("score"), *PLAUSIBLE_RANGES["max_temp"])
+    degrees = _within(F.col("score"), *possible)
     return scored.select("place_id", "obs_day", F.col("mid_temp").alias("borrowed"), degrees.alias("predicted"))

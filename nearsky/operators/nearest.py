@@ -20,7 +20,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DateType, DoubleType, StructField, StructType
 
@@ -34,6 +34,8 @@ from nearsky.workspace import materialize
 # These two bound all that tiling collects and broadcasts: a sample of about a million positions.
 _MAX_TILES = 1 << 15
 _SAMPLE_PER_TILE = 32
+# Beyond this, a partition takes several searches in turn.
+_MAX_PARTITIONS = 100_000
 
 _POINT_POSITION = ("_latitude", "_longitude", LAYER)
 _NO_TILE = -1
@@ -77,6 +79,7 @@ class StationSearch:
 
     Args:
         stations: ``station``, ``latitude``, ``longitude`` and any readings to carry to the points.
+            They are measured before they are used, so materialize them if they are costly.
         count: How many different names to find for each point.
         within: A date or integer column of both sides. A point then only matches rows with its own value.
         slack: Accept a station up to this many times as far as the nearest, in return for less work.
@@ -105,7 +108,6 @@ class StationSearch:
 
         self._tiles = self._broadcast_matches = None
         if within:
-            sites = materialize(sites)
             self._tiles = _tiles_of_whole_layers(sites, limits) or _tiles_by_position(sites, count, limits)
         elif size_in_bytes(sites) <= limits.broadcast_bytes:
             self._broadcast_matches = self._broadcast(sites)
@@ -120,9 +122,11 @@ class StationSearch:
         """
         if how not in ("inner", "left"):
             raise ValueError(f"how must be 'inner' or 'left', not {how!r}")
-        spread = F.posexplode if how == "inner" else F.posexplode_outer
-        matched = self.with_matches(points.where(valid_point()) if how == "inner" else points)
-        rows = matched.select(*points.columns, spread("matches").alias("_index", "_match"))
+        matched = self.with_matches(points)
+        # Before an inner explode Spark tests for empty arrays, and it would run the search again to do so.
+        rows = matched.select(*points.columns, F.posexplode_outer("matches").alias("_index", "_match"))
+        if how == "inner":
+            rows = rows.dropna(subset="_index")
         return rows.select(*points.columns, (F.col("_index") + 1).alias("station_rank"), "_match.*")
 
     def with_matches(self, points: DataFrame) -> DataFrame:
@@ -156,27 +160,39 @@ class StationSearch:
 
     def _search_tiles(self, routed: DataFrame) -> DataFrame:
         count, slack = self._count, self._slack
-        task = ["_tile", "_shard"]
-        internal = [*task, *_POINT_POSITION]
+        internal = ["_task", *_POINT_POSITION]
 
         def search_tile(points: pa.Table, stations: pa.Table) -> pa.Table:
-            stations = stations.drop_columns(task).combine_chunks()
+            stations = stations.drop_columns("_task").combine_chunks()
             tree = matching.index(stations, count)
             batches = points.select(_POINT_POSITION).to_batches(max_chunksize=16_384)
             found = (matching.nearest(tree, matching.points_of(*batch.columns), count, slack) for batch in batches)
             matches = pa.chunked_array([matching.match_lists(stations, *result) for result in found])
             return points.drop_columns(internal).append_column("matches", matches)
 
-        # One row per tile, so _MAX_TILES bounds this broadcast.
-        needed = F.ceil(F.count("*") / self._limits.points_per_task).alias("_shards")
-        shards = F.broadcast(routed.groupBy("_tile").agg(needed))
-        points = routed.join(shards, "_tile").withColumn("_shard", F.pmod(F.xxhash64("_point"), F.col("_shards")))
-        every_shard = F.explode(F.sequence(F.lit(0), F.col("_shards") - 1))
-        stations = self._tiles.stations.join(shards, "_tile").withColumn("_shard", every_shard)
-        points, stations = points.drop("_shards"), stations.drop("_shards")
+        shares, tasks = _share_out(routed, self._limits.points_per_task)
+        first, width = F.col("_first_task"), F.col("_tasks")
 
-        schema = StructType([*routed.drop(*internal).schema, StructField("matches", self._match_type)])
-        return points.groupBy(*task).cogroup(stations.groupBy(*task)).applyInArrow(search_tile, schema)
+        def by_task(rows: DataFrame, task: Column) -> GroupedData:
+            numbered = rows.join(shares, "_tile").withColumn("_task", task).drop(*shares.columns)
+            return numbered.repartitionById(min(max(tasks, 1), _MAX_PARTITIONS), "_task").groupBy("_task")
+
+        points = by_task(routed, first + F.pmod(F.hash("_point"), width))
+        stations = by_task(self._tiles.stations, F.explode(F.sequence(first, first + width - 1)))
+        schema = StructType([*routed.drop("_tile", *internal).schema, StructField("matches", self._match_type)])
+        return points.cogroup(stations).applyInArrow(search_tile, schema)
+
+
+def _share_out(routed: DataFrame, points_per_task: int) -> tuple[DataFrame, int]:
+    """Give each tile as many consecutive task numbers as its points need; also return the number of tasks.
+
+    The table has one row per tile, so ``_MAX_TILES`` bounds its broadcast.
+    """
+    loads = routed.groupBy("_tile").count().toArrow()
+    tasks = -(-loads["count"].to_numpy() // points_per_task)
+    columns = {"_tile": loads["_tile"], "_first_task": np.cumsum(tasks) - tasks, "_tasks": tasks}
+    shares = routed.sparkSession.createDataFrame(pa.table(columns), "_tile int, _first_task int, _tasks int")
+    return F.broadcast(shares), int(tasks.sum())
 
 
 class _Tiles(NamedTuple):
@@ -205,11 +221,13 @@ def _tile_count(sites: DataFrame, rows: int, limits: SearchLimits) -> int:
 
 def _tiles_of_whole_layers(sites: DataFrame, limits: SearchLimits) -> _Tiles | None:
     """Deal whole layers out to tiles, so that each point needs just one. None if a tile would be too large."""
-    tiles = _tile_count(sites, sites.count(), limits)
-    tiled = sites.withColumn("_tile", F.pmod(F.col(LAYER), F.lit(tiles)))
-    largest = tiled.groupBy("_tile").count().agg(F.max("count")).first()[0]
-    if (largest or 0) > limits.stations_per_task:
+    # Any tile count divides the largest, so counting by that one gives the load under all of them.
+    loads = sites.groupBy(F.pmod(F.col(LAYER), F.lit(_MAX_TILES))).count().toArrow()
+    finest_tile, rows = (column.to_numpy() for column in loads.columns)
+    tiles = _tile_count(sites, rows.sum(), limits)
+    if np.bincount(finest_tile % tiles, rows, minlength=1).max() > limits.stations_per_task:
         return None
+    tiled = sites.withColumn("_tile", F.pmod(F.col(LAYER), F.lit(tiles)))
     return _Tiles(tiled, lambda latitude, longitude, layer: F.array(F.pmod(layer, F.lit(tiles))), overlap=False)
 
 

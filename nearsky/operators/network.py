@@ -64,6 +64,16 @@ def station_points(stations: DataFrame) -> DataFrame:
     return usable_stations(stations).groupBy("station").agg(lowest).select("station", "point.*")
 
 
+def list_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The stations that ``opened``, ``closed`` or ``moved`` between two editions of the list, by ``station_points``."""
+    ends = ["old_latitude", "old_longitude", "new_latitude", "new_longitude"]
+    before, after = station_points(old).toDF("station", *ends[:2]), station_points(new).toDF("station", *ends[2:])
+    miles = great_circle(*map(F.col, ends))
+    kind = F.when(F.isnull("old_latitude"), "opened").when(F.isnull("new_latitude"), "closed").when(miles > 0, "moved")
+    changes = before.join(after, "station", "full").select("station", kind.alias("change_kind"), *ends, miles.alias("miles_moved"))
+    return changes.dropna(subset="change_kind")
+
+
 def neighbours(stations: DataFrame) -> DataFrame:
     """Each station's nearest other station as ``neighbour``, and the ``distance``; null if it is alone."""
     points = usable_stations(stations).withColumnRenamed("station", "origin")

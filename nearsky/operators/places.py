@@ -9,6 +9,8 @@ from nearsky.functions.draws import drawn_day
 from nearsky.functions.evaluation import evaluated_once
 from nearsky.functions.geo import valid_point
 from nearsky.operators.joins import lookup
+from nearsky.operators.nearest import StationSearch
+from nearsky.operators.ranking import first_per_group
 from nearsky.settings import Settings
 
 PLACE_POINT = ["place_id", "latitude", "longitude"]
@@ -49,6 +51,28 @@ def validate(places: DataFrame) -> DataFrame:
     )
 
 
+def suggest_repairs(places: DataFrame, stations: DataFrame, max_miles: float) -> DataFrame:
+    """For places with no station within ``max_miles``, the usual slip whose undoing brings one that close.
+
+    Of several such repairs, the one that ends nearest a station is suggested.
+    """
+    search = StationSearch(stations)
+    listed = search.join(places.select(PLACE_POINT), "left").select(*PLACE_POINT, "distance")
+    suspects = listed.where(F.col("distance").isNull() | (F.col("distance") > max_miles))
+
+    latitude, longitude = F.col("latitude"), F.col("longitude")
+    repairs = {"latitude_sign": (-latitude, longitude), "longitude_sign": (latitude, -longitude), "swap": (longitude, latitude)}
+    trials = suspects.select(
+        "place_id",
+        F.col("distance").alias("listed_distance"),
+        F.stack(F.lit(len(repairs)), *(part for name, point in repairs.items() for part in (F.lit(name), *point))).alias(
+            "repair", "latitude", "longitude"
+        ),
+    )
+    close = search.join(trials).where(F.col("distance") <= max_miles)
+    return first_per_group(close, ["place_id"], ["distance", "repair"]).select(*trials.columns, "station", "distance")
+
+
 def key_collisions(places: DataFrame) -> DataFrame:
     """One row per key that several places share, with how many spellings and valid points hide behind it."""
     return (

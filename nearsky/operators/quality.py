@@ -172,8 +172,10 @@ def condition_drift(
 
     Each record is weighted by the lines that it would give, so the report itself is never produced.
     """
-    coded = report.with_codes(report.assign(places.select(PLACE_POINT), stations, settings), station_codes)
-    demand = coded.groupBy(STATION_DAY).agg(F.count("*").alias("lines_per_record"))
+    borrowers = report.assign(places.select(PLACE_POINT), stations, settings).groupBy(STATION_DAY).count()
+    demand = borrowers.join(report.code_counts(station_codes), "station").select(
+        *STATION_DAY, (F.col("count") * F.col("code_rows")).alias("lines_per_record")
+    )
 
     dated = records.dated(records.in_drawn_year(observations, settings))
     station_days = (

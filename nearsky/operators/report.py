@@ -37,6 +37,11 @@ def reportable_records(dated: DataFrame, settings: Settings = STANDARD) -> DataF
     return labelled.select("record_id", *STATION_DAY, *records.weather(settings), *records.filled_flags())
 
 
+def with_rounded_point(rows: DataFrame) -> DataFrame:
+    """Round each place's point for the report. This comes after its station has been chosen."""
+    return rows.withColumns({name: round_coordinate(F.col(name)) for name in ("latitude", "longitude")})
+
+
 def with_codes(rows: DataFrame, station_codes: DataFrame) -> DataFrame:
     """Attach the airport ``code``. A station without a code row drops out; several rows multiply it."""
     return rows.join(station_codes.select("station", "code"), "station")
@@ -56,8 +61,8 @@ def borrow(
     If the places are few enough to broadcast, the history is not shuffled at all, and only the
     records that they borrow are parsed.
     """
-    position = [round_coordinate(F.col(name)).alias(name) for name in ("latitude", "longitude")]
-    wanted = materialize(with_codes(assigned.select(key, *STATION_DAY, *position), station_codes))
+    rounded = with_rounded_point(assigned.select(key, *STATION_DAY, "latitude", "longitude"))
+    wanted = materialize(with_codes(rounded, station_codes))
     dated = records.dated(records.in_drawn_year(observations, settings))
     if fits_broadcast(wanted):
         dated = dated.join(F.broadcast(wanted.select(STATION_DAY)), STATION_DAY, "left_semi")
@@ -127,6 +132,11 @@ def render(report: DataFrame, settings: Settings = STANDARD, keep: Sequence[str]
     return report.select(*keep, "code", position, *record_text(settings))
 
 
+def code_counts(station_codes: DataFrame) -> DataFrame:
+    """The number of ``code_rows`` of each station."""
+    return station_codes.dropna(subset="station").groupBy("station").agg(F.count("*").alias("code_rows"))
+
+
 def line_counts(assigned: DataFrame, observations: DataFrame, station_codes: DataFrame, settings: Settings) -> DataFrame:
     """Add each assigned place's ``records``, ``code_rows`` and their product ``line_count``.
 
@@ -134,6 +144,6 @@ def line_counts(assigned: DataFrame, observations: DataFrame, station_codes: Dat
     """
     dated = records.dated(records.in_drawn_year(observations, settings))
     record_counts = dated.groupBy(STATION_DAY).agg(F.count("*").alias("records"))
-    code_counts = station_codes.dropna(subset="station").groupBy("station").agg(F.count("*").alias("code_rows"))
-    counted = lookup(lookup(assigned, code_counts, ["station"], "left"), record_counts, STATION_DAY, "left")
+    coded = lookup(assigned, code_counts(station_codes), ["station"], "left")
+    counted = lookup(coded, record_counts, STATION_DAY, "left")
     return counted.fillna(0, ["records", "code_rows"]).withColumn("line_count", F.col("records") * F.col("code_rows"))

@@ -6,10 +6,12 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nearsky.operators import borrowing, records
+from nearsky.operators import borrowing, records, report
 from nearsky.operators.network import CONTINENT
 from nearsky.settings import STANDARD, Settings
+from nearsky.sources.report_files import write_report
 from nearsky.sources.tables import Tables
+from nearsky.workspace import materialize, new_folder
 
 
 def _inputs(
@@ -33,7 +35,20 @@ def report_latest_earlier_day(spark: SparkSession, data_dir: str, *, settings: S
 
 def report_nearest_reporting_station(spark: SparkSession, data_dir: str, *, settings: Settings = STANDARD) -> DataFrame:
     """Give each place the record of the nearest station that did report on its random day."""
-    return borrowing.from_nearest_reporting_station(*_inputs(spark, data_dir, settings), settings)
+    places, stations, daily = _inputs(spark, data_dir, settings)
+    matched = borrowing.from_nearest_reporting_station(places, stations, records.daily_weather(daily, settings), settings)
+    return matched.select("place_id", "obs_day", "station", "distance", *records.WEATHER)
+
+
+def place_report_complete(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, settings: Settings = STANDARD
+) -> DataFrame:
+    """Write a report with exactly one line per place, passing over stations that are silent or have no code."""
+    codes = Tables(spark, data_dir)["station_codes"]
+    rows = borrowing.complete_report(*_inputs(spark, data_dir, settings), codes, settings)
+    lines = materialize(report.render(rows, settings, keep=["place_id"]))
+    write_report(lines.drop("place_id"), output or new_folder(spark, "report"))
+    return lines
 
 
 def place_week_series(spark: SparkSession, data_dir: str, *, days: int = 7, settings: Settings = STANDARD) -> DataFrame:

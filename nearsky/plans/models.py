@@ -13,12 +13,19 @@ from nearsky.sources.tables import Tables
 from nearsky.workspace import materialize
 
 HELD_OUT_FROM = date(2017, 1, 1)
+KRIGING_STATIONS = 8
 
 
 def _daily(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
     return records.daily_history(Tables(spark, data_dir)["observations"], settings)
 
 
+def _temperatures(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    tables = Tables(spark, data_dir)
+    daily = records.daily_history(records.in_drawn_year(tables["observations"], settings), settings)
+    return materialize(kriging.located_temperatures(daily, tables["stations"]))
+
+
 def fit_seasonal_temperature(spark: SparkSession, data_dir: str, *, settings: Settings = STANDARD) -> DataFrame:
     """Fit each station's yearly temperature curve, a better fallback than a constant."""
     return models.fit_seasonal_temperature(_daily(spark, data_dir, settings), origin=settings.first_day)
@@ -48,15 +55,27 @@ def learn_place_temperature(spark: SparkSession, data_dir: str, *, settings: Set
 
 
 def krige_place_temperature(
-    spark: SparkSession, data_dir: str, *, count: int = 8, settings: Settings = STANDARD
+    spark: SparkSession, data_dir: str, *, count: int = KRIGING_STATIONS, settings: Settings = STANDARD
 ) -> DataFrame:
     """Estimate each place's temperature on its day, with an uncertainty, by kriging from the nearest stations.
 
     The weights and the uncertainty come from how the stations' temperatures differ with distance.
     """
-    tables = Tables(spark, data_dir)
-    daily = records.daily_history(records.in_drawn_year(tables["observations"], settings), settings)
-    temperatures = materialize(kriging.located_temperatures(daily, tables["stations"]))
+    temperatures = _temperatures(spark, data_dir, settings)
     model = kriging.fit_variogram(kriging.empirical_variogram(temperatures))
-    wanted = with_drawn_day(tables["places"].select(PLACE_POINT), settings)
+    wanted = with_drawn_day(Tables(spark, data_dir)["places"].select(PLACE_POINT), settings)
     return kriging.krige(wanted, temperatures, model, count).drop("latitude", "longitude")
+
+
+def temperature_variogram(spark: SparkSession, data_dir: str, *, settings: Settings = STANDARD) -> DataFrame:
+    """Show how same-day temperatures drift apart with distance, and so how far weather can be borrowed."""
+    return kriging.empirical_variogram(_temperatures(spark, data_dir, settings))
+
+
+def compare_borrowing_methods(
+    spark: SparkSession, data_dir: str, *, count: int = KRIGING_STATIONS, settings: Settings = STANDARD
+) -> DataFrame:
+    """Score nearest-station borrowing, distance blending and kriging by estimating each station from the others."""
+    temperatures = _temperatures(spark, data_dir, settings)
+    model = kriging.fit_variogram(kriging.empirical_variogram(temperatures))
+    return kriging.leave_one_out_errors(temperatures, model, count)

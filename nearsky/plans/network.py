@@ -67,6 +67,12 @@ def remote_places(spark: SparkSession, data_dir: str, *, count: int = 10) -> Dat
     return remote.select("state_code", "remote_rank", "place_id", "place_name", "station", "distance")
 
 
+def station_list_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the stations that a new edition of the list opens, closes or moves, to check it before it is applied."""
+    tables = Tables(spark, data_dir)
+    return network.list_changes(tables["stations"], tables["stations_revised"])
+
+
 def station_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find every station's nearest other station, its natural stand-in when it is silent."""
     return network.neighbours(Tables(spark, data_dir)["stations"])

@@ -53,6 +53,12 @@ def validate_places(spark: SparkSession, data_dir: str, *, output: str | None =
     return checked.select("place_id", "status", "repeat_of")
 
 
+def suggest_point_repairs(spark: SparkSession, data_dir: str, *, max_miles: float = 500) -> DataFrame:
+    """Find places whose coordinates look swapped or of the wrong sign, and suggest the point that was meant."""
+    tables = Tables(spark, data_dir)
+    return places.suggest_repairs(tables["places"], tables["stations"], max_miles)
+
+
 def place_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the places that the report would collapse because name and state give them the same key."""
     return places.key_collisions(Tables(spark, data_dir)["places"])

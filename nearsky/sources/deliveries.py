@@ -19,6 +19,7 @@ from nearsky.functions.parsing import MISSING_MARKER, field_text, parse_day, par
 from nearsky.operators import records
 from nearsky.operators.joins import broadcast_if_small, lookup
 from nearsky.operators.places import with_place_key
+from nearsky.workspace import materialize
 
 LINE = ["file_path", "line_no", "line_text"]
 
@@ -50,14 +51,12 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The text files at ``path`` as a table of lines.
 
     Large files are read in blocks, in parallel. Lines are numbered within their block, and the
-    blocks' line counts turn that into a number within the file.
+    blocks' line counts turn that into a number within the file. The lines are materialized first,
+    because a second read could cut the blocks differently if the cluster had changed size.
     """
-    lines = spark.read.text(path).select(
-        "_metadata.file_path",
-        "_metadata.file_block_start",
-        F.monotonically_increasing_id().alias("serial"),
-        F.col("value").alias("line_text"),
-    )
+    serial = F.monotonically_increasing_id().alias("serial")
+    text = spark.read.text(path).select("_metadata.file_path", "_metadata.file_block_start", serial, "value")
+    lines = materialize(text.withColumnRenamed("value", "line_text"))
     block = ["file_path", "file_block_start"]
     lines_so_far = F.sum("lines").over(Window.partitionBy("file_path").orderBy("file_block_start"))
     blocks = lines.groupBy(block).agg(F.count("*").alias("lines"), F.max("serial").alias("last"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 from datetime import UTC, date, datetime, timedelta
+from itertools import product
 
 STATIONS = [
     ("Alder", -30.0, 140.0),
@@ -153,6 +154,9 @@ def _feed(rng: random.Random) -> list[tuple]:
         day = date(2016, 1, 1) + timedelta(days=rng.choice([rng.randrange(-30, 400), rng.randrange(545, 552)]))
         received = datetime(2017, 7, 1, tzinfo=UTC) + timedelta(hours=12 * rng.randrange(120))
         messages.append((number, received, *_record(rng, rng.choice(_REPORTING), day)))
+    # No station has a record for the seventh of a month, so these fill gaps in the history.
+    for number, (station, month) in enumerate(product(_REPORTING, range(1, 13)), 10_000):
+        messages.append((number, datetime(2017, 7, 2, tzinfo=UTC), *_record(rng, station, date(2016, month, 7))))
     return messages + rng.sample(messages, 70)
 
 

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from pathlib import Path
 
 import duckdb
@@ -103,3 +104,12 @@ def final_plan(rows: DataFrame) -> str:
     """Run a query and give its physical plan as adaptive execution left it."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def miles_between(first: Sequence[float], second: Sequence[float]) -> float:
+    """The great-circle miles between two pairs of latitude and longitude."""
+    apart = abs(first[1] - second[1])
+    north = math.sin(math.radians(first[0] - second[0]) / 2)
+    east = math.sin(math.radians(min(apart, 360 - apart)) / 2)
+    cosines = math.prod(math.sin(math.radians(90 - abs(point[0]))) for point in (first, second))
+    return 2 * 3959 * math.asin(math.sqrt(min(1, north**2 + cosines * east**2)))
