@@ -16,6 +16,7 @@ from nearsky.plans.reports import SAMPLE_LIMIT, SAMPLE_SIZE
 from nearsky.session import build_session
 from nearsky.settings import STANDARD, Settings
 from nearsky.sources import deliveries
+from nearsky.sources.files import replace_table
 from nearsky.sources.report_files import write_report
 from nearsky.sources.tables import REPORT_INPUTS, read_parquet
 
@@ -63,7 +64,7 @@ def _parser() -> argparse.ArgumentParser:
     full = commands.add_parser("full-report", parents=[any_format], help="report on every place")
     full.set_defaults(action=_whole_report, build=report.full_report)
 
-    keyed = commands.add_parser("csv-report", parents=[paths], help="report on every place key of comma-separated inputs")
+    keyed = commands.add_parser("csv-report", parents=[paths], help="report on every place key of CSV inputs")
     keyed.set_defaults(action=_whole_report, build=report.keyed_report, format="csv")
 
     run = commands.add_parser("run", parents=[rules], help="run any job on a folder of input tables")
@@ -111,7 +112,7 @@ def _run_job(args: argparse.Namespace) -> None:
     options = {name: value for name, value in offered.items() if name in inspect.signature(job).parameters}
     result = job(_session(), args.data, **options)
     if args.result:
-        result.write.mode("overwrite").parquet(args.result)
+        replace_table(result, args.result)
     else:
         result.show(truncate=False)
 

@@ -9,6 +9,7 @@ import pyarrow.compute as pc
 from nearsky.kernels import kdtree
 
 LAYER = "_layer"
+POINT_POSITION = ("_latitude", "_longitude", LAYER)
 STATION_POSITION = ("station_latitude", "station_longitude", LAYER)
 
 

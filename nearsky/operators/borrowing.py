@@ -21,7 +21,9 @@ from nearsky.settings import STANDARD, Settings
 from nearsky.workspace import materialize
 
 
-def on_observed_days(places: DataFrame, stations: DataFrame, daily: DataFrame, settings: Settings = STANDARD) -> DataFrame:
+def on_observed_days(
+    places: DataFrame, stations: DataFrame, daily: DataFrame, settings: Settings = STANDARD
+) -> DataFrame:
     """Draw each place's day from the days of the year on which its nearest station reported.
 
     Of a station's n days, day i owns the draws from i / n to (i + 1) / n. The draws are cut into
@@ -76,7 +78,8 @@ def complete_report(
     """
     codes = station_codes.where(F.col("code") != "").groupBy("station").agg(F.min("code").alias("code"))
     station_days = daily.select(*STATION_DAY, *weather(settings), *filled_flags())
-    return with_rounded_point(from_nearest_reporting_station(places, stations.join(codes, "station"), station_days, settings))
+    matched = from_nearest_reporting_station(places, stations.join(codes, "station"), station_days, settings)
+    return with_rounded_point(matched)
 
 
 def day_series(
@@ -91,7 +94,7 @@ def day_series(
         .withColumn("obs_day", F.date_add("obs_day", "day_no"))
     )
     series = wanted.join(daily_weather(daily, settings), STATION_DAY, "left")
-    return series.select("place_id", "day_no", *STATION_DAY, F.col("conditions").isNotNull().alias("observed"), *WEATHER)
+    return series.select("place_id", "day_no", *STATION_DAY, F.isnotnull("conditions").alias("observed"), *WEATHER)
 
 
 def blend_nearest(

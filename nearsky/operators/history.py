@@ -46,7 +46,8 @@ def covered_days(observations: DataFrame) -> DataFrame:
     """Each station-day that has a record, once. The days cross the network as bits, 64 to a row."""
     day = F.unix_date("obs_day")
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), day.bitwiseAND(63))
-    words = records.dated(observations).groupBy("station", day.bitwiseAND(~63).alias("start")).agg(F.bit_or(bit).alias("bits"))
+    start = day.bitwiseAND(~63).alias("start")
+    words = records.dated(observations).groupBy("station", start).agg(F.bit_or(bit).alias("bits"))
     return (
         words.repartition("station")
         .withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(63))))

@@ -42,7 +42,8 @@ def empirical_variogram(temperatures: DataFrame) -> DataFrame:
         StationSearch(thinned, count=2, within="thinning")
         .join(thinned.withColumnRenamed("station", "origin"))
         .where(F.col("station") != F.col("origin"))
-        .select(F.least("origin", "station").alias("first"), F.greatest("origin", "station").alias("second"), "distance")
+        .select(F.least("origin", "station"), F.greatest("origin", "station"), "distance")
+        .toDF("first", "second", "distance")
         .distinct()
     )
     readings = temperatures.select(*STATION_DAY, "mid_temp")
@@ -111,7 +112,8 @@ def _with_estimate(matched: DataFrame, model: Variogram | None) -> DataFrame:
     @F.arrow_udf("temperature double, uncertainty double")
     def krige_batch(matches: pa.Array) -> pa.Array:
         used, stations = matches.value_lengths().to_numpy(), matches.flatten()
-        columns = (stations.field(name).to_numpy() for name in ("station_latitude", "station_longitude", "distance", "mid_temp"))
+        names = ("station_latitude", "station_longitude", "distance", "mid_temp")
+        columns = (stations.field(name).to_numpy() for name in names)
         results = [pa.array(values, mask=used == 0) for values in variogram.krige(weighting, used, *columns)]
         return pa.StructArray.from_arrays(results, ["temperature", "uncertainty"])
 

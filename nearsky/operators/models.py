@@ -163,11 +163,17 @@ def predict_rain(daily: DataFrame, held_out_from: date) -> DataFrame:
     return scored.select(*STATION_DAY, "rained", (1 / (1 + F.exp(-F.col("score")))).alias("rain_chance"))
 
 
-def _position_features() -> Column:
-    """Warmth falls towards both poles, and the seasons grow with latitude and swap between the hemispheres."""
-    x, y, z = unit_vector(F.col("latitude"), F.col("longitude"))
-    from_equator = F.abs(F.col("latitude")) / 90
-    seasons = [wave * strength for wave in _season() for strength in (F.signum(z), z)]
+def _position_features(known_points: DataFrame) -> Column:
+    """Warmth falls towards both poles, and the seasons grow with latitude and swap between the hemispheres.
+
+    Beyond the area that the known points span, a position counts as lying on its edge. A trend
+    learned on one continent would otherwise run wild on the others.
+    """
+    x, y, _ = unit_vector(F.col("latitude"), F.col("longitude"))
+    axes = [x, y, F.abs("latitude") / 90]
+    spans = known_points.agg(*(F.struct(F.min(axis), F.max(axis)) for axis in axes)).first()
+    x, y, from_equator = (_within(axis, low or 0, high or 0) for axis, (low, high) in zip(axes, spans))
+    seasons = [F.signum("latitude") * wave * strength for wave in _season() for strength in (1, from_equator)]
     return F.array(from_equator, from_equator * from_equator, x, y, *seasons)
 
 
@@ -180,15 +186,13 @@ def learn_place_temperature(
     """
     temperatures = materialize(daily.where(F.col("mid_temp").isNotNull()).select(*STATION_DAY, "mid_temp"))
     possible = PLAUSIBLE_RANGES["max_temp"]
-    training = (
-        temperatures.where(F.year("obs_day") != settings.year)
-        .join(station_points(stations), "station")
-        .select(_within(F.col("mid_temp"), *possible).alias("label"), _position_features().alias("features"))
-    )
+    known = temperatures.where(F.year("obs_day") != settings.year).join(station_points(stations), "station")
+    features = _position_features(known)
+    training = known.select(_within(F.col("mid_temp"), *possible).alias("label"), features.alias("features"))
     wanted = (
         assign(places.select(PLACE_POINT), stations, settings)
         .join(temperatures.where(F.year("obs_day") == settings.year), STATION_DAY, "left")
-        .withColumn("features", _position_features())
+        .withColumn("features", features)
     )
     scored = _scored(LinearRegression(solver="normal", regParam=_RIDGE), training, wanted)
     degrees = _within(F.col("score"), *possible)

@@ -4,50 +4,26 @@ No plan forms the pairs of places and stations. The station list is measured fir
 
 * A list within ``SearchLimits`` is indexed once and broadcast. Places are then matched where
   they lie, without a shuffle.
-* A larger list is cut into tiles of about equal population. Each place is shuffled to the few
-  tiles that could hold its answer, and their answers are merged. Crowded tiles are split further
-  by place, so a point shared by a third of all places spreads over many tasks.
+* A larger list, or one that differs from day to day, is cut into tiles of about equal population
+  (see ``tiles``). Each place is shuffled to the few tiles that could hold its answer.
 
 Both give the same rows.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable
-from dataclasses import dataclass
-from typing import NamedTuple
-
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DateType, DoubleType, StructField, StructType
 
 from nearsky.functions.geo import unit_vector, valid_point
 from nearsky.kernels import kdtree, matching
-from nearsky.kernels.matching import LAYER, STATION_POSITION
+from nearsky.kernels.matching import LAYER, POINT_POSITION, STATION_POSITION
 from nearsky.kernels.sphere import EARTH_RADIUS_MILES
-from nearsky.operators.joins import BROADCAST_BYTES, size_in_bytes
-from nearsky.workspace import materialize
-
-# These two bound all that tiling collects and broadcasts: a sample of about a million positions.
-_MAX_TILES = 1 << 15
-_SAMPLE_PER_TILE = 32
-# Beyond this, a partition takes several searches in turn.
-_MAX_PARTITIONS = 100_000
-
-_POINT_POSITION = ("_latitude", "_longitude", LAYER)
-_NO_TILE = -1
-
-
-@dataclass(frozen=True)
-class SearchLimits:
-    """How much one broadcast and one task may hold. Limits choose the plan; they never change a result."""
-
-    broadcast_bytes: int = BROADCAST_BYTES
-    stations_per_task: int = 250_000
-    points_per_task: int = 500_000
+from nearsky.operators import tiles
+from nearsky.operators.joins import size_in_bytes
+from nearsky.operators.tiles import Matcher, Request, SearchLimits
 
 
 def usable_stations(stations: DataFrame) -> DataFrame:
@@ -96,23 +72,21 @@ class StationSearch:
     ):
         if count < 1 or slack < 1:
             raise ValueError("count and slack must be at least 1")
-        self._count, self._slack, self._limits = count, slack, limits
         self._layer = _layer_number(stations, within)
 
         readings = [name for name in stations.columns if name not in ("station", "latitude", "longitude", within)]
-        sites = usable_stations(stations).where(self._layer.isNotNull())
-        sites = sites.select("station", *_degrees(), self._layer, *readings)
-        sites = sites.toDF("station", *STATION_POSITION, *readings)
-        fields = [StructField("distance", DoubleType()), *sites.drop(LAYER).schema]
-        self._match_type = ArrayType(StructType(fields).toNullable())
+        usable = usable_stations(stations).where(self._layer.isNotNull())
+        position = map(Column.alias, [*_degrees(), self._layer], STATION_POSITION)
+        sites = usable.select("station", *position, *readings)
+        match = StructType([StructField("distance", DoubleType()), *sites.drop(LAYER).schema])
+        request = Request(count, slack, limits, ArrayType(match.toNullable()))
 
-        self._tiles = self._broadcast_matches = None
         if within:
-            self._tiles = _tiles_of_whole_layers(sites, limits) or _tiles_by_position(sites, count, limits)
+            self._match = tiles.by_whole_layers(sites, request) or tiles.by_position(sites, request)
         elif size_in_bytes(sites) <= limits.broadcast_bytes:
-            self._broadcast_matches = self._broadcast(sites)
+            self._match = _by_broadcast(sites, request)
         else:
-            self._tiles = _tiles_by_position(sites, count, limits)
+            self._match = tiles.by_position(sites, request)
 
     def join(self, points: DataFrame, how: str = "inner") -> DataFrame:
         """One row per point and station found; a ``left`` join also keeps the points that found none.
@@ -134,73 +108,7 @@ class StationSearch:
         latitude, longitude = _degrees()
         searchable = valid_point() & self._layer.isNotNull()
         position = [F.when(searchable, latitude), F.when(searchable, longitude), F.coalesce(self._layer, F.lit(0))]
-        if self._tiles is None:
-            return points.withColumn("matches", self._broadcast_matches(*position))
-
-        numbered = points.withColumns({**dict(zip(_POINT_POSITION, position)), "_point": F.monotonically_increasing_id()})
-        routed = numbered.withColumn("_tile", F.explode_outer(self._tiles.route(*map(F.col, _POINT_POSITION))))
-        answers = self._search_tiles(materialize(routed.fillna(_NO_TILE, "_tile")))
-        if self._tiles.overlap:
-            return _merge_answers(answers, points.columns, self._count)
-        return answers.drop("_point")
-
-    def _broadcast(self, sites: DataFrame) -> Callable[..., Column]:
-        count, slack = self._count, self._slack
-        table = sites.toArrow().combine_chunks()
-        shared = sites.sparkSession.sparkContext.broadcast((table, tuple(matching.index(table, count) or ())))
-
-        @F.arrow_udf(self._match_type)
-        def nearest_stations(latitude: pa.Array, longitude: pa.Array, layer: pa.Array) -> pa.Array:
-            stations, arrays = shared.value
-            tree = kdtree.Tree(*arrays) if arrays else None
-            found = matching.nearest(tree, matching.points_of(latitude, longitude, layer), count, slack)
-            return matching.match_lists(stations, *found)
-
-        return nearest_stations
-
-    def _search_tiles(self, routed: DataFrame) -> DataFrame:
-        count, slack = self._count, self._slack
-        internal = ["_task", *_POINT_POSITION]
-
-        def search_tile(points: pa.Table, stations: pa.Table) -> pa.Table:
-            stations = stations.drop_columns("_task").combine_chunks()
-            tree = matching.index(stations, count)
-            batches = points.select(_POINT_POSITION).to_batches(max_chunksize=16_384)
-            found = (matching.nearest(tree, matching.points_of(*batch.columns), count, slack) for batch in batches)
-            matches = pa.chunked_array([matching.match_lists(stations, *result) for result in found])
-            return points.drop_columns(internal).append_column("matches", matches)
-
-        shares, tasks = _share_out(routed, self._limits.points_per_task)
-        first, width = F.col("_first_task"), F.col("_tasks")
-
-        def by_task(rows: DataFrame, task: Column) -> GroupedData:
-            numbered = rows.join(shares, "_tile").withColumn("_task", task).drop(*shares.columns)
-            return numbered.repartitionById(min(max(tasks, 1), _MAX_PARTITIONS), "_task").groupBy("_task")
-
-        points = by_task(routed, first + F.pmod(F.hash("_point"), width))
-        stations = by_task(self._tiles.stations, F.explode(F.sequence(first, first + width - 1)))
-        schema = StructType([*routed.drop("_tile", *internal).schema, StructField("matches", self._match_type)])
-        return points.cogroup(stations).applyInArrow(search_tile, schema)
-
-
-def _share_out(routed: DataFrame, points_per_task: int) -> tuple[DataFrame, int]:
-    """Give each tile as many consecutive task numbers as its points need; also return the number of tasks.
-
-    The table has one row per tile, so ``_MAX_TILES`` bounds its broadcast.
-    """
-    loads = routed.groupBy("_tile").count().toArrow()
-    tasks = -(-loads["count"].to_numpy() // points_per_task)
-    columns = {"_tile": loads["_tile"], "_first_task": np.cumsum(tasks) - tasks, "_tasks": tasks}
-    shares = routed.sparkSession.createDataFrame(pa.table(columns), "_tile int, _first_task int, _tasks int")
-    return F.broadcast(shares), int(tasks.sum())
-
-
-class _Tiles(NamedTuple):
-    """Stations with their ``_tile``, the rule that lists a point's tiles, and whether it may list several."""
-
-    stations: DataFrame
-    route: Callable[[Column, Column, Column], Column]
-    overlap: bool
+        return self._match(points.withColumns(dict(zip(POINT_POSITION, position)))).drop(*POINT_POSITION)
 
 
 def _degrees() -> list[Column]:
@@ -213,90 +121,17 @@ def _layer_number(stations: DataFrame, within: str | None) -> Column:
     return F.unix_date(within) if stations.schema[within].dataType == DateType() else F.col(within).cast("int")
 
 
-def _tile_count(sites: DataFrame, rows: int, limits: SearchLimits) -> int:
-    """A power of two that leaves tiles half full and gives every core some."""
-    wanted = max(2 * rows / limits.stations_per_task, 2 * sites.sparkSession.sparkContext.defaultParallelism)
-    return min(1 << math.ceil(math.log2(wanted)), _MAX_TILES)
-
-
-def _tiles_of_whole_layers(sites: DataFrame, limits: SearchLimits) -> _Tiles | None:
-    """Deal whole layers out to tiles, so that each point needs just one. None if a tile would be too large."""
-    # Any tile count divides the largest, so counting by that one gives the load under all of them.
-    loads = sites.groupBy(F.pmod(F.col(LAYER), F.lit(_MAX_TILES))).count().toArrow()
-    finest_tile, rows = (column.to_numpy() for column in loads.columns)
-    tiles = _tile_count(sites, rows.sum(), limits)
-    if np.bincount(finest_tile % tiles, rows, minlength=1).max() > limits.stations_per_task:
-        return None
-    tiled = sites.withColumn("_tile", F.pmod(F.col(LAYER), F.lit(tiles)))
-    return _Tiles(tiled, lambda latitude, longitude, layer: F.array(F.pmod(layer, F.lit(tiles))), overlap=False)
-
-
-def _tiles_by_position(sites: DataFrame, count: int, limits: SearchLimits) -> _Tiles:
-    """Cut the stations along the medians of a sample, as a range partitioner does in one dimension.
-
-    The sample also routes the points. A point's true answer is no farther than its answer among the
-    sampled stations, so it can only lie in a tile whose bounding box comes that close.
-    """
-    context = sites.sparkSession.sparkContext
-    sites = materialize(_contenders(sites, count))
-    rows = sites.count()
-    tiles = _tile_count(sites, rows, limits)
-    wanted = tiles * _SAMPLE_PER_TILE
-    sampled = sites.sample(min(1.0, wanted / rows), seed=0).limit(2 * wanted)
-    sample = sampled.select(F.xxhash64("station").alias("station"), *STATION_POSITION).toArrow()
-
-    spread = matching.points_of(*sample.select(STATION_POSITION).columns).in_space()
-    groups = spread[kdtree.split(spread, tiles)]
-    outline = context.broadcast(kdtree.enclose(groups.min(axis=1), groups.max(axis=1)))
-
-    @F.arrow_udf("tile int, x double, y double, z double")
-    def home_tile(latitude: pa.Array, longitude: pa.Array, layer: pa.Array) -> pa.Array:
-        position = matching.points_of(latitude, longitude, layer).in_space()
-        tile = kdtree.home_leaf(outline.value, position).astype(np.int32)
-        return pa.StructArray.from_arrays([tile, *position.T], ["tile", "x", "y", "z"])
-
-    placed = materialize(sites.withColumn("_home", home_tile(*STATION_POSITION)))
-    directory = context.broadcast((_tile_boxes(placed.select("_home.*"), tiles), tuple(matching.index(sample, count))))
-
-    @F.arrow_udf("array<int>")
-    def tiles_in_reach(latitude: pa.Array, longitude: pa.Array, layer: pa.Array) -> pa.Array:
-        boxes, arrays = directory.value
-        points = matching.points_of(latitude, longitude, layer)
-        _, miles = matching.nearest(kdtree.Tree(*arrays), points, count, slack=1.0)
-        who, tile = kdtree.leaves_within(boxes, points.in_space(), miles[:, -1])
-        return matching.as_lists(pa.array(tile, pa.int32()), np.bincount(who, minlength=len(miles)))
-
-    return _Tiles(placed.withColumn("_tile", F.col("_home.tile")).drop("_home"), tiles_in_reach, overlap=True)
-
-
-def _contenders(sites: DataFrame, count: int) -> DataFrame:
-    """The ``count`` lowest names at each position, so that no crowded position can overfill a tile.
-
-    Spark applies the rank limit before the shuffle too.
-    """
-    if count > 1:
-        sites = sites.dropDuplicates(["station", *STATION_POSITION])
-    rank = F.row_number().over(Window.partitionBy(*STATION_POSITION).orderBy("station"))
-    return sites.withColumn("_rank", rank).where(F.col("_rank") <= count).drop("_rank")
-
-
-def _tile_boxes(homes: DataFrame, tiles: int) -> np.ndarray:
-    """The bounding boxes of the tiles' stations, with the boxes above them. Empty tiles are out of reach."""
-    corners = [extreme(axis) for extreme in (F.min, F.max) for axis in "xyz"]
-    extents = np.array(homes.groupBy("tile").agg(*corners).collect())
-    low, high = np.full((tiles, 3), np.inf), np.full((tiles, 3), -np.inf)
-    tile = extents[:, 0].astype(int)
-    low[tile], high[tile] = extents[:, 1:4], extents[:, 4:]
-    return kdtree.enclose(low, high)
+def _by_broadcast(sites: DataFrame, request: Request) -> Matcher:
+    count, slack, _, match_type = request
+    table = sites.toArrow().combine_chunks()
+    # A plain tuple can be unpickled on executors that do not have this package.
+    shared = sites.sparkSession.sparkContext.broadcast((table, tuple(matching.index(table, count) or ())))
 
+    @F.arrow_udf(match_type)
+    def nearest_stations(latitude: pa.Array, longitude: pa.Array, layer: pa.Array) -> pa.Array:
+        stations, arrays = shared.value
+        tree = kdtree.Tree(*arrays) if arrays else None
+        found = matching.nearest(tree, matching.points_of(latitude, longitude, layer), count, slack)
+        return matching.match_lists(stations, *found)
 
-def _merge_answers(answers: DataFrame, columns: list[str], count: int) -> DataFrame:
-    """Reduce the answers of a point's tiles to its ``count`` nearest names."""
-    pooled = answers.groupBy("_point").agg(
-        F.first(F.struct(*columns)).alias("_row"),
-        F.sort_array(F.flatten(F.collect_list("matches"))).alias("matches"),
-    )
-    ranked = F.col("matches")
-    if count > 1:
-        ranked = F.filter(ranked, lambda match, index: F.array_position("matches.station", match.station) == index + 1)
-    return pooled.select("_row.*", F.slice(ranked, 1, count).alias("matches"))
+    return lambda points: points.withColumn("matches", nearest_stations(*POINT_POSITION))

@@ -70,7 +70,8 @@ def list_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     before, after = station_points(old).toDF("station", *ends[:2]), station_points(new).toDF("station", *ends[2:])
     miles = great_circle(*map(F.col, ends))
     kind = F.when(F.isnull("old_latitude"), "opened").when(F.isnull("new_latitude"), "closed").when(miles > 0, "moved")
-    changes = before.join(after, "station", "full").select("station", kind.alias("change_kind"), *ends, miles.alias("miles_moved"))
+    both = before.join(after, "station", "full")
+    changes = both.select("station", kind.alias("change_kind"), *ends, miles.alias("miles_moved"))
     return changes.dropna(subset="change_kind")
 
 
@@ -102,7 +103,8 @@ def backup_regions(links: DataFrame) -> DataFrame:
 
     for _ in range(_MAX_DOUBLINGS):
         if walk.where(~F.col("arrived")).isEmpty():
-            regions = walk.groupBy("target").agg(F.min("station").alias("region_name"), F.count("*").alias("region_size"))
+            name, size = F.min("station").alias("region_name"), F.count("*").alias("region_size")
+            regions = walk.groupBy("target").agg(name, size)
             return lookup(walk, regions, ["target"]).select("station", "region_name", "region_size")
         walk = materialize(look_ahead(walk).select("station", "next_target", "next_arrived").toDF(*walk.columns))
     raise ValueError("the links run in a circle, so they are not nearest neighbours")
@@ -165,7 +167,8 @@ def plan_network(places: DataFrame, sites: int, seed: int) -> DataFrame:
     centres = k_means(points.groupBy("vector").agg(F.count("*").alias("weight")), sites, seed, on_sphere=True)
     # Ten decimals undo the rounding noise of the vectors, so a site that serves one position lies exactly on it.
     site_latitude, site_longitude = (
-        F.get(F.lit(degrees.round(10).tolist()).cast("array<double>"), "site") for degrees in degrees_of(centres.reshape(-1, 3))
+        F.get(F.lit(degrees.round(10).tolist()).cast("array<double>"), "site")
+        for degrees in degrees_of(centres.reshape(-1, 3))
     )
     return points.withColumn("site", nearest_centre("vector", centres)).select(
         *PLACE_POINT,

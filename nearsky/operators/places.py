@@ -61,13 +61,16 @@ def suggest_repairs(places: DataFrame, stations: DataFrame, max_miles: float) ->
     suspects = listed.where(F.col("distance").isNull() | (F.col("distance") > max_miles))
 
     latitude, longitude = F.col("latitude"), F.col("longitude")
-    repairs = {"latitude_sign": (-latitude, longitude), "longitude_sign": (latitude, -longitude), "swap": (longitude, latitude)}
+    repairs = {
+        "latitude_sign": (-latitude, longitude),
+        "longitude_sign": (latitude, -longitude),
+        "swap": (longitude, latitude),
+    }
+    cells = [cell for name, point in repairs.items() for cell in (F.lit(name), *point)]
     trials = suspects.select(
         "place_id",
         F.col("distance").alias("listed_distance"),
-        F.stack(F.lit(len(repairs)), *(part for name, point in repairs.items() for part in (F.lit(name), *point))).alias(
-            "repair", "latitude", "longitude"
-        ),
+        F.stack(F.lit(len(repairs)), *cells).alias("repair", "latitude", "longitude"),
     )
     close = search.join(trials).where(F.col("distance") <= max_miles)
     return first_per_group(close, ["place_id"], ["distance", "repair"]).select(*trials.columns, "station", "distance")

@@ -199,10 +199,12 @@ def condition_drift(
         return F.coalesce(F.get(tally, "index"), F.lit(0))
 
     def share(tally: str) -> Column:
-        return F.try_divide(count(tally), F.aggregate(F.array_compact(tally), F.lit(0).cast("long"), lambda a, b: a + b))
+        total = F.aggregate(F.array_compact(tally), F.lit(0).cast("long"), lambda so_far, more: so_far + more)
+        return F.try_divide(count(tally), total)
 
     months = places.sparkSession.range(1, 13, numPartitions=1).select(F.col("id").cast("int").alias("month"))
-    cells = months.join(monthly, "month", "left").select("*", F.posexplode(F.lit(list(LABELS))).alias("index", "conditions"))
+    each_label = F.posexplode(F.lit(list(LABELS))).alias("index", "conditions")
+    cells = months.join(monthly, "month", "left").select("*", each_label)
     return cells.select(
         F.make_date(F.lit(settings.year), "month", F.lit(1)).alias("month_start"),
         "conditions",
@@ -225,6 +227,6 @@ def borrowing_error(neighbours: DataFrame, daily: DataFrame) -> DataFrame:
     errors = pairs.groupBy("station").agg(
         F.count("*").alias("common_days"),
         F.count_if(own["conditions"] == borrowed["conditions"]).alias("same_conditions"),
-        *(F.avg(F.abs(own[source] - borrowed[source])).alias(f"{reading}_error") for reading, source in READINGS.items()),
+        *(F.avg(F.abs(own[source] - borrowed[source])).alias(f"{name}_error") for name, source in READINGS.items()),
     )
     return links.join(errors, "station", "left").fillna(0, ["common_days", "same_conditions"])

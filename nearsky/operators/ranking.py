@@ -34,9 +34,8 @@ def number_within_groups(rows: DataFrame, by: Sequence[str], order: Sequence[str
     slices, and only the slices' row counts pass through a window. ``order`` should end in a unique
     column, so that equal values can be cut apart too.
     """
-    laid_out = materialize(
-        rows.orderBy(*by, *order).withColumns({"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
-    )
+    whereabouts = {"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    laid_out = materialize(rows.orderBy(*by, *order).withColumns(whereabouts))
     group = Window.partitionBy(*by)
     slices = laid_out.groupBy(*by, "_slice").agg(F.count("*").alias("_rows"), F.max("_serial").alias("_last"))
     shifts = slices.select(

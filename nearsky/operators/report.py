@@ -115,8 +115,8 @@ def record_text(settings: Settings) -> tuple[Column, ...]:
 
     A computed temperature always has a decimal point. That tells it apart from the default.
     """
-    temperature = F.col("temperature")
-    temperature_text = F.when(F.col("temperature_filled"), number_text(temperature)).otherwise(decimal_text(temperature))
+    temperature, is_default = F.col("temperature"), F.col("temperature_filled")
+    temperature_text = F.when(is_default, number_text(temperature)).otherwise(decimal_text(temperature))
     return (
         local_midnight_text(F.col("obs_day"), settings.zone).alias("local_time"),
         F.col("conditions"),
@@ -137,7 +137,9 @@ def code_counts(station_codes: DataFrame) -> DataFrame:
     return station_codes.dropna(subset="station").groupBy("station").agg(F.count("*").alias("code_rows"))
 
 
-def line_counts(assigned: DataFrame, observations: DataFrame, station_codes: DataFrame, settings: Settings) -> DataFrame:
+def line_counts(
+    assigned: DataFrame, observations: DataFrame, station_codes: DataFrame, settings: Settings
+) -> DataFrame:
     """Add each assigned place's ``records``, ``code_rows`` and their product ``line_count``.
 
     Summaries of the report start here, so they never have to produce its multiplied rows.

@@ -36,7 +36,8 @@ def sample_exact(rows: DataFrame, size: int, seed: int, key: str = "place_id") -
         keyed = rows.withColumn("_digest", digest(F.col(key), seed, "sample"))
         return keyed.orderBy("_digest", key).limit(size).drop("_digest")
     one_group = rows.withColumn("_keyed", F.col(key).isNotNull())
-    return _lowest_digests(one_group, "_keyed", lambda total: F.least(total, F.lit(size)), seed, key).select(rows.columns)
+    sample = _lowest_digests(one_group, "_keyed", lambda total: F.least(total, F.lit(size)), seed, key)
+    return sample.select(rows.columns)
 
 
 def sample_share(rows: DataFrame, by: str, share: Fraction, seed: int, key: str = "place_id") -> DataFrame:

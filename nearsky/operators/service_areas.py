@@ -46,7 +46,8 @@ def service_areas(stations: DataFrame, limits: SearchLimits = SearchLimits()) ->
     while not finished or not open_cells.isEmpty():
         tested = materialize(_with_intruders(_draw(open_cells), search))
         finished.append(tested.where(F.size("intruders") == 0))
-        open_cells = tested.where(F.size("intruders") > 0).select(*_SITE, F.concat("rivals", "intruders").alias("rivals"))
+        more_rivals = F.concat("rivals", "intruders").alias("rivals")
+        open_cells = tested.where(F.size("intruders") > 0).select(*_SITE, more_rivals)
 
     return reduce(DataFrame.unionByName, finished).select(
         F.col("owner").alias("station"),
@@ -98,5 +99,5 @@ def _well_known_text(corners: Column) -> Column:
         return decimal_text(F.round(value, _OUTLINE_DECIMALS))
 
     closed = F.concat(corners, F.slice(corners, 1, 1))
-    pairs = F.transform(closed, lambda corner: F.concat_ws(" ", degrees(corner["longitude"]), degrees(corner["latitude"])))
+    pairs = F.transform(closed, lambda corner: F.concat_ws(" ", degrees(corner.longitude), degrees(corner.latitude)))
     return F.when(F.size(corners) > 0, F.concat(F.lit("POLYGON (("), F.array_join(pairs, ", "), F.lit("))")))

@@ -36,7 +36,7 @@ def merge_messages(stored: DataFrame, messages: DataFrame) -> DataFrame:
     old = stored.select(*STATION_DAY, F.struct(*RECORD_VALUES, *_VERSION, "merge_action").alias("old"))
     new = records.newest_messages(messages).select(*STATION_DAY, F.struct(*RECORD_VALUES, *_VERSION).alias("new"))
     # Null sorts below everything, so any message is newer than none.
-    old_version, new_version = (F.struct(*(F.col(side)[name].alias(name) for name in _VERSION)) for side in ("old", "new"))
+    old_version, new_version = (F.struct(*(f"{side}.{name}" for name in _VERSION)) for side in ("old", "new"))
     applied = F.col("new").withField("merge_action", F.when(F.col("old").isNull(), "inserted").otherwise("updated"))
     winner = F.when(new_version > old_version, applied).otherwise(F.col("old"))
     return old.join(new, STATION_DAY, "full").withColumn("winner", winner).select(*STATION_DAY, "winner.*")

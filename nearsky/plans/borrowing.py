@@ -36,7 +36,8 @@ def report_latest_earlier_day(spark: SparkSession, data_dir: str, *, settings: S
 def report_nearest_reporting_station(spark: SparkSession, data_dir: str, *, settings: Settings = STANDARD) -> DataFrame:
     """Give each place the record of the nearest station that did report on its random day."""
     places, stations, daily = _inputs(spark, data_dir, settings)
-    matched = borrowing.from_nearest_reporting_station(places, stations, records.daily_weather(daily, settings), settings)
+    station_days = records.daily_weather(daily, settings)
+    matched = borrowing.from_nearest_reporting_station(places, stations, station_days, settings)
     return matched.select("place_id", "obs_day", "station", "distance", *records.WEATHER)
 
 
@@ -60,7 +61,7 @@ def place_week_series(spark: SparkSession, data_dir: str, *, days: int = 7, sett
 def interpolate_place_measures(
     spark: SparkSession, data_dir: str, *, count: int = 3, settings: Settings = STANDARD
 ) -> DataFrame:
-    """Blend the readings of each place's nearest stations by distance, so that neighbours no longer get equal values."""
+    """Blend the readings of each place's nearest stations by distance, so that neighbours get different values."""
     return borrowing.blend_nearest(*_inputs(spark, data_dir, settings), count, settings)
 
 

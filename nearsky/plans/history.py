@@ -27,7 +27,7 @@ def classify_condition(spark: SparkSession, data_dir: str, *, settings: Settings
 
 
 def fill_measures(spark: SparkSession, data_dir: str, *, settings: Settings = STANDARD) -> DataFrame:
-    """Derive every observation's temperature, pressure and humidity, filling gaps with the defaults and flagging them."""
+    """Derive every observation's temperature, pressure and humidity, with flagged defaults in the gaps."""
     readings = [*filled_readings(settings.defaults), *records.filled_flags()]
     return _labelled(spark, data_dir, settings).select("record_id", *readings)
 

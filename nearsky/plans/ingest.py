@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from nearsky.operators import records
 from nearsky.operators.records import RECORD_VALUES, STATION_DAY
 from nearsky.sources import deliveries
+from nearsky.sources.files import replace_table
 from nearsky.sources.tables import Tables
 from nearsky.workspace import materialize, new_folder
 
@@ -20,24 +21,18 @@ def _delivered(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return deliveries.lines_of(Tables(spark, data_dir)["csv_lines"], name)
 
 
-def _replace(rows: DataFrame, path: str) -> DataFrame:
-    """Write a Parquet table in place of any earlier one, and read it back."""
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def _set_aside(scanned: DataFrame, columns: Sequence[str], folder: str) -> DataFrame:
     """Parse the lines once, write the unusable ones to ``rejected``, and return all of them typed."""
     raw_if_rejected = F.when(~F.col("accepted"), F.col("line_text")).alias("line_text")
     rows = materialize(scanned.select(*_ORIGIN, *columns, "accepted", raw_if_rejected))
-    _replace(rows.where(~F.col("accepted")).select(deliveries.LINE), f"{folder}/rejected")
+    replace_table(rows.where(~F.col("accepted")).select(deliveries.LINE), f"{folder}/rejected")
     return rows.drop("line_text")
 
 
 def _load(scanned: DataFrame, columns: Sequence[str], table: str, output: str | None) -> DataFrame:
     folder = output or new_folder(scanned.sparkSession, table)
     rows = _set_aside(scanned, columns, folder)
-    _replace(rows.where("accepted").drop("accepted"), f"{folder}/{table}")
+    replace_table(rows.where("accepted").drop("accepted"), f"{folder}/{table}")
     return rows
 
 
@@ -76,8 +71,8 @@ def scan_station_lists(spark: SparkSession, data_dir: str, *, output: str | None
     rows = _set_aside(both, ["list_name", "station", "latitude", "longitude", "code"], folder)
 
     accepted, is_station = rows.where("accepted"), F.col("list_name") == "stations"
-    _replace(accepted.where(is_station).select(*_ORIGIN, "station", "latitude", "longitude"), f"{folder}/stations")
-    _replace(accepted.where(~is_station).select(*_ORIGIN, "station", "code"), f"{folder}/station_codes")
+    replace_table(accepted.where(is_station).select(*_ORIGIN, "station", "latitude", "longitude"), f"{folder}/stations")
+    replace_table(accepted.where(~is_station).select(*_ORIGIN, "station", "code"), f"{folder}/station_codes")
     return rows
 
 
@@ -91,6 +86,6 @@ def clean_observations(spark: SparkSession, data_dir: str, *, output: str | None
     folder = output or new_folder(spark, "observations")
     columns = ["record_id", *STATION_DAY, *RECORD_VALUES]
     raw, usable = Tables(spark, data_dir)["observations"], records.has_station_day()
-    accepted = _replace(records.clean(raw).where(usable).select(columns), f"{folder}/observations")
-    rejected = _replace(records.with_day(raw).where(~usable).select(raw.columns), f"{folder}/rejected")
+    accepted = replace_table(records.clean(raw).where(usable).select(columns), f"{folder}/observations")
+    rejected = replace_table(records.with_day(raw).where(~usable).select(raw.columns), f"{folder}/rejected")
     return accepted.unionByName(records.clean(rejected).select(columns)).withColumn("accepted", usable)

@@ -11,6 +11,7 @@ from nearsky.functions import draws
 from nearsky.operators import places, sampling
 from nearsky.plans.reports import SAMPLE_SIZE
 from nearsky.settings import STANDARD, Settings
+from nearsky.sources.files import replace_table
 from nearsky.sources.tables import Tables
 from nearsky.workspace import materialize, new_folder
 
@@ -48,8 +49,8 @@ def validate_places(spark: SparkSession, data_dir: str, *, output: str | None =
     folder = output or new_folder(spark, "places")
     listed = Tables(spark, data_dir)["places"]
     checked, sound = materialize(places.validate(listed)), F.col("status") == "ok"
-    checked.where(sound).select(listed.columns).write.mode("overwrite").parquet(f"{folder}/places")
-    checked.where(~sound).write.mode("overwrite").parquet(f"{folder}/rejected")
+    replace_table(checked.where(sound).select(listed.columns), f"{folder}/places")
+    replace_table(checked.where(~sound), f"{folder}/rejected")
     return checked.select("place_id", "status", "repeat_of")
 
 

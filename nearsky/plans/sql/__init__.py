@@ -11,7 +11,8 @@ from importlib import resources
 
 def names() -> list[str]:
     """The names of all statements, shared parts included."""
-    return sorted(file.name.removesuffix(".sql") for file in resources.files(__name__).iterdir() if file.name.endswith(".sql"))
+    files = (file.name for file in resources.files(__name__).iterdir())
+    return sorted(name.removesuffix(".sql") for name in files if name.endswith(".sql"))
 
 
 def statement(name: str) -> str:

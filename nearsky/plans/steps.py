@@ -72,7 +72,8 @@ def top1_per_place(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def uniform_random_column(spark: SparkSession, data_dir: str, *, settings: Settings = STANDARD) -> DataFrame:
     """Show the random number in [0, 1) that the seed gives each place."""
-    return Tables(spark, data_dir)["places"].select("place_id", draws.day_draw(F.col("place_id"), settings).alias("draw"))
+    draw = draws.day_draw(F.col("place_id"), settings)
+    return Tables(spark, data_dir)["places"].select("place_id", draw.alias("draw"))
 
 
 def date_offset(spark: SparkSession, data_dir: str, *, settings: Settings = STANDARD) -> DataFrame:
@@ -146,7 +147,8 @@ def format_position(spark: SparkSession, data_dir: str) -> DataFrame:
 def format_timestamp(spark: SparkSession, data_dir: str, *, settings: Settings = STANDARD) -> DataFrame:
     """Show each place's day and the local midnight printed for it."""
     text = formatting.local_midnight_text(F.col("obs_day"), settings.zone)
-    return with_drawn_day(Tables(spark, data_dir)["places"], settings).select("place_id", "obs_day", text.alias("local_time"))
+    drawn = with_drawn_day(Tables(spark, data_dir)["places"], settings)
+    return drawn.select("place_id", "obs_day", text.alias("local_time"))
 
 
 def project_report(spark: SparkSession, data_dir: str, *, settings: Settings = STANDARD) -> DataFrame:

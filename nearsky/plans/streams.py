@@ -45,7 +45,8 @@ def stream_current_place_weather(
 ) -> DataFrame:
     """Keep every place's current weather up to date from its nearest station's newest message."""
     tables, folder = Tables(spark, data_dir), output or new_folder(spark, "current-weather")
-    return CurrentPlaceWeather(tables["places"], tables["stations"], _feed(spark, data_dir), folder, settings).catch_up()
+    job = CurrentPlaceWeather(tables["places"], tables["stations"], _feed(spark, data_dir), folder, settings)
+    return job.catch_up()
 
 
 def stream_weekly_conditions(

@@ -1,8 +1,10 @@
-"""Marker files and tables that may not exist yet, on whatever file system Spark writes to."""
+"""Output folders, marker files and tables that may not exist yet, on whatever file system Spark uses."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 
@@ -23,6 +25,27 @@ def count_entries(spark: SparkSession, folder: str) -> int:
     return len(system.listStatus(located)) if system.exists(located) else 0
 
 
+def replacing(rows: DataFrame, path: str, file_format: str) -> DataFrameWriter:
+    """A writer, ready to ``save``, that replaces earlier output at ``path``.
+
+    Raises:
+        FileExistsError: ``path`` holds anything but Spark output of this format. Overwriting would
+            delete it, and a mistyped path must not cost anyone their data.
+    """
+    spark = rows.sparkSession
+    literal_path = re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+    system, earlier_output = _locate(spark, f"{literal_path}/{{part-*.{file_format},_*,.*.crc}}")
+    if count_entries(spark, path) > len(system.globStatus(earlier_output) or ()):
+        raise FileExistsError(f"{path} holds more than earlier {file_format} output, so it is not replaced")
+    return rows.write.format(file_format).mode("overwrite").option("path", path)
+
+
+def replace_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write a Parquet table in place of any earlier one, and read it back."""
+    replacing(rows, path, "parquet").save()
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def mark(spark: SparkSession, path: str) -> None:
     """Create an empty file. It cannot be half written, so it can stand for a finished step."""
     system, located = _locate(spark, path)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from nearsky.functions.conditions import LABELS
 from nearsky.functions.measures import READINGS
 from nearsky.functions.parsing import parse_day
+from nearsky.sources import files
 
 FIELDS = ["code", "lat_lon", "local_time", "conditions", "temperature", "pressure", "humidity"]
 SEPARATOR = "|"
@@ -36,7 +37,7 @@ def write_report(fields: DataFrame, path: str, single_file: bool = False) -> Non
 
     ``single_file`` sends the finished lines through one task, so it is meant for sampled reports.
     """
-    (fields.repartition(1) if single_file else fields).write.mode("overwrite").options(**_DIALECT).csv(path)
+    files.replacing(fields.repartition(1) if single_file else fields, path, "csv").options(**_DIALECT).save()
 
 
 def read_report(spark: SparkSession, path: str, expected_lines: int | None = None) -> DataFrame:

@@ -81,8 +81,9 @@ class WeeklyConditions(StreamJob):
 
     def __init__(self, feed: DataFrame, folder: str, settings: Settings = STANDARD):
         super().__init__(feed.sparkSession, folder)
+        week_start = F.trunc("obs_day", "week").alias("week_start")
         self._messages = records.label(records.usable_messages(feed), settings).select(
-            *STATION_DAY, "received_at", "message_id", F.trunc("obs_day", "week").alias("week_start"), "conditions", "mid_temp"
+            *STATION_DAY, "received_at", "message_id", week_start, "conditions", "mid_temp"
         )
         partition = by_month("week_start")
         self._labels = StoredTable(self.spark, f"{folder}/labels", self._messages.schema, partition)

@@ -46,7 +46,7 @@ class StreamJob(ABC):
         return self.result()
 
     def once_per_batch(self, write: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
-        """Skip a batch that is replayed after ``write`` has finished it. ``write`` must replace what it left half done."""
+        """Skip a batch that is replayed after ``write`` finished it. ``write`` must replace any half-done output."""
 
         def write_once(batch: DataFrame, batch_id: int) -> None:
             marker = f"{self.folder}/written/{batch_id}"

@@ -65,7 +65,9 @@ class CurrentPlaceWeather(StreamJob):
     ``result`` joins the two stored tables.
     """
 
-    def __init__(self, places: DataFrame, stations: DataFrame, feed: DataFrame, folder: str, settings: Settings = STANDARD):
+    def __init__(
+        self, places: DataFrame, stations: DataFrame, feed: DataFrame, folder: str, settings: Settings = STANDARD
+    ):
         super().__init__(feed.sparkSession, folder)
         self._messages = _message_weather(feed, settings)
         self._current = StoredTable(self.spark, f"{folder}/current", self._messages.schema, by_hash("station"))
@@ -80,8 +82,12 @@ class CurrentPlaceWeather(StreamJob):
         return current.select("place_id", *STATION_DAY, "message_id", *WEATHER)
 
     def _merge(self, batch: DataFrame, batch_id: int) -> None:
+        self._current.merge(batch, self._newest_per_station, batch_id)
+
+    @staticmethod
+    def _newest_per_station(stored: DataFrame, arrived: DataFrame) -> DataFrame:
         newest_first = [F.desc("obs_day"), F.desc("received_at"), F.desc("message_id")]
-        self._current.merge(batch, lambda old, new: first_per_group(old.unionByName(new), ["station"], newest_first), batch_id)
+        return first_per_group(stored.unionByName(arrived), ["station"], newest_first)
 
 
 class MatchPlacesToFeed(StreamJob):

@@ -1,4 +1,4 @@
-"""A small set of input tables full of awkward rows. All names, readings and corrupted lines are made up for the tests."""
+"""Small input tables full of awkward rows. All names, readings and corrupted lines are made up for the tests."""
 
 from __future__ import annotations
 
@@ -95,12 +95,15 @@ _ODD_NUMBERS = [
     *("1e999", "1 2", "\t7", "7\n", "\N{ARABIC-INDIC DIGIT THREE}", "e", "."),
     *(" 12.5 ", "+4", "-0.0", "1.", ".5", "2E1", "-99.9", "5", "10", "20", "50.9", "51", "85", "99.9", "100", "2500"),
 ]
-_ODD_DATES = [None, "", "NA", "2016-02-30", "2016-13-01", "03/04/2016", " 2016-03-04", "2016-3-4", "2016-03", "0000-01-01"]
+_ODD_DATES = [
+    *(None, "", "NA", "03/04/2016", " 2016-03-04", "2016-3-4", "2016-03"),
+    *("2016-02-30", "2016-13-01", "0000-01-01"),
+]
 _FLAGS = ["Yes", "No", "No", "No", "No", "No", "NA", "yes", " Yes", "", None]
 
 _DELIVERY = {
     "stations/a.csv": ["City,latitude,longitude", "Alder,-30,140", '"Birch",-30.0,142', "Bad,95,10", ",1,1", "Cut,-3"],
-    "stations/b.csv": ["\N{BYTE ORDER MARK}LONGITUDE,city,Latitude,City", "149.125,Cedar,-35.25,Other", "", '1,"Open,2'],
+    "stations/b.csv": ["\N{BYTE ORDER MARK}LONGITUDE,city,Latitude,City", "149.125,Cedar,-35.25,X", "", '1,"Open,2'],
     "stations/c.csv": ['"City,latitude,longitude', "Unread,-20,120"],
     "stations/d.csv": ["", "Unread,-20,120"],
     "codes/a.csv": ["IATA_ICAO_CODE,Location_Name", "ALD,Alder", "ALD,Alder", '"B,""R""",Birch', '"",Cedar', "XXX,"],
@@ -162,7 +165,8 @@ def _feed(rng: random.Random) -> list[tuple]:
 
 def _csv_line(fields: tuple, rng: random.Random) -> str:
     texts = ["" if field is None else str(field).replace("\n", "") for field in fields]
-    line = ",".join('"' + text.replace('"', '""') + '"' if {*text} & {*',"'} or rng.random() < 0.1 else text for text in texts)
+    quoted = [text for text in texts if "," in text or '"' in text or rng.random() < 0.1]
+    line = ",".join('"' + text.replace('"', '""') + '"' if text in quoted else text for text in texts)
     damaged = ["", line[: len(line) // 2], line + ",surplus", '"' + line, line + '"x', "Date,Location"]
     return rng.choice(damaged) if rng.random() < 0.05 else line
 

@@ -23,7 +23,7 @@ def spark(tmp_path_factory):
             "spark.sql.codegen.fallback": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms4g -Xmn1g -XX:MetaspaceSize=512m",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -67,7 +67,7 @@ def run_sql(data_dir: str, name: str) -> pa.Table:
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Require the same columns, types and rows in any order. Doubles may differ by rounding errors."""
     actual, expected = (_sorted(rows.toArrow() if isinstance(rows, DataFrame) else rows) for rows in (actual, expected))
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.column_names, actual.schema.types) == (expected.column_names, expected.schema.types)
     assert actual.num_rows == expected.num_rows
     for name, found, wanted in zip(actual.column_names, actual.columns, expected.columns):
         if pa.types.is_floating(found.type):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import subprocess
 import sys
+from fnmatch import fnmatch
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -38,9 +39,9 @@ def delivery(tmp_path_factory):
 
 
 def test_an_oversized_sample_exits_with_status_1_before_reading(tmp_path):
-    arguments = ["report", *locations(lambda name: "/no/such/input"), "--output", str(tmp_path / "out"), "--size", "441"]
-    home = Path(nearsky.__file__).parents[1]
-    run = subprocess.run([sys.executable, "-m", "nearsky", *arguments], cwd=home, capture_output=True, text=True, timeout=120)
+    arguments = ["report", *locations(lambda name: "/no/such/input"), "--output", f"{tmp_path}/out", "--size", "441"]
+    command, home = [sys.executable, "-m", "nearsky", *arguments], Path(nearsky.__file__).parents[1]
+    run = subprocess.run(command, cwd=home, capture_output=True, text=True, timeout=120)
     assert (run.returncode, run.stderr) == (1, "nearsky: the sample size 441 is above the limit of 440\n")
     assert not (tmp_path / "out").exists()
 
@@ -81,12 +82,13 @@ def test_the_sampled_report_from_four_csv_files(spark, tmp_path):
     main(["report", *locations(lambda name: tmp_path / f"{name}.csv"), *options])
     lines = lines_in(tmp_path / "out")
     assert len(set(lines)) == 5
-    assert all(line.startswith("ALD|-30.") and "|2015-" in line and line.endswith("|Sunny|20|1001|55") for line in lines)
+    assert all(fnmatch(line, "ALD|-30.?,140.0|2015-*|Sunny|20|1001|55") for line in lines)
 
 
 def test_any_job_can_be_listed_and_run_by_name(spark, awkward_dir, tmp_path, capsys):
     main(["jobs"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(plans.jobs())
-    main(["run", "validate_places", "--data", awkward_dir, "--output", f"{tmp_path}/out", "--result", f"{tmp_path}/result"])
+    folders = ["--data", awkward_dir, "--output", f"{tmp_path}/out", "--result", f"{tmp_path}/result"]
+    main(["run", "validate_places", *folders])
     assert_same_rows(spark.read.parquet(f"{tmp_path}/result"), run_sql(awkward_dir, "validate_places"))
     assert data_files(tmp_path / "out" / "rejected")

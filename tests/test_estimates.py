@@ -73,7 +73,8 @@ def test_climate_zones_are_settled_and_tight(spark, data_dir):
     zones = table(models.cluster_station_climates(spark, data_dir)).set_index("station").sort_index()
     days = daily(data_dir).dropna(subset=["mid_temp", "humidity_9am"])
     stations = days.assign(rainy=days.conditions == "Rainy").groupby("station")
-    features = [stations.mid_temp.mean(), stations.mid_temp.std(ddof=0), stations.humidity_9am.mean(), stations.rainy.mean()]
+    temperature = stations.mid_temp
+    features = [temperature.mean(), temperature.std(ddof=0), stations.humidity_9am.mean(), stations.rainy.mean()]
     profiles = pd.concat(features, axis=1)[stations.size() >= 180].to_numpy()
     np.testing.assert_allclose(zones.drop(columns="zone_no"), profiles)
 
@@ -204,15 +205,17 @@ def test_every_valid_place_is_kriged_where_any_station_reported(spark, data_dir)
 
 def test_distant_stations_differ_more_and_kriging_beats_plain_borrowing(spark):
     bands = table(models.temperature_variogram(spark, given_tables("sf0.01")))
-    assert bands.semivariance[bands.mean_distance > 500].mean() > 2 * bands.semivariance[bands.mean_distance < 50].mean()
+    near, far = bands[bands.mean_distance < 50], bands[bands.mean_distance > 500]
+    assert far.semivariance.mean() > 2 * near.semivariance.mean()
     scores = table(models.compare_borrowing_methods(spark, given_tables("sf0.01"))).set_index("method")
     assert scores.rmse["kriging"] < scores.rmse["nearest"]
 
 
 def test_methods_are_scored_without_the_station_itself(spark):
-    rows = [(name, date(2016, 1, 1), reading, 0, longitude) for name, reading, longitude in [("A", 10, 0), ("B", 12, 1), ("C", 20, 3)]]
+    rows = [("A", NEW_YEAR, 10, 0, 0), ("B", NEW_YEAR, 12, 0, 1), ("C", NEW_YEAR, 20, 0, 3)]
     readings = frame(spark, "station string, obs_day date, mid_temp double, latitude double, longitude double", rows)
     scores = dict(values(kriging.leave_one_out_errors(readings, None, count=2), "method", "mean_absolute_error"))
     blends = [(12 + 20 / 9) / (1 + 1 / 9), (10 + 20 / 4) / (1 + 1 / 4), (10 / 9 + 12 / 4) / (1 / 9 + 1 / 4)]
     blend_error = np.abs(np.subtract(blends, [10, 12, 20])).mean()
-    assert scores == pytest.approx({"nearest": (2 + 2 + 8) / 3, "inverse_distance": blend_error, "kriging": (6 + 3 + 9) / 3})
+    expected = {"nearest": (2 + 2 + 8) / 3, "inverse_distance": blend_error, "kriging": (6 + 3 + 9) / 3}
+    assert scores == pytest.approx(expected)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from datetime import date, datetime, timedelta
+from datetime import date, datetime, time, timedelta
 from decimal import ROUND_HALF_UP, Decimal
 from zoneinfo import ZoneInfo
 
@@ -37,7 +37,7 @@ def test_only_finite_decimal_text_is_a_number(evaluate):
 
 
 def test_a_day_is_the_first_ten_characters_if_they_are_a_real_date(evaluate):
-    days = dict.fromkeys(["2016-02-29", "2016-02-29 23:59:59", "2016-02-29T00:00:00-12:00", "2016-02-299"], date(2016, 2, 29))
+    days = {f"2016-02-29{rest}": date(2016, 2, 29) for rest in ("", " 23:59:59", "T00:00:00-12:00", "9")}
     junk = [None, "", "2015-02-29", "2016-13-01", "2016-2-9", "2016-2-9 1", "2016-02", " 2016-02-09", "09/02/2016"]
     assert evaluate(parsing.parse_day, "string", [*days, *junk]) == {**days, **dict.fromkeys(junk)}
 
@@ -79,7 +79,8 @@ def test_the_midpoint_is_rounded_from_the_exact_half_of_a_32_bit_sum(evaluate):
         return float(half.quantize(Decimal("0.1"), ROUND_HALF_UP))
 
     grid = [(low / 10, high / 10) for low in range(-150, 350, 3) for high in range(-100, 500, 7)]
-    found = evaluate(measures.mid_temperature, "double", [*grid, (10.0, 20.3), (10.0, 20.9), (-0.04, 0.0), (None, 25.0)])
+    examples = [(10.0, 20.3), (10.0, 20.9), (-0.04, 0.0), (None, 25.0)]
+    found = evaluate(measures.mid_temperature, "double", grid + examples)
     assert all(found[pair] == expected(*pair) for pair in grid)
     assert (found[10.0, 20.3], found[10.0, 20.9], found[None, 25.0]) == (15.1, 15.4, None)
     assert repr(found[-0.04, 0.0]) == "0.0"
@@ -101,8 +102,11 @@ def test_a_valid_point_is_never_null(spark):
 
 def test_positions_are_rounded_half_away_from_zero_and_not_padded(evaluate):
     texts = {(-30.0004, 140.0996): "-30.0,140.1", (-27.005, 131.445): "-27.01,131.45", (-0.004, 1.005): "0.0,1.01"}
-    printed = evaluate(lambda *point: formatting.position_text(*map(formatting.round_coordinate, point)), "double", texts)
-    assert printed == texts
+
+    def position(*point):
+        return formatting.position_text(*map(formatting.round_coordinate, point))
+
+    assert evaluate(position, "double", texts) == texts
 
 
 def test_numbers_print_as_their_shortest_plain_decimal(evaluate):
@@ -116,7 +120,7 @@ def test_numbers_print_as_their_shortest_plain_decimal(evaluate):
 @pytest.mark.parametrize("zone", ["Australia/Sydney", "Australia/Adelaide", "America/St_Johns", "UTC"])
 def test_midnight_carries_the_offset_then_in_force(evaluate, zone):
     days = [date(2016, 1, 1) + timedelta(days=offset) for offset in range(366)]
-    expected = {day: datetime(*day.timetuple()[:3], tzinfo=ZoneInfo(zone)).isoformat(timespec="milliseconds") for day in days}
+    expected = {day: datetime.combine(day, time(), ZoneInfo(zone)).isoformat(timespec="milliseconds") for day in days}
     assert evaluate(lambda day: formatting.local_midnight_text(day, zone), "date", days) == expected
 
 

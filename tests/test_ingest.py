@@ -24,7 +24,8 @@ def split(spark, lines):
 @pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
 def test_lines_split_back_into_the_fields_that_were_written(spark, quoting):
     rng = random.Random(2)
-    rows = [["".join(rng.choices('a ,"\\é|', k=rng.randrange(5))) for _ in range(rng.randint(1, 5))] for _ in range(2_000)]
+    widths = rng.choices(range(1, 6), k=2_000)
+    rows = [["".join(rng.choices('a ,"\\é|', k=rng.randrange(5))) for _ in range(width)] for width in widths]
     rows.append(['x",' * 100_000, *["wide"] * 20_000])
     text = io.StringIO()
     csv.writer(text, quoting=quoting).writerows(rows)
@@ -69,11 +70,13 @@ def test_cleaning_replaces_earlier_output_and_keeps_the_raw_text_of_rejects(spar
     assert_same_rows(spark.read.parquet(f"{tmp_path}/observations"), result.where("accepted").drop("accepted"))
     raw = Tables(spark, awkward_dir)["observations"]
     assert result.count() == raw.count()
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/rejected"), raw.join(result.where("accepted"), "record_id", "left_anti"))
+    unusable = raw.join(result.where("accepted"), "record_id", "left_anti")
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/rejected"), unusable)
 
 
 def test_sound_places_are_written_apart_from_the_others(spark, awkward_dir, tmp_path):
     result = places.validate_places(spark, awkward_dir, output=str(tmp_path))
     assert set(values(result, "status")) == {"ok", "no_point", "swapped", "out_of_range", "no_key", "repeat"}
-    assert values(spark.read.parquet(f"{tmp_path}/places"), "place_id") == values(result.where("status = 'ok'"), "place_id")
+    sound = result.where("status = 'ok'")
+    assert values(spark.read.parquet(f"{tmp_path}/places"), "place_id") == values(sound, "place_id")
     assert_same_rows(spark.read.parquet(f"{tmp_path}/rejected").select(result.columns), result.where("status <> 'ok'"))

@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from nearsky.kernels import kdtree, sphere
+from nearsky.operators import tiles
 from nearsky.operators.nearest import SearchLimits, StationSearch, nearest_station, thin_stations
 from nearsky.plans import network
 from tests.awkward import STATIONS
@@ -19,7 +20,10 @@ from tests.support import add_files, arrow_table, assert_same_rows, frame, given
 
 POINTS = "place_id bigint, latitude double, longitude double, layer int"
 SITES = "station string, latitude double, longitude double, layer int"
-RANKS = "place_id bigint, station_rank int, station string, station_latitude double, station_longitude double, distance double"
+RANKS = (
+    "place_id bigint, station_rank int, "
+    "station string, station_latitude double, station_longitude double, distance double"
+)
 
 ONE_PIECE = SearchLimits()
 TILED = SearchLimits(broadcast_bytes=0, stations_per_task=200, points_per_task=40)
@@ -82,13 +86,22 @@ def test_search_equals_brute_force(spark, crowded_world, limits, count, within):
     assert_same_rows(search.join(frame(spark, POINTS, points), "left").select(expected.column_names), expected)
 
 
+def test_search_stays_exact_when_there_are_more_stations_than_all_tiles_hold(spark, monkeypatch, crowded_world):
+    monkeypatch.setattr(tiles, "MAX_TILES", 2)
+    points, sites = crowded_world
+    search = StationSearch(frame(spark, "stations", sites), count=3, limits=TILED)
+    expected = brute_force(points, sites, 3, layered=False)
+    assert_same_rows(search.join(frame(spark, POINTS, points), "left").select(expected.column_names), expected)
+
+
 @PLANS
 def test_ties_go_to_the_lowest_name_then_the_lowest_point(spark, limits):
     stations = [("b", 0, 11), ("B", 0, 9), ("C", 1, 50), ("C", -1, 50), ("E", 89, -40), ("D", 89, 140)]
     stations += [("G", 30, 179), ("F", 30, -179)]
     points = frame(spark, POINTS, [(1, 0, 10), (2, 0, 50), (3, 90, -40), (4, 30, 180)])
     matched = nearest_station(points, frame(spark, "stations", stations), limits=limits)
-    assert values(matched, "place_id", "station", "station_latitude") == [(1, "B", 0), (2, "C", -1), (3, "D", 89), (4, "F", 30)]
+    winners = values(matched, "place_id", "station", "station_latitude")
+    assert winners == [(1, "B", 0), (2, "C", -1), (3, "D", 89), (4, "F", 30)]
 
 
 @PLANS
@@ -130,7 +143,8 @@ def test_the_tree_finds_what_a_full_scan_finds(sites, point, count):
 
     cosines = sphere.cos_latitude(latitude) * sphere.cos_latitude(np.array(point[:1]))
     best = {}
-    for distance, name in sorted(zip(sphere.haversine_miles(latitude - point[0], longitude - point[1], cosines), names)):
+    distances = sphere.haversine_miles(latitude - point[0], longitude - point[1], cosines)
+    for distance, name in sorted(zip(distances, names)):
         best.setdefault(name, distance)
     found = np.isfinite(miles)
     assert list(zip(names[rows[found]], miles[found])) == list(best.items())[:count]
@@ -150,7 +164,7 @@ def test_the_approximate_station_is_real_and_within_its_allowance(spark, dense_d
     found = network.approx_nearest_station(spark, data_dir).toArrow().to_pandas()
     pairs = run_sql(data_dir, "place_station_distances").to_pandas().drop_duplicates()
     least = pairs.groupby("place_id").distance.min()
-    checked = found.merge(pairs, on=["place_id", "station", "station_latitude", "station_longitude"], suffixes=("", "_true"))
+    checked = found.merge(pairs, on=list(found.columns.drop("distance")), suffixes=("", "_true"))
     assert sorted(checked.place_id) == sorted(found.place_id) == list(least.index)
     np.testing.assert_allclose(checked.distance, checked.distance_true, atol=1e-9)
     assert (checked.distance <= 1.1 * checked.place_id.map(least) + 1).all()

@@ -42,7 +42,8 @@ def assert_areas_tile_the_globe(areas):
     assert sum(area.area_sq_miles for area in areas) == pytest.approx(GLOBE_SQ_MILES, rel=1e-9)
     sites = unit_vectors(*np.array([(area.latitude, area.longitude) for area in areas]).T)
     rng = np.random.default_rng(0)
-    probes = np.vstack([rng.normal(size=(2000, 3)), sites.repeat(20, axis=0) + rng.normal(0, 0.03, (20 * len(sites), 3))])
+    near_sites = rng.normal(sites.repeat(20, axis=0), 0.03)
+    probes = np.vstack([rng.normal(size=(2000, 3)), near_sites])
     owner = (probes @ sites.T).argmax(axis=1)
     for number, area in enumerate(areas):
         pairs = area.outline.removeprefix("POLYGON ((").removesuffix("))").split(", ")
@@ -88,7 +89,8 @@ def test_one_position_serves_the_whole_globe_under_its_lowest_name(spark):
 
 @pytest.mark.parametrize("tables", ["given", "awkward"])
 def test_the_planned_network_has_settled_close_to_the_places(spark, awkward_dir, tables):
-    plan = plan_station_network(spark, awkward_dir if tables == "awkward" else given_tables("sf0.01")).toArrow().to_pandas()
+    data_dir = awkward_dir if tables == "awkward" else given_tables("sf0.01")
+    plan = plan_station_network(spark, data_dir).toArrow().to_pandas()
     layout = plan.groupby("site_no")[["site_latitude", "site_longitude"]].first()
     assert list(layout.index) == list(range(1, 50))
     assert plan.place_id.is_unique

@@ -29,6 +29,21 @@ def test_the_report_is_one_file_that_replaces_earlier_output(spark, tmp_path):
     assert all(LINE_FORM.fullmatch(line) for line in lines_in(tmp_path))
 
 
+@pytest.mark.parametrize("name", ["notes.txt", "part-0.parquet", ".profile"])
+def test_anything_but_an_earlier_report_is_left_alone(spark, tmp_path, name):
+    (tmp_path / name).write_text("not a report")
+    for path in (tmp_path, tmp_path / name):
+        with pytest.raises(FileExistsError):
+            write_report(spark.range(1), str(path))
+    assert (tmp_path / name).read_text() == "not a report"
+
+
+def test_an_output_path_is_not_taken_for_a_pattern(spark, tmp_path):
+    for lines in (1, 2):
+        write_report(spark.range(lines), str(tmp_path / "report [1] {a}"))
+    assert lines_in(tmp_path) == ["0", "1"]
+
+
 def test_an_empty_report_is_still_one_file(spark, empty_dir, tmp_path):
     reports.place_report(spark, empty_dir, output=str(tmp_path))
     assert [file.read_text() for file in data_files(tmp_path)] == [""]
@@ -68,8 +83,10 @@ def test_the_full_report_and_the_coded_history_write_the_rows_they_return(spark,
 
 
 def test_any_code_survives_the_trip_through_the_files(spark, tmp_path):
-    codes = [" pad ", " ", "a|b", '"', '""', 'a"b', '"a"', "back\\", '\\"', "#", "NA", "a\nb", "a\r\nb", "a\rb", "\tÉ", None, ""]
-    fields = frame(spark, ", ".join(f"{name} string" for name in FIELDS), [(code, *LINE.split("|")[1:]) for code in codes])
+    codes = [None, "", " ", " pad ", "\tÉ", "a\nb", "a\r\nb", "a\rb", "#", "NA"]
+    codes += ["a|b", '"', '""', 'a"b', '"a"', "back\\", '\\"']
+    rows = [(code, *LINE.split("|")[1:]) for code in codes]
+    fields = frame(spark, ", ".join(f"{name} string" for name in FIELDS), rows)
     write_report(fields, str(tmp_path))
     assert values(read_report(spark, str(tmp_path), len(codes)), "code") == [None, None, *sorted(filter(None, codes))]
 
@@ -110,7 +127,8 @@ def test_a_stopped_export_resumes_without_touching_finished_months(spark, monkey
         reports.resumable_report_export(spark, awkward_dir, output=str(tmp_path))
     finished = values(monthly_export.read_manifest(spark, str(tmp_path)), "month_start")
     assert finished == [date(2016, month, 1) for month in range(1, 5)]
-    kept = {file: file.stat().st_mtime_ns for month in finished for file in data_files(tmp_path / f"lines/{month:%Y-%m}")}
+    folders = [tmp_path / f"lines/{month:%Y-%m}" for month in finished]
+    kept = {file: file.stat().st_mtime_ns for folder in folders for file in data_files(folder)}
 
     for _ in range(2):
         manifest = reports.resumable_report_export(spark, awkward_dir, output=str(tmp_path))

@@ -32,7 +32,9 @@ def test_each_group_gives_its_share_rounded_up(spark, share):
     groups = {"alone": range(1), None: range(1, 10), "crowded": range(10, 30_011)}
     places = spark.range(30_011).toDF("place_id").withColumn("state_code", state)
     expected = [
-        (chosen, name, len(ids)) for name, ids in groups.items() for chosen in by_digest(ids, 5)[: math.ceil(share * len(ids))]
+        (chosen, name, len(ids))
+        for name, ids in groups.items()
+        for chosen in by_digest(ids, 5)[: math.ceil(share * len(ids))]
     ]
     assert values(sample_share(places, "state_code", share, seed=5)) == sorted(expected)
 

@@ -44,7 +44,7 @@ def test_the_daily_history_reads_only_the_measures_that_are_used(spark, awkward_
     "name",
     ["place_report_all", "place_report_from_csv", "sample_share_by_state", "distance_matrix", "report_condition_drift"],
 )
-def test_results_stay_the_same_when_no_table_is_small_enough_to_broadcast(spark, configure, monkeypatch, awkward_dir, name):
+def test_results_stay_the_same_when_joins_cannot_broadcast(spark, configure, monkeypatch, awkward_dir, name):
     configure(SHUFFLE_EVERYTHING)
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     result = plans.jobs()[name](spark, awkward_dir)
@@ -81,9 +81,11 @@ def test_a_lookup_splits_a_hot_key_even_against_an_aggregate(spark, configure):
 
 def test_medians_are_exact_when_a_group_spans_many_tasks(spark, configure):
     configure(SHUFFLE_EVERYTHING)
-    groups = {"hot": [float(n * n % 1_009) for n in range(4_000)] + [7.0] * 2_000, "odd": [3.0, 1.0, 8.0], None: [2.0, 5.0]}
+    hot = [float(n * n % 1_009) for n in range(4_000)] + [7.0] * 2_000
+    groups = {"hot": hot, "odd": [3.0, 1.0, 8.0], None: [2.0, 5.0]}
     rows = [(name, value, number) for name, members in groups.items() for number, value in enumerate(members)]
-    numbered = ranking.number_within_groups(frame(spark, "name string, value double, id int", rows), ["name"], ["value", "id"])
+    table = frame(spark, "name string, value double, id int", rows)
+    numbered = ranking.number_within_groups(table, ["name"], ["value", "id"])
     assert values(numbered.where(F.col("name") == "hot"), "position") == list(range(6_000))
     medians = dict(numbered.groupBy("name").agg(ranking.median_of_numbered("value")).collect())
     assert medians == {name: statistics.median(members) for name, members in groups.items()}

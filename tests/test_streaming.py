@@ -27,6 +27,12 @@ STREAMED_TABLES = {
 }
 
 
+@pytest.fixture(autouse=True)
+def few_state_files(configure):
+    """Creating checkpoint files takes most of the time of a batch this small."""
+    configure({"spark.sql.shuffle.partitions": "2", "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false"})
+
+
 def stop_after_the_next_marker(monkeypatch):
     """Fail a batch after its output is safe but before Spark knows, so that the batch is replayed."""
     mark = files.mark
@@ -97,7 +103,8 @@ def test_a_job_that_keeps_running_takes_in_new_files_and_leaves_the_session_as_i
     rows, settings = awkward_tables(), spark.conf.getAll
     places = rows.pop("places")
     tables = Tables(spark, add_files(tmp_path / "tables", **rows))
-    job = MatchPlacesToFeed(tables.stream("places"), tables["stations"], tables.stream("observation_feed"), f"{tmp_path}/output")
+    inputs = tables.stream("places"), tables["stations"], tables.stream("observation_feed")
+    job = MatchPlacesToFeed(*inputs, f"{tmp_path}/output")
     queries = job.start(interval="1 second")
     try:
         queries[0].processAllAvailable()
