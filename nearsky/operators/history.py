@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from nearsky.functions.conditions import LABELS
 from nearsky.functions.measures import MEASURES, READINGS
 from nearsky.operators import records
-from nearsky.operators.records import STATION_DAY
 from nearsky.settings import Settings
 
 # A quantile's rank is off by at most one part in this many.
