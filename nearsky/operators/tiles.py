@@ -24,9 +24,11 @@ from nearsky.workspace import materialize
 
 Matcher = Callable[[DataFrame], DataFrame]
 
-# These two bound all that tiling collects and broadcasts: a row per tile, and about a million positions.
+# These two bound all that tiling collects and broadcasts: a row per tile, and a sample of positions.
 MAX_TILES = 1 << 15
-_SAMPLE_PER_TILE = 32
+_MAX_SAMPLE = 1 << 20
+# The larger the sample, the fewer points are sent to a second tile; at this size about one in six is.
+_SAMPLE_PER_TILE = 256
 # Beyond this, a partition takes several searches in turn.
 _MAX_PARTITIONS = 100_000
 _POINTS_PER_BATCH = 16_384
@@ -73,7 +75,7 @@ def by_position(sites: DataFrame, request: Request) -> Matcher:
     sites = materialize(_contenders(sites, count))
     rows = sites.count()
     tiles = _tile_count(sites, rows, request.limits)
-    wanted = tiles * _SAMPLE_PER_TILE
+    wanted = min(tiles * _SAMPLE_PER_TILE, _MAX_SAMPLE)
     sampled = sites.sample(min(1.0, wanted / rows), seed=0).limit(2 * wanted)
     sample = sampled.select(F.xxhash64("station").alias("station"), *STATION_POSITION).toArrow()
 

@@ -13,7 +13,7 @@ from nearsky.operators.records import STATION_DAY
 from nearsky.settings import STANDARD, Settings
 from nearsky.sources import files
 from nearsky.sources.stored import StoredTable, by_hash, by_month
-from nearsky.streaming.job import StreamJob
+from nearsky.streaming.job import StreamJob, first_arrivals
 from nearsky.workspace import materialize
 
 _SECONDS_PER_DAY = 86_400
@@ -31,8 +31,7 @@ class LabelFeed(StreamJob):
         self._feed, self._settings = feed, settings
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        first_arrivals = self._feed.dropDuplicates(["message_id"])
-        return {"label": first_arrivals.writeStream.foreachBatch(self.once_per_batch(self._write))}
+        return {"label": first_arrivals(self._feed).writeStream.foreachBatch(self.once_per_batch(self._write))}
 
     def result(self) -> DataFrame:
         schema = self._labelled(self._feed).schema
@@ -117,7 +116,7 @@ class StationSessions(StreamJob):
         self._sessions = StoredTable(self.spark, f"{folder}/sessions", schema, by_hash("station"))
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        return {"track": self._arrivals.dropDuplicates(["message_id"]).writeStream.foreachBatch(self._merge)}
+        return {"track": first_arrivals(self._arrivals).writeStream.foreachBatch(self._merge)}
 
     def result(self) -> DataFrame:
         return self._sessions.read()

@@ -6,6 +6,8 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -51,7 +53,7 @@ class StreamJob(ABC):
         def write_once(batch: DataFrame, batch_id: int) -> None:
             marker = f"{self.folder}/written/{batch_id}"
             if files.exists(self.spark, marker):
-                skip(batch)
+                _skip(batch)
             else:
                 write(batch, batch_id)
                 files.mark(self.spark, marker)
@@ -59,11 +61,28 @@ class StreamJob(ABC):
         return write_once
 
     def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
-        with _unless_chosen(self.spark, _STATE_SETTINGS):
+        # State partitions cannot be merged at run time, so Spark's default of 200 suits few clusters.
+        partitions = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
+        with _unless_chosen(self.spark, {**_STATE_SETTINGS, **partitions}):
             return writer.option("checkpointLocation", f"{self.folder}/checkpoints/{name}").start()
 
 
-def skip(batch: DataFrame) -> None:
+def first_arrivals(messages: DataFrame) -> DataFrame:
+    """Each ``message_id`` of a stream once, however late its copies come.
+
+    Spark's own deduplication sends all copies of a message to one task. Thinning each Arrow batch
+    beforehand keeps a flood of copies from crossing the network.
+    """
+
+    def without_local_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, first_rows = np.unique(batch["message_id"].to_numpy(), return_index=True)
+            yield batch.take(first_rows)
+
+    return messages.mapInArrow(without_local_copies, messages.schema).dropDuplicates(["message_id"])
+
+
+def _skip(batch: DataFrame) -> None:
     """Run a batch without writing it, so that the state of the steps before the sink still moves on."""
     batch.write.format("noop").mode("overwrite").save()
 

@@ -15,7 +15,7 @@ from nearsky.settings import STANDARD, Settings
 from nearsky.sources import files
 from nearsky.sources.report_files import FIELDS, write_report
 from nearsky.sources.stored import StoredTable, by_hash
-from nearsky.streaming.job import StreamJob
+from nearsky.streaming.job import StreamJob, first_arrivals
 
 
 def _message_weather(feed: DataFrame, settings: Settings) -> DataFrame:
@@ -120,7 +120,7 @@ class MatchPlacesToFeed(StreamJob):
         every_salt = F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))
         self._matches = (
             waiting.withColumn("salt", F.pmod(F.hash("place_id"), F.lit(salts)))
-            .join(messages.dropDuplicates(["message_id"]).withColumn("salt", every_salt), [*STATION_DAY, "salt"])
+            .join(first_arrivals(messages).withColumn("salt", every_salt), [*STATION_DAY, "salt"])
             .select("place_id", "message_id", *STATION_DAY, *WEATHER)
         )
 

@@ -51,6 +51,12 @@ def brute_force(points, sites, count, layered):
     return arrow_table(RANKS, rows)
 
 
+@pytest.fixture(autouse=True)
+def sparse_sample(monkeypatch):
+    """As with a large list, most stations must be absent from the sample that routes the points."""
+    monkeypatch.setattr(tiles, "_SAMPLE_PER_TILE", 8)
+
+
 @pytest.fixture(scope="module")
 def crowded_world():
     """A third of the stations share a point, a third share a name, and a third of the places share a point."""
