@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from nearsky.functions.draws import day_draw
 from nearsky.functions.measures import READINGS, or_default
 from nearsky.operators.history import along_station_days, spread_over_year
+from nearsky.operators.joins import never_broadcast
 from nearsky.operators.nearest import StationSearch, nearest_station, usable_stations
 from nearsky.operators.network import Area
 from nearsky.operators.places import PLACE_POINT, with_drawn_day
@@ -42,7 +43,7 @@ def on_observed_days(
 
     drawn = places.select(*PLACE_POINT, day_draw(F.col("place_id"), settings).alias("draw"))
     assigned = nearest_station(drawn, stations).withColumn("slot", F.floor(F.col("draw") * slots))
-    chosen = assigned.join(days, ["station", "slot"]).where(F.floor(F.col("draw") * total) == number)
+    chosen = assigned.join(never_broadcast(days), ["station", "slot"]).where(F.floor(F.col("draw") * total) == number)
     return chosen.select("place_id", "station", "observed_days", "obs_day", *WEATHER)
 
 
@@ -56,7 +57,7 @@ def on_latest_earlier_day(
     calendar = spread_over_year(daily_weather(daily, settings), settings).withColumnRenamed("calendar_day", "drawn_day")
     in_force = calendar.where(F.col("obs_day") <= F.col("drawn_day"))
     assigned = assign(places.select(PLACE_POINT), stations, settings).withColumnRenamed("obs_day", "drawn_day")
-    return assigned.join(in_force, ["station", "drawn_day"], "left").select(
+    return assigned.join(never_broadcast(in_force), ["station", "drawn_day"], "left").select(
         "place_id", "station", "drawn_day", "obs_day", F.datediff("drawn_day", "obs_day").alias("days_stale"), *WEATHER
     )
 
@@ -93,7 +94,7 @@ def day_series(
         .withColumn("day_no", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
         .withColumn("obs_day", F.date_add("obs_day", "day_no"))
     )
-    series = wanted.join(daily_weather(daily, settings), STATION_DAY, "left")
+    series = wanted.join(never_broadcast(daily_weather(daily, settings)), STATION_DAY, "left")
     return series.select("place_id", "day_no", *STATION_DAY, F.isnotnull("conditions").alias("observed"), *WEATHER)
 
 
@@ -102,7 +103,7 @@ def blend_nearest(
 ) -> DataFrame:
     """Blend the readings of each place's ``count`` nearest stations, weighted by inverse squared distance."""
     ranked = StationSearch(stations, count).join(with_drawn_day(places.select(PLACE_POINT), settings))
-    readings = ranked.join(daily.select(*STATION_DAY, "record_id", *READINGS.values()), STATION_DAY, "left")
+    readings = ranked.join(never_broadcast(daily), STATION_DAY, "left")
     return readings.groupBy("place_id", "obs_day").agg(
         F.count("record_id").cast("int").alias("stations_used"),
         *(or_default(_blend(F.col(source)), reading, settings.defaults) for reading, source in READINGS.items()),

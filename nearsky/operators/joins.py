@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows, and broadcast only what is small."""
 
 from __future__ import annotations
 
@@ -24,6 +24,14 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     return rows.join(table.withColumnsRenamed(aliases), equal, how).drop(*aliases.values())
 
 
+def never_broadcast(table: DataFrame) -> DataFrame:
+    """Have ``table`` joined by shuffling.
+
+    Observations compress so well that Spark, going by file size, would broadcast millions of them.
+    """
+    return table.hint("merge")
+
+
 def size_in_bytes(table: DataFrame) -> int:
     """Measure a table of flat columns: eight bytes for each row and each value, plus all its text."""
     texts = [F.sum(F.octet_length(name)) for name, kind in table.dtypes if kind == "string"]

@@ -11,7 +11,7 @@ from nearsky.functions.geo import valid_point
 from nearsky.functions.measures import plausible
 from nearsky.kernels import variogram
 from nearsky.kernels.variogram import Variogram
-from nearsky.operators.joins import broadcast_if_small
+from nearsky.operators.joins import broadcast_if_small, never_broadcast
 from nearsky.operators.nearest import StationSearch
 from nearsky.operators.network import station_points
 from nearsky.operators.records import STATION_DAY
@@ -48,7 +48,7 @@ def empirical_variogram(temperatures: DataFrame) -> DataFrame:
     )
     readings = temperatures.select(*STATION_DAY, "mid_temp")
     firsts = readings.toDF("first", "obs_day", "here").join(broadcast_if_small(links), "first")
-    pairs = firsts.join(readings.toDF("second", "obs_day", "there").hint("merge"), ["second", "obs_day"])
+    pairs = firsts.join(never_broadcast(readings.toDF("second", "obs_day", "there")), ["second", "obs_day"])
     return pairs.groupBy(F.floor(F.log2(F.col("distance") + 1)).cast("int").alias("band_no")).agg(
         F.avg("distance").alias("mean_distance"),
         (F.avg(F.pow(F.col("here") - F.col("there"), 2)) / 2).alias("semivariance"),

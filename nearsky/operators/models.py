@@ -16,6 +16,7 @@ from nearsky.functions.geo import unit_vector
 from nearsky.functions.measures import PLAUSIBLE_RANGES, plausible
 from nearsky.operators.clustering import k_means, nearest_centre
 from nearsky.operators.history import along_station_days
+from nearsky.operators.joins import never_broadcast
 from nearsky.operators.network import station_points
 from nearsky.operators.places import PLACE_POINT
 from nearsky.operators.records import STATION_DAY
@@ -191,7 +192,7 @@ def learn_place_temperature(
     training = known.select(_within(F.col("mid_temp"), *possible).alias("label"), features.alias("features"))
     wanted = (
         assign(places.select(PLACE_POINT), stations, settings)
-        .join(temperatures.where(F.year("obs_day") == settings.year), STATION_DAY, "left")
+        .join(never_broadcast(temperatures.where(F.year("obs_day") == settings.year)), STATION_DAY, "left")
         .withColumn("features", features)
     )
     scored = _scored(LinearRegression(solver="normal", regParam=_RIDGE), training, wanted)

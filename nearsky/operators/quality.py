@@ -11,7 +11,7 @@ from nearsky.functions.geo import valid_point
 from nearsky.functions.measures import MEASURES, READINGS, plausible
 from nearsky.functions.parsing import MISSING_MARKER, parse_number
 from nearsky.operators import records, report
-from nearsky.operators.joins import lookup
+from nearsky.operators.joins import lookup, never_broadcast
 from nearsky.operators.places import PLACE_POINT
 from nearsky.operators.records import STATION_DAY
 from nearsky.settings import STANDARD, Settings
@@ -219,10 +219,8 @@ def borrowing_error(neighbours: DataFrame, daily: DataFrame) -> DataFrame:
     """How far each station's records are from its neighbour's, over the days on which both reported."""
     links = materialize(neighbours.where(F.col("neighbour").isNotNull()))
     readings = daily.select(*STATION_DAY, F.struct("conditions", *READINGS.values()).alias("own"))
-    pairs = (
-        readings.join(links.select("station", "neighbour"), "station")
-        .join(readings.toDF("neighbour", "obs_day", "borrowed"), ["neighbour", "obs_day"])
-    )
+    linked = readings.join(links.select("station", "neighbour"), "station")
+    pairs = linked.join(never_broadcast(readings.toDF("neighbour", "obs_day", "borrowed")), ["neighbour", "obs_day"])
     own, borrowed = F.col("own"), F.col("borrowed")
     errors = pairs.groupBy("station").agg(
         F.count("*").alias("common_days"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from nearsky.functions.formatting import decimal_text, local_midnight_text, number_text, position_text, round_coordinate
 from nearsky.operators import records
-from nearsky.operators.joins import fits_broadcast, lookup
+from nearsky.operators.joins import fits_broadcast, lookup, never_broadcast
 from nearsky.operators.nearest import nearest_station
 from nearsky.operators.places import PLACE_POINT, with_drawn_day, with_place_key
 from nearsky.operators.ranking import first_per_group
@@ -66,8 +66,8 @@ def borrow(
     dated = records.dated(records.in_drawn_year(observations, settings))
     if fits_broadcast(wanted):
         dated = dated.join(F.broadcast(wanted.select(STATION_DAY)), STATION_DAY, "left_semi")
-        wanted = F.broadcast(wanted)
-    return reportable_records(dated, settings).join(wanted, STATION_DAY)
+        return reportable_records(dated, settings).join(F.broadcast(wanted), STATION_DAY)
+    return never_broadcast(reportable_records(dated, settings)).join(wanted, STATION_DAY)
 
 
 def full_report(
@@ -147,5 +147,5 @@ def line_counts(
     dated = records.dated(records.in_drawn_year(observations, settings))
     record_counts = dated.groupBy(STATION_DAY).agg(F.count("*").alias("records"))
     coded = lookup(assigned, code_counts(station_codes), ["station"], "left")
-    counted = lookup(coded, record_counts, STATION_DAY, "left")
+    counted = coded.join(never_broadcast(record_counts), STATION_DAY, "left")
     return counted.fillna(0, ["records", "code_rows"]).withColumn("line_count", F.col("records") * F.col("code_rows"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from nearsky.functions.geo import valid_point
 from nearsky.operators import records
+from nearsky.operators.joins import never_broadcast
 from nearsky.operators.nearest import nearest_station
 from nearsky.operators.places import PLACE_POINT
 from nearsky.operators.records import RECORD_VALUES, STATION_DAY, WEATHER
@@ -48,7 +49,7 @@ def place_records(places: DataFrame, stations: DataFrame, daily: DataFrame, sett
     Keeping the places that still wait lets a refresh do without the station search and the history.
     """
     assigned = assign(places.select(PLACE_POINT), stations, settings)
-    with_weather = assigned.join(records.daily_weather(daily, settings), STATION_DAY, "left")
+    with_weather = assigned.join(never_broadcast(records.daily_weather(daily, settings)), STATION_DAY, "left")
     return with_weather.select("place_id", *STATION_DAY, *WEATHER)
 
 
