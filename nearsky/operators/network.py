@@ -15,9 +15,13 @@ from nearsky.operators.joins import lookup
 from nearsky.operators.nearest import StationSearch, nearest_station, usable_stations
 from nearsky.operators.places import PLACE_POINT
 from nearsky.operators.ranking import median_of_numbered, number_within_groups, top_per_group
-from nearsky.workspace import materialize
+from nearsky.operators.sampling import check_sample_size, sample_exact
+from nearsky.workspace import materialize, stage
+
+MATRIX_SAMPLE_LIMIT = 1_000
 
 _MAX_DOUBLINGS = 64
+_PICKS_PER_CHECKPOINT = 10
 
 
 class Area(NamedTuple):
@@ -35,27 +39,22 @@ class Area(NamedTuple):
 CONTINENT = Area(south=-44, north=-10, west=113, east=154)
 
 
-def distance_matrix(sample: DataFrame, stations: DataFrame) -> DataFrame:
-    """The ``distance`` from each place of a sample to each usable station row.
+def distance_matrix(places: DataFrame, stations: DataFrame, size: int, seed: int) -> DataFrame:
+    """The ``distance`` from each valid place in a sample of ``size`` to each usable station row.
 
-    The result has one row per pair, so this is for samples only; no search is built on it. Stations
-    are dealt into blocks and the sample is copied to each, which gives every task an equal share.
+    A size above ``MATRIX_SAMPLE_LIMIT`` is refused. So the sample fits in one array, and the result
+    grows only with the stations, each of which unfolds that array. No search is built on this.
     """
-    blocks = sample.sparkSession.sparkContext.defaultParallelism
-    places = sample.where(valid_point()).select(
-        "place_id",
-        F.col("latitude").alias("place_latitude"),
-        F.col("longitude").alias("place_longitude"),
-        F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"),
-    )
-    sites = usable_stations(stations).select(
-        "station",
-        F.col("latitude").alias("station_latitude"),
-        F.col("longitude").alias("station_longitude"),
-        F.pmod(F.hash("station", "latitude", "longitude"), F.lit(blocks)).alias("block"),
+    check_sample_size(size, MATRIX_SAMPLE_LIMIT)
+    ends = ["place_latitude", "place_longitude", "station_latitude", "station_longitude"]
+    sample = sample_exact(places.select(PLACE_POINT), size, seed).where(valid_point()).toDF("place_id", *ends[:2])
+    sites = usable_stations(stations).select("station", "latitude", "longitude").toDF("station", *ends[2:])
+    return (
+        sites.repartition(places.sparkSession.sparkContext.defaultParallelism)
+        .withColumn("sample", sample.agg(F.collect_list(F.struct("*"))).scalar())
+        .select(F.inline("sample"), *sites.columns)
+        .withColumn("distance", great_circle(*map(F.col, ends)))
     )
-    ends = ("place_latitude", "place_longitude", "station_latitude", "station_longitude")
-    return places.join(sites, "block").drop("block").withColumn("distance", great_circle(*map(F.col, ends)))
 
 
 def station_points(stations: DataFrame) -> DataFrame:
@@ -96,17 +95,20 @@ def backup_regions(links: DataFrame) -> DataFrame:
     def look_ahead(rows: DataFrame) -> DataFrame:
         return lookup(rows, rows.toDF("target", "next_target", "next_arrived"), ["target"])
 
-    start = materialize(links.select("station", F.coalesce("neighbour", "station").alias("target"), F.lit(False)))
+    target = F.coalesce("neighbour", "station").alias("target")
+    walk = materialize(links.select("station", target, F.lit(False).alias("arrived")))
     mutual = F.col("next_target") == F.col("station")
-    target = F.when(mutual, F.least("station", "target")).otherwise(F.col("target"))
-    walk = materialize(look_ahead(start).select("station", target.alias("target"), mutual.alias("arrived")))
+    end_or_target = F.when(mutual, F.least("station", "target")).otherwise(F.col("target"))
+    step = look_ahead(walk).select("station", end_or_target, mutual)
 
     for _ in range(_MAX_DOUBLINGS):
+        # A checkpoint would keep Spark's size estimate, which every self-join squares.
+        walk = stage(step.toDF(*walk.columns), "regions")
         if walk.where(~F.col("arrived")).isEmpty():
             name, size = F.min("station").alias("region_name"), F.count("*").alias("region_size")
             regions = walk.groupBy("target").agg(name, size)
             return lookup(walk, regions, ["target"]).select("station", "region_name", "region_size")
-        walk = materialize(look_ahead(walk).select("station", "next_target", "next_arrived").toDF(*walk.columns))
+        step = look_ahead(walk).select("station", "next_target", "next_arrived")
     raise ValueError("the links run in a circle, so they are not nearest neighbours")
 
 
@@ -147,6 +149,8 @@ def propose_sites(places: DataFrame, stations: DataFrame, count: int, area: Area
 
     picks, gap = [], F.col("gap")
     for pick_no in range(1, count + 1):
+        if picks and len(picks) % _PICKS_PER_CHECKPOINT == 0:
+            candidates, gap = materialize(candidates.withColumn("gap", gap)), F.col("gap")
         widest = candidates.withColumn("gap", gap).orderBy(F.desc("gap"), "place_id").first()
         if widest is None or widest.gap == 0:
             break

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearsky.functions.geo import whole_miles
-from nearsky.operators import network, sampling
+from nearsky.operators import network
 from nearsky.operators.nearest import StationSearch, nearest_station, thin_stations
 from nearsky.operators.places import PLACE_POINT
 from nearsky.operators.service_areas import service_areas
@@ -49,8 +49,7 @@ def distance_matrix(
 ) -> DataFrame:
     """List the whole miles from every place of the report's sample to every station."""
     tables = Tables(spark, data_dir)
-    sample = sampling.sample_exact(tables["places"].select(PLACE_POINT), size, settings.seed)
-    pairs = network.distance_matrix(sample, tables["stations"])
+    pairs = network.distance_matrix(tables["places"], tables["stations"], size, settings.seed)
     return pairs.withColumn("miles", whole_miles(F.col("distance"))).drop("distance")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from nearsky.sources import files
 from nearsky.sources.report_files import FIELDS, write_report
-from nearsky.workspace import new_folder
+from nearsky.workspace import stage
 
 MANIFEST_SCHEMA = "month_start date, line_count bigint, place_count bigint, station_count bigint"
 _MONTHS_AT_ONCE = 4
@@ -33,9 +33,7 @@ def export_by_month(lines: DataFrame, path: str) -> DataFrame:
     finished = [month.month_start for month in read_manifest(spark, path).collect()]
     pending = lines.withColumn("month_start", F.trunc("obs_day", "month")).where(~F.col("month_start").isin(finished))
 
-    staging = new_folder(spark, "monthly-export")
-    pending.write.partitionBy("month_start").parquet(staging)
-    staged = spark.read.schema(pending.schema).parquet(staging)
+    staged = stage(pending, "monthly-export", "month_start")
     per_place = staged.groupBy("month_start", "station", "place_id").count()
     entries = per_place.groupBy("month_start").agg(
         F.sum("count").alias("line_count"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -21,6 +22,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = threading.Lock()
 
 
 class StreamJob(ABC):
@@ -63,7 +65,7 @@ class StreamJob(ABC):
     def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         # State partitions cannot be merged at run time, so Spark's default of 200 suits few clusters.
         partitions = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
-        with _unless_chosen(self.spark, {**_STATE_SETTINGS, **partitions}):
+        with _STARTING, _unless_chosen(self.spark, {**_STATE_SETTINGS, **partitions}):
             return writer.option("checkpointLocation", f"{self.folder}/checkpoints/{name}").start()
 
 

@@ -38,3 +38,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage with a reliable checkpoint."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def stage(rows: DataFrame, label: str, *partition_by: str) -> DataFrame:
+    """Write ``rows`` as a new Parquet table in the shared folder and read it back."""
+    path = new_folder(rows.sparkSession, label)
+    rows.write.parquet(path, partitionBy=list(partition_by) or None)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from nearsky import plans
@@ -13,26 +15,37 @@ JOBS = plans.jobs()
 EXACT_JOBS = [name for name in JOBS if name in sql.names()]
 
 
-@pytest.mark.parametrize("name", EXACT_JOBS)
-def test_job_matches_its_sql_on_the_given_tables(spark, name):
-    data_dir = given_tables("sf0.001")
-    assert_same_rows(JOBS[name](spark, data_dir), run_sql(data_dir, name))
+@pytest.fixture(scope="module")
+def folders(awkward_dir, empty_dir):
+    return {"given": given_tables("sf0.01"), "awkward": awkward_dir, "empty": empty_dir}
+
+
+@pytest.fixture(scope="module")
+def runs(request, spark, folders):
+    """The future result of each selected job and folder. Small jobs mostly wait, so several run at a time."""
 
+    def run(name, tables):
+        return JOBS[name](spark, folders[tables]).toArrow()
 
+    selected = (item.callspec.params for item in request.session.items if "runs" in item.fixturenames)
+    pool = ThreadPoolExecutor(4)
+    yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["given", "awkward", "empty"])
 @pytest.mark.parametrize("name", EXACT_JOBS)
-def test_job_matches_its_sql_on_awkward_rows(spark, awkward_dir, name):
-    expected = run_sql(awkward_dir, name)
-    assert expected.num_rows > 0
-    assert_same_rows(JOBS[name](spark, awkward_dir), expected)
-
-
-@pytest.mark.parametrize("name", JOBS)
-def test_job_copes_with_empty_tables(spark, empty_dir, name):
-    result = JOBS[name](spark, empty_dir)
-    if name in EXACT_JOBS:
-        assert_same_rows(result, run_sql(empty_dir, name))
-    else:
-        assert result.collect() == ([(True, None, 0, 0, 0)] if name == "approx_report_variety" else [])
+def test_job_matches_its_sql(runs, folders, name, tables):
+    expected = run_sql(folders[tables], name)
+    assert expected.num_rows > 0 or tables == "empty"
+    assert_same_rows(runs.pop((name, tables)).result(), expected)
+
+
+@pytest.mark.parametrize("tables", ["empty"])
+@pytest.mark.parametrize("name", [name for name in JOBS if name not in EXACT_JOBS])
+def test_an_estimate_from_no_rows_is_empty(runs, name, tables):
+    rows = [tuple(row.values()) for row in runs.pop((name, tables)).result().to_pylist()]
+    assert rows == ([(True, None, 0, 0, 0)] if name == "approx_report_variety" else [])
 
 
 @pytest.mark.parametrize("name", ["place_report", "report_dropouts", "reassign_places", "propose_station_sites"])

@@ -37,6 +37,24 @@ def test_site_picking_stops_when_every_place_is_on_a_site(spark):
     assert values(picks, "pick_no", "place_id") == [(1, 2), (2, 4)]
 
 
+def test_many_picks_equal_a_plain_greedy_search(spark):
+    rng = random.Random(6)
+    spots = {number: (rng.uniform(-44, -10), rng.uniform(113, 154)) for number in range(60)}
+    sites, expected = [(-30, 140)], []
+    for pick_no in range(1, 13):
+        gap, place_id = max((min(miles_between(spot, site) for site in sites), key) for key, spot in spots.items())
+        sites.append(spots[place_id])
+        expected.append((pick_no, place_id, pytest.approx(gap)))
+    places = frame(spark, "places", [(number, None, None, *spot) for number, spot in spots.items()])
+    picks = network.propose_sites(places, frame(spark, "stations", [("A", -30, 140)]), count=12)
+    assert values(picks, "pick_no", "place_id", "gap") == expected
+
+
+def test_the_distance_matrix_is_for_small_samples_only(spark):
+    with pytest.raises(ValueError, match="above the limit"):
+        network.distance_matrix(frame(spark, "places", []), frame(spark, "stations", []), size=1_001, seed=1)
+
+
 def assert_areas_tile_the_globe(areas):
     """The areas add up to the globe, and any point lies inside the outline of its nearest position only."""
     assert sum(area.area_sq_miles for area in areas) == pytest.approx(GLOBE_SQ_MILES, rel=1e-9)
