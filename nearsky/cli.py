@@ -24,16 +24,23 @@ from nearsky.sources.tables import REPORT_INPUTS, read_parquet
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     args = _parser().parse_args(argv)
-    if args.command == "report":
-        try:
-            check_sample_size(args.size, args.limit)
-        except ValueError as refusal:
-            print(f"nearsky: {refusal}", file=sys.stderr)
-            return 1
+    try:
+        _check(args)
+    except ValueError as refusal:
+        print(f"nearsky: {refusal}", file=sys.stderr)
+        return 1
     args.action(args)
     return 0
 
 
+def _check(args: argparse.Namespace) -> None:
+    """Refuse what can be refused before Spark starts."""
+    if args.command == "report":
+        check_sample_size(args.size, args.limit)
+    if args.command == "run" and args.output and "output" not in inspect.signature(plans.jobs()[args.job]).parameters:
+        raise ValueError(f"{args.job} writes no files of its own; use --result to save what it returns")
+
+
 def _parser() -> argparse.ArgumentParser:
     rules = argparse.ArgumentParser(add_help=False)
     rules.add_argument("--seed", type=int, default=STANDARD.seed, help="fixes the sample and the days")

@@ -14,7 +14,10 @@ def cell(latitude: float, longitude: float, rivals: list[dict]) -> dict:
     if not rivals:
         return {"corners": [], "area": 4 * np.pi * EARTH_RADIUS_MILES**2}
     site = unit_vectors(np.float64(latitude), np.float64(longitude))
-    inwards = site - unit_vectors(*np.array([(rival["latitude"], rival["longitude"]) for rival in rivals]).T)
+    positions = unit_vectors(*np.array([(rival["latitude"], rival["longitude"]) for rival in rivals]).T)
+    inwards, midpoints = site - positions, (site + positions) / 2
+    # For positions inches apart, rounding moves the border past one of them. Put it back through the midpoint.
+    inwards -= (inwards * midpoints).sum(axis=1, keepdims=True) * midpoints
     lengths = np.linalg.norm(inwards, axis=1)
     nearest, *others = (inwards / lengths[:, None])[np.argsort(lengths)]
 
@@ -22,9 +25,11 @@ def cell(latitude: float, longitude: float, rivals: list[dict]) -> dict:
     for inward in others:
         ring = _clip(ring, inward)
     corners = np.array(ring)
+    # The corners of a whole hemisphere cancel out, and its pole is then the middle.
+    middle = _unit(corners.sum(axis=0) + _ON_THE_LINE * nearest)
     return {
         "corners": [{"latitude": north, "longitude": east} for north, east in zip(*degrees_of(corners))],
-        "area": _area(site, corners) * EARTH_RADIUS_MILES**2,
+        "area": _area(middle, corners) * EARTH_RADIUS_MILES**2,
     }
 
 
@@ -58,9 +63,9 @@ def _clip(ring: list[np.ndarray], inward: np.ndarray) -> list[np.ndarray]:
     return clipped
 
 
-def _area(site: np.ndarray, corners: np.ndarray) -> float:
-    """The sum of the triangles between the site and each edge (Van Oosterom and Strackee, 1983)."""
+def _area(middle: np.ndarray, corners: np.ndarray) -> float:
+    """The sum of the triangles between an inner point and each edge (Van Oosterom and Strackee, 1983)."""
     following = np.roll(corners, -1, axis=0)
-    volume = np.cross(corners - site, following - site) @ site
-    spread = 1 + corners @ site + following @ site + (corners * following).sum(axis=1)
+    volume = np.cross(corners - middle, following - middle) @ middle
+    spread = 1 + corners @ middle + following @ middle + (corners * following).sum(axis=1)
     return float(2 * np.arctan2(volume, spread).sum())

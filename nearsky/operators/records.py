@@ -84,18 +84,25 @@ def filled_flags() -> list[Column]:
     return [F.col(source).isNull().alias(f"{reading}_filled") for reading, source in READINGS.items()]
 
 
+def latest_records(observations: DataFrame) -> DataFrame:
+    """One typed record per station and day: the one delivered last, whole, and the number of ``records``.
+
+    A station's repeats collapse before the shuffle.
+    """
+    latest = F.max_by(F.struct("record_id", *RECORD_VALUES), "record_id").alias("latest")
+    station_days = typed(dated(observations)).groupBy(*STATION_DAY).agg(latest, F.count("*").alias("records"))
+    return station_days.select(*STATION_DAY, "latest.*", "records")
+
+
 def daily_history(observations: DataFrame, settings: Settings = STANDARD) -> DataFrame:
-    """One labelled record per station and day: the one delivered last, whole, and the number of ``records``.
+    """The ``latest_records``, labelled and without raw text, for analyses that read only some of their columns.
 
-    Each column is picked by an aggregate of its own. A caller that reads three columns therefore
-    parses and shuffles only those, and a station's repeats collapse before the shuffle.
+    Each column is picked by an aggregate of its own, so Spark parses and shuffles just those that are used.
     """
     records = label(typed(dated(observations)), settings)
-    values = [*RECORD_VALUES, "rain_flag", "mid_temp", "rule_no"]
+    values = [*MEASURES, "rain_flag", "mid_temp", "rule_no"]
     latest = records.groupBy(*STATION_DAY).agg(
-        F.max("record_id").alias("record_id"),
-        *(F.max_by(name, "record_id").alias(name) for name in values),
-        F.count("*").alias("records"),
+        F.max("record_id").alias("record_id"), *(F.max_by(name, "record_id").alias(name) for name in values)
     )
     return latest.withColumn("conditions", rule_label(F.col("rule_no")))
 

@@ -35,8 +35,9 @@ def sample_exact(rows: DataFrame, size: int, seed: int, key: str = "place_id") -
     if size <= _TOP_K_LIMIT:
         keyed = rows.withColumn("_digest", digest(F.col(key), seed, "sample"))
         return keyed.orderBy("_digest", key).limit(size).drop("_digest")
-    one_group = rows.withColumn("_keyed", F.col(key).isNotNull())
-    sample = _lowest_digests(one_group, "_keyed", lambda total: F.least(total, F.lit(size)), seed, key)
+    # Not a constant, which Spark would fold away, leaving the join to the group's quota without a key.
+    one_group = rows.withColumn("_group", F.xxhash64(key).bitwiseAND(0))
+    sample = _lowest_digests(one_group, "_group", lambda total: F.least(total, F.lit(size)), seed, key)
     return sample.select(rows.columns)
 
 

@@ -17,9 +17,9 @@ from nearsky.settings import STANDARD, Settings
 _VERSION = ["received_at", "message_id"]
 
 
-def as_stored_history(daily: DataFrame) -> DataFrame:
-    """The daily history with the columns that record which message, if any, each row came from."""
-    return daily.select(
+def as_stored_history(latest: DataFrame) -> DataFrame:
+    """Each station-day's latest record, with the columns that say which message, if any, it came from."""
+    return latest.select(
         *STATION_DAY,
         *RECORD_VALUES,
         F.lit(None).cast("timestamp").alias("received_at"),

@@ -106,7 +106,10 @@ def export_coded_history(
 def resumable_report_export(
     spark: SparkSession, data_dir: str, *, output: str | None = None, settings: Settings = STANDARD
 ) -> DataFrame:
-    """Export the full report month by month and return the manifest; run it again on the same output to resume."""
+    """Export the full report month by month, so that a stopped run can resume, and return the manifest.
+
+    To resume, run it again with the same tables, settings and ``output``.
+    """
     rows = report.full_report(*Tables(spark, data_dir).report_inputs(), settings)
     lines = report.render(rows, settings, keep=["place_id", *STATION_DAY])
     return export_by_month(lines, output or new_folder(spark, "report"))

@@ -19,7 +19,7 @@ from nearsky.workspace import materialize, new_folder
 def upsert_history(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Merge late, corrected and new records from the feed into the stored daily history, and return it."""
     tables = Tables(spark, data_dir)
-    initial = upkeep.as_stored_history(records.daily_history(tables["observations"]))
+    initial = upkeep.as_stored_history(records.latest_records(tables["observations"]))
     history = StoredTable.open(output or new_folder(spark, "history"), initial, by_month("obs_day"))
     history.merge(records.usable_messages(tables["observation_feed"]), upkeep.merge_messages)
     return history.read().drop("received_at")

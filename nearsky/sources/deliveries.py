@@ -10,7 +10,7 @@ from __future__ import annotations
 import string
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nearsky.functions.evaluation import evaluated_once
@@ -80,13 +80,10 @@ def _body(lines: DataFrame) -> DataFrame:
     return body.withColumn("fields", evaluated_once(split_fields(F.col("line_text"))))
 
 
-def _ascii_lower(text: Column) -> Column:
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-
-
 def bind_by_name(lines: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     """Add text columns by header name, ignoring case. The first match wins and an absent column is null."""
-    names = _headers(lines).withColumn("header", F.transform("header", _ascii_lower))
+    lower_case = F.translate("line_text", string.ascii_uppercase, string.ascii_lowercase)
+    names = _headers(lines.withColumn("line_text", lower_case))
     indexes = {column: (F.array_position("header", name.lower()) - 1).cast("int") for column, name in headers.items()}
     layouts = broadcast_if_small(names.withColumns(indexes).drop("header"))
     fields = [field_text(F.get("fields", column)).alias(column) for column in headers]

@@ -7,6 +7,8 @@ import re
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+_SPARK_BOOKKEEPING = ("_SUCCESS", "_temporary", "__magic*", ".spark-staging-*", ".*.crc")
+
 
 def _locate(spark: SparkSession, path: str):
     located = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -25,19 +27,21 @@ def count_entries(spark: SparkSession, folder: str) -> int:
     return len(system.listStatus(located)) if system.exists(located) else 0
 
 
-def replacing(rows: DataFrame, path: str, file_format: str) -> DataFrameWriter:
-    """A writer, ready to ``save``, that replaces earlier output at ``path``.
+def replacing(rows: DataFrame, path: str, file_format: str, partition_by: str | None = None) -> DataFrameWriter:
+    """A writer, ready to ``save``, that replaces earlier output at ``path``. Nothing else in the package overwrites.
 
     Raises:
-        FileExistsError: ``path`` holds anything but Spark output of this format. Overwriting would
-            delete it, and a mistyped path must not cost anyone their data.
+        FileExistsError: ``path`` holds anything but output of this kind. Overwriting would delete
+            it, and a mistyped path must not cost anyone their data.
     """
     spark = rows.sparkSession
     literal_path = re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
-    system, earlier_output = _locate(spark, f"{literal_path}/{{part-*.{file_format},_*,.*.crc}}")
+    own_names = [f"{partition_by}=*" if partition_by else f"part-*.{file_format}", *_SPARK_BOOKKEEPING]
+    system, earlier_output = _locate(spark, literal_path + "/{" + ",".join(own_names) + "}")
     if count_entries(spark, path) > len(system.globStatus(earlier_output) or ()):
         raise FileExistsError(f"{path} holds more than earlier {file_format} output, so it is not replaced")
-    return rows.write.format(file_format).mode("overwrite").option("path", path)
+    writer = rows.write.format(file_format).mode("overwrite").option("path", path)
+    return writer.partitionBy(partition_by) if partition_by else writer
 
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:

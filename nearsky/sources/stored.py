@@ -112,8 +112,8 @@ class StoredTable:
         return self._spark.read.schema(self._schema).parquet(f"{self._path}/{folder}")
 
     def _save(self, rows: DataFrame, folder: str, overwrite_mode: str) -> None:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-        writer.partitionBy(PART).parquet(f"{self._path}/{folder}")
+        writer = files.replacing(rows, f"{self._path}/{folder}", "parquet", partition_by=PART)
+        writer.option("partitionOverwriteMode", overwrite_mode).save()
 
     def _logged(self, step: str, number: int) -> bool:
         return files.exists(self._spark, f"{self._path}/log/{step}/{number}")

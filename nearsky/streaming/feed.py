@@ -48,7 +48,7 @@ class LabelFeed(StreamJob):
         try:
             rejected = records.with_day(batch).where(~records.has_station_day()).drop("obs_day")
             for table, rows in (("labelled", self._labelled(batch)), ("rejected", rejected)):
-                rows.write.mode("overwrite").parquet(f"{self.folder}/{table}/batch={batch_id}")
+                files.replace_table(rows, f"{self.folder}/{table}/batch={batch_id}")
         finally:
             batch.unpersist()
 

@@ -46,16 +46,14 @@ class PlaceReport(StreamJob):
         return {"report": self._places.writeStream.foreachBatch(self.once_per_batch(self._write))}
 
     def result(self) -> DataFrame:
-        return self._read("records").select("place_id", *FIELDS)
-
-    def _read(self, table: str) -> DataFrame:
-        return files.read_parquet_if_present(self.spark, f"{self.folder}/{table}", self._SCHEMA)
+        written = files.read_parquet_if_present(self.spark, f"{self.folder}/records", self._SCHEMA)
+        return written.select("place_id", *FIELDS)
 
     def _write(self, batch: DataFrame, batch_id: int) -> None:
         rows = report.borrow(self._search.join(batch), self._observations, self._station_codes, self._settings)
-        table = f"records/batch={batch_id}"
-        report.render(rows, self._settings, keep=["place_id"]).write.mode("overwrite").parquet(f"{self.folder}/{table}")
-        write_report(self._read(table).select(FIELDS), f"{self.folder}/report/batch={batch_id}")
+        lines = report.render(rows, self._settings, keep=["place_id"])
+        written = files.replace_table(lines, f"{self.folder}/records/batch={batch_id}")
+        write_report(written.select(FIELDS), f"{self.folder}/report/batch={batch_id}")
 
 
 class CurrentPlaceWeather(StreamJob):
@@ -135,4 +133,4 @@ class MatchPlacesToFeed(StreamJob):
 
     def _assign(self, batch: DataFrame, batch_id: int) -> None:
         assigned = self._search.join(batch).select("place_id", *STATION_DAY)
-        assigned.write.mode("overwrite").parquet(f"{self.folder}/waiting/batch-{batch_id}")
+        files.replace_table(assigned, f"{self.folder}/waiting/batch-{batch_id}")

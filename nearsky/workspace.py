@@ -23,8 +23,8 @@ def shared_folder(spark: SparkSession) -> str:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="nearsky-")
-    folder = folder.rstrip("/")
-    if urlparse(folder).path not in (context.getCheckpointDir() or ""):
+    folder, in_use = folder.rstrip("/"), context.getCheckpointDir()
+    if in_use is None or urlparse(folder).path not in in_use:
         context.setCheckpointDir(folder)
     return folder
 

@@ -21,6 +21,8 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "America/Los_Angeles",
             # A plan too large to compile should fail a test, not just run slowly.
             "spark.sql.codegen.fallback": "false",
+            # Keeps the package out of the workers' reach, as on a cluster where it is not installed.
+            "spark.executorEnv.PYTHONSAFEPATH": "1",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms4g -Xmn1g -XX:MetaspaceSize=512m",

@@ -85,6 +85,11 @@ def test_the_sampled_report_from_four_csv_files(spark, tmp_path):
     assert all(fnmatch(line, "ALD|-30.?,140.0|2015-*|Sunny|20|1001|55") for line in lines)
 
 
+def test_an_output_folder_is_refused_for_a_job_that_would_ignore_it(capsys):
+    assert main(["run", "history_gaps", "--data", "/no/such/input", "--output", "/no/such/output"]) == 1
+    assert "--result" in capsys.readouterr().err
+
+
 def test_any_job_can_be_listed_and_run_by_name(spark, awkward_dir, tmp_path, capsys):
     main(["jobs"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(plans.jobs())

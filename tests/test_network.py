@@ -95,6 +95,15 @@ def test_service_areas_of_degenerate_layouts(spark, points):
     assert_areas_tile_the_globe(areas)
 
 
+def test_stations_a_centimetre_apart_each_get_an_area(spark):
+    rng = random.Random(8)
+    points = {(-30 + rng.randrange(8) / 1e7, 140 + rng.randrange(8) / 1e7) for _ in range(30)}
+    areas = values(service_areas(frame(spark, "stations", [("Mast", *point) for point in points])), "area_sq_miles")
+    assert len(areas) == len(points)
+    assert min(areas) > 0
+    assert sum(areas) == pytest.approx(GLOBE_SQ_MILES)
+
+
 def test_service_areas_do_not_need_a_broadcast(spark):
     stations = frame(spark, "stations", [("A", 0, 0), ("B", 10, 5), ("C", -20, 100), ("D", 60, -120)])
     assert_areas_tile_the_globe(service_areas(stations, SearchLimits(broadcast_bytes=0)).collect())

@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from nearsky import plans, workspace
-from nearsky.operators import joins, ranking
-from nearsky.plans import history, network, steps
+from nearsky.operators import joins, ranking, records
+from nearsky.plans import network, steps
+from nearsky.sources.tables import Tables
 from tests.support import assert_same_rows, final_plan, frame, run_sql, values
 
 SHUFFLE_EVERYTHING = {
@@ -34,7 +35,8 @@ def test_few_places_leave_the_history_unshuffled_and_its_scan_gets_the_year(spar
 
 
 def test_the_daily_history_reads_only_the_measures_that_are_used(spark, awkward_dir):
-    plan = final_plan(history.daily_history(spark, awkward_dir).select("station", "pressure_9am"))
+    daily = records.daily_history(Tables(spark, awkward_dir)["observations"])
+    plan = final_plan(daily.select("station", "pressure_9am"))
     assert "struct<record_id:bigint,obs_date:string,station:string,pressure_9am:string>" in plan
     assert "partial_max_by" in plan
     assert "SortAggregate" not in plan
