@@ -93,7 +93,7 @@ class MatchPlacesToFeed(StreamJob):
 
     One query gives arriving places their station and day and leaves them in ``waiting``. A second
     joins that stream to the feed. Places are salted and messages copied to each of the ``salts``,
-    so no single task holds the state of a busy station-day. Keep ``salts`` the same across restarts.
+    so the places of a busy station-day are shared out. Keep ``salts`` the same across restarts.
     """
 
     _WAITING_SCHEMA = "place_id bigint, station string, obs_day date"
