@@ -45,6 +45,7 @@ def fit_seasonal_temperature(daily: DataFrame, origin: date, min_days: int = MIN
     equations are then solved in closed form.
     """
     terms = daily.where(F.col("mid_temp").isNotNull()).select("station", *_season(origin), "mid_temp")
+    # c and s are the cosine and sine, t is the temperature, and two letters name their covariance.
     pairs = ["cc", "cs", "ss", "ct", "st", "tt"]
     moments = (
         terms.toDF("station", "c", "s", "t")
@@ -107,6 +108,7 @@ def _bent(value: Column, knots: Sequence[float]) -> list[Column]:
 
 def _with_day_features(daily: DataFrame, keep: Sequence[str], use_sunshine: bool) -> DataFrame:
     """The columns ``keep`` and ``features`` made from a day's own readings and its time of year, cheap to reread."""
+    # Each input, with the values at which its effect may change slope.
     inputs = {
         "_range": (_sound("max_temp") - _sound("min_temp"), [6, 10, 14]),
         "_warmth": (_sound("max_temp"), [25]),
@@ -187,12 +189,13 @@ def learn_place_temperature(
     """
     temperatures = materialize(daily.where(F.col("mid_temp").isNotNull()).select(*STATION_DAY, "mid_temp"))
     possible = PLAUSIBLE_RANGES["max_temp"]
-    known = temperatures.where(F.year("obs_day") != settings.year).join(station_points(stations), "station")
+    held_out = F.year("obs_day") == settings.year
+    known = materialize(temperatures.where(~held_out).join(station_points(stations), "station"))
     features = _position_features(known)
     training = known.select(_within(F.col("mid_temp"), *possible).alias("label"), features.alias("features"))
     wanted = (
         assign(places.select(PLACE_POINT), stations, settings)
-        .join(never_broadcast(temperatures.where(F.year("obs_day") == settings.year)), STATION_DAY, "left")
+        .join(never_broadcast(temperatures.where(held_out)), STATION_DAY, "left")
         .withColumn("features", features)
     )
     scored = _scored(LinearRegression(solver="normal", regParam=_RIDGE), training, wanted)

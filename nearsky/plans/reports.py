@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from nearsky.operators import records, report
-from nearsky.operators.joins import never_broadcast
+from nearsky.operators.joins import broadcast_if_small, never_broadcast
 from nearsky.operators.places import PLACE_POINT
 from nearsky.operators.records import RECORD_VALUES, STATION_DAY, WEATHER
 from nearsky.operators.sampling import check_sample_size
@@ -87,7 +87,7 @@ def station_day_join(spark: SparkSession, data_dir: str, *, settings: Settings =
     tables = Tables(spark, data_dir)
     assigned = report.assign(tables["places"].select(PLACE_POINT), tables["stations"], settings)
     raw = records.dated(records.in_drawn_year(tables["observations"], settings))
-    pairs = assigned.join(never_broadcast(raw), STATION_DAY)
+    pairs = never_broadcast(raw).join(broadcast_if_small(assigned.select("place_id", *STATION_DAY)), STATION_DAY)
     return pairs.select("place_id", "record_id", *STATION_DAY, *RECORD_VALUES)
 
 

@@ -10,6 +10,7 @@ from nearsky.functions.conditions import NO_RULE_LABEL, RULES
 from nearsky.functions.evaluation import evaluated_once
 from nearsky.functions.measures import MEASURES, READINGS, or_default
 from nearsky.functions.parsing import parse_number
+from nearsky.kernels.sphere import EARTH_RADIUS_MILES
 from nearsky.operators import records, report
 from nearsky.operators.joins import broadcast_if_small
 from nearsky.operators.nearest import StationSearch, nearest_station
@@ -50,7 +51,7 @@ def project_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return renamed.select("place_id", "station", *_BOTH_POINTS)
 
 
-def great_circle_distance(spark: SparkSession, data_dir: str, *, radius: float = geo.EARTH_RADIUS_MILES) -> DataFrame:
+def great_circle_distance(spark: SparkSession, data_dir: str, *, radius: float = EARTH_RADIUS_MILES) -> DataFrame:
     """Measure from each place to its nearest station on a sphere of any radius; 6371 gives kilometres."""
     return project_pairs(spark, data_dir).withColumn("distance", geo.great_circle(*map(F.col, _BOTH_POINTS), radius))
 

@@ -139,12 +139,15 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     column = ["file_path", "index"]
     text = F.col("text")
     values = _body(lines).select("file_path", F.posexplode("fields").alias("index", "text")).where(text != "")
-    counts = values.groupBy(column).agg(
+    # Dates use only the characters of numbers, so each would cost the number parser an exception.
+    is_number = parse_number(F.when(~F.col("is_day"), text)).isNotNull()
+    by_column = values.withColumn("is_day", parse_day(text).isNotNull()).groupBy(column)
+    counts = by_column.agg(
         F.count("*").alias("filled"),
         F.count_if(text == MISSING_MARKER).alias("na_values"),
         F.every(text.rlike(_WHOLE_NUMBER)).alias("bigint"),
-        F.every(parse_number(text).isNotNull()).alias("double"),
-        F.every(parse_day(text).isNotNull()).alias("date"),
+        F.every(is_number).alias("double"),
+        F.every("is_day").alias("date"),
     )
     named = _headers(lines).select("file_path", F.posexplode("header").alias("index", "text"))
     narrowest = F.coalesce(*(F.when(F.col(kind), kind) for kind in ("bigint", "double", "date")), F.lit("string"))
