@@ -27,6 +27,15 @@ def count_entries(spark: SparkSession, folder: str) -> int:
     return len(system.listStatus(located)) if system.exists(located) else 0
 
 
+def change_suffix(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Give the files that Spark has just written to ``folder`` the ending ``new`` in place of ``old``."""
+    system, located = _locate(spark, folder)
+    for entry in system.listStatus(located):
+        name = entry.getPath().toString()
+        if name.endswith(old) and not system.rename(entry.getPath(), _locate(spark, name.removesuffix(old) + new)[1]):
+            raise OSError(f"could not rename {name}")
+
+
 def replacing(rows: DataFrame, path: str, file_format: str, partition_by: str | None = None) -> DataFrameWriter:
     """A writer, ready to ``save``, that replaces earlier output at ``path``. Nothing else in the package overwrites.
 
