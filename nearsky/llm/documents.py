@@ -30,6 +30,11 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
     return first_per_group(named, ["doc_id"], [F.desc("text")]) if most and most > 1 else named
 
 
+def draw_ids(ids: DataFrame, count: int) -> DataFrame:
+    """A repeatable sample of at most ``count`` rows by ``doc_id``. Draw ids first and fetch their texts afterwards."""
+    return ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(count)
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file in ``folder``, which defaults to the environment variable ``TOKENIZER_DIR``.
 

@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nearsky.llm import boilerplate, bpe, language, packing, search, warc
+from nearsky.llm import boilerplate, bpe, language, packing, search, toxicity, warc
 from nearsky.llm.documents import held_out, tokenizer_file
+from nearsky.llm.jaccard import JaccardJoin
+from nearsky.llm.kernels.optimiser import Weights
+from nearsky.llm.language_model import LanguageModel
 from nearsky.workspace import new_folder, stage
 
 SCHEMAS = {
@@ -16,6 +19,7 @@ SCHEMAS = {
     "pages": "page_id bigint, url string, html string",
 }
 CLASSIFIER_FOLDS = 4
+LANGUAGE_MODEL_FOLDS = 7
 BYTE_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 WORD_VOCABULARY = "word_bpe_49k.json"
 
@@ -33,6 +37,11 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return named.select("doc_id", "held_out", "lang_pred", score, "lang_margin", "lang_rejected")
 
 
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that are linked by a Jaccard similarity of at least 0.85 on four-word shingles."""
+    return JaccardJoin(read_table(spark, data_dir, "documents"), shingle_words=4, threshold=0.85).components()
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the ten highest inner products among all embeddings for each one whose id is divisible by 100."""
     vectors = search.quantise(read_table(spark, data_dir, "embeddings"))
@@ -49,6 +58,23 @@ def archive_pages(spark: SparkSession, data_dir: str, output: str | None = None)
     return resolved.select("page_id", *digests, "record_type", "refers_to", "segments", "problem")
 
 
+def toxicity_model(spark: SparkSession, data_dir: str) -> Weights:
+    """The toxicity classifier, trained on the labels that are not held out."""
+    labels = read_table(spark, data_dir, "labels").where(~held_out(CLASSIFIER_FOLDS))
+    return toxicity.train(read_table(spark, data_dir, "documents"), labels)
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, having learned from three quarters of the labels."""
+    scored = toxicity.score_toxicity(read_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
+    return scored.select(
+        "doc_id",
+        held_out(CLASSIFIER_FOLDS).alias("held_out"),
+        F.col("toxicity").alias("score"),
+        F.col("is_toxic").cast("int").alias("predicted"),
+    )
+
+
 def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of ``docs`` goes in sequences of 2048 tokens, with a checksum in place of its ids."""
     pieces = packing.cut_pieces(docs, tokenizer_file(WORD_VOCABULARY, tokenizer_dir))
@@ -75,3 +101,11 @@ def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFra
     """Return every document without the lines that are boilerplate on its source."""
     cleaned = boilerplate.remove_boilerplate(read_table(spark, data_dir, "documents"))
     return cleaned.select("doc_id", "source", "text", "lines_removed")
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Score every document with a language model trained on six sevenths of them, beside a word-count baseline."""
+    docs, is_held_out = read_table(spark, data_dir, "documents"), held_out(LANGUAGE_MODEL_FOLDS)
+    model = LanguageModel.train(docs.where(~is_held_out), bpe.read_ranks(tokenizer_file(BYTE_VOCABULARY, tokenizer_dir)))
+    scores = model.score(docs)
+    return scores.select("doc_id", is_held_out.alias("held_out"), *scores.drop("doc_id").columns)

@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import math
 import pickle
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from nearsky.llm.kernels import text
+from nearsky.llm.kernels.optimiser import Weights
 
 
 class PerWorker:
@@ -46,6 +48,26 @@ def column_function(worker: PerWorker, return_type: str) -> Callable[[Column], C
     return F.arrow_udf(apply, return_type)
 
 
+def fit_on_sample(sample: DataFrame, fit: Callable[[pa.Table], Weights], max_bytes: int) -> Weights:
+    """Run ``fit`` in one task on a sample of bounded rows, and return the weights that it finds.
+
+    Rows are taken whole, in a repeatable random order, until their ``text`` has reached ``max_bytes``.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            before = size + text.bounds_of(text.byte_lengths(batch["text"]))
+            held.append(batch.filter(before[:-1] < max_bytes))
+            size = before[-1]
+        if held:
+            yield pa.record_batch({"weights": [pickle.dumps(fit(pa.Table.from_batches(held)))]})
+
+    shuffled = sample.repartition(1).sortWithinPartitions(F.xxhash64(*sample.columns))
+    fitted = shuffled.mapInArrow(run, "weights binary").collect()
+    return pickle.loads(fitted[0].weights) if fitted else fit(to_arrow_schema(sample.schema).empty_table())
+
+
 def bucket_count(spark: SparkSession, amount: int, per_bucket: int) -> int:
     """Enough buckets to hold ``amount`` at ``per_bucket`` each, and at least one per shuffle partition."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(amount / per_bucket))
