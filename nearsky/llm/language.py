@@ -19,10 +19,19 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 256
 MIN_MARGIN = 0.01
 CHUNK_BYTES = 1024
-COMPRESSION_LEVEL = 4
+COMPRESSION_LEVEL = 5
+SHORTEST_MATCH = 4
 # A language whose code is longer by this share of the shortest is taken to be e times less likely.
 MARGIN_SCALE = 0.02
 
+_NOT_LETTERS = bytes(byte for byte in range(128) if not chr(byte).isalpha())
+_TO_SPACES = bytes.maketrans(_NOT_LETTERS, b" " * len(_NOT_LETTERS))
+
+
+def _plain(text: str) -> bytes:
+    """Lower-case words between single spaces. Digits, punctuation and layout say nothing about the language."""
+    return b" ".join(text.lower().encode().translate(_TO_SPACES).split())
+
 
 def train_dictionaries(docs: DataFrame, samples: int = 256, excerpt_chars: int = 400) -> dict[str, bytes]:
     """A raw-content dictionary for every non-null ``lang``, from a repeatable sample of its documents.
@@ -46,7 +55,16 @@ def train_dictionaries(docs: DataFrame, samples: int = 256, excerpt_chars: int =
     learned = sample.groupBy("lang").agg(content).orderBy("lang").limit(MAX_LANGUAGES + 1).collect()
     if len(learned) > MAX_LANGUAGES:
         raise ValueError(f"there are more than {MAX_LANGUAGES} languages")
-    return {lang: excerpts.lower().encode() for lang, excerpts in learned}
+    return {lang: _plain(excerpts) for lang, excerpts in learned}
+
+
+def _compressor(content: bytes) -> zstandard.ZstdCompressor:
+    settings = zstandard.ZstdCompressionParameters.from_level(
+        COMPRESSION_LEVEL, source_size=CHUNK_BYTES, dict_size=len(content), min_match=SHORTEST_MATCH
+    )
+    dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
+    dictionary.precompute_compress(compression_params=settings)
+    return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
 
 
 class _Classifier:
@@ -55,13 +73,7 @@ class _Classifier:
     def __init__(self, dictionaries: Mapping[str, bytes]):
         self._languages = sorted(dictionaries)
         self._letter = regex.compile(r"\p{L}")
-        self._compressors = [
-            zstandard.ZstdCompressor(
-                level=COMPRESSION_LEVEL,
-                dict_data=zstandard.ZstdCompressionDict(dictionaries[lang], zstandard.DICT_TYPE_RAWCONTENT),
-            )
-            for lang in self._languages
-        ]
+        self._compressors = [_compressor(dictionaries[lang]) for lang in self._languages]
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         fields = [("lang", pa.string()), ("score", pa.float64()), ("margin", pa.float64())]
@@ -71,7 +83,7 @@ class _Classifier:
         if not self._languages or not self._letter.search(text):
             return None, 0.0, 0.0
         # Coded in one piece, a long text would soon borrow from itself instead of from the dictionary.
-        data = text.lower().encode()
+        data = _plain(text)
         chunks = [data[start : start + CHUNK_BYTES] for start in range(0, len(data), CHUNK_BYTES)]
         sizes = np.array([sum(map(len, map(compressor.compress, chunks))) for compressor in self._compressors])
         excess = np.sort(sizes) / sizes.min() - 1
