@@ -47,6 +47,11 @@ def with_codes(rows: DataFrame, station_codes: DataFrame) -> DataFrame:
     return rows.join(station_codes.select("station", "code"), "station")
 
 
+def wanted_lines(assigned: DataFrame, station_codes: DataFrame, key: str = "place_id") -> DataFrame:
+    """What assigned places bring to their report lines: their station-day, rounded point and each airport code."""
+    return with_codes(with_rounded_point(assigned.select(key, *STATION_DAY, "latitude", "longitude")), station_codes)
+
+
 def borrow(
     assigned: DataFrame,
     observations: DataFrame,
@@ -61,8 +66,7 @@ def borrow(
     If the places are few enough to broadcast, the history is not shuffled at all, and only the
     records that they borrow are parsed.
     """
-    rounded = with_rounded_point(assigned.select(key, *STATION_DAY, "latitude", "longitude"))
-    wanted = materialize(with_codes(rounded, station_codes))
+    wanted = materialize(wanted_lines(assigned, station_codes, key))
     dated = records.dated(records.in_drawn_year(observations, settings))
     if fits_broadcast(wanted):
         dated = dated.join(F.broadcast(wanted.select(STATION_DAY)), STATION_DAY, "left_semi")

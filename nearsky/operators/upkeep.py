@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nearsky.functions.geo import valid_point
@@ -10,37 +12,42 @@ from nearsky.operators import records
 from nearsky.operators.joins import never_broadcast
 from nearsky.operators.nearest import nearest_station
 from nearsky.operators.places import PLACE_POINT
+from nearsky.operators.ranking import first_per_group
 from nearsky.operators.records import RECORD_VALUES, STATION_DAY, WEATHER
 from nearsky.operators.report import assign
 from nearsky.settings import STANDARD, Settings
 
-_VERSION = ["received_at", "message_id"]
+VERSION = ["received_at", "message_id"]
 
 
-def as_stored_history(latest: DataFrame) -> DataFrame:
-    """Each station-day's latest record, with the columns that say which message, if any, it came from."""
-    return latest.select(
-        *STATION_DAY,
-        *RECORD_VALUES,
-        F.lit(None).cast("timestamp").alias("received_at"),
-        F.lit(None).cast("bigint").alias("message_id"),
-        F.lit("kept").alias("merge_action"),
-    )
+def _no_version() -> list[Column]:
+    return [F.lit(None).cast("timestamp").alias("received_at"), F.lit(None).cast("bigint").alias("message_id")]
 
 
-def merge_messages(stored: DataFrame, messages: DataFrame) -> DataFrame:
-    """Apply usable messages to the stored history.
+def newer_than_stored(
+    stored: DataFrame, arrived: DataFrame, key: Sequence[str] = STATION_DAY, version: Sequence[str] = VERSION
+) -> DataFrame:
+    """The newest arrival of each key if it is newer than the stored row, and whether there ``was_stored`` one.
 
-    A row gives way only to a message newer than the one that it came from. Merging a feed again,
-    or merging feeds out of order, therefore does no harm.
+    Applying only these makes it harmless to merge a feed again, or to merge feeds out of order.
     """
-    old = stored.select(*STATION_DAY, F.struct(*RECORD_VALUES, *_VERSION, "merge_action").alias("old"))
-    new = records.newest_messages(messages).select(*STATION_DAY, F.struct(*RECORD_VALUES, *_VERSION).alias("new"))
-    # Null sorts below everything, so any message is newer than none.
-    old_version, new_version = (F.struct(*(f"{side}.{name}" for name in _VERSION)) for side in ("old", "new"))
-    applied = F.col("new").withField("merge_action", F.when(F.col("old").isNull(), "inserted").otherwise("updated"))
-    winner = F.when(new_version > old_version, applied).otherwise(F.col("old"))
-    return old.join(new, STATION_DAY, "full").withColumn("winner", winner).select(*STATION_DAY, "winner.*")
+    newest = first_per_group(arrived, key, [F.desc(name) for name in version])
+    known = stored.select(*key, F.struct(*version).alias("stored"))
+    # Null sorts below everything, so any message is newer than a row that came from none.
+    is_newer = F.col("stored").isNull() | (F.struct(*version) > F.col("stored"))
+    both = newest.join(never_broadcast(known), list(key), "left")
+    return both.where(is_newer).select(*arrived.columns, F.col("stored").isNotNull().alias("was_stored"))
+
+
+def as_stored_history(latest: DataFrame) -> DataFrame:
+    """Each station-day's latest record, with the columns that say which message, if any, it came from."""
+    return latest.select(*STATION_DAY, *RECORD_VALUES, *_no_version(), F.lit("kept").alias("merge_action"))
+
+
+def history_changes(stored: DataFrame, messages: DataFrame) -> DataFrame:
+    """The rows of the stored history that usable messages insert or update, as they become."""
+    action = F.when(F.col("was_stored"), "updated").otherwise("inserted")
+    return newer_than_stored(stored, messages).withColumn("merge_action", action).select(stored.columns)
 
 
 def place_records(places: DataFrame, stations: DataFrame, daily: DataFrame, settings: Settings = STANDARD) -> DataFrame:
@@ -50,25 +57,31 @@ def place_records(places: DataFrame, stations: DataFrame, daily: DataFrame, sett
     """
     assigned = assign(places.select(PLACE_POINT), stations, settings)
     with_weather = assigned.join(never_broadcast(records.daily_weather(daily, settings)), STATION_DAY, "left")
-    return with_weather.select("place_id", *STATION_DAY, *WEATHER)
+    return with_weather.select("place_id", *STATION_DAY, *WEATHER, *_no_version())
+
 
+def refreshed_place_records(stored: DataFrame, feed: DataFrame, settings: Settings = STANDARD) -> DataFrame:
+    """The stored place records for which the feed has a newer message, as they become and with their old values.
 
-def changed_place_records(stored: DataFrame, feed: DataFrame, settings: Settings = STANDARD) -> DataFrame:
-    """The stored place records whose weather the feed adds or changes, with the new and the old values."""
+    ``change_kind`` is null where the weather stays the same. Such a row must still be stored, so
+    that a message older than this one cannot replace it later.
+    """
     newest = records.newest_messages(records.usable_messages(records.in_drawn_year(feed, settings)))
-    news = records.daily_weather(records.label(newest, settings), settings)
+    news = records.label(newest, settings).select(*STATION_DAY, *records.weather(settings), *VERSION)
     old = F.col("old")
+    kind = F.when(old["conditions"].isNull(), "added").when(~old.eqNullSafe(F.struct(*WEATHER)), "changed")
     return (
-        stored.select("place_id", *STATION_DAY, F.struct(*WEATHER).alias("old"))
+        stored.select("place_id", *STATION_DAY, F.struct(*WEATHER).alias("old"), F.struct(*VERSION).alias("version"))
         .join(news, STATION_DAY)
-        .where(~old.eqNullSafe(F.struct(*WEATHER)))
+        .where(F.struct(*VERSION) > F.col("version"))
         .select(
             "place_id",
             *STATION_DAY,
-            F.when(old["conditions"].isNull(), "added").otherwise("changed").alias("change_kind"),
+            kind.alias("change_kind"),
             *WEATHER,
             old["conditions"].alias("old_conditions"),
             old["temperature"].alias("old_temperature"),
+            *VERSION,
         )
     )
 

@@ -29,10 +29,16 @@ def stream_place_report(
 
 
 def stream_label_feed(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, settings: Settings = STANDARD
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    settings: Settings = STANDARD,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Clean, label and gap-fill station messages as they arrive, once each, setting unusable ones aside."""
-    return LabelFeed(_feed(spark, data_dir), output or new_folder(spark, "labelled-feed"), settings).catch_up()
+    folder = output or new_folder(spark, "labelled-feed")
+    return LabelFeed(_feed(spark, data_dir), folder, settings, state_partitions).catch_up()
 
 
 def stream_history_upsert(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
@@ -57,14 +63,22 @@ def stream_weekly_conditions(
 
 
 def stream_match_places_to_feed(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, settings: Settings = STANDARD
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    settings: Settings = STANDARD,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Let arriving places wait for their station-day's message, and emit a weather record once both have come."""
     tables, folder = Tables(spark, data_dir), output or new_folder(spark, "matches")
-    job = MatchPlacesToFeed(tables.stream("places"), tables["stations"], _feed(spark, data_dir), folder, settings)
-    return job.catch_up()
+    inputs = tables.stream("places"), tables["stations"], _feed(spark, data_dir)
+    return MatchPlacesToFeed(*inputs, folder, settings, state_partitions=state_partitions).catch_up()
 
 
-def stream_station_sessions(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def stream_station_sessions(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, state_partitions: int | None = None
+) -> DataFrame:
     """Track the periods in which each station keeps sending, so that silences of more than two days stand out."""
-    return StationSessions(_feed(spark, data_dir), output or new_folder(spark, "sessions")).catch_up()
+    folder = output or new_folder(spark, "sessions")
+    return StationSessions(_feed(spark, data_dir), folder, state_partitions=state_partitions).catch_up()

@@ -1,7 +1,7 @@
 """Keeping stored tables up to date.
 
-Each job builds its table at ``output`` on the first run and changes it in place from then on. Any
-of them can be stopped and run again.
+Each job builds its table at ``output`` on the first run and changes it from then on. Any of them can
+be stopped and run again. ``sources.stored.read_stored`` reads such a table.
 """
 
 from __future__ import annotations
@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearsky.operators import records, upkeep
+from nearsky.operators.records import STATION_DAY
 from nearsky.settings import STANDARD, Settings
-from nearsky.sources.stored import StoredTable, by_hash, by_month
+from nearsky.sources.stored import StoredTable, by_month
 from nearsky.sources.tables import Tables
 from nearsky.workspace import materialize, new_folder
 
@@ -20,8 +21,8 @@ def upsert_history(spark: SparkSession, data_dir: str, *, output: str | None = N
     """Merge late, corrected and new records from the feed into the stored daily history, and return it."""
     tables = Tables(spark, data_dir)
     initial = upkeep.as_stored_history(records.latest_records(tables["observations"]))
-    history = StoredTable.open(output or new_folder(spark, "history"), initial, by_month("obs_day"))
-    history.merge(records.usable_messages(tables["observation_feed"]), upkeep.merge_messages)
+    history = StoredTable.open(output or new_folder(spark, "history"), initial, STATION_DAY, by_month("obs_day"))
+    history.merge(records.usable_messages(tables["observation_feed"]), upkeep.history_changes)
     return history.read().drop("received_at")
 
 
@@ -32,21 +33,21 @@ def refresh_place_records(
     tables = Tables(spark, data_dir)
     daily = records.daily_history(records.in_drawn_year(tables["observations"], settings), settings)
     initial = upkeep.place_records(tables["places"], tables["stations"], daily, settings)
-    stored = StoredTable.open(output or new_folder(spark, "place-records"), initial, by_month("obs_day"))
+    stored = StoredTable.open(output or new_folder(spark, "place-records"), initial, ["place_id"], by_month("obs_day"))
 
-    changes = materialize(upkeep.changed_place_records(stored.read(), tables["observation_feed"], settings))
-    stored.upsert(changes.select(initial.columns), ["place_id"])
-    return changes
+    changes = materialize(upkeep.refreshed_place_records(stored.read(), tables["observation_feed"], settings))
+    stored.upsert(changes)
+    return changes.dropna(subset="change_kind").drop(*upkeep.VERSION)
 
 
 def reassign_places(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Update the stored station assignments to a new edition of the station list, and list who changes station."""
     tables = Tables(spark, data_dir)
     initial = upkeep.assignments(tables["places"], tables["stations"])
-    stored = StoredTable.open(output or new_folder(spark, "assignments"), initial, by_hash("place_id"))
+    stored = StoredTable.open(output or new_folder(spark, "assignments"), initial, ["place_id"])
 
     changes = materialize(upkeep.changed_assignments(stored.read(), tables["stations_revised"]))
-    stored.upsert(changes.select(initial.columns), ["place_id"])
+    stored.upsert(changes)
     return changes.where(~F.col("station").eqNullSafe(F.col("old_station"))).select(
         "place_id",
         "old_station",

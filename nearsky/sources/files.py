@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from contextlib import closing
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
@@ -65,6 +66,20 @@ def mark(spark: SparkSession, path: str) -> None:
     system.create(located).close()
 
 
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file."""
+    system, located = _locate(spark, path)
+    with closing(system.create(located)) as stream:
+        stream.write(text.encode())
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    system, located = _locate(spark, path)
+    with closing(system.open(located)) as stream:
+        return stream.readAllBytes().decode()
+
+
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)

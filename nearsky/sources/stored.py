@@ -1,17 +1,25 @@
-"""A Parquet table that can be changed in place, exactly once per change, even if the job is stopped."""
+"""A keyed Parquet table whose changes cost about their own size and apply exactly once, even if the job is stopped."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import StructType
 
+from nearsky.operators.ranking import first_per_group
 from nearsky.sources import files
+from nearsky.workspace import materialize
 
-PART = "part"
-DEFAULT_BUCKETS = 16
+CHANGE, PART = "change", "part"
+
+
+class _Layer(NamedTuple):
+    change: int
+    rows: int
 
 
 def by_month(day: str | Column) -> Column:
@@ -19,104 +27,136 @@ def by_month(day: str | Column) -> Column:
     return F.year(day) * 100 + F.month(day)
 
 
-def by_hash(key: str, buckets: int = DEFAULT_BUCKETS) -> Column:
-    """Partitions by a hash of the key."""
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of the stored table at ``path``. Later changes do not disturb them."""
+    manifest = _manifest(spark, path)
+    if manifest is None:
+        raise FileNotFoundError(f"there is no stored table at {path}")
+    return StoredTable(spark, path, StructType.fromJson(manifest["schema"]), manifest["key"]).read()
+
+
+def _changes_done(spark: SparkSession, path: str) -> int:
+    return files.count_entries(spark, f"{path}/log/done")
+
+
+def _manifest(spark: SparkSession, path: str) -> dict | None:
+    done = _changes_done(spark, path)
+    return json.loads(files.read_note(spark, f"{path}/log/manifests/{done - 1}.json")) if done else None
 
 
 class StoredTable:
-    """Partitioned Parquet files in ``<path>/rows``, which any tool can read. There must be one writer at a time.
+    """Layers of Parquet files under ``<path>/rows``, in which a key's newest row counts. One writer at a time.
 
-    A change rewrites only the partitions that it touches. Their new content is first written to
-    ``<path>/staged`` and then copied over the old, and a marker in ``<path>/log`` follows each step.
-    A stop before the first marker leaves the table as it was; after it, the next run repeats the copy.
+    A change is written once, as a new layer on each partition that it touches, and a marker in
+    ``<path>/log`` then publishes it. A stop before the marker leaves the table as it was. A new layer
+    takes in those under it that are at most twice its size, so a partition has a logarithmic number
+    of layers and a row is rewritten a logarithmic number of times. Nothing published is ever deleted.
 
     Args:
         spark: The session that reads the table.
         path: The folder of the table.
         schema: Its columns.
-        partition: An integer expression over the key columns, such as ``by_month`` or ``by_hash``.
+        key: The columns that identify a row. They must not be null.
+        partition: An integer expression that is fixed for a key, such as ``by_month``, by which reads can be
+            narrowed. With or without it, the number of files follows the amount of data.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, partition: Column):
-        self._spark, self._path, self._partition = spark, path, partition
-        self._columns = schema.fieldNames()
-        self._schema = StructType([*schema, StructField(PART, IntegerType())])
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str], partition: Column | None = None
+    ):
+        self._spark, self._path, self._schema, self._key = spark, path, schema, list(key)
+        self._partition = (F.lit(0) if partition is None else partition).alias(PART)
 
     @classmethod
-    def open(cls, path: str, initial: DataFrame, partition: Column) -> StoredTable:
-        """The table at ``path`` with any interrupted change finished; ``initial`` fills it if it does not exist yet."""
-        table = cls(initial.sparkSession, path, initial.schema, partition)
-        if table._recover() == 0:
-            table.replace_parts(lambda: initial, 0)
+    def open(cls, path: str, initial: DataFrame, key: Sequence[str], partition: Column | None = None) -> StoredTable:
+        """The table at ``path``; ``initial`` fills it if it does not exist yet."""
+        table = cls(initial.sparkSession, path, initial.schema, key, partition)
+        table.replace_parts(lambda: initial, 0)
         return table
 
     def read(self, parts: Sequence[int] | None = None) -> DataFrame:
-        """The rows as they are now, of all partitions or of some. Read again after each change."""
-        if not self._logged("done", 0):
-            return files.no_rows(self._spark, self._schema).drop(PART)
-        rows = self._load("rows")
-        return (rows if parts is None else rows.where(F.col(PART).isin(list(parts)))).drop(PART)
+        """The rows as they are now, of all partitions or of some."""
+        return self._resolve({part: own for part, own in self._layers().items() if parts is None or part in parts})
+
+    def folders_in_use(self) -> list[str]:
+        """The folders that hold the current rows. A retention rule may remove the others of earlier changes."""
+        layers = self._layers().items()
+        return [f"{self._folder(layer.change)}/{PART}={part}" for part, own in layers for layer in own]
 
     def parts_of(self, rows: DataFrame) -> list[int]:
-        """The partitions that ``rows`` belong to. The calendar or the bucket count bounds their number."""
+        """The partitions that ``rows`` belong to. The calendar bounds their number."""
         return [part for (part,) in rows.select(self._partition).distinct().collect()]
 
     def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], number: int | None = None
+        self, arrivals: DataFrame, changes_of: Callable[[DataFrame, DataFrame], DataFrame], number: int | None = None
     ) -> None:
-        """Replace the partitions that ``changes`` touch with ``combine(their rows, changes)``.
+        """Upsert ``changes_of(the stored rows of the arrivals' partitions, arrivals)``, unless change ``number`` is done.
 
-        ``changes`` is read more than once, so it should be cheap or materialized.
+        Changes are numbered from 0 without gaps, as the batches of a stream are. ``arrivals`` is read
+        twice, so it should be cheap or materialized.
         """
-        number = self._recover() if number is None else number
-        self.replace_parts(lambda: combine(self.read(self.parts_of(changes) if number else None), changes), number)
-
-    def upsert(self, changes: DataFrame, key: Sequence[str]) -> None:
-        """Insert ``changes``, which have one row per key, in place of any stored rows with their keys."""
-        self.merge(changes, lambda stored, new: stored.join(new, list(key), "left_anti").unionByName(new))
+        done = _changes_done(self._spark, self._path)
+        if done == 0:
+            self.replace_parts(lambda: changes_of(self.read(), arrivals), 0)
+        elif number is None or number >= done:
+            self.upsert(materialize(changes_of(self.read(self.parts_of(arrivals)), arrivals)))
+
+    def upsert(self, changes: DataFrame) -> None:
+        """Store materialized ``changes``, which have one row per key, in place of any rows with their keys."""
+        number, layers, absorbed = _changes_done(self._spark, self._path), self._layers(), {}
+        for part, rows in changes.groupBy(self._partition).count().collect():
+            own = layers.setdefault(part, [])
+            while own and own[-1].rows <= 2 * rows:
+                rows += own[-1].rows
+                absorbed.setdefault(part, []).insert(0, own.pop())
+            own.append(_Layer(number, rows))
+        self._write(self._overlay(self._resolve(absorbed), changes), number)
+        self._publish(layers, number)
 
     def replace_parts(self, new_rows: Callable[[], DataFrame], number: int) -> None:
-        """Apply change ``number``, unless it has been: replace every partition that ``new_rows()`` has rows for.
-
-        Changes are numbered from 0 without gaps, as the batches of a stream are.
-        """
-        if self._logged("done", number):
-            return
-        if number == 0:
-            self._save(self._laid_out(new_rows()), "rows", "static")
-            self._log("done", number)
-            return
-        if not self._logged("staged", number):
-            self._save(self._laid_out(new_rows()), "staged", "static")
-            self._log("staged", number)
-        self._publish(number)
-
-    def _recover(self) -> int:
-        """Publish a change that was staged but not finished, and return the number of the next one."""
-        number = files.count_entries(self._spark, f"{self._path}/log/done")
-        if not self._logged("staged", number):
-            return number
-        self._publish(number)
-        return number + 1
-
-    def _publish(self, number: int) -> None:
-        self._save(self._load("staged"), "rows", "dynamic")
-        self._log("done", number)
-
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        """Apply change ``number``, unless it is done: replace every partition that ``new_rows()`` has rows for."""
+        if number >= _changes_done(self._spark, self._path):
+            self._write(new_rows(), number)
+            written = self._load([number]).groupBy(PART).count().collect()
+            self._publish(self._layers() | {part: [_Layer(number, rows)] for part, rows in written}, number)
+
+    def _layers(self) -> dict[int, list[_Layer]]:
+        listed = (_manifest(self._spark, self._path) or {"layers": {}})["layers"]
+        return {int(part): [_Layer(*layer) for layer in own] for part, own in listed.items()}
+
+    def _resolve(self, layers: Mapping[int, list[_Layer]]) -> DataFrame:
+        """The newest row of each key. The lowest layers hold most of the rows, and only meet the others' keys."""
+        lowest = self._select([(own[0].change, part) for part, own in layers.items()])
+        upper = [(layer.change, part) for part, own in layers.items() for layer in own[1:]]
+        if not upper:
+            return lowest.select(self._schema.names)
+        return self._overlay(lowest, first_per_group(self._select(upper), self._key, [F.desc(CHANGE)]))
+
+    def _overlay(self, older: DataFrame, newer: DataFrame) -> DataFrame:
+        kept = older.join(newer.select(self._key), self._key, "left_anti")
+        return kept.select(self._schema.names).union(newer.select(self._schema.names))
+
+    def _select(self, layers: Sequence[tuple[int, int]]) -> DataFrame:
+        if not layers:
+            return files.no_rows(self._spark, self._schema)
+        wanted = F.concat_ws("/", CHANGE, PART).isin([f"{change}/{part}" for change, part in layers])
+        return self._load({change for change, _ in layers}).where(wanted)
+
+    def _load(self, changes: Iterable[int]) -> DataFrame:
+        schema = StructType(list(self._schema)).add(CHANGE, "integer").add(PART, "integer")
+        reader = self._spark.read.schema(schema).option("basePath", f"{self._path}/rows")
+        return reader.parquet(*map(self._folder, changes))
+
+    def _write(self, rows: DataFrame, number: int) -> None:
         """Rebalancing gives a small partition one file and spreads a large one over many tasks."""
-        return rows.select(*self._columns, self._partition.alias(PART)).hint("rebalance", PART)
-
-    def _load(self, folder: str) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(f"{self._path}/{folder}")
-
-    def _save(self, rows: DataFrame, folder: str, overwrite_mode: str) -> None:
-        writer = files.replacing(rows, f"{self._path}/{folder}", "parquet", partition_by=PART)
-        writer.option("partitionOverwriteMode", overwrite_mode).save()
+        laid_out = rows.select(*self._schema.names, self._partition).hint("rebalance", PART)
+        writer = files.replacing(laid_out, self._folder(number), "parquet", partition_by=PART)
+        writer.option("partitionOverwriteMode", "static").save()
 
-    def _logged(self, step: str, number: int) -> bool:
-        return files.exists(self._spark, f"{self._path}/log/{step}/{number}")
+    def _publish(self, layers: Mapping[int, list[_Layer]], number: int) -> None:
+        manifest = {"schema": self._schema.jsonValue(), "key": self._key, "layers": layers}
+        files.write_note(self._spark, f"{self._path}/log/manifests/{number}.json", json.dumps(manifest))
+        files.mark(self._spark, f"{self._path}/log/done/{number}")
 
-    def _log(self, step: str, number: int) -> None:
-        files.mark(self._spark, f"{self._path}/log/{step}/{number}")
+    def _folder(self, change: int) -> str:
+        return f"{self._path}/rows/{CHANGE}={change}"

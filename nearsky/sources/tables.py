@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from nearsky.functions.measures import MEASURES
 
@@ -28,6 +29,14 @@ def read_parquet(spark: SparkSession, name: str, path: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
+def file_stream(spark: SparkSession, schema: str) -> DataStreamReader:
+    """A reader of arriving files that takes them whatever their timestamps.
+
+    By default Spark silently skips a file that is stamped over a week before the newest, such as a copied backlog.
+    """
+    return spark.readStream.schema(schema).option("maxFileAge", "100000000d")
+
+
 @dataclass(frozen=True)
 class Tables:
     """A folder that holds each input table as ``<name>.parquet``, either one file or a folder of files."""
@@ -44,6 +53,6 @@ class Tables:
 
     def stream(self, name: str, files_per_batch: int = 1_000) -> DataFrame:
         """The table as a stream of its files, those present and those added later."""
-        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+        reader = file_stream(self.spark, SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
         # A file stream accepts a single file only if a pattern names it.
         return reader.parquet(f"{self.folder}/{{{name}.parquet}}")

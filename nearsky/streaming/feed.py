@@ -10,24 +10,21 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from nearsky.operators import records
 from nearsky.operators.records import STATION_DAY
+from nearsky.operators.upkeep import newer_than_stored
 from nearsky.settings import STANDARD, Settings
 from nearsky.sources import files
-from nearsky.sources.stored import StoredTable, by_hash, by_month
+from nearsky.sources.stored import StoredTable, by_month
 from nearsky.streaming.job import StreamJob, first_arrivals
 from nearsky.workspace import materialize
 
 _SECONDS_PER_DAY = 86_400
 
 
-def _newest_of_both(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    return records.newest_messages(stored.unionByName(arrived))
-
-
 class LabelFeed(StreamJob):
     """Appends each message once: labelled to ``labelled``, or raw to ``rejected`` if it lacks a station or day."""
 
-    def __init__(self, feed: DataFrame, folder: str, settings: Settings = STANDARD):
-        super().__init__(feed.sparkSession, folder)
+    def __init__(self, feed: DataFrame, folder: str, settings: Settings = STANDARD, state_partitions: int | None = None):
+        super().__init__(feed.sparkSession, folder, state_partitions)
         self._feed, self._settings = feed, settings
 
     def writers(self) -> dict[str, DataStreamWriter]:
@@ -59,7 +56,8 @@ class HistoryUpsert(StreamJob):
     def __init__(self, feed: DataFrame, folder: str):
         super().__init__(feed.sparkSession, folder)
         self._messages = records.usable_messages(feed)
-        self._history = StoredTable(self.spark, f"{folder}/history", self._messages.schema, by_month("obs_day"))
+        schema = self._messages.schema
+        self._history = StoredTable(self.spark, f"{folder}/history", schema, STATION_DAY, by_month("obs_day"))
 
     def writers(self) -> dict[str, DataStreamWriter]:
         return {"upsert": self._messages.writeStream.foreachBatch(self._merge)}
@@ -68,7 +66,7 @@ class HistoryUpsert(StreamJob):
         return self._history.read()
 
     def _merge(self, batch: DataFrame, batch_id: int) -> None:
-        self._history.merge(batch, _newest_of_both, batch_id)
+        self._history.merge(batch, newer_than_stored, batch_id)
 
 
 class WeeklyConditions(StreamJob):
@@ -78,15 +76,17 @@ class WeeklyConditions(StreamJob):
     current label, and recounts the weeks of the partitions that a batch touches.
     """
 
+    _WEEK_LABEL = ("week_start", "conditions")
+
     def __init__(self, feed: DataFrame, folder: str, settings: Settings = STANDARD):
         super().__init__(feed.sparkSession, folder)
         week_start = F.trunc("obs_day", "week").alias("week_start")
         self._messages = records.label(records.usable_messages(feed), settings).select(
             *STATION_DAY, "received_at", "message_id", week_start, "conditions", "mid_temp"
         )
-        partition = by_month("week_start")
-        self._labels = StoredTable(self.spark, f"{folder}/labels", self._messages.schema, partition)
-        self._counts = StoredTable(self.spark, f"{folder}/counts", self._count(self._messages).schema, partition)
+        partition, counts = by_month("week_start"), self._count(self._messages)
+        self._labels = StoredTable(self.spark, f"{folder}/labels", self._messages.schema, STATION_DAY, partition)
+        self._counts = StoredTable(self.spark, f"{folder}/counts", counts.schema, self._WEEK_LABEL, partition)
 
     def writers(self) -> dict[str, DataStreamWriter]:
         return {"count": self._messages.writeStream.foreachBatch(self._merge)}
@@ -96,30 +96,31 @@ class WeeklyConditions(StreamJob):
 
     def _merge(self, batch: DataFrame, batch_id: int) -> None:
         labels = self._labels
-        labels.merge(batch, _newest_of_both, batch_id)
+        labels.merge(batch, newer_than_stored, batch_id)
         self._counts.replace_parts(lambda: self._count(labels.read(labels.parts_of(batch))), batch_id)
 
-    @staticmethod
-    def _count(labels: DataFrame) -> DataFrame:
-        weeks = labels.groupBy("week_start", "conditions")
+    def _count(self, labels: DataFrame) -> DataFrame:
+        weeks = labels.groupBy(*self._WEEK_LABEL)
         return weeks.agg(F.count("*").alias("station_days"), F.avg("mid_temp").alias("mean_temperature"))
 
 
 class StationSessions(StreamJob):
     """Keeps, in the stored table ``sessions``, the periods in which a station is never silent for more than ``gap``."""
 
-    def __init__(self, feed: DataFrame, folder: str, gap: timedelta = timedelta(hours=48)):
-        super().__init__(feed.sparkSession, folder)
+    def __init__(
+        self, feed: DataFrame, folder: str, gap: timedelta = timedelta(hours=48), state_partitions: int | None = None
+    ):
+        super().__init__(feed.sparkSession, folder, state_partitions)
         self._gap_micros = gap // timedelta(microseconds=1)
         self._arrivals = feed.where(F.col("station").isNotNull()).select("message_id", "station", "received_at")
-        schema = self._spans(self._arrivals).schema
-        self._sessions = StoredTable(self.spark, f"{folder}/sessions", schema, by_hash("station"))
+        schema = self._per_station(self._spans(self._arrivals)).schema
+        self._sessions = StoredTable(self.spark, f"{folder}/sessions", schema, ["station"])
 
     def writers(self) -> dict[str, DataStreamWriter]:
         return {"track": first_arrivals(self._arrivals).writeStream.foreachBatch(self._merge)}
 
     def result(self) -> DataFrame:
-        return self._sessions.read()
+        return self._sessions.read().select("station", F.inline("sessions"))
 
     def _merge(self, batch: DataFrame, batch_id: int) -> None:
         self._sessions.merge(materialize(self._spans(batch)), self._joined_up, batch_id)
@@ -130,19 +131,27 @@ class StationSessions(StreamJob):
         totals = self._totals(F.col("received_at"), F.col("received_at"), F.lit(1))
         return arrivals.groupBy("station", slot).agg(*totals).drop("slot")
 
-    def _joined_up(self, sessions: DataFrame, spans: DataFrame) -> DataFrame:
+    def _joined_up(self, stored: DataFrame, spans: DataFrame) -> DataFrame:
         """Merge the periods that overlap or lie within the gap. The clock bounds their number per station."""
         in_order = Window.partitionBy("station").orderBy("first_at", "last_at")
         heard_until = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         silence = F.unix_micros("first_at") - F.unix_micros(heard_until)
-        return (
-            sessions.unionByName(spans)
+        return self._per_station(
+            stored.join(spans.select("station"), "station", "left_semi")
+            .select("station", F.inline("sessions"))
+            .unionByName(spans)
             .withColumn("starts_session", silence > self._gap_micros)
             .withColumn("session", F.count_if("starts_session").over(in_order))
             .groupBy("station", "session")
             .agg(*self._totals(F.col("first_at"), F.col("last_at"), F.col("messages")))
         )
 
+    @staticmethod
+    def _per_station(sessions: DataFrame) -> DataFrame:
+        """A late message can fuse two sessions, so those of a station are stored and replaced as one row."""
+        listed = F.sort_array(F.collect_list(F.struct("first_at", "last_at", "messages")))
+        return sessions.groupBy("station").agg(listed.alias("sessions"))
+
     @staticmethod
     def _totals(first: Column, last: Column, messages: Column) -> list[Column]:
         return [F.min(first).alias("first_at"), F.max(last).alias("last_at"), F.sum(messages).alias("messages")]

@@ -7,13 +7,14 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from nearsky.sources import files
 
+STATE_PARTITIONS = 32
+
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 # State that no watermark evicts belongs on disk, not on the heap.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -26,10 +27,18 @@ _STARTING = threading.Lock()
 
 
 class StreamJob(ABC):
-    """A job that keeps its checkpoints and tables in one shared folder, and resumes from it when started again."""
+    """A job that keeps its checkpoints and tables in one shared folder, and resumes from it when started again.
+
+    Args:
+        spark: The session to run in.
+        folder: Where the job keeps everything.
+        state_partitions: Into how many parts any state is cut. The first start fixes this for good, so choose
+            it for the size that the state will reach. The default is the session's number of shuffle partitions
+            if one was set, and ``STATE_PARTITIONS`` otherwise.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark, self.folder = spark, folder
+    def __init__(self, spark: SparkSession, folder: str, state_partitions: int | None = None):
+        self.spark, self.folder, self._state_partitions = spark, folder, state_partitions
 
     @abstractmethod
     def writers(self) -> dict[str, DataStreamWriter]:
@@ -63,25 +72,17 @@ class StreamJob(ABC):
         return write_once
 
     def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
-        # State partitions cannot be merged at run time, so Spark's default of 200 suits few clusters.
-        partitions = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
-        with _STARTING, _unless_chosen(self.spark, {**_STATE_SETTINGS, **partitions}):
+        defaults = {**_STATE_SETTINGS, _PARTITIONS_SETTING: str(STATE_PARTITIONS)}
+        settings = {key: self.spark.conf.get(key, None) or value for key, value in defaults.items()}
+        if self._state_partitions is not None:
+            settings[_PARTITIONS_SETTING] = str(self._state_partitions)
+        with _STARTING, _configured(self.spark, settings):
             return writer.option("checkpointLocation", f"{self.folder}/checkpoints/{name}").start()
 
 
 def first_arrivals(messages: DataFrame) -> DataFrame:
-    """Each ``message_id`` of a stream once, however late its copies come.
-
-    Spark's own deduplication sends all copies of a message to one task. Thinning each Arrow batch
-    beforehand keeps a flood of copies from crossing the network.
-    """
-
-    def without_local_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, first_rows = np.unique(batch["message_id"].to_numpy(), return_index=True)
-            yield batch.take(first_rows)
-
-    return messages.mapInArrow(without_local_copies, messages.schema).dropDuplicates(["message_id"])
+    """Each ``message_id`` of a stream once, however late its copies come."""
+    return messages.dropDuplicates(["message_id"])
 
 
 def _skip(batch: DataFrame) -> None:
@@ -90,13 +91,16 @@ def _skip(batch: DataFrame) -> None:
 
 
 @contextmanager
-def _unless_chosen(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open, just long enough for a starting query to copy them."""
-    open_settings = [key for key in settings if spark.conf.get(key, None) is None]
+def _configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply settings just long enough for a starting query to copy them."""
+    earlier = {key: spark.conf.get(key, None) for key in settings}
     try:
-        for key in open_settings:
-            spark.conf.set(key, settings[key])
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        for key in open_settings:
-            spark.conf.unset(key)
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

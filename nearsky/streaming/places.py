@@ -7,14 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from nearsky.operators import records, report
+from nearsky.operators.joins import broadcast_if_small, never_broadcast
 from nearsky.operators.nearest import StationSearch, nearest_station
 from nearsky.operators.places import PLACE_POINT, with_drawn_day
-from nearsky.operators.ranking import first_per_group
 from nearsky.operators.records import STATION_DAY, WEATHER
+from nearsky.operators.upkeep import VERSION, newer_than_stored
 from nearsky.settings import STANDARD, Settings
 from nearsky.sources import files
 from nearsky.sources.report_files import FIELDS, write_report
-from nearsky.sources.stored import StoredTable, by_hash
+from nearsky.sources.stored import StoredTable
+from nearsky.sources.tables import file_stream
 from nearsky.streaming.job import StreamJob, first_arrivals
 
 
@@ -24,7 +26,10 @@ def _message_weather(feed: DataFrame, settings: Settings) -> DataFrame:
 
 
 class PlaceReport(StreamJob):
-    """Appends the report lines of arriving places to ``report``, and the same with their ids to ``records``."""
+    """Appends the report lines of arriving places to ``report``, and the same with their ids to ``records``.
+
+    The drawn year of the history is parsed once, at the first start, and kept in ``history``.
+    """
 
     _SCHEMA = ", ".join(["place_id bigint", *(f"{name} string" for name in FIELDS)])
 
@@ -40,7 +45,12 @@ class PlaceReport(StreamJob):
         super().__init__(places.sparkSession, folder)
         self._places = with_drawn_day(places.select(PLACE_POINT), settings)
         self._search = StationSearch(stations)
-        self._observations, self._station_codes, self._settings = observations, station_codes, settings
+        self._station_codes, self._settings = station_codes, settings
+        history = report.reportable_records(records.dated(records.in_drawn_year(observations, settings)), settings)
+        if not files.exists(self.spark, f"{folder}/history-done"):
+            files.replace_table(history, f"{folder}/history")
+            files.mark(self.spark, f"{folder}/history-done")
+        self._history = self.spark.read.schema(history.schema).parquet(f"{folder}/history")
 
     def writers(self) -> dict[str, DataStreamWriter]:
         return {"report": self._places.writeStream.foreachBatch(self.once_per_batch(self._write))}
@@ -50,7 +60,8 @@ class PlaceReport(StreamJob):
         return written.select("place_id", *FIELDS)
 
     def _write(self, batch: DataFrame, batch_id: int) -> None:
-        rows = report.borrow(self._search.join(batch), self._observations, self._station_codes, self._settings)
+        wanted = report.wanted_lines(self._search.join(batch), self._station_codes)
+        rows = never_broadcast(self._history).join(broadcast_if_small(wanted), STATION_DAY)
         lines = report.render(rows, self._settings, keep=["place_id"])
         written = files.replace_table(lines, f"{self.folder}/records/batch={batch_id}")
         write_report(written.select(FIELDS), f"{self.folder}/report/batch={batch_id}")
@@ -68,9 +79,9 @@ class CurrentPlaceWeather(StreamJob):
     ):
         super().__init__(feed.sparkSession, folder)
         self._messages = _message_weather(feed, settings)
-        self._current = StoredTable(self.spark, f"{folder}/current", self._messages.schema, by_hash("station"))
+        self._current = StoredTable(self.spark, f"{folder}/current", self._messages.schema, ["station"])
         assigned = nearest_station(places.select(PLACE_POINT), stations).select("place_id", "station")
-        self._assigned = StoredTable.open(f"{folder}/assigned", assigned, by_hash("place_id"))
+        self._assigned = StoredTable.open(f"{folder}/assigned", assigned, ["place_id"])
 
     def writers(self) -> dict[str, DataStreamWriter]:
         return {"update": self._messages.writeStream.foreachBatch(self._merge)}
@@ -84,16 +95,16 @@ class CurrentPlaceWeather(StreamJob):
 
     @staticmethod
     def _newest_per_station(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        newest_first = [F.desc("obs_day"), F.desc("received_at"), F.desc("message_id")]
-        return first_per_group(stored.unionByName(arrived), ["station"], newest_first)
+        return newer_than_stored(stored, arrived, key=["station"], version=["obs_day", *VERSION])
 
 
 class MatchPlacesToFeed(StreamJob):
     """Appends to ``matches`` a record for each place and each message of its station-day, whichever came first.
 
     One query gives arriving places their station and day and leaves them in ``waiting``. A second
-    joins that stream to the feed. Places are salted and messages copied to each of the ``salts``,
-    so the places of a busy station-day are shared out. Keep ``salts`` the same across restarts.
+    joins that stream to the feed. Each station-day is cut into a grid of ``salts`` by ``salts`` cells.
+    A place waits along one row and a message along one column, so they meet in exactly one cell, and
+    no task holds all the places or all the messages of a busy day. Keep ``salts`` the same across restarts.
     """
 
     _WAITING_SCHEMA = "place_id bigint, station string, obs_day date"
@@ -105,22 +116,24 @@ class MatchPlacesToFeed(StreamJob):
         feed: DataFrame,
         folder: str,
         settings: Settings = STANDARD,
-        salts: int = 8,
+        salts: int = 4,
+        state_partitions: int | None = None,
     ):
-        super().__init__(places.sparkSession, folder)
+        super().__init__(places.sparkSession, folder, state_partitions)
         self._places = with_drawn_day(places.select(PLACE_POINT), settings)
         self._search = StationSearch(stations)
 
         # A batch that was stopped halfway is written again, so its files may vanish and its places recur.
-        reader = self.spark.readStream.schema(self._WAITING_SCHEMA).option("ignoreMissingFiles", True)
+        reader = file_stream(self.spark, self._WAITING_SCHEMA).option("ignoreMissingFiles", True)
         waiting = reader.parquet(f"{folder}/waiting/*").dropDuplicates(["place_id"])
         messages = _message_weather(records.in_drawn_year(feed, settings), settings).drop("received_at")
         every_salt = F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))
-        self._matches = (
-            waiting.withColumn("salt", F.pmod(F.hash("place_id"), F.lit(salts)))
-            .join(first_arrivals(messages).withColumn("salt", every_salt), [*STATION_DAY, "salt"])
-            .select("place_id", "message_id", *STATION_DAY, *WEATHER)
+        rows = waiting.withColumns({"row": F.pmod(F.xxhash64("place_id"), F.lit(salts)), "column": every_salt})
+        columns = first_arrivals(messages).withColumns(
+            {"row": every_salt, "column": F.pmod(F.xxhash64("message_id"), F.lit(salts))}
         )
+        met = rows.join(columns, [*STATION_DAY, "row", "column"])
+        self._matches = met.select("place_id", "message_id", *STATION_DAY, *WEATHER)
 
     def writers(self) -> dict[str, DataStreamWriter]:
         return {

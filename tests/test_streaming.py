@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 import random
+import time
 from datetime import UTC, datetime, timedelta
 
 import pytest
@@ -44,8 +46,12 @@ def stop_after_the_next_marker(monkeypatch):
     monkeypatch.setattr(files, "mark", mark_and_stop)
 
 
+def stamp_a_year_back(file):
+    os.utime(file, (time.time() - 366 * 86_400,) * 2)
+
+
 @pytest.mark.parametrize("job", STREAMED_TABLES, ids=lambda job: job.__name__)
-def test_the_result_is_right_after_every_delivery_despite_disorder_and_a_stop(spark, monkeypatch, tmp_path, job):
+def test_every_delivery_is_taken_in_despite_disorder_old_stamps_and_a_stop(spark, monkeypatch, tmp_path, job):
     tables, output = awkward_tables(), str(tmp_path / "output")
     arriving = {name: tables.pop(name) for name in STREAMED_TABLES[job]}
     for rows in arriving.values():
@@ -54,6 +60,9 @@ def test_the_result_is_right_after_every_delivery_despite_disorder_and_a_stop(sp
 
     for delivery in range(3):
         add_files(tmp_path / "tables", **{name: rows[delivery::3] for name, rows in arriving.items()})
+        if delivery == 2:
+            for name in arriving:
+                stamp_a_year_back(max((tmp_path / "tables" / f"{name}.parquet").iterdir()))
         if delivery == 1:
             with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
                 stop_after_the_next_marker(patch)
@@ -66,8 +75,9 @@ def test_report_files_are_appended_and_never_rewritten(spark, tmp_path):
     places = tables.pop("places")
     data_dir = add_files(tmp_path / "tables", places=places[:300], **tables)
     streams.stream_place_report(spark, data_dir, output=str(output))
-    first_files = data_files(output / "report")
+    first_files, parsed_history = data_files(output / "report"), data_files(output / "history")
     streams.stream_place_report(spark, add_files(tmp_path / "tables", places=places[300:]), output=str(output))
+    assert parsed_history and data_files(output / "history") == parsed_history
     assert set(first_files) < set(data_files(output / "report"))
     assert lines_in(output / "report") == sorted(run_sql(data_dir, "write_delimited")[0].to_pylist())
 
@@ -116,3 +126,9 @@ def test_a_job_that_keeps_running_takes_in_new_files_and_leaves_the_session_as_i
         for query in queries:
             query.stop()
     assert spark.conf.getAll == settings
+
+
+def test_the_number_of_state_partitions_is_the_one_asked_for(spark, awkward_dir, tmp_path):
+    streams.stream_label_feed(spark, awkward_dir, output=str(tmp_path), state_partitions=3)
+    assert sorted(part.name for part in tmp_path.glob("checkpoints/label/state/0/[0-9]*")) == ["0", "1", "2"]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "2"

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from datetime import UTC, date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from nearsky.plans import upkeep
 from nearsky.sources import files
-from nearsky.sources.stored import StoredTable, by_month
+from nearsky.sources.stored import StoredTable, by_month, read_stored
 from tests.awkward import awkward_tables
 from tests.support import add_files, assert_same_rows, data_files, frame, run_sql, values
 
@@ -25,47 +26,67 @@ def add_up(stored, changes):
 
 
 def open_table(spark, path):
-    return StoredTable.open(str(path), amounts(spark, (JANUARY, 1), (FEBRUARY, 2)), by_month("day"))
+    return StoredTable.open(str(path), amounts(spark, (JANUARY, 1), (FEBRUARY, 2)), ["day"], by_month("day"))
 
 
-def stop_before_marker(monkeypatch, step):
+def stop_at_marker(monkeypatch, when):
     mark = files.mark
 
-    def mark_or_stop(spark, path):
-        if f"/log/{step}/" in path:
-            raise InterruptedError
-        mark(spark, path)
+    def stop(spark, path):
+        if when == "after":
+            mark(spark, path)
+        raise InterruptedError
 
-    monkeypatch.setattr(files, "mark", mark_or_stop)
+    monkeypatch.setattr(files, "mark", stop)
 
 
-def test_a_change_rewrites_only_the_partitions_that_it_touches(spark, tmp_path):
+def rows_written(folder):
+    return sum(pq.read_metadata(file).num_rows for file in data_files(folder))
+
+
+def test_a_change_writes_only_the_partitions_that_it_touches_and_each_once(spark, tmp_path):
     table = open_table(spark, tmp_path)
-    untouched = data_files(tmp_path / "rows" / "part=201601")
-    table.upsert(amounts(spark, (FEBRUARY, 20), (MARCH, 30)), ["day"])
+    earlier_files, earlier_rows = data_files(tmp_path), table.read()
+    table.upsert(amounts(spark, (FEBRUARY, 20), (MARCH, 30)))
     assert values(open_table(spark, tmp_path).read()) == [(JANUARY, 1), (FEBRUARY, 20), (MARCH, 30)]
-    assert untouched and data_files(tmp_path / "rows" / "part=201601") == untouched
+    added = sorted(set(data_files(tmp_path)) - set(earlier_files))
+    assert [file.parent.name for file in added] == ["part=201602", "part=201603"]
+    assert values(earlier_rows) == [(JANUARY, 1), (FEBRUARY, 2)]
+
+
+def test_small_changes_to_a_large_table_cost_about_their_own_size(spark, tmp_path):
+    table = StoredTable.open(str(tmp_path), spark.range(20_000).withColumn("version", F.lit(0)), ["id"])
+    expected = dict.fromkeys(range(20_000), 0)
+    for version in range(1, 8):
+        keys = range(100 * (version % 3), 20_000, 200)
+        table.upsert(frame(spark, "id bigint, version int", [(key, version) for key in keys]))
+        expected |= dict.fromkeys(keys, version)
+    assert dict(values(read_stored(spark, str(tmp_path)))) == expected
+    assert rows_written(tmp_path) - 20_000 <= 3 * 700
+    assert len(table.folders_in_use()) == 3
 
 
-@pytest.mark.parametrize("step", ["staged", "done"])
-def test_a_numbered_change_applies_exactly_once_wherever_it_is_stopped(spark, monkeypatch, tmp_path, step):
+@pytest.mark.parametrize("when", ["before", "after"])
+def test_a_numbered_change_applies_exactly_once_wherever_it_is_stopped(spark, monkeypatch, tmp_path, when):
     table, changes = open_table(spark, tmp_path), amounts(spark, (FEBRUARY, 20))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        stop_before_marker(patch, step)
+        stop_at_marker(patch, when)
         table.merge(changes, add_up, number=1)
     for _ in range(2):
         table.merge(changes, add_up, number=1)
     assert values(table.read()) == [(JANUARY, 1), (FEBRUARY, 22)]
 
 
-def test_a_partition_damaged_in_the_middle_of_the_copy_is_restored(spark, monkeypatch, tmp_path):
-    table = open_table(spark, tmp_path)
+def test_the_damaged_files_of_a_stopped_change_are_never_read(spark, monkeypatch, tmp_path):
+    table, changes = open_table(spark, tmp_path), amounts(spark, (FEBRUARY, 20))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        stop_before_marker(patch, "done")
-        table.merge(amounts(spark, (FEBRUARY, 20)), add_up)
+        stop_at_marker(patch, "before")
+        table.merge(changes, add_up)
     # The damage is made up for the test.
-    data_files(tmp_path / "rows" / "part=201602")[0].write_bytes(b"")
-    assert values(open_table(spark, tmp_path).read()) == [(JANUARY, 1), (FEBRUARY, 22)]
+    data_files(tmp_path / "rows" / "change=1")[0].write_bytes(b"")
+    assert values(open_table(spark, tmp_path).read()) == [(JANUARY, 1), (FEBRUARY, 2)]
+    table.merge(changes, add_up)
+    assert values(table.read()) == [(JANUARY, 1), (FEBRUARY, 22)]
 
 
 def test_merging_the_same_feed_again_changes_nothing(spark, awkward_dir, tmp_path):
@@ -85,11 +106,11 @@ def test_an_older_feed_merged_later_does_not_undo_a_newer_one(spark, tmp_path):
 def test_refreshed_records_are_stored_and_a_second_run_finds_no_change(spark, awkward_dir, tmp_path):
     changes = upkeep.refresh_place_records(spark, awkward_dir, output=str(tmp_path))
     assert set(values(changes, "change_kind")) == {"added", "changed"}
-    stored = spark.read.parquet(f"{tmp_path}/rows").drop("part")
+    stored = read_stored(spark, str(tmp_path)).drop("received_at", "message_id")
     assert_same_rows(stored.join(changes, "place_id", "left_semi"), changes.select(stored.columns))
     before = stored.toArrow()
     assert upkeep.refresh_place_records(spark, awkward_dir, output=str(tmp_path)).count() == 0
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/rows").drop("part"), before)
+    assert_same_rows(read_stored(spark, str(tmp_path)).drop("received_at", "message_id"), before)
 
 
 def test_updated_assignments_equal_fresh_ones_from_the_new_list(spark, awkward_dir, tmp_path):
@@ -97,4 +118,20 @@ def test_updated_assignments_equal_fresh_ones_from_the_new_list(spark, awkward_d
     tables = awkward_tables()
     revised_dir = add_files(tmp_path / "revised", places=tables["places"], stations=tables["stations_revised"])
     fresh = run_sql(revised_dir, "nearest_station_join").select(["place_id", "station", "distance"])
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/stored/rows").select(fresh.column_names), fresh)
+    assert_same_rows(read_stored(spark, f"{tmp_path}/stored").select(fresh.column_names), fresh)
+
+
+@pytest.mark.parametrize("observed", ["5", "30"], ids=["weather_changes", "weather_stays"])
+def test_an_older_feed_applied_later_does_not_undo_a_refreshed_record(spark, tmp_path, observed):
+    standing = {"places": [(1, "Town", "VA", -30.0, 140.0)], "stations": [("Alder", -30.0, 140.0)]}
+    day = str(run_sql(add_files(tmp_path / "places", **standing), "assign_random_date")["drawn_day"][0])
+    for message_id, received, reading in [(1, 20, "30"), (2, 10, "10")]:
+        data_dir = add_files(
+            tmp_path / f"feed{message_id}",
+            observations=[(1, day, "Alder", observed, observed)],
+            observation_feed=[(message_id, datetime(2017, 7, received, tzinfo=UTC), day, "Alder", reading, reading)],
+            **standing,
+        )
+        changes = upkeep.refresh_place_records(spark, data_dir, output=f"{tmp_path}/records")
+    assert changes.count() == 0
+    assert values(read_stored(spark, f"{tmp_path}/records"), "temperature", "message_id") == [(30, 1)]
