@@ -1,71 +1,95 @@
-"""Convex polygons on the sphere, as lists of unit vectors that run counter-clockwise."""
+"""Batches of convex polygons on the sphere, as padded rows of unit vectors that run counter-clockwise."""
 
 from __future__ import annotations
 
 import numpy as np
 
-from nearsky.kernels.sphere import EARTH_RADIUS_MILES, degrees_of, unit_vectors
+from nearsky.kernels.sphere import EARTH_RADIUS_MILES
 
 _ON_THE_LINE = 1e-12
 
 
-def cell(latitude: float, longitude: float, rivals: list[dict]) -> dict:
-    """The ``corners`` and ``area`` of all that is nearer to a position than to any of its rivals."""
-    if not rivals:
-        return {"corners": [], "area": 4 * np.pi * EARTH_RADIUS_MILES**2}
-    site = unit_vectors(np.float64(latitude), np.float64(longitude))
-    positions = unit_vectors(*np.array([(rival["latitude"], rival["longitude"]) for rival in rivals]).T)
-    inwards, midpoints = site - positions, (site + positions) / 2
+def cells(sites: np.ndarray, rivals: np.ndarray, rival_counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each site, all that is nearer to it than to any of its rivals. Without rivals that is the whole globe.
+
+    Args:
+        sites: One unit vector for each cell.
+        rivals: The unit vectors of all cells' rivals, one cell after the other.
+        rival_counts: How many of them belong to each cell.
+
+    Returns:
+        The corners of all cells, one cell after the other; how many each has; the areas in square miles.
+    """
+    corner_counts, areas = np.zeros(len(sites), np.int32), np.full(len(sites), 4 * np.pi)
+    if not len(rivals):
+        return np.empty((0, 3)), corner_counts, areas * EARTH_RADIUS_MILES**2
+
+    owner = np.repeat(np.arange(len(sites)), rival_counts)
+    inwards, midpoints = sites[owner] - rivals, (sites[owner] + rivals) / 2
     # For positions inches apart, rounding moves the border past one of them. Put it back through the midpoint.
-    inwards -= (inwards * midpoints).sum(axis=1, keepdims=True) * midpoints
-    lengths = np.linalg.norm(inwards, axis=1)
-    nearest, *others = (inwards / lengths[:, None])[np.argsort(lengths)]
-
-    ring = _hemisphere(nearest)
-    for inward in others:
-        ring = _clip(ring, inward)
-    corners = np.array(ring)
+    inwards -= _dot(inwards, midpoints)[:, None] * midpoints
+    inwards = _unit(inwards)[np.lexsort((_dot(inwards, inwards), owner))]
+
+    bounded, nearest, counts = np.unique(owner, return_index=True, return_counts=True)
+    rings, sizes = _hemispheres(inwards[nearest]), np.full(len(bounded), 4)
+    for step in range(1, counts.max()):
+        rings = np.pad(rings[:, : sizes.max()], ((0, 0), (0, 2), (0, 0)))
+        active = np.flatnonzero(counts > step)
+        _clip(rings, sizes, active, inwards[nearest[active] + step])
+
+    is_corner = np.arange(rings.shape[1]) < sizes[:, None]
     # The corners of a whole hemisphere cancel out, and its pole is then the middle.
-    middle = _unit(corners.sum(axis=0) + _ON_THE_LINE * nearest)
-    return {
-        "corners": [{"latitude": north, "longitude": east} for north, east in zip(*degrees_of(corners))],
-        "area": _area(middle, corners) * EARTH_RADIUS_MILES**2,
-    }
+    middles = _unit((rings * is_corner[..., None]).sum(axis=1) + _ON_THE_LINE * inwards[nearest])
+    corner_counts[bounded], areas[bounded] = sizes, (_triangles(middles, rings, sizes) * is_corner).sum(axis=1)
+    return rings[is_corner], corner_counts, areas * EARTH_RADIUS_MILES**2
+
+
+def _dot(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return (first * second).sum(axis=-1)
+
+
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.maximum(np.linalg.norm(vectors, axis=-1, keepdims=True), np.finfo(float).tiny)
+
 
+def _pick(rows: np.ndarray, slots: np.ndarray) -> np.ndarray:
+    return rows[np.arange(len(rows))[:, None], slots]
 
-def _unit(vector: np.ndarray) -> np.ndarray:
-    return vector / np.sqrt(vector @ vector)
 
+def _hemispheres(poles: np.ndarray) -> np.ndarray:
+    first = _unit(np.cross(poles, np.eye(3)[np.abs(poles).argmin(axis=1)]))
+    second = np.cross(poles, first)
+    return np.stack([first, second, -first, -second], axis=1)
 
-def _hemisphere(pole: np.ndarray) -> list[np.ndarray]:
-    first = _unit(np.cross(pole, np.eye(3)[np.abs(pole).argmin()]))
-    second = np.cross(pole, first)
-    return [first, second, -first, -second]
 
+def _clip(rings: np.ndarray, sizes: np.ndarray, rows: np.ndarray, inwards: np.ndarray) -> None:
+    """Cut some of the polygons, in place, to the hemisphere around their row of ``inwards``."""
+    slot = np.arange(rings.shape[1])
+    height = _dot(rings[rows], inwards[:, None])
+    outside = (height < -_ON_THE_LINE) & (slot < sizes[rows, None])
+    rows, inwards, height, outside = (values[outside.any(axis=1)] for values in (rows, inwards, height, outside))
 
-def _clip(ring: list[np.ndarray], inward: np.ndarray) -> list[np.ndarray]:
-    """The part of a polygon within the hemisphere around ``inward``."""
-    height = np.dot(ring, inward).tolist()
-    outside = [value < -_ON_THE_LINE for value in height]
-    if not any(outside):
-        return ring
-    # The corners inside form one run. Turn the ring so that the run comes first.
-    start = next(index for index, lost in enumerate(outside) if outside[index - 1] and not lost)
-    ring, height, inside = ring[start:] + ring[:start], height[start:] + height[:start], outside.count(False)
+    # The corners inside form one run. Turn each ring so that the run comes first.
+    size = sizes[rows, None]
+    start = (_pick(outside, (slot - 1) % size) & ~outside).argmax(axis=1, keepdims=True)
+    ring, height = (_pick(values, (start + slot) % size) for values in (rings[rows], height))
+    inside = size - outside.sum(axis=1, keepdims=True)
 
-    def crossing(kept: int, lost: int) -> list[np.ndarray]:
-        return [_unit(height[kept] * ring[lost] - height[lost] * ring[kept])] if height[kept] > _ON_THE_LINE else []
+    def crossing(kept: np.ndarray, lost: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        above, below = _pick(height, kept)[..., None], _pick(height, lost)[..., None]
+        point = _unit(above * _pick(ring, lost) - below * _pick(ring, kept))
+        return np.where(above > _ON_THE_LINE, point, _pick(ring, kept)), above[..., 0] > _ON_THE_LINE
 
-    clipped = crossing(0, -1) + ring[:inside] + crossing(inside - 1, inside)
+    (first, has_first), (last, has_last) = crossing(np.zeros_like(size), size - 1), crossing(inside - 1, inside)
     # An edge of half a circle would not say which way it runs, so long ones get a corner halfway.
-    if clipped[-1] @ clipped[0] < 0:
-        clipped.append(_unit(np.cross(inward, clipped[-1] - clipped[0])))
-    return clipped
+    halfway = _unit(np.cross(inwards[:, None], last - first))
+    stays = np.hstack([has_first, slot < inside, has_last, _dot(first, last) < 0])
+    order = np.argsort(~stays, axis=1, kind="stable")[:, : len(slot)]
+    rings[rows], sizes[rows] = _pick(np.hstack([first, ring, last, halfway]), order), stays.sum(axis=1)
 
 
-def _area(middle: np.ndarray, corners: np.ndarray) -> float:
-    """The sum of the triangles between an inner point and each edge (Van Oosterom and Strackee, 1983)."""
-    following = np.roll(corners, -1, axis=0)
-    volume = np.cross(corners - middle, following - middle) @ middle
-    spread = 1 + corners @ middle + following @ middle + (corners * following).sum(axis=1)
-    return float(2 * np.arctan2(volume, spread).sum())
+def _triangles(middles: np.ndarray, rings: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The area of the triangle between an inner point and each edge (Van Oosterom and Strackee, 1983)."""
+    middles, following = middles[:, None], _pick(rings, (np.arange(rings.shape[1]) + 1) % sizes[:, None])
+    volume = _dot(np.cross(rings - middles, following - middles), middles)
+    return 2 * np.arctan2(volume, 1 + _dot(rings, middles) + _dot(following, middles) + _dot(rings, following))

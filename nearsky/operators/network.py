@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -10,16 +11,17 @@ from pyspark.sql import functions as F
 
 from nearsky.functions.geo import arc_length, canonical_longitude, great_circle, haversine, unit_vector, valid_point
 from nearsky.kernels.sphere import degrees_of
+from nearsky.operators import joins
 from nearsky.operators.clustering import k_means, nearest_centre
 from nearsky.operators.joins import lookup
 from nearsky.operators.nearest import StationSearch, nearest_station, usable_stations
 from nearsky.operators.places import PLACE_POINT
 from nearsky.operators.ranking import median_of_numbered, number_within_groups, top_per_group
-from nearsky.operators.sampling import check_sample_size, sample_exact
+from nearsky.operators.sampling import sample_exact
 from nearsky.workspace import materialize, stage
 
-MATRIX_SAMPLE_LIMIT = 1_000
-
+_MATRIX_BLOCK_ROWS = 2_000
+_SAMPLE_ROW_BYTES = 32
 _MAX_DOUBLINGS = 64
 _PICKS_PER_CHECKPOINT = 10
 
@@ -42,19 +44,30 @@ CONTINENT = Area(south=-44, north=-10, west=113, east=154)
 def distance_matrix(places: DataFrame, stations: DataFrame, size: int, seed: int) -> DataFrame:
     """The ``distance`` from each valid place in a sample of ``size`` to each usable station row.
 
-    A size above ``MATRIX_SAMPLE_LIMIT`` is refused. So the sample fits in one array, and the result
-    grows only with the stations, each of which unfolds that array. No search is built on this.
+    Tasks are sized by the pairs that they make. A sample that fits is broadcast; beyond that both
+    sides are cut into blocks, and each pair of blocks is a task. No search is built on this.
     """
-    check_sample_size(size, MATRIX_SAMPLE_LIMIT)
     ends = ["place_latitude", "place_longitude", "station_latitude", "station_longitude"]
     sample = sample_exact(places.select(PLACE_POINT), size, seed).where(valid_point()).toDF("place_id", *ends[:2])
     sites = usable_stations(stations).select("station", "latitude", "longitude").toDF("station", *ends[2:])
-    return (
-        sites.repartition(places.sparkSession.sparkContext.defaultParallelism)
-        .withColumn("sample", sample.agg(F.collect_list(F.struct("*"))).scalar())
-        .select(F.inline("sample"), *sites.columns)
-        .withColumn("distance", great_circle(*map(F.col, ends)))
-    )
+    if size * _SAMPLE_ROW_BYTES <= joins.BROADCAST_BYTES:
+        tasks = math.ceil(size * sites.count() / _MATRIX_BLOCK_ROWS**2)
+        pairs = (sites.repartition(tasks) if tasks > 1 else sites).crossJoin(F.broadcast(sample))
+    else:
+        pairs = _pairs_by_blocks(materialize(sample), sites)
+    return pairs.select(*sample.columns, *sites.columns, great_circle(*map(F.col, ends)).alias("distance"))
+
+
+def _pairs_by_blocks(first: DataFrame, second: DataFrame) -> DataFrame:
+    rows, columns = (max(1, math.ceil(side.count() / _MATRIX_BLOCK_ROWS)) for side in (first, second))
+
+    def dealt(side: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
+        block = F.pmod(F.xxhash64(*side.columns), F.lit(own_blocks)).cast("int")
+        every_block = F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1)))
+        return side.withColumns({own: block, other: every_block}).repartition(rows * columns, "row", "column")
+
+    across, down = dealt(first, "row", rows, "column", columns), dealt(second, "column", columns, "row", rows)
+    return across.join(down.hint("shuffle_hash"), ["row", "column"])
 
 
 def station_points(stations: DataFrame) -> DataFrame:
@@ -64,14 +77,33 @@ def station_points(stations: DataFrame) -> DataFrame:
 
 
 def list_changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The stations that ``opened``, ``closed`` or ``moved`` between two editions of the list, by ``station_points``."""
-    ends = ["old_latitude", "old_longitude", "new_latitude", "new_longitude"]
-    before, after = station_points(old).toDF("station", *ends[:2]), station_points(new).toDF("station", *ends[2:])
-    miles = great_circle(*map(F.col, ends))
-    kind = F.when(F.isnull("old_latitude"), "opened").when(F.isnull("new_latitude"), "closed").when(miles > 0, "moved")
-    both = before.join(after, "station", "full")
-    changes = both.select("station", kind.alias("change_kind"), *ends, miles.alias("miles_moved"))
-    return changes.dropna(subset="change_kind")
+    """The usable points that each station name loses or gains between two editions of the list.
+
+    ``change_kind`` is ``opened`` or ``closed`` for each point of a name that only one edition has.
+    A name that loses exactly one point and gains exactly one has ``moved``, in one row with
+    ``miles_moved``. Any other point that it loses is ``point_removed``, and any it gains ``point_added``.
+    """
+    latitude, longitude = F.col("latitude"), F.col("longitude")
+    point = F.struct(latitude, canonical_longitude(latitude, longitude).alias("longitude")).alias("point")
+    before, after = (usable_stations(edition).select("station", point) for edition in (old, new))
+    listed = before.withColumn("is_new", F.lit(False)).union(after.withColumn("is_new", F.lit(True)))
+    points = listed.groupBy("station", "point").agg(
+        F.when(~F.bool_or("is_new"), F.col("point")).alias("lost"),
+        F.when(F.bool_and("is_new"), F.col("point")).alias("gained"),
+    )
+    lost, gained, total = F.count("lost"), F.count("gained"), F.count("*")
+    has_moved = (lost == 1) & (gained == 1)
+    names = points.groupBy("station").agg(
+        F.when(gained == total, "opened").when(lost == total, "closed").when(has_moved, "moved").alias("kind"),
+        F.when(has_moved, F.max("gained")).alias("moved_to"),
+    )
+    stands_alone = F.col("lost").isNotNull() | (F.col("gained").isNotNull() & F.col("moved_to").isNull())
+    changes = lookup(points, names, ["station"]).where(stands_alone)
+    sides = {"old": F.col("lost"), "new": F.coalesce("gained", "moved_to")}
+    ends = {f"{side}_{axis}": sides[side][axis] for side in sides for axis in ("latitude", "longitude")}
+    kind = F.coalesce("kind", F.when(F.col("lost").isNull(), "point_added").otherwise("point_removed"))
+    miles = great_circle(*map(F.col, ends)).alias("miles_moved")
+    return changes.withColumns(ends).select("station", kind.alias("change_kind"), *ends, miles)
 
 
 def neighbours(stations: DataFrame) -> DataFrame:

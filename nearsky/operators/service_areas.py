@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from nearsky.functions.formatting import decimal_text
 from nearsky.functions.geo import canonical_longitude, great_circle
 from nearsky.kernels import polygons
+from nearsky.kernels.sphere import degrees_of, unit_vectors
 from nearsky.operators.nearest import SearchLimits, StationSearch, usable_stations
 from nearsky.workspace import materialize
 
@@ -64,16 +66,19 @@ def _position_of(match: Column) -> Column:
 
 
 def _draw(cells: DataFrame) -> DataFrame:
-    corner = pa.struct({"latitude": pa.float64(), "longitude": pa.float64()})
-    shape = pa.struct({"corners": pa.list_(corner), "area": pa.float64()})
-
     @F.arrow_udf("corners array<struct<latitude: double, longitude: double>>, area double")
     def draw_cells(latitude: pa.Array, longitude: pa.Array, rivals: pa.Array) -> pa.Array:
-        return pa.array(map(polygons.cell, latitude.to_pylist(), longitude.to_pylist(), rivals.to_pylist()), shape)
-
-    # A cell is much work for so small a row, so sizing tasks by bytes would leave most cores idle.
-    spread = cells.repartition(cells.sparkSession.sparkContext.defaultParallelism, *_SITE)
-    drawn = spread.withColumn("cell", draw_cells("site_latitude", "site_longitude", "rivals"))
+        others = rivals.flatten()
+        corners, counts, areas = polygons.cells(
+            unit_vectors(latitude.to_numpy(), longitude.to_numpy()),
+            unit_vectors(others.field("latitude").to_numpy(), others.field("longitude").to_numpy()),
+            rivals.value_lengths().to_numpy(),
+        )
+        positions = pa.StructArray.from_arrays(degrees_of(corners), ["latitude", "longitude"])
+        outlines = pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)).astype(np.int32), positions)
+        return pa.StructArray.from_arrays([outlines, areas], ["corners", "area"])
+
+    drawn = cells.withColumn("cell", draw_cells("site_latitude", "site_longitude", "rivals"))
     return drawn.select(*cells.columns, "cell.*")
 
 

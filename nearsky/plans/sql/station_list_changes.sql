@@ -1,14 +1,20 @@
 WITH points AS (
-    SELECT * FROM (SELECT 'old' AS edition, * FROM stations UNION ALL SELECT 'new', * FROM stations_revised)
+    SELECT DISTINCT edition, station, latitude,
+           CASE WHEN abs(latitude) = 90 THEN 0 WHEN longitude = -180 THEN 180 ELSE longitude END AS longitude
+    FROM (SELECT 'old' AS edition, * FROM stations UNION ALL SELECT 'new', * FROM stations_revised)
     WHERE station IS NOT NULL AND abs(latitude) <= 90 AND abs(longitude) <= 180
-    QUALIFY row_number() OVER (PARTITION BY edition, station ORDER BY latitude, longitude) = 1
 ),
-origins AS (SELECT station AS origin, latitude, longitude FROM points WHERE edition = 'old'),
-sites AS (SELECT * FROM points WHERE edition = 'new')
-SELECT coalesce(o.origin, s.station) AS station,
-       CASE WHEN o.origin IS NULL THEN 'opened' WHEN s.station IS NULL THEN 'closed' ELSE 'moved' END AS change_kind,
-       o.latitude AS old_latitude, o.longitude AS old_longitude, s.latitude AS new_latitude,
-       s.longitude AS new_longitude, distance AS miles_moved
-FROM origins o FULL JOIN sites s ON s.station = o.origin
-LEFT JOIN $origin_site_distances d ON d.origin = o.origin AND d.station = s.station
-WHERE distance IS DISTINCT FROM 0
+earlier AS (SELECT station, latitude, longitude FROM points WHERE edition = 'old'),
+later AS (SELECT station, latitude, longitude FROM points WHERE edition = 'new'),
+origins AS (SELECT station AS origin, latitude, longitude FROM (FROM earlier EXCEPT FROM later)),
+sites AS (FROM later EXCEPT FROM earlier),
+moves AS (FROM $origin_site_distances WHERE origin = station QUALIFY count(*) OVER (PARTITION BY station) = 1)
+SELECT station, 'moved' AS change_kind, latitude AS old_latitude, longitude AS old_longitude,
+       station_latitude AS new_latitude, station_longitude AS new_longitude, distance AS miles_moved
+FROM moves
+UNION ALL
+SELECT origin, if(origin IN (SELECT station FROM later), 'point_removed', 'closed'), latitude, longitude, NULL, NULL, NULL
+FROM origins ANTI JOIN moves USING (origin)
+UNION ALL
+SELECT station, if(station IN (SELECT station FROM earlier), 'point_added', 'opened'), NULL, NULL, latitude, longitude, NULL
+FROM sites ANTI JOIN moves USING (station)

@@ -7,9 +7,10 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from nearsky.kernels.sphere import unit_vectors
-from nearsky.operators import network
+from nearsky.operators import joins, network
 from nearsky.operators.nearest import SearchLimits
 from nearsky.operators.service_areas import service_areas
 from nearsky.plans.network import plan_station_network, station_service_areas
@@ -50,9 +51,31 @@ def test_many_picks_equal_a_plain_greedy_search(spark):
     assert values(picks, "pick_no", "place_id", "gap") == expected
 
 
-def test_the_distance_matrix_is_for_small_samples_only(spark):
-    with pytest.raises(ValueError, match="above the limit"):
-        network.distance_matrix(frame(spark, "places", []), frame(spark, "stations", []), size=1_001, seed=1)
+@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, 0], ids=["broadcast", "blocks"])
+def test_a_large_sample_gives_every_pair_once(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    places = frame(spark, "places", [(number, None, None, -30.0, number / 100) for number in range(6_000)])
+    stations = frame(spark, "stations", [("A", 0, 0), ("B", 5, 5), ("B", 5, 5)])
+    pairs = network.distance_matrix(places, stations, size=5_000, seed=1)
+    counts = pairs.groupBy("station").agg(F.count("*").alias("pairs"), F.count_distinct("place_id").alias("places"))
+    assert values(counts) == [("A", 5_000, 5_000), ("B", 10_000, 5_000)]
+
+
+def test_list_changes_compare_all_the_points_of_a_name(spark):
+    kept = [("Twin", -30, 140), ("Grows", -10, 120), ("Shrinks", 1, 1), ("Same", 3, 3)]
+    old = [("Twin", -12, 131), ("Shrinks", 0, 0), ("Gone", 2, 2), ("Edge", 0, 180), ("Splits", 7, 7), (None, 4, 4)]
+    new = [("Twin", -15, 145), ("Grows", -35, 138), ("New", 5, 5), ("Edge", 0, -180), ("Splits", 8, 8), ("Splits", 9, 9)]
+    editions = frame(spark, "stations", kept + old), frame(spark, "stations", [*kept, *kept, *new, ("Gone", None, 2)])
+    assert values(network.list_changes(*editions)) == [
+        ("Gone", "closed", 2, 2, None, None, None),
+        ("Grows", "point_added", None, None, -35, 138, None),
+        ("New", "opened", None, None, 5, 5, None),
+        ("Shrinks", "point_removed", 0, 0, None, None, None),
+        ("Splits", "point_added", None, None, 8, 8, None),
+        ("Splits", "point_added", None, None, 9, 9, None),
+        ("Splits", "point_removed", 7, 7, None, None, None),
+        ("Twin", "moved", -12, 131, -15, 145, pytest.approx(miles_between((-12, 131), (-15, 145)))),
+    ]
 
 
 def assert_areas_tile_the_globe(areas):
