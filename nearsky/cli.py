@@ -97,7 +97,9 @@ def _read_input(name: str, args: argparse.Namespace) -> DataFrame:
     spark, location = _session(), getattr(args, name)
     kind = args.format or ("csv" if location.lower().endswith(".csv") else "parquet")
     if kind == "csv":
-        return deliveries.as_input(name, deliveries.read_lines(spark, location))
+        lines = deliveries.read_lines(spark, location)
+        needs_ids = name == "places" and args.command != "csv-report"
+        return deliveries.numbered_places(lines) if needs_ids else deliveries.as_input(name, lines)
     return spark.table(location) if kind == "table" else read_parquet(spark, name, location)
 
 

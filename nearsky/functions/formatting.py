@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,9 +26,10 @@ def position_text(latitude: Column, longitude: Column) -> Column:
 
 
 def decimal_text(value: Column) -> Column:
-    """The shortest plain decimal that has a point: ``20.0``, ``0.0001``."""
+    """The shortest plain decimal that has a point: ``20.0``, ``0.0001``. An overflow is ``Infinity`` or ``NaN``."""
     long_hand = F.call_function("format_number", value + 0.0, F.lit(_PLAIN_PATTERN))
-    return F.when(F.abs(value).between(*_PLAIN_RANGE), value.cast("string")).otherwise(long_hand)
+    prints_plainly = F.abs(value).between(*_PLAIN_RANGE) | (F.abs(value) >= math.inf)
+    return F.when(prints_plainly, value.cast("string")).otherwise(long_hand)
 
 
 def number_text(value: Column) -> Column:

@@ -66,7 +66,6 @@ def place_report_all(
     """Write the report for every place, without sampling or collapsing, and return its rows typed."""
     columns = ["place_id", "record_id", "station", "code", "latitude", "longitude", "obs_day", *WEATHER]
     rows = report.full_report(*Tables(spark, data_dir).report_inputs(), settings)
-    rows = materialize(rows.select(*columns, "temperature_filled"))
     write_report(report.render(rows, settings), output or new_folder(spark, "report"))
     return rows.select(columns)
 
@@ -76,8 +75,12 @@ def place_report_from_csv(
 ) -> DataFrame:
     """Write the report for every place key of a raw comma-separated delivery, and return its fields."""
     delivery = Tables(spark, data_dir)["csv_lines"]
-    inputs = [deliveries.as_input(name, deliveries.lines_of(delivery, name)) for name in REPORT_INPUTS]
-    lines = materialize(report.render(report.keyed_report(*inputs, settings), settings, keep=["place_key"]))
+    layouts = deliveries.file_layouts(delivery)
+    places, stations, observations, codes = (
+        deliveries.as_input(name, deliveries.lines_of(delivery, name), layouts) for name in REPORT_INPUTS
+    )
+    rows = report.keyed_report(places, materialize(stations), observations, codes, settings)
+    lines = materialize(report.render(rows, settings, keep=["place_key"]))
     write_report(lines.select(FIELDS), output or new_folder(spark, "report"))
     return lines
 
@@ -98,7 +101,7 @@ def export_coded_history(
     tables = Tables(spark, data_dir)
     history = report.reportable_records(records.dated(tables["observations"]), settings)
     coded = report.with_codes(history, tables["station_codes"])
-    lines = materialize(coded.select("record_id", "code", *report.record_text(settings)))
+    lines = coded.select("record_id", "code", *report.record_text(settings))
     write_report(lines.drop("record_id"), output or new_folder(spark, "coded-history"))
     return lines
 

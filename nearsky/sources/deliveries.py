@@ -19,6 +19,7 @@ from nearsky.functions.parsing import MISSING_MARKER, field_text, parse_day, par
 from nearsky.operators import records
 from nearsky.operators.joins import broadcast_if_small, lookup
 from nearsky.operators.places import with_place_key
+from nearsky.operators.ranking import number_within_groups
 from nearsky.workspace import materialize
 
 LINE = ["file_path", "line_no", "line_text"]
@@ -80,14 +81,18 @@ def _body(lines: DataFrame) -> DataFrame:
     return body.withColumn("fields", evaluated_once(split_fields(F.col("line_text"))))
 
 
-def bind_by_name(lines: DataFrame, headers: Mapping[str, str]) -> DataFrame:
-    """Add text columns by header name, ignoring case. The first match wins and an absent column is null."""
+def file_layouts(lines: DataFrame) -> DataFrame:
+    """For each file, the index of every known header name, ignoring case. The first match wins."""
     lower_case = F.translate("line_text", string.ascii_uppercase, string.ascii_lowercase)
-    names = _headers(lines.withColumn("line_text", lower_case))
-    indexes = {column: (F.array_position("header", name.lower()) - 1).cast("int") for column, name in headers.items()}
-    layouts = broadcast_if_small(names.withColumns(indexes).drop("header"))
-    fields = [field_text(F.get("fields", column)).alias(column) for column in headers]
-    return _body(lines).join(layouts, "file_path", "left").select(*LINE, *fields)
+    names = [*OBSERVATION_HEADERS.values(), *STATION_HEADERS.values(), *CODE_HEADERS.values()]
+    indexes = {name: (F.array_position("header", name.lower()) - 1).cast("int") for name in names}
+    return broadcast_if_small(_headers(lines.withColumn("line_text", lower_case)).withColumns(indexes).drop("header"))
+
+
+def bind_by_name(lines: DataFrame, headers: Mapping[str, str], layouts: DataFrame | None = None) -> DataFrame:
+    """Add text columns by header name; an absent one is null. Inputs of one delivery can share their ``layouts``."""
+    fields = [field_text(F.get("fields", name)).alias(column) for column, name in headers.items()]
+    return _body(lines).join(layouts or file_layouts(lines), "file_path", "left").select(*LINE, *fields)
 
 
 def _with_typed_point(rows: DataFrame) -> DataFrame:
@@ -96,9 +101,10 @@ def _with_typed_point(rows: DataFrame) -> DataFrame:
     return rows
 
 
-def scan_observations(lines: DataFrame) -> DataFrame:
+def scan_observations(lines: DataFrame, layouts: DataFrame | None = None) -> DataFrame:
     """Typed records from history files; ``accepted`` if they name a station and a day."""
-    return records.clean(bind_by_name(lines, OBSERVATION_HEADERS)).withColumn("accepted", records.has_station_day())
+    raw = bind_by_name(lines, OBSERVATION_HEADERS, layouts)
+    return records.clean(raw).withColumn("accepted", records.has_station_day())
 
 
 def scan_places(lines: DataFrame) -> DataFrame:
@@ -108,30 +114,40 @@ def scan_places(lines: DataFrame) -> DataFrame:
     return places.withColumn("accepted", F.col("place_key").isNotNull() & valid_point())
 
 
-def scan_stations(lines: DataFrame) -> DataFrame:
+def scan_stations(lines: DataFrame, layouts: DataFrame | None = None) -> DataFrame:
     """Station points; ``accepted`` if they have a name and a valid point."""
-    stations = _with_typed_point(bind_by_name(lines, STATION_HEADERS))
+    stations = _with_typed_point(bind_by_name(lines, STATION_HEADERS, layouts))
     return stations.withColumn("accepted", F.col("station").isNotNull() & valid_point())
 
 
-def scan_station_codes(lines: DataFrame) -> DataFrame:
+def scan_station_codes(lines: DataFrame, layouts: DataFrame | None = None) -> DataFrame:
     """Airport codes; ``accepted`` if they name a station, even without a code."""
-    return bind_by_name(lines, CODE_HEADERS).withColumn("accepted", F.col("station").isNotNull())
+    return bind_by_name(lines, CODE_HEADERS, layouts).withColumn("accepted", F.col("station").isNotNull())
+
+
+def numbered_places(lines: DataFrame) -> DataFrame:
+    """Every data line of place files as a place, unusable ones too, since any row can be drawn into a sample.
+
+    ``place_id`` counts the lines from 1 across the files in the order of their paths, so what a
+    seed draws does not depend on what the files are called.
+    """
+    numbered = number_within_groups(scan_places(lines), [], ["file_path", "line_no"])
+    return numbered.select((F.col("position") + 1).alias("place_id"), *PLACE_COLUMNS)
 
 
-def as_input(name: str, lines: DataFrame) -> DataFrame:
+def as_input(name: str, lines: DataFrame, layouts: DataFrame | None = None) -> DataFrame:
     """The usable lines of one input's files, with the columns that the reports need of the table ``name``.
 
-    Observations stay raw text, as in their table. A place's or record's id is text: its file's name
-    and its line number.
+    Places have no id here; see ``numbered_places``. Observations stay raw text, as in their table,
+    and a record's id is its file's name and its line number.
     """
-    line_id = F.concat_ws(":", F.substring_index("file_path", "/", -1), "line_no")
     if name == "observations":
-        return bind_by_name(lines, OBSERVATION_HEADERS).select(line_id.alias("record_id"), *OBSERVATION_HEADERS)
+        line_id = F.concat_ws(":", F.substring_index("file_path", "/", -1), "line_no").alias("record_id")
+        return bind_by_name(lines, OBSERVATION_HEADERS, layouts).select(line_id, *OBSERVATION_HEADERS)
     if name == "places":
-        return scan_places(lines).where("accepted").select(line_id.alias("place_id"), *PLACE_COLUMNS)
+        return scan_places(lines).where("accepted").select(*PLACE_COLUMNS)
     scan = {"stations": scan_stations, "station_codes": scan_station_codes}[name]
-    return scan(lines).where("accepted").drop(*LINE, "accepted")
+    return scan(lines, layouts).where("accepted").drop(*LINE, "accepted")
 
 
 def infer_column_types(lines: DataFrame) -> DataFrame:

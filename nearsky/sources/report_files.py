@@ -26,6 +26,7 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 _MIDNIGHT = r"\A.{10}T00:00:00\.000[+-][0-9]{2}:[0-9]{2}\z"
+_WHOLE_NUMBER = r"\A-?[0-9]+\z"
 
 
 class DamagedReportError(ValueError):
@@ -59,7 +60,7 @@ def read_report(spark: SparkSession, path: str, expected_lines: int | None = Non
         "midnight_at": midnight,
         "conditions": F.when(F.col("conditions").isin(*LABELS), F.col("conditions")),
         **{reading: F.col(reading).try_cast("double") for reading in READINGS},
-        "temperature_filled": ~F.col("temperature").contains("."),
+        "temperature_filled": F.col("temperature").rlike(_WHOLE_NUMBER),
     }
     typed = lines.withColumns(values)
 

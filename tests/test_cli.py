@@ -5,6 +5,7 @@ from __future__ import annotations
 import subprocess
 import sys
 from fnmatch import fnmatch
+from hashlib import md5
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -68,21 +69,37 @@ def test_the_report_from_real_files_equals_that_from_their_lines(spark, delivery
     assert lines_in(tmp_path) == sorted("|".join(field or "" for field in row.values()) for row in rows)
 
 
-def test_the_sampled_report_from_four_csv_files(spark, tmp_path):
+def sampled_lines(folder, place_files, size):
+    """The sampled report for files of places, with one station that is sunny on every day of 2015."""
     days = [f"2015-{month:02}-{day:02}" for month in range(1, 13) for day in range(1, 32)]
     texts = {
-        "places": ["name,state,lat,lon", *(f"Town{number},VA,-30.{number},140" for number in range(1, 10))],
         "stations": ["City,latitude,longitude", "Alder,-30,140"],
         "observations": ["Date,Location,Evaporation,Sunshine", *(f"{day},Alder,NA,12" for day in days)],
         "station_codes": ["Location_Name,IATA_ICAO_CODE", "Alder,ALD"],
+        **{f"places.csv/{name}": ["name,state,lat,lon", *lines] for name, lines in place_files.items()},
     }
+    (folder / "places.csv").mkdir(parents=True)
     for name, lines in texts.items():
-        (tmp_path / f"{name}.csv").write_text("\n".join(lines))
-    options = ["--output", str(tmp_path / "out"), "--size", "5", "--year", "2015", "--uniform-days"]
-    main(["report", *locations(lambda name: tmp_path / f"{name}.csv"), *options])
-    lines = lines_in(tmp_path / "out")
+        (folder / f"{name}.csv").write_text("\n".join(lines))
+    options = ["--output", str(folder / "out"), "--size", str(size), "--year", "2015", "--uniform-days"]
+    main(["report", *locations(lambda name: folder / f"{name}.csv"), *options])
+    return lines_in(folder / "out")
+
+
+def test_the_sampled_report_from_csv_files_does_not_depend_on_their_names(spark, tmp_path):
+    towns = [f"Town{number},VA,-30.{number},140" for number in range(1, 10)]
+    lines = sampled_lines(tmp_path / "first", {"towns": towns}, size=5)
     assert len(set(lines)) == 5
     assert all(fnmatch(line, "ALD|-30.?,140.0|2015-*|Sunny|20|1001|55") for line in lines)
+    assert sampled_lines(tmp_path / "second", {"a": towns[:4], "b": towns[4:]}, size=5) == lines
+
+
+def test_unusable_csv_places_can_be_drawn_and_then_drop_out(spark, tmp_path):
+    towns = [f"Town{number},VA,-30.{number},{140 if number % 2 else 'NA'}" for number in range(1, 10)]
+    drawn = sorted(range(1, 10), key=lambda number: md5(f"42|sample|{number}".encode()).hexdigest())[:5]
+    positions = [line.split("|")[1] for line in sampled_lines(tmp_path, {"towns": towns}, size=5)]
+    assert 0 < len(positions) < 5
+    assert positions == [f"-30.{number},140.0" for number in sorted(drawn) if number % 2]
 
 
 def test_an_output_folder_is_refused_for_a_job_that_would_ignore_it(capsys):

@@ -135,3 +135,20 @@ def test_a_stopped_export_resumes_without_touching_finished_months(spark, monkey
         assert_same_rows(manifest, run_sql(awkward_dir, "resumable_report_export"))
     assert lines_in(tmp_path / "lines") == sorted(run_sql(awkward_dir, "write_delimited")[0].to_pylist())
     assert kept and all(file.stat().st_mtime_ns == written for file, written in kept.items())
+
+
+def test_readings_that_overflow_survive_the_round_trip(spark, tmp_path):
+    day = run_sql(add_files(tmp_path, places=[(1, "Town", "VA", -30, 140)]), "assign_random_date")["drawn_day"][0]
+    # The absurd readings are made up for the test.
+    extremes = [("1e39", "1"), ("-1e39", "1"), ("1e39", "-1e39"), ("1e30", "0")]
+    data_dir = add_files(
+        tmp_path,
+        stations=[("South", -30, 140)],
+        station_codes=[("South", "STH")],
+        observations=[(number, str(day), "South", *pair) for number, pair in enumerate(extremes)],
+    )
+    written, read = (job(spark, data_dir) for job in (reports.place_report_all, reports.read_back_report))
+    temperatures = sorted(map(str, values(read, "temperature")))
+    assert temperatures == sorted(map(str, values(written, "temperature")))
+    assert {"inf", "-inf", "nan"} < set(temperatures)
+    assert values(read, "temperature_filled") == [False] * 4
