@@ -6,6 +6,8 @@ draw, so even a station that serves a third of the places is spread over hundred
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -73,16 +75,42 @@ def from_nearest_reporting_station(
 def complete_report(
     places: DataFrame, stations: DataFrame, daily: DataFrame, station_codes: DataFrame, settings: Settings = STANDARD
 ) -> DataFrame:
-    """Typed report rows, one per place: from the nearest station that has a code and reported on the place's day.
+    """Typed report rows, one per valid place: from the nearest station that has a code and reported on its day.
 
-    A station with several codes goes by the lowest.
+    If no such station reported on that day, the place takes the closest day (the earlier of two) of
+    the nearest one that ever did. A station with several codes goes by the lowest. Only a history
+    without any record of a coded station leaves nothing to borrow.
     """
     codes = station_codes.where(F.col("code") != "").groupBy("station").agg(F.min("code").alias("code"))
-    station_days = daily.select(*STATION_DAY, *weather(settings), *filled_flags())
-    matched = from_nearest_reporting_station(places, stations.join(codes, "station"), station_days, settings)
+    coded = usable_stations(stations).distinct().join(codes, "station")
+    reporting = materialize(daily.select(*STATION_DAY, *weather(settings), *filled_flags()).join(coded, "station"))
+    drawn = with_drawn_day(places.select(PLACE_POINT), settings)
+    in_year = reporting.where(F.col("obs_day").between(settings.first_day, settings.last_day))
+    matched = nearest_station(drawn, in_year, within="obs_day")
+
+    year = {settings.first_day + timedelta(days) for days in range(settings.days)}
+    if silent := sorted(year - {day for (day,) in in_year.select("obs_day").distinct().collect()}):
+        sites = materialize(reporting.select("station", "latitude", "longitude").distinct())
+        waiting = drawn.where(F.col("obs_day").isin(silent)).withColumnRenamed("obs_day", "drawn_day")
+        stand_ins = never_broadcast(_closest_records(reporting.drop("latitude", "longitude").distinct(), silent))
+        on_other_days = nearest_station(waiting, sites).join(stand_ins, ["station", "drawn_day"])
+        matched = matched.union(on_other_days.select(matched.columns))
     return with_rounded_point(matched)
 
 
+def _closest_records(station_days: DataFrame, days: list[date]) -> DataFrame:
+    """For each station and each of ``days`` as ``drawn_day``, its row closest in time; the earlier of two."""
+    in_order = along_station_days()
+    around = {"before": F.lag("obs_day").over(in_order), "after": F.lead("obs_day").over(in_order)}
+
+    def is_closest(day: Column) -> Column:
+        own, before, after = (F.abs(F.datediff(day, name)) for name in ("obs_day", *around))
+        return (before.isNull() | (own < before)) & (after.isNull() | (own <= after))
+
+    served = F.explode(F.filter(F.lit(days), is_closest)).alias("drawn_day")
+    return station_days.withColumns(around).select(*station_days.columns, served)
+
+
 def day_series(
     places: DataFrame, stations: DataFrame, daily: DataFrame, days: int, settings: Settings = STANDARD
 ) -> DataFrame:

@@ -44,9 +44,9 @@ def report_nearest_reporting_station(spark: SparkSession, data_dir: str, *, sett
 def place_report_complete(
     spark: SparkSession, data_dir: str, *, output: str | None = None, settings: Settings = STANDARD
 ) -> DataFrame:
-    """Write a report with exactly one line per place, passing over stations that are silent or have no code."""
-    codes = Tables(spark, data_dir)["station_codes"]
-    rows = borrowing.complete_report(*_inputs(spark, data_dir, settings), codes, settings)
+    """Write a report with exactly one line per valid place, passing over stations that are silent or have no code."""
+    places, stations, observations, codes = Tables(spark, data_dir).report_inputs()
+    rows = borrowing.complete_report(places, stations, records.daily_history(observations, settings), codes, settings)
     lines = materialize(report.render(rows, settings, keep=["place_id"]))
     write_report(lines.drop("place_id"), output or new_folder(spark, "report"))
     return lines
