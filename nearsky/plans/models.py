@@ -5,8 +5,9 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from nearsky.operators import kriging, models, records
+from nearsky.operators import kriging, models, records, simulation
 from nearsky.operators.places import PLACE_POINT, with_drawn_day
 from nearsky.settings import STANDARD, Settings
 from nearsky.sources.tables import Tables
@@ -14,6 +15,7 @@ from nearsky.workspace import materialize
 
 HELD_OUT_FROM = date(2017, 1, 1)
 KRIGING_STATIONS = 8
+SIMULATED_YEAR = 2018
 
 
 def _daily(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
@@ -21,9 +23,8 @@ def _daily(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) ->
 
 
 def _temperatures(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    tables = Tables(spark, data_dir)
-    daily = records.daily_history(records.in_drawn_year(tables["observations"], settings), settings)
-    return materialize(kriging.located_temperatures(daily, tables["stations"]))
+    stations = Tables(spark, data_dir)["stations"]
+    return materialize(kriging.located_temperatures(_daily(spark, data_dir, settings), stations))
 
 
 def fit_seasonal_temperature(spark: SparkSession, data_dir: str, *, settings: Settings = STANDARD) -> DataFrame:
@@ -59,12 +60,13 @@ def krige_place_temperature(
 ) -> DataFrame:
     """Estimate each place's temperature on its day, with an uncertainty, by kriging from the nearest stations.
 
-    The weights and the uncertainty come from how the stations' temperatures differ with distance.
+    The weights and the uncertainty come from how temperatures differ with distance, over the whole history.
     """
     temperatures = _temperatures(spark, data_dir, settings)
     model = kriging.fit_variogram(kriging.empirical_variogram(temperatures))
     wanted = with_drawn_day(Tables(spark, data_dir)["places"].select(PLACE_POINT), settings)
-    return kriging.krige(wanted, temperatures, model, count).drop("latitude", "longitude")
+    drawn_year = temperatures.where(F.col("obs_day").between(settings.first_day, settings.last_day))
+    return kriging.krige(wanted, drawn_year, model, count).drop("latitude", "longitude")
 
 
 def temperature_variogram(spark: SparkSession, data_dir: str, *, settings: Settings = STANDARD) -> DataFrame:
@@ -79,3 +81,10 @@ def compare_borrowing_methods(
     temperatures = _temperatures(spark, data_dir, settings)
     model = kriging.fit_variogram(kriging.empirical_variogram(temperatures))
     return kriging.leave_one_out_errors(temperatures, model, count)
+
+
+def simulate_station_year(
+    spark: SparkSession, data_dir: str, *, year: int = SIMULATED_YEAR, settings: Settings = STANDARD
+) -> DataFrame:
+    """Make a new year of daily weather for every station, keeping its seasons and how its conditions follow on."""
+    return simulation.simulate_year(_daily(spark, data_dir, settings), year, settings)
