@@ -35,10 +35,9 @@ def drop_unclear_language(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop each source's boilerplate lines, and the documents that held nothing else. ``n_chars`` follows the text."""
+    """Drop each source's boilerplate lines. Every document stays, even if emptied, and ``n_chars`` follows its text."""
     cleaned = boilerplate.remove_boilerplate(docs.select(*COLUMNS))
-    kept = cleaned.where((F.col("lines_removed") == 0) | F.col("text").rlike(r"\S"))
-    return kept.withColumn("n_chars", F.length("text").cast("bigint")).select(*COLUMNS)
+    return cleaned.withColumn("n_chars", F.length("text").cast("bigint")).select(*COLUMNS)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
