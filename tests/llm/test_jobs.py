@@ -68,7 +68,7 @@ def test_each_stage_of_the_pipeline_acts_on_what_the_one_before_it_kept(spark):
     assert {5_000, 5_001, 5_004} <= harmless.keys() - identified.keys()
     assert len(identified) >= 0.97 * len(harmless)
 
-    assert all(set(text.split("\n")) <= set(identified[doc_id].split("\n")) for doc_id, text in cleaned.items())
+    assert all(set(text.splitlines()) <= set(identified[doc_id].splitlines()) for doc_id, text in cleaned.items())
     assert 0.95 < sum(map(len, cleaned.values())) / sum(map(len, identified.values())) < 1
 
     sets = {doc_id: shingles_of(text, 5) for doc_id, text in cleaned.items() if doc_id is not None}
