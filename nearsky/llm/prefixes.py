@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearsky.llm.kernels import shingles, text
-from nearsky.llm.tasks import PerWorker, bucket_count, parcels, unpack
+from nearsky.llm.tasks import PerWorker, bucket_count, most_frequent, parcels, unpack
+from nearsky.workspace import stage
 
 TEXT_BYTES_PER_BUCKET = 12 << 20
 MAX_COMMON_TOKENS = 500_000
@@ -43,7 +44,7 @@ def _common_tokens(texts: DataFrame, width: int, buckets: int) -> PerWorker:
 
     probe = texts.where(F.xxhash64("doc_id") % _PROBE_ONE_IN == 0).mapInArrow(tokens, "token bigint")
     counts = probe.groupBy("token").count().where(F.col("count") >= _COMMON_IN_PROBE)
-    top = counts.orderBy(F.desc("count"), "token").limit(MAX_COMMON_TOKENS).toArrow()
+    top = most_frequent(stage(counts, "common-tokens"), MAX_COMMON_TOKENS)
     return PerWorker(texts.sparkSession, shingles.CommonTokens, top["token"].to_numpy(), top["count"].to_numpy())
 
 

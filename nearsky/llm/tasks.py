@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import pickle
 from collections.abc import Callable, Iterator
+from itertools import accumulate
 from typing import Any
 
 import numpy as np
@@ -68,6 +69,17 @@ def fit_on_sample(sample: DataFrame, fit: Callable[[pa.Table], Weights], max_byt
     return pickle.loads(fitted[0].weights) if fitted else fit(to_arrow_schema(sample.schema).empty_table())
 
 
+def most_frequent(counted: DataFrame, limit: int) -> pa.Table:
+    """Fetch at most ``limit`` rows of a stored table: all whose ``count`` reaches some threshold.
+
+    The threshold comes from a histogram. Sorting would send ``limit`` rows of every partition to one task.
+    """
+    level = F.floor(8 * F.log2("count"))
+    histogram = sorted(counted.groupBy(level).agg(F.count("*")).collect(), reverse=True)
+    totals = accumulate(rows for _, rows in histogram)
+    return counted.where(level.isin([own for (own, _), total in zip(histogram, totals) if total <= limit])).toArrow()
+
+
 def bucket_count(spark: SparkSession, amount: int, per_bucket: int) -> int:
     """Enough buckets to hold ``amount`` at ``per_bucket`` each, and at least one per shuffle partition."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(amount / per_bucket))
