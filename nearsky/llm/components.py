@@ -1,4 +1,4 @@
-"""Connected components of a graph of any size, by repeated local contraction (Łącki, Mirrokni and Włodarczyk, 2018)."""
+"""Connected components of a graph of any size, by repeated local contraction."""
 
 from __future__ import annotations
 
@@ -35,7 +35,7 @@ def _contract(links: pa.Table) -> pa.Table:
 
 def relabel(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
     """Replace each node in ``column`` by its component, if it has one."""
-    joined = lookup(rows, components.select(F.col("node").alias(column), F.col("component").alias("_new")), [column], "left")
+    joined = lookup(rows, components.select("node", "component").toDF(column, "_new"), [column], "left")
     return joined.withColumn(column, F.coalesce("_new", column)).drop("_new")
 
 

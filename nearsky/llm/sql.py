@@ -1,4 +1,4 @@
-"""What the exact corpus jobs compute, stated as plain brute-force SQL for DuckDB. The tests compare the jobs with it."""
+"""What the exact corpus jobs compute, as plain brute-force SQL for DuckDB. The tests compare the jobs with it."""
 
 NEAR_DUPLICATE_COMPONENTS = r"""
 WITH RECURSIVE texts AS (
@@ -44,7 +44,7 @@ FROM scores QUALIFY rank <= 10
 ARCHIVED_PAGES = """
 WITH payloads AS (SELECT page_id, coalesce(html, '') AS payload FROM pages),
 stored AS (
-    SELECT *, CASE WHEN strlen(payload) >= 1000 THEN nullif(max(page_id) OVER (PARTITION BY payload), page_id) END AS other
+    SELECT *, if(strlen(payload) < 1000, NULL, nullif(max(page_id) OVER (PARTITION BY payload), page_id)) AS other
     FROM payloads
 )
 SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_digest,

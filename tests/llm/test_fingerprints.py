@@ -13,8 +13,8 @@ from tests.support import final_plan, frame, values
 def compared(spark, pairs, k=fingerprints.SKETCH_SIZE):
     sketches = frame(spark, "a string, b string", pairs).withColumns({end: fingerprints.sketch(end, k) for end in "ab"})
     a, b = F.col("a"), F.col("b")
-    estimates = fingerprints.resemblance(a, b, k), fingerprints.containment(a, b, k), fingerprints.distinct_shingles(a, k)
-    return [tuple(row) for row in sketches.select(*estimates).collect()]
+    shares = fingerprints.resemblance(a, b, k), fingerprints.containment(a, b, k)
+    return [tuple(row) for row in sketches.select(*shares, fingerprints.distinct_shingles(a, k)).collect()]
 
 
 def test_estimates_are_exact_while_a_sketch_is_not_full(spark):

@@ -79,7 +79,7 @@ def test_senseless_parameters_are_refused(spark, options):
 def test_components_of_a_graph_that_needs_many_tasks(spark):
     rng = random.Random(2)
     links = [(node, node + 1) for node in range(600)] + [(5_000, node) for node in range(1_000, 1_800)]
-    links += [(rng.randrange(-900, 0), rng.randrange(-900, 0)) for _ in range(500)] + [(7, 8), (8, 7), (9_000, 9_000)]
-    expected = smallest_reachable({node for a, b in links if a != b for node in (a, b)}, [l for l in links if l[0] != l[1]])
-    found = connected_components(frame(spark, "a bigint, b bigint", links), links_per_task=300)
+    links += [(rng.randrange(-900, 0), rng.randrange(-900, 0)) for _ in range(500)] + [(7, 8), (8, 7)]
+    expected = smallest_reachable({node for link in links for node in link}, links)
+    found = connected_components(frame(spark, "a bigint, b bigint", [*links, (9_000, 9_000)]), links_per_task=300)
     assert values(found) == sorted(expected.items())

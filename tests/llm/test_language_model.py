@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter
+from functools import partial
 from itertools import product
 
 import numpy as np
@@ -44,8 +45,8 @@ def network():
 def test_gradients_equal_finite_differences(network):
     rng = np.random.default_rng(1)
     rows, targets, importance = rng.integers(6, size=(4, 5)), rng.integers(3, size=(4, 5)), rng.random(20)
-    gradients = attention.Pass(network, rows, targets).gradients(importance)
-    assert_gradients(lambda: -attention.Pass(network, rows, targets).log_probabilities() @ importance, network, gradients)
+    apply = partial(attention.Pass, network, rows, targets)
+    assert_gradients(lambda: -apply().log_probabilities() @ importance, network, apply().gradients(importance))
 
 
 def test_a_token_affects_its_own_and_later_predictions_only(network):
@@ -91,7 +92,8 @@ def test_unseen_prose_is_likelier_than_its_words_mixed_across_documents_or_missp
     words = " ".join(unseen).split()
     random.Random(0).shuffle(words)
     mixed = [" ".join(words[start :: len(unseen)]) for start in range(len(unseen))]
-    scores = values(model.score(documents(spark, [*unseen, *mixed, *(text[::-1] for text in unseen)])), "doc_id", "score")
+    docs = documents(spark, [*unseen, *mixed, *(text[::-1] for text in unseen)])
+    scores = values(model.score(docs), "doc_id", "score")
     fluent, jumbled, backwards = np.array(scores)[:, 1].reshape(3, -1).sum(axis=1) / len(words)
     assert fluent > -4.5
     assert fluent > jumbled + 0.3 > backwards

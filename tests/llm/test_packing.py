@@ -46,7 +46,8 @@ def test_the_given_documents_fill_nearly_the_fewest_possible_sequences(spark):
     packed = jobs.pack_documents(spark, given_tables("sf0.01"))
     assert values(packed, "doc_id", "piece", "start", "length", "ids_crc32") == sorted(expected)
 
-    sequences = [np.array(list(own)) for _, own in groupby(values(packed, "sequence_id", "offset", "length"), lambda row: row[0])]
+    places = values(packed, "sequence_id", "offset", "length")
+    sequences = [np.array(list(own)) for _, own in groupby(places, lambda place: place[0])]
     for _, offsets, lengths in map(np.transpose, sequences):
         assert offsets.tolist() == [0, *lengths.cumsum()[:-1]]
         assert lengths.sum() <= 2048

@@ -36,7 +36,8 @@ def test_held_out_toxic_documents_are_caught_and_clean_ones_left_alone(spark):
     truth = {row["doc_id"]: row["toxic"] for row in given_rows("sf0.1", "labels")}
     rows = jobs.document_toxicity(spark, given_tables("sf0.1")).collect()
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in rows)
-    toxic, predicted = np.array([(truth[row.doc_id], row.predicted) for row in rows if row.held_out and row.doc_id in truth]).T
+    unseen = [row for row in rows if row.held_out and row.doc_id in truth]
+    toxic, predicted = np.array([(truth[row.doc_id], row.predicted) for row in unseen]).T
     assert predicted[toxic == 1].mean() >= 0.9
     assert predicted[toxic == 0].mean() <= 0.02
 
@@ -44,7 +45,8 @@ def test_held_out_toxic_documents_are_caught_and_clean_ones_left_alone(spark):
 def test_one_insult_is_found_anywhere_in_a_long_text_and_odd_rows_are_harmless(spark):
     texts = [prose(seed, 60, LETTERS) for seed in range(200)]
     training = [with_insult(text, seed % 61) if seed % 5 == 0 else text for seed, text in enumerate(texts)]
-    marks = [(seed, int(seed % 5 == 0)) for seed in range(200)] + [(0, 0), (None, 1), (1, None), (2, 7), (999, 1), (200, 1)]
+    marks = [(seed, int(seed % 5 == 0)) for seed in range(200)]
+    marks += [(0, 0), (None, 1), (1, None), (2, 7), (999, 1), (200, 1)]
     labels = with_clashes(frame(spark, "doc_id bigint, toxic int", marks), "text")
     model = toxicity.train(with_clashes(documents(spark, [*training, None]), "toxic"), labels)
 

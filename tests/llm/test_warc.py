@@ -34,8 +34,8 @@ def test_pages_come_back_whole_and_large_copies_revisit_the_last(spark, tmp_path
     warc.write_archives(pages, f"{tmp_path}/crawl", segment_bytes=700)
 
     captures = warc.resolve_revisits(warc.read_archives(spark, f"{tmp_path}/crawl")).collect()
-    revisits = {9: 11, 10: 11, None: 11}
-    expected = [(n, (html or "").encode(), "revisit" if n in revisits else "response", revisits.get(n)) for n, _, html in rows]
+    revisits = dict.fromkeys([9, 10, None], ("revisit", 11))
+    expected = [(n, (html or "").encode(), *revisits.get(n, ("response", None))) for n, _, html in rows]
     found = [(row.page_id, row.payload, row.record_type, row.refers_to) for row in captures]
     assert sorted(found, key=repr) == sorted(expected, key=repr)
     assert max(row.segments for row in captures) > 400
