@@ -90,7 +90,7 @@ class StoredTable:
     def merge(
         self, arrivals: DataFrame, changes_of: Callable[[DataFrame, DataFrame], DataFrame], number: int | None = None
     ) -> None:
-        """Upsert ``changes_of(the stored rows of the arrivals' partitions, arrivals)``, unless change ``number`` is done.
+        """Upsert ``changes_of(the rows of the arrivals' partitions, arrivals)``, unless change ``number`` is done.
 
         Changes are numbered from 0 without gaps, as the batches of a stream are. ``arrivals`` is read
         twice, so it should be cheap or materialized.

@@ -23,7 +23,9 @@ _SECONDS_PER_DAY = 86_400
 class LabelFeed(StreamJob):
     """Appends each message once: labelled to ``labelled``, or raw to ``rejected`` if it lacks a station or day."""
 
-    def __init__(self, feed: DataFrame, folder: str, settings: Settings = STANDARD, state_partitions: int | None = None):
+    def __init__(
+        self, feed: DataFrame, folder: str, settings: Settings = STANDARD, state_partitions: int | None = None
+    ):
         super().__init__(feed.sparkSession, folder, state_partitions)
         self._feed, self._settings = feed, settings
 

@@ -64,7 +64,8 @@ def test_a_large_sample_gives_every_pair_once(spark, monkeypatch, broadcast_byte
 def test_list_changes_compare_all_the_points_of_a_name(spark):
     kept = [("Twin", -30, 140), ("Grows", -10, 120), ("Shrinks", 1, 1), ("Same", 3, 3)]
     old = [("Twin", -12, 131), ("Shrinks", 0, 0), ("Gone", 2, 2), ("Edge", 0, 180), ("Splits", 7, 7), (None, 4, 4)]
-    new = [("Twin", -15, 145), ("Grows", -35, 138), ("New", 5, 5), ("Edge", 0, -180), ("Splits", 8, 8), ("Splits", 9, 9)]
+    new = [("Twin", -15, 145), ("Grows", -35, 138), ("New", 5, 5), ("Edge", 0, -180)]
+    new += [("Splits", 8, 8), ("Splits", 9, 9)]
     editions = frame(spark, "stations", kept + old), frame(spark, "stations", [*kept, *kept, *new, ("Gone", None, 2)])
     assert values(network.list_changes(*editions)) == [
         ("Gone", "closed", 2, 2, None, None, None),
