@@ -47,9 +47,9 @@ class _Texts:
         self.lengths = pc.utf8_length(words).to_numpy().astype(np.int64)
         self.starts = text.bounds_of(self.lengths + 1)[:-1]
         joined = " " + " ".join(words.to_numpy(zero_copy_only=False)) + " " * GRAM_SIZES[-1]
-        self._characters = np.frombuffer(joined.encode("utf-32-le"), np.uint32).astype(np.uint64)
-        self._room = -text.ranges(-self.lengths - 2, self.lengths + 1)
-        self.trigram_slots = _slots(next(self.grams([3])), VECTOR_BITS)
+        self._characters = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
+        self._room = np.minimum(-text.ranges(-self.lengths - 2, self.lengths + 1), GRAM_SIZES[-1]).astype(np.uint8)
+        self.trigram_slots = _slots(next(self.grams([3])), VECTOR_BITS).astype(np.int32)
 
     def grams(self, sizes: range | list[int]) -> Iterator[np.ndarray]:
         """For each size, the hash of the n-gram at every character; 0 where it would leave the word."""
@@ -155,7 +155,8 @@ def _count_ratios(batch: _Texts, rows: np.ndarray, labels: np.ndarray) -> tuple[
     ratios = np.zeros((_FOLDS + 1, len(batch.starts), 2), np.float32)
     ratios[..., 0] = [_ratios(rest, share) for rest in counts]
 
-    word_at, all_keys, all_ratios = np.repeat(np.arange(len(batch.starts)), batch.lengths + 1), [], []
+    word_at = np.repeat(np.arange(len(batch.starts), dtype=np.int32), batch.lengths + 1)
+    all_keys, all_ratios = [], []
     for hashes in batch.grams(GRAM_SIZES):
         words = word_at[hashes != 0]
         keys, grams = np.unique(hashes[hashes != 0], return_inverse=True)

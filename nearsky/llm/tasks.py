@@ -63,6 +63,9 @@ def fit_on_sample(sample: DataFrame, fit: Callable[[pa.Table], Weights], max_byt
             size = before[-1]
         if held:
             yield pa.record_batch({"weights": [pickle.dumps(fit(pa.Table.from_batches(held)))]})
+        # The worker lives on, and would otherwise hold this memory through all its later tasks.
+        held.clear()
+        pa.default_memory_pool().release_unused()
 
     shuffled = sample.repartition(1).sortWithinPartitions(F.xxhash64(*sample.columns))
     fitted = shuffled.mapInArrow(run, "weights binary").collect()
