@@ -55,7 +55,7 @@ def archive_pages(spark: SparkSession, data_dir: str, output: str | None = None)
     digests = {"payload_bytes": F.octet_length("payload").cast("bigint"), "payload_digest": F.sha1("payload")}
     captures = stage(warc.read_archives(spark, path).withColumns(digests).drop("payload", "url"), "captures")
     resolved = warc.resolve_revisits(captures, borrow=digests)
-    return resolved.select("page_id", *digests, "record_type", "refers_to", "segments", "problem")
+    return resolved.select("page_id", *digests, "record_type", "refers_to", "problem")
 
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> Weights:
@@ -75,15 +75,16 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of ``docs`` goes in sequences of 2048 tokens, with a checksum in place of its ids."""
+def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None, keep_ids: bool = True) -> DataFrame:
+    """The pieces of ``docs`` with their places in sequences of 2048 tokens, a checksum and, if wanted, their ids."""
     pieces = packing.cut_pieces(docs, tokenizer_file(WORD_VOCABULARY, tokenizer_dir))
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    pieces = pieces.withColumn("ids_crc32", F.crc32("ids"))
+    return packing.pack(pieces if keep_ids else pieces.drop("ids"), packing.shard_count(docs))
 
 
 def pack_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack all documents into training sequences, and list the place of every piece."""
-    return packing_manifest(read_table(spark, data_dir, "documents"), tokenizer_dir)
+    """Pack all documents into training sequences, and list the place and checksum of every piece."""
+    return packed_pieces(read_table(spark, data_dir, "documents"), tokenizer_dir, keep_ids=False)
 
 
 def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -106,6 +107,6 @@ def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFra
 def document_likelihoods(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Score every document with a language model trained on six sevenths of them, beside a word-count baseline."""
     docs, is_held_out = read_table(spark, data_dir, "documents"), held_out(LANGUAGE_MODEL_FOLDS)
-    model = LanguageModel.train(docs.where(~is_held_out), bpe.read_ranks(tokenizer_file(BYTE_VOCABULARY, tokenizer_dir)))
-    scores = model.score(docs)
+    ranks = bpe.read_ranks(tokenizer_file(BYTE_VOCABULARY, tokenizer_dir))
+    scores = LanguageModel.train(docs.where(~is_held_out), ranks).score(docs)
     return scores.select("doc_id", is_held_out.alias("held_out"), *scores.drop("doc_id").columns)

@@ -20,11 +20,11 @@ from pyspark.sql import functions as F
 from nearsky.llm.documents import text_of
 from nearsky.llm.kernels import text
 from nearsky.llm.tasks import PerWorker
-from nearsky.workspace import stage
 
 SEQUENCE_LENGTH = 2048
 OPEN_BINS = 8192
 SHARD_PIECES = 20_000
+_BYTES_PER_TOKEN = 3
 _WORDS_PER_CALL = 512
 
 
@@ -96,6 +96,8 @@ class BestFit:
 
     def place(self, size: int) -> tuple[int, int]:
         """Put an item into a bin, and return the bin's number and the item's offset in it."""
+        if size is None or not 0 < size <= self._capacity:
+            raise ValueError(f"a piece must have 1 to {self._capacity} tokens, not {size}")
         if fitting := self._occupied >> size << size:
             number, space = self._take_fullest(fitting)
         else:
@@ -118,9 +120,13 @@ class BestFit:
         return number, space
 
 
-def pack(
-    pieces: DataFrame, capacity: int = SEQUENCE_LENGTH, open_bins: int = OPEN_BINS, shard_pieces: int = SHARD_PIECES
-) -> DataFrame:
+def shard_count(docs: DataFrame, capacity: int = SEQUENCE_LENGTH) -> int:
+    """Enough shards for about ``SHARD_PIECES`` pieces each, reckoned from the texts' sizes without tokenizing them."""
+    pieces = docs.agg(F.sum(1 + F.floor(F.octet_length(text_of()) / (capacity * _BYTES_PER_TOKEN)))).first()[0]
+    return math.ceil((pieces or 1) / SHARD_PIECES)
+
+
+def pack(pieces: DataFrame, shards: int, capacity: int = SEQUENCE_LENGTH, open_bins: int = OPEN_BINS) -> DataFrame:
     """Add or replace ``sequence_id`` and ``offset``, which place every piece without gaps from offset 0.
 
     Pieces are dealt evenly into shards, and each shard streams through its own ``BestFit``, longest
@@ -128,19 +134,14 @@ def pack(
     the input's layout or on retries, and sharding costs about one part-filled sequence per shard.
 
     Args:
-        pieces: Rows with ``doc_id``, ``piece`` and ``length``. Other columns are carried along.
+        pieces: Rows with ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``; any other length
+            fails the job. Other columns are carried along.
+        shards: How many packers share the work, such as ``shard_count`` gives.
         capacity: The length of a sequence.
         open_bins: The most sequences that a shard keeps open.
-        shard_pieces: The pieces in an average shard.
-
-    Raises:
-        ValueError: A length is null or not between 1 and ``capacity``, or ``open_bins`` is not positive.
     """
-    staged = stage(pieces.drop("sequence_id", "offset"), "pieces")
-    count, fitting = staged.agg(F.count("*"), F.count_if(F.col("length").between(1, capacity))).first()
-    if fitting < count or open_bins < 1:
-        raise ValueError(f"packing needs an open bin, and pieces of 1 to {capacity} tokens")
-    shard = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(max(1, math.ceil(count / shard_pieces))))
+    if shards < 1 or open_bins < 1:
+        raise ValueError("packing needs at least one shard and one open bin")
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, bins = None, None
@@ -153,8 +154,11 @@ def pack(
                 places[:, row] = number << 32 | sequence, offset
             yield pa.record_batch([*batch.columns[:-2], *places], names=batch.schema.names)
 
-    dealt = staged.withColumns({"sequence_id": shard, "offset": F.lit(0).cast("bigint")}).repartition("sequence_id")
-    return dealt.sortWithinPartitions("sequence_id", F.desc("length"), "doc_id", "piece").mapInArrow(place, dealt.schema)
+    # Until a piece is placed, its sequence id is the number of its shard.
+    unplaced = {"sequence_id": F.pmod(F.xxhash64("doc_id", "piece"), F.lit(shards)), "offset": F.lit(0).cast("bigint")}
+    dealt = pieces.drop(*unplaced).withColumns(unplaced).repartitionById(shards, F.col("sequence_id").cast("int"))
+    in_order = dealt.sortWithinPartitions("sequence_id", F.desc("length"), "doc_id", "piece")
+    return in_order.mapInArrow(place, dealt.schema)
 
 
 def assemble(packed: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
 from nearsky.llm import jobs, packing
@@ -60,7 +61,7 @@ def test_assembled_sequences_hold_every_token_of_odd_and_repeated_rows(spark, na
     docs = with_clashes(frame(spark, "doc_id bigint, text string", rows), "length", "ids")
     pieces = with_clashes(packing.cut_pieces(docs, tokenizer_file(name), capacity=64), "offset", "sequence_id")
     found = []
-    for sequence in packing.assemble(packing.pack(pieces, capacity=64, open_bins=4, shard_pieces=500)).collect():
+    for sequence in packing.assemble(packing.pack(pieces, shards=3, capacity=64, open_bins=4)).collect():
         ids = np.frombuffer(sequence.ids, "<u4")
         assert len(ids) <= 64
         found += zip(sequence.doc_ids, map(np.ndarray.tolist, np.split(ids, sequence.offsets[1:])))
@@ -72,11 +73,12 @@ def test_assembled_sequences_hold_every_token_of_odd_and_repeated_rows(spark, na
 def test_places_do_not_depend_on_the_layout_of_the_input(spark):
     rng = random.Random(0)
     pieces = frame(spark, "doc_id bigint, piece int, length bigint", [(n, 0, rng.randint(1, 9)) for n in range(500)])
-    first, second = (values(packing.pack(pieces.repartition(parts), 10, shard_pieces=100)) for parts in (1, 7))
+    first, second = (values(packing.pack(pieces.repartition(parts), shards=5, capacity=10)) for parts in (1, 7))
     assert first == second
 
 
 @pytest.mark.parametrize("length", [None, 0, 11])
 def test_a_piece_that_cannot_be_placed_is_refused(spark, length):
-    with pytest.raises(ValueError, match="1 to 10 tokens"):
-        packing.pack(frame(spark, "doc_id bigint, piece int, length bigint", [(1, 0, length)]), capacity=10)
+    pieces = frame(spark, "doc_id bigint, piece int, length bigint", [(1, 0, length)])
+    with pytest.raises(PythonException, match="1 to 10 tokens"):
+        packing.pack(pieces, shards=1, capacity=10).collect()
