@@ -46,8 +46,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into sequences of 2048 tokens, and list the place of every piece."""
-    return jobs.packing_manifest(docs)
+    """Pack the documents into sequences of 2048 tokens, and give every piece with its token ids and its place."""
+    return jobs.packed_pieces(docs)
 
 
 STAGES = [
@@ -70,6 +70,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data", help="the folder that holds documents.parquet and labels.parquet")
-    parser.add_argument("result", help="a new folder for the list of packed pieces")
+    parser.add_argument("result", help="a new folder for the packed pieces")
     arguments = parser.parse_args()
     run(build_session(), arguments.data).write.parquet(arguments.result)
