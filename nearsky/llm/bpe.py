@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import base64
 import struct
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from itertools import chain, islice
 from pathlib import Path
 
@@ -126,6 +126,16 @@ class _Decoder:
         return text.concatenate(self._tokens, ids, bounds).take(pa.array(np.arange(len(packed)), mask=invalid))
 
 
+def _round_tripper(model: bytes) -> Callable[[pa.Array], pa.Array]:
+    encoder, decoder = _encoder(model), _Decoder(model)
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = encoder(texts)
+        return pa.StructArray.from_arrays([ids, decoder(ids)], ["ids", "decoded"])
+
+    return there_and_back
+
+
 def encode(docs: DataFrame, model: bytes) -> DataFrame:
     """Add or replace ``ids``, the tokens of each whole ``text``, row by row and without a shuffle.
 
@@ -141,3 +151,10 @@ def decode(docs: DataFrame, model: bytes) -> DataFrame:
     """
     ids = F.when(F.octet_length("ids") % text.TOKEN_ID.itemsize == 0, F.col("ids"))
     return docs.withColumn("decoded", column_function(PerWorker(docs.sparkSession, _Decoder, model), "binary")(ids))
+
+
+def round_trip(docs: DataFrame, model: bytes) -> DataFrame:
+    """``encode`` and then ``decode`` in one Python worker per task, where chaining them would start two."""
+    both = column_function(PerWorker(docs.sparkSession, _round_tripper, model), "ids binary, decoded binary")
+    fields = {name: F.col("ids")[name] for name in ("ids", "decoded")}
+    return docs.withColumn("ids", both(text_of())).withColumns(fields)
