@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nearsky.llm import boilerplate, bpe, language, packing, search, toxicity, warc
+from nearsky.llm import boilerplate, bpe, fingerprints, language, packing, search, toxicity, warc
 from nearsky.llm.documents import held_out, tokenizer_file
 from nearsky.llm.jaccard import JaccardJoin
 from nearsky.llm.kernels.optimiser import Weights
@@ -29,6 +29,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch every document, to compare documents and estimate their variety later without their texts."""
+    sketched = fingerprints.with_fingerprints(read_table(spark, data_dir, "documents"))
+    return sketched.select("doc_id", "sketch", "distinct_shingles")
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the language of every document, having learned from three quarters of them, and flag doubtful ones."""
     docs = read_table(spark, data_dir, "documents").withColumn("held_out", held_out(CLASSIFIER_FOLDS))
@@ -110,3 +116,17 @@ def document_likelihoods(spark: SparkSession, data_dir: str, tokenizer_dir: str
     ranks = bpe.read_ranks(tokenizer_file(BYTE_VOCABULARY, tokenizer_dir))
     scores = LanguageModel.train(docs.where(~is_held_out), ranks).score(docs)
     return scores.select("doc_id", is_held_out.alias("held_out"), *scores.drop("doc_id").columns)
+
+
+JOBS = (
+    document_fingerprints,
+    document_languages,
+    near_duplicate_components,
+    nearest_embeddings,
+    archive_pages,
+    document_toxicity,
+    pack_documents,
+    token_digests,
+    documents_without_boilerplate,
+    document_likelihoods,
+)

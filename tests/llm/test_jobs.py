@@ -7,6 +7,7 @@ import pytest
 
 import corpus_pipeline
 from nearsky.llm import jobs, sql
+from nearsky.llm.__main__ import main
 from nearsky.workspace import stage
 from tests.llm.corpus import ODD_TEXTS, given_rows, linked_pairs, shingles_of, smallest_reachable, with_clashes
 from tests.support import assert_same_rows, frame, given_tables, values
@@ -17,14 +18,6 @@ STATEMENTS = {
     jobs.archive_pages: sql.ARCHIVED_PAGES,
     jobs.documents_without_boilerplate: sql.DOCUMENTS_WITHOUT_BOILERPLATE,
 }
-OTHER_JOBS = [
-    jobs.document_languages,
-    jobs.document_toxicity,
-    jobs.pack_documents,
-    jobs.token_digests,
-    jobs.document_likelihoods,
-    corpus_pipeline.run,
-]
 
 
 @pytest.fixture(scope="module")
@@ -44,11 +37,17 @@ def test_job_matches_its_sql(spark, job):
         assert_same_rows(job(spark, data_dir), connection.sql(STATEMENTS[job]).to_arrow_table())
 
 
-@pytest.mark.parametrize("job", [*STATEMENTS, *OTHER_JOBS], ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", [*jobs.JOBS, corpus_pipeline.run], ids=lambda job: job.__name__)
 def test_empty_tables_give_no_rows(spark, empty_corpus, job):
     assert job(spark, empty_corpus).collect() == []
 
 
+def test_a_job_runs_from_the_command_line(spark, tmp_path):
+    main(["document_fingerprints", "--data", given_tables("sf0.001"), "--result", f"{tmp_path}/result"])
+    expected = sorted(row["doc_id"] for row in given_rows("sf0.001", "documents"))
+    assert values(spark.read.parquet(f"{tmp_path}/result"), "doc_id") == expected
+
+
 def test_each_stage_of_the_pipeline_acts_on_what_the_one_before_it_kept(spark):
     given, data_dir = given_rows("sf0.01", "documents"), given_tables("sf0.01")
     rows = [*given, *given[:20], *enumerate(ODD_TEXTS, 5_000), {**given[0], "doc_id": None}]
