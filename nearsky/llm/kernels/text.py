@@ -91,9 +91,9 @@ def extend_hashes(hashes: np.ndarray, items: np.ndarray) -> np.ndarray:
 class WordwiseEncoder:
     """Turns texts into token ids by asking a tokenizer about each different word only once.
 
-    Texts are cut before every space that touches a visible ASCII character, and before a comma or
-    full stop that follows an ASCII letter. That gives the ids of the whole text for any tokenizer
-    that keeps letters apart from punctuation, and keeps a space with the next word or drops it.
+    Texts are cut before every space that touches a visible ASCII character, and between an ASCII
+    letter and any other ASCII character. That gives the ids of the whole text for any tokenizer that
+    ends a word with its letters, and keeps a space with the next word or drops it.
 
     Args:
         encode_words: Gives the ids of each of a list of words, as little-endian 32-bit integers.
@@ -112,7 +112,7 @@ class WordwiseEncoder:
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[1:-2] = (data[1:-1] == 0x20) & (visible[:-2] | visible[2:])
         letter = (data | 0x20) - np.uint8(ord("a")) < 26
-        is_cut[1:-1] |= ((data[1:] == ord(",")) | (data[1:] == ord("."))) & letter[:-1]
+        is_cut[1:-1] |= letter[:-1] & ~letter[1:] & (data[1:] < 0x80)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = from_flat(cuts, data).view(pa.string()).dictionary_encode()

@@ -7,6 +7,8 @@ sequence. Token ids are kept as little-endian unsigned 32-bit integers in a bina
 from __future__ import annotations
 
 import math
+import re
+import struct
 from collections import defaultdict
 from collections.abc import Iterator
 from pathlib import Path
@@ -26,22 +28,50 @@ OPEN_BINS = 8192
 SHARD_PIECES = 20_000
 _BYTES_PER_TOKEN = 3
 _WORDS_PER_CALL = 512
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_PLAIN_WORD = re.compile(f" ?[{_LATIN_LETTERS}]+")
 
 
-def _encoder(definition: str) -> text.WordwiseEncoder:
-    tokenizer = tokenizers.Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True
+class _WordTokenizer:
+    """Gives the ids of each of a list of words, by a tokenizer of the ``tokenizers`` library.
+
+    Normalising and splitting take most of that library's time. If all they do to a word of Latin
+    letters is to respell it letter by letter, such words go straight to the tokenizer's model.
+    """
+
+    def __init__(self, definition: str):
+        self._tokenizer = tokenizers.Tokenizer.from_str(definition)
+        self._tokenizer.encode_special_tokens = True
+        probe = f" {_LATIN_LETTERS}"
+        self._spelling = {ord(character): "".join(self._pre_tokens(character)) for character in probe}
+        self._only_respells = self._pre_tokens(probe) == [probe.translate(self._spelling)]
+
+    def __call__(self, words: list[str]) -> list[bytes]:
+        plain = [self._only_respells and bool(_PLAIN_WORD.fullmatch(word)) for word in words]
+        others = self._in_full([word for word, is_plain in zip(words, plain) if not is_plain])
+        tokenize = self._tokenizer.model.tokenize
 
-    def encode_words(words: list[str]) -> list[bytes]:
-        encoded = []
+        def by_model(word: str) -> bytes:
+            ids = [token.id for token in tokenize(word.translate(self._spelling))]
+            return struct.pack(f"<{len(ids)}I", *ids)
+
+        return [by_model(word) if is_plain else next(others) for word, is_plain in zip(words, plain)]
+
+    def _pre_tokens(self, word: str) -> list[str]:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        word = normalizer.normalize_str(word) if normalizer else word
+        return [part for part, _ in splitter.pre_tokenize_str(word)] if splitter else [word]
+
+    def _in_full(self, words: list[str]) -> Iterator[bytes]:
         for start in range(0, len(words), _WORDS_PER_CALL):
             some = words[start : start + _WORDS_PER_CALL]
-            tokens = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            tokens = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
             bounds = np.searchsorted(tokens.word_ids, np.arange(len(some) + 1)) * text.TOKEN_ID.itemsize
-            encoded.extend(text.from_flat(bounds, np.array(tokens.ids, text.TOKEN_ID)).to_numpy(zero_copy_only=False))
-        return encoded
+            yield from text.from_flat(bounds, np.array(tokens.ids, text.TOKEN_ID)).to_numpy(zero_copy_only=False)
 
-    return text.WordwiseEncoder(encode_words)
+
+def _encoder(definition: str) -> text.WordwiseEncoder:
+    return text.WordwiseEncoder(_WordTokenizer(definition))
 
 
 def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_LENGTH, end_id: int = 0) -> DataFrame:
