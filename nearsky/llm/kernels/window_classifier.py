@@ -27,8 +27,11 @@ RATIO_BITS = 19
 GRAM_SIZES = range(4, 9)
 
 _FOLDS = 8
+# The texts of label 0 and of label 1 in each training step.
 _BATCH = np.array([24, 8])
 _WINDOWS_PER_PASS = 512
+# Noise on the inputs keeps the network from memorising the windows of a small sample.
+_INPUT_NOISE = 0.3
 _SEPARATORS = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
 
@@ -208,6 +211,7 @@ def fit(texts: pa.Array, labels: np.ndarray, positive_share: float, steps: int,
             alarm = _window_logits(weights, features, places, present)
         worst = np.lexsort((alarm, owner))[np.cumsum(np.bincount(owner)) - 1]
 
+        features += generator.normal(0, _INPUT_NOISE, features.shape)
         result = _apply(weights, features, places[:, worst], present[:, worst])
         errors = gru.sigmoid(result.logits) - labels[drawn].astype(np.float32)
         gradients, by_input = result.gradients(errors / len(drawn))
