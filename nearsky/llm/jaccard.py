@@ -2,8 +2,9 @@
 
 Two sets can only reach the threshold if their prefixes, in an order from rare shingles to common
 ones, share a token. Documents of the same size and prefix pass or fail that filter together, so
-they are collapsed into one group. Pairs of groups are filtered by prefix, size and position, and
-only the survivors are expanded into pairs of members and verified on their whole texts.
+they are collapsed into one group. Pairs of groups are filtered by prefix, size, position and bitmap
+(Sandes, Teodoro and Melo, 2020). Only the survivors leave the join, to be expanded into pairs of
+members and verified on their whole texts.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ from nearsky.workspace import stage
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 
+_BITS = [f"bits{word}" for word in range(shingles.BITMAP_WORDS)]
+
 
 def _as_other(rows: DataFrame, *keep: str) -> DataFrame:
     return rows.toDF(*(name if name in keep else f"other_{name}" for name in rows.columns))
@@ -35,6 +38,12 @@ def _within_reach() -> Column:
     return (F.col("other_size") <= F.col("reach")) & (F.col("size") <= F.col("other_reach"))
 
 
+def _common_bitmap() -> list[Column]:
+    """Aggregates that sum up bitmaps: the bits that all have, and the ``spread`` of bits that any may have besides."""
+    varying = sum(F.bit_count(F.bit_or(bits).bitwiseXOR(F.bit_and(bits))) for bits in _BITS)
+    return [*(F.bit_and(bits).alias(bits) for bits in _BITS), (F.max("spread") + varying).alias("spread")]
+
+
 class JaccardJoin:
     """Links documents whose sets of shingles have a Jaccard similarity of at least ``threshold``.
 
@@ -57,7 +66,9 @@ class JaccardJoin:
         texts = self._docs.select(F.col("doc_id").cast("bigint"), text_of().alias("text"))
         self._sets = stage(document_prefixes(texts, shingle_words, self._threshold), "prefixes")
         different = first_per_group(self._sets.where(F.size("prefix") > 0), ["digest"], ["doc_id"])
-        self._members = stage(different.withColumn("group", F.xxhash64("size", "unique", "prefix")), "members")
+        bitmap = {bits: F.col("bitmap")[word] for word, bits in enumerate(_BITS)} | {"spread": F.lit(0)}
+        grouped = different.withColumns({"group": F.xxhash64("size", "unique", "prefix"), **bitmap})
+        self._members = stage(grouped.drop("bitmap"), "members")
         self._texts = stage(texts.join(broadcast_if_small(self._members.select("doc_id")), "doc_id", "semi"), "texts")
 
     def membership(self) -> DataFrame:
@@ -73,8 +84,8 @@ class JaccardJoin:
         A family of near copies has links in the square of its size. ``components`` does without most of them.
         """
         members = self._members.withColumn("component", F.col("group"))
-        own = members.select("group", "component", F.col("group").alias("other_group"), F.col("group").alias("other_component"))
-        return self._verify(members, self._groups_across(members).unionByName(own.distinct()))
+        with_itself = members.select("group", "component", "group", "component").distinct()
+        return self._verify(members, self._groups_across(members).union(with_itself))
 
     def components(self) -> DataFrame:
         """Every ``doc_id`` with ``n_shingles`` and ``component_id``, the smallest id that links reach from it.
@@ -96,6 +107,13 @@ class JaccardJoin:
         copies = self.components().where(F.col("doc_id") != F.col("component_id")).select("doc_id")
         return self._docs.join(broadcast_if_small(copies), "doc_id", "anti")
 
+    def _bitmaps_allow(self) -> Column:
+        """Whether the shingles that two sides must differ in, going by their bitmaps, are few enough for a link."""
+        above, below = self._threshold.as_integer_ratio()
+        differing = sum(F.bit_count(F.col(bits).bitwiseXOR(F.col(f"other_{bits}"))) for bits in _BITS)
+        certain = differing.cast("bigint") - F.col("spread") - F.col("other_spread")
+        return certain * (below + above) <= (F.col("size") + F.col("other_size")) * (below - above)
+
     def _postings(self, groups: DataFrame) -> DataFrame:
         """A row for each token of each group's prefix, with the ``reach`` of the group from there.
 
@@ -121,18 +139,23 @@ class JaccardJoin:
         The groups under a token are first summarised by component and size. A probe tests these few
         shelves and opens only those that pass, so it never walks through its own family.
         """
-        postings = self._postings(members.select("group", "component", "size", "unique", "prefix").distinct())
-        smaller = _as_other(postings.where(F.col("reach") >= F.col("size")).drop("position"), "token")
-        shelf = ["token", "other_component", "other_size"]
-        shelves = smaller.groupBy(*shelf).agg(F.max("other_reach").alias("other_reach"))
-        precedes = F.array("other_size", "other_component") < F.array("size", "component")
-        apart = F.col("component") != F.col("other_component")
-        opened = lookup(postings, shelves, ["token"]).where(precedes & apart & _within_reach()).drop("other_reach")
-        pairs = opened.join(smaller, shelf).where(_within_reach())
+        groups = members.groupBy("group", "component", "size", "unique", "prefix").agg(*_common_bitmap())
+        postings = self._postings(groups).drop("position")
+        smaller, shelf = postings.where(F.col("reach") >= F.col("size")), ["token", "component", "size"]
+        shelves = smaller.groupBy(shelf).agg(F.max("reach").alias("reach"), *_common_bitmap())
+
+        may_link = _within_reach() & self._bitmaps_allow()
+        apart = F.col("other_component") != F.col("component")
+        precedes = (F.col("other_size") < F.col("size")) | (
+            (F.col("other_size") == F.col("size")) & (F.col("other_component") < F.col("component"))
+        )
+        opened = lookup(postings, _as_other(shelves, "token"), ["token"]).where(apart & precedes & may_link)
+        probes = opened.select(*postings.columns, "other_component", "other_size")
+        pairs = probes.join(_as_other(smaller, "token"), ["token", "other_component", "other_size"]).where(may_link)
         return pairs.select("group", "component", "other_group", "other_component").distinct()
 
     def _verify(self, members: DataFrame, candidates: DataFrame) -> DataFrame:
-        """Expand ``candidates``, whose columns select the members on either side, and keep the pairs that are linked."""
+        """Expand ``candidates``, whose columns select the members on either side, and keep the linked pairs."""
         width, (above, below) = self._width, self._threshold.as_integer_ratio()
 
         def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,11 +169,7 @@ class JaccardJoin:
         expanded = candidates
         for side in (members, _as_other(members)):
             expanded = lookup(expanded, side, [name for name in candidates.columns if name in side.columns])
-        differing = sum(
-            F.bit_count(F.col("bitmap")[word].bitwiseXOR(F.col("other_bitmap")[word]))
-            for word in range(shingles.BITMAP_WORDS)
-        )
-        close = expanded.where(differing.cast("bigint") * (below + above) <= (F.col("size") + F.col("other_size")) * (below - above))
+        close = expanded.where(self._bitmaps_allow())
         ends = ("doc_id", "other_doc_id")
         pairs = close.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).where("a < b").distinct()
         for end in "ab":

@@ -18,11 +18,11 @@ import xxhash
 from nearsky.llm.kernels import text
 
 MAX_BUCKETS = 1 << 24
-BITMAP_WORDS = 16
+BITMAP_WORDS = 8
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ascending different shingles of each text, end to end, and their bounds. Fewer words than ``width`` make one."""
+    """Each text's different shingles in ascending order, and the texts' bounds. Too few words make one shingle."""
     words, tokens, bounds = text.split_words(texts)
     counts = np.diff(bounds)
     padding = np.maximum(width - counts, 0) * (counts > 0)
