@@ -16,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from nearsky.llm.kernels import gru, text
+from nearsky.llm.kernels.memory import release_memory
 from nearsky.llm.kernels.optimiser import Adam, Weights
 
 WINDOW_WORDS = 32
@@ -39,13 +40,16 @@ def _slots(hashes: np.ndarray, bits: int) -> np.ndarray:
     return (hashes >> np.uint64(64 - bits)).view(np.int64)
 
 
+def _without_punctuation(texts: pa.Array) -> pa.Array:
+    bounds, data = text.flat(pc.utf8_lower(texts))
+    return text.from_flat(bounds, np.frombuffer(data.tobytes().translate(_SEPARATORS), np.uint8)).view(pa.string())
+
+
 class _Texts:
     """A batch of texts as lower-case words, with the characters of each different word between two spaces."""
 
     def __init__(self, texts: pa.Array):
-        bounds, data = text.flat(pc.utf8_lower(texts))
-        spaced = np.frombuffer(data.tobytes().translate(_SEPARATORS), np.uint8)
-        words, self.tokens, self.bounds = text.split_words(text.from_flat(bounds, spaced).view(pa.string()))
+        words, self.tokens, self.bounds = text.split_words(_without_punctuation(texts))
         self.word_keys = text.word_hashes(words)
         self.lengths = pc.utf8_length(words).to_numpy().astype(np.int64)
         self.starts = text.bounds_of(self.lengths + 1)[:-1]
@@ -166,8 +170,8 @@ def _count_ratios(batch: _Texts, rows: np.ndarray, labels: np.ndarray) -> tuple[
         for fold, rest in enumerate(counts):
             of_grams = _ratios(np.array([np.bincount(grams, label[words]) for label in rest]), share)
             np.maximum.at(ratios[fold, :, 1], words, of_grams[grams])
-        all_keys.append(keys)
-        all_ratios.append(of_grams)
+        all_keys.append(keys[of_grams > 0])
+        all_ratios.append(of_grams[of_grams > 0])
     tables = {
         "word_ratios": _ratio_table(batch.word_keys, ratios[-1, :, 0]),
         "gram_ratios": _ratio_table(np.concatenate(all_keys), np.concatenate(all_ratios)),
@@ -193,6 +197,7 @@ def fit(texts: pa.Array, labels: np.ndarray, positive_share: float, steps: int,
     by_label = [rows[labels[rows] == label] for label in (0, 1)]
     if not all(map(len, by_label)):
         return {"output_bias": np.array([np.inf if len(by_label[1]) else -np.inf])}
+    release_memory()
     tables, ratios = _count_ratios(batch, rows, labels)
     weights = tables | gru.initial_weights(generator, 2 * VECTOR_SIZE + 2, HIDDEN)
     for name in ("word_vectors", "trigram_vectors"):

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from nearsky.llm.documents import text_of
 from nearsky.llm.kernels import text
+from nearsky.llm.kernels.memory import release_memory
 from nearsky.llm.tasks import PerWorker
 
 SEQUENCE_LENGTH = 2048
@@ -104,7 +105,9 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_LE
         return pa.record_batch(columns, names=["doc_id", "piece", "start", "length", "ids"])
 
     def cut_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (cut(batch[part]) for batch in batches for part in text.slices(text.byte_lengths(batch["text"])))
+        for batch in batches:
+            yield from (cut(batch[part]) for part in text.slices(text.byte_lengths(batch["text"])))
+        release_memory()
 
     texts = docs.select(F.col("doc_id").cast("bigint"), text_of().alias("text"))
     return texts.mapInArrow(cut_all, "doc_id bigint, piece int, start bigint, length bigint, ids binary")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from nearsky.llm.kernels import text
+from nearsky.llm.kernels.memory import release_memory
 from nearsky.llm.kernels.optimiser import Weights
 
 
@@ -31,6 +32,7 @@ class PerWorker:
     def get(self) -> Any:
         cell = self._cell.value
         if "built" not in cell:
+            release_memory()
             build, arguments = pickle.loads(cell["recipe"])
             cell["built"] = build(*arguments)
         return cell["built"]
@@ -63,9 +65,8 @@ def fit_on_sample(sample: DataFrame, fit: Callable[[pa.Table], Weights], max_byt
             size = before[-1]
         if held:
             yield pa.record_batch({"weights": [pickle.dumps(fit(pa.Table.from_batches(held)))]})
-        # The worker lives on, and would otherwise hold this memory through all its later tasks.
         held.clear()
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
     shuffled = sample.repartition(1).sortWithinPartitions(F.xxhash64(*sample.columns))
     fitted = shuffled.mapInArrow(run, "weights binary").collect()
