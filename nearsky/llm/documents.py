@@ -30,9 +30,18 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
     return first_per_group(named, ["doc_id"], [F.desc("text")]) if most and most > 1 else named
 
 
+def may_be_drawn(draw: Column, wanted: int, total: int | Column) -> Column:
+    """Whether a 64-bit hash has any real chance to be among the ``wanted`` lowest of ``total``.
+
+    About twice as many pass. Without this test, every partition would send ``wanted`` rows to one task.
+    """
+    return (draw / 2.0**64 + 0.5) * total <= 2 * wanted + 64
+
+
 def draw_ids(ids: DataFrame, count: int) -> DataFrame:
     """A repeatable sample of at most ``count`` rows by ``doc_id``. Draw ids first and fetch their texts afterwards."""
-    return ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(count)
+    draw, different = F.xxhash64("doc_id"), ids.agg(F.approx_count_distinct("doc_id")).first()[0]
+    return ids.where(may_be_drawn(draw, count, different)).orderBy(draw, "doc_id").limit(count)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
