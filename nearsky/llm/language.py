@@ -24,6 +24,7 @@ SHORTEST_MATCH = 4
 # A language whose code is longer by this share of the shortest is taken to be e times less likely.
 MARGIN_SCALE = 0.02
 
+_SHORTEST_INPUT = 128
 _NOT_LETTERS = bytes(byte for byte in range(128) if not chr(byte).isalpha())
 _TO_SPACES = bytes.maketrans(_NOT_LETTERS, b" " * len(_NOT_LETTERS))
 
@@ -82,8 +83,9 @@ class _Classifier:
     def _classify(self, text: str) -> tuple[str | None, float, float]:
         if not self._languages or not self._letter.search(text):
             return None, 0.0, 0.0
+        # Without padding, a few words would be stored uncompressed, at the same size in every language.
+        data = _plain(text).ljust(_SHORTEST_INPUT, b"\0")
         # Coded in one piece, a long text would soon borrow from itself instead of from the dictionary.
-        data = _plain(text)
         chunks = [data[start : start + CHUNK_BYTES] for start in range(0, len(data), CHUNK_BYTES)]
         sizes = np.array([sum(map(len, map(compressor.compress, chunks))) for compressor in self._compressors])
         excess = np.sort(sizes) / sizes.min() - 1

@@ -46,6 +46,12 @@ def test_the_whole_text_decides_and_narrow_margins_are_rejected(spark, dictionar
     assert [row.lang_score for row in rows[3:7]] == [0.5, 0, 0, 0]
 
 
+def test_a_few_words_are_enough(spark, dictionaries):
+    texts = [speech(seed, 4, ALPHABETS["low"]) for seed in range(1_000, 1_050)]
+    named = language.identify_language(documents(spark, texts), dictionaries)
+    assert named.where("lang_pred = 'low' and not lang_rejected").count() >= 48
+
+
 def test_only_labelled_texts_with_letters_teach_and_the_sample_is_bounded(spark, dictionaries):
     assert set(dictionaries) == set(ALPHABETS)
     rows = frame(spark, jobs.SCHEMAS["documents"], [(seed, prose(seed, 500), "low") for seed in range(20)])
