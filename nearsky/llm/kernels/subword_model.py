@@ -150,7 +150,7 @@ def finish(model: Weights) -> Weights:
     rows = np.maximum(np.bincount(row_of, ids, len(class_of)), 1e-9)
     pairs = (model["pair_counts"] + _PAIR_SMOOTHING * rows / np.bincount(class_of, rows)[class_of]).astype(np.float32)
     pairs /= (pairs @ np.eye(len(model["output"]), dtype=np.float32)[class_of])[:, class_of]
-    shares = {"id_in_row": np.log(ids / rows[row_of]), "row_in_class": np.log(pairs)}
+    shares = {"id_in_row": np.log(ids / rows[row_of], dtype=np.float32), "row_in_class": np.log(pairs)}
     return {name: values for name, values in model.items() if name not in COUNTED} | shares
 
 
@@ -164,4 +164,4 @@ def log10_probabilities(model: Weights, ids: np.ndarray, ends: np.ndarray, overl
     rows, pairs = model["row_of"].take(ids), model["row_in_class"]
     within_class = model["id_in_row"].take(ids[1:]) + pairs.take(rows[:-1] * len(pairs) + rows[1:])
     of_classes = np.bincount(windows[:, 0], np.concatenate(by_window))
-    return (of_classes + np.add.reduceat(within_class, ends[:-1])) / np.log(10)
+    return (of_classes + np.add.reduceat(within_class, ends[:-1], dtype=np.float64)) / np.log(10)

@@ -20,17 +20,20 @@ from nearsky.llm.documents import draw_ids, one_row_per_id, text_of
 from nearsky.llm.kernels import subword_model, text
 from nearsky.llm.kernels.optimiser import Adam, Weights
 from nearsky.llm.kernels.subword_model import COUNTED, TRAINED, Shape, Subwords
-from nearsky.llm.tasks import PerWorker, fit_on_sample
+from nearsky.llm.tasks import PerWorker, fit_on_sample, most_frequent
 from nearsky.workspace import stage
 
 WINDOW_OVERLAP = 4
-BROADCAST_WORDS = 250_000
+BROADCAST_WORDS = 400_000
 _LONGEST_BROADCAST_WORD = 32
 _LEARNING_RATE = 0.004
+# Each different word of a slice is spelled and counted once, so large slices pay.
+_SLICE_BYTES = 12 << 20
 
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (batch[part] for batch in batches for part in text.slices(text.byte_lengths(batch["text"])))
+    for batch in batches:
+        yield from (batch[part] for part in text.slices(text.byte_lengths(batch["text"]), _SLICE_BYTES))
 
 
 def _gather(texts: DataFrame, subwords: PerWorker, network: Weights) -> DataFrame:
@@ -162,7 +165,7 @@ class LanguageModel:
     def _score_in_tasks(self, docs: DataFrame, overlap: int, broadcast_words: int) -> DataFrame:
         """Each document's score, its sums over the frequent words, and its ``rare`` words."""
         short = self.words.where(F.octet_length("word") <= _LONGEST_BROADCAST_WORD)
-        frequent = short.orderBy(F.desc("count")).limit(broadcast_words).toArrow()
+        frequent = most_frequent(short, broadcast_words)
         shared, subwords = docs.sparkSession.sparkContext.broadcast((self.weights, frequent)), self.subwords
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
