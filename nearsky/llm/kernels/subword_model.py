@@ -145,7 +145,7 @@ def with_empty_counts(network: Weights) -> Weights:
 
 
 def finish(model: Weights) -> Weights:
-    """The model with its counts turned into the logarithms of each id's share of its row and each row's of its class."""
+    """The model with its counts turned into log shares: of each id in its row, and of each row in its class."""
     row_of, class_of, ids = model["row_of"], model["class_of"], model["id_counts"] + _UNSEEN_COUNT
     rows = np.maximum(np.bincount(row_of, ids, len(class_of)), 1e-9)
     pairs = (model["pair_counts"] + _PAIR_SMOOTHING * rows / np.bincount(class_of, rows)[class_of]).astype(np.float32)

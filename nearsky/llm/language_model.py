@@ -59,8 +59,8 @@ def _gather(texts: DataFrame, subwords: PerWorker, network: Weights) -> DataFram
             yield rows(words, pa.nulls(len(words), pa.int64()), np.bincount(tokens))
         if seen := model["id_counts"].sum():
             for name in (*TRAINED, *COUNTED):
-                slots = np.flatnonzero(model[name])
-                yield rows(pa.repeat(name, len(slots)), slots, model[name].take(slots) * (seen if name in TRAINED else 1))
+                slots, weight = np.flatnonzero(model[name]), seen if name in TRAINED else 1
+                yield rows(pa.repeat(name, len(slots)), slots, model[name].take(slots) * weight)
 
     parts = texts.select("text").mapInArrow(learn, "name string, slot bigint, amount double")
     return parts.groupBy("name", "slot").agg(F.sum("amount").alias("amount"))
@@ -128,13 +128,15 @@ class LanguageModel:
         words = sums.where(F.col("slot").isNull()).select("name", F.col("amount").cast("bigint")).toDF("word", "count")
         return cls(subwords, subword_model.finish(model), words, int(model["id_counts"][-1]))
 
-    def score(self, docs: DataFrame, overlap: int = WINDOW_OVERLAP, broadcast_words: int = BROADCAST_WORDS) -> DataFrame:
+    def score(
+        self, docs: DataFrame, overlap: int = WINDOW_OVERLAP, broadcast_words: int = BROADCAST_WORDS
+    ) -> DataFrame:
         """Score every whole text, once per id as in ``one_row_per_id``. Other columns are ignored.
 
         Args:
             docs: Rows with ``doc_id`` and ``text``.
             overlap: The subwords that each context window repeats from the one before it.
-            broadcast_words: How many of the most frequent words are looked up within the task. The
+            broadcast_words: How many of the most frequent words may be looked up within the task. The
                 others are joined with their counts, and none of them is frequent enough to skew the join.
 
         Returns:
