@@ -11,7 +11,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nearsky.llm.documents import text_of
+from nearsky.llm.documents import may_be_drawn, text_of
 from nearsky.llm.tasks import PerWorker, column_function
 from nearsky.operators.ranking import top_per_group
 
@@ -39,24 +39,28 @@ def train_dictionaries(docs: DataFrame, samples: int = 256, excerpt_chars: int =
 
     Args:
         docs: Labelled rows with ``doc_id``, ``text`` and ``lang``. Texts without a letter teach nothing.
-        samples: The most documents taken for one language. Each task trims its own rows to that many.
+        samples: The most documents taken for one language.
         excerpt_chars: The characters taken from each of them, at a random place.
 
     Raises:
         ValueError: There are more than ``MAX_LANGUAGES`` languages.
     """
-    draw = F.xxhash64("doc_id", "text")
-    start = 1 + F.pmod(draw, F.greatest(F.length("text") - excerpt_chars + 1, F.lit(1))).cast("int")
-    usable = docs.select("doc_id", "lang", text_of().alias("text")).dropna(subset="lang")
-    excerpts = usable.where(F.col("text").rlike(r"\p{L}")).select(
-        "lang", draw.alias("draw"), F.substring("text", start, excerpt_chars).alias("excerpt")
+    labelled = docs.select("doc_id", "lang", text_of().alias("text")).dropna(subset="lang")
+    usable = labelled.where(F.col("text").rlike(r"\p{L}")).withColumn("draw", F.xxhash64("doc_id", "text"))
+    totals = usable.groupBy("lang").agg(F.approx_count_distinct("draw")).limit(MAX_LANGUAGES + 1).collect()
+    if len(totals) > MAX_LANGUAGES:
+        raise ValueError(f"there are more than {MAX_LANGUAGES} languages")
+    if not totals:
+        return {}
+
+    total = F.create_map(*(F.lit(value) for row in totals for value in row))[F.col("lang")]
+    start = 1 + F.pmod("draw", F.greatest(F.length("text") - excerpt_chars + 1, F.lit(1))).cast("int")
+    excerpts = usable.where(may_be_drawn(F.col("draw"), samples, total)).select(
+        "lang", "draw", F.substring("text", start, excerpt_chars).alias("excerpt")
     )
     sample = top_per_group(excerpts, ["lang"], ["draw"], samples, "rank")
     content = F.array_join(F.sort_array(F.collect_set("excerpt")), " ")
-    learned = sample.groupBy("lang").agg(content).orderBy("lang").limit(MAX_LANGUAGES + 1).collect()
-    if len(learned) > MAX_LANGUAGES:
-        raise ValueError(f"there are more than {MAX_LANGUAGES} languages")
-    return {lang: _plain(excerpts) for lang, excerpts in learned}
+    return {lang: _plain(joined) for lang, joined in sample.groupBy("lang").agg(content).collect()}
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
