@@ -10,7 +10,7 @@ from __future__ import annotations
 import base64
 import struct
 from collections.abc import Callable, Mapping
-from itertools import chain, islice
+from itertools import accumulate, chain, islice
 from pathlib import Path
 
 import numpy as np
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from nearsky.llm.documents import text_of
 from nearsky.llm.kernels import text
-from nearsky.llm.tasks import PerWorker, column_function
+from nearsky.llm.tasks import PerWorker, with_binary_columns
 
 # The pre-tokens that the public byte-level vocabularies were built on. No merge crosses from one to the next.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -39,6 +39,8 @@ _PIECE_FIELDS = {"piece": 1, "score": 2, "type": 3}
 _TRAINER_FIELDS = {"model_type": 3, "vocab_size": 4, "unk_id": 40}
 _NORMALIZER_FIELDS = {"name": 1, "add_dummy_prefix": 3, "remove_extra_whitespaces": 4, "escape_whitespaces": 5}
 
+_Step = Callable[[pa.Array], pa.Array]
+
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """The vocabulary in a file with a base64 token and its rank on each line."""
@@ -126,14 +128,10 @@ class _Decoder:
         return text.concatenate(self._tokens, ids, bounds).take(pa.array(np.arange(len(packed)), mask=invalid))
 
 
-def _round_tripper(model: bytes) -> Callable[[pa.Array], pa.Array]:
-    encoder, decoder = _encoder(model), _Decoder(model)
-
-    def there_and_back(texts: pa.Array) -> pa.Array:
-        ids = encoder(texts)
-        return pa.StructArray.from_arrays([ids, decoder(ids)], ["ids", "decoded"])
-
-    return there_and_back
+def _in_turn(model: bytes, *builders: Callable[[bytes], _Step]) -> Callable[[pa.Array], list[pa.Array]]:
+    """A function that feeds each step with the result of the one before, and returns all their results."""
+    steps = [build(model) for build in builders]
+    return lambda values: list(accumulate(steps, lambda result, step: step(result), initial=values))[1:]
 
 
 def encode(docs: DataFrame, model: bytes) -> DataFrame:
@@ -141,7 +139,7 @@ def encode(docs: DataFrame, model: bytes) -> DataFrame:
 
     A null or empty text has no tokens. There are no special tokens; their spellings are ordinary text.
     """
-    return docs.withColumn("ids", column_function(PerWorker(docs.sparkSession, _encoder, model), "binary")(text_of()))
+    return with_binary_columns(docs, PerWorker(docs.sparkSession, _in_turn, model, _encoder), text_of(), ["ids"])
 
 
 def decode(docs: DataFrame, model: bytes) -> DataFrame:
@@ -150,11 +148,10 @@ def decode(docs: DataFrame, model: bytes) -> DataFrame:
     It is null if ``ids`` is null, ends within an id or holds one that is not in the vocabulary.
     """
     ids = F.when(F.octet_length("ids") % text.TOKEN_ID.itemsize == 0, F.col("ids"))
-    return docs.withColumn("decoded", column_function(PerWorker(docs.sparkSession, _Decoder, model), "binary")(ids))
+    return with_binary_columns(docs, PerWorker(docs.sparkSession, _in_turn, model, _Decoder), ids, ["decoded"])
 
 
 def round_trip(docs: DataFrame, model: bytes) -> DataFrame:
     """``encode`` and then ``decode`` in one Python worker per task, where chaining them would start two."""
-    both = column_function(PerWorker(docs.sparkSession, _round_tripper, model), "ids binary, decoded binary")
-    fields = {name: F.col("ids")[name] for name in ("ids", "decoded")}
-    return docs.withColumn("ids", both(text_of())).withColumns(fields)
+    both = PerWorker(docs.sparkSession, _in_turn, model, _encoder, _Decoder)
+    return with_binary_columns(docs, both, text_of(), ["ids", "decoded"])

@@ -96,7 +96,7 @@ def pack_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document, and give its token count with digests that prove the round trip."""
     model = bpe.serialise_model(bpe.read_ranks(tokenizer_file(BYTE_VOCABULARY, tokenizer_dir)))
-    return bpe.round_trip(read_table(spark, data_dir, "documents"), model).select(
+    return bpe.round_trip(read_table(spark, data_dir, "documents").select("doc_id", "text"), model).select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

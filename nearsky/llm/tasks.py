@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import pickle
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from itertools import accumulate
 from typing import Any
 
@@ -14,6 +14,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from nearsky.llm.kernels import text
 from nearsky.llm.kernels.memory import release_memory
@@ -39,7 +40,7 @@ class PerWorker:
 
 
 def column_function(worker: PerWorker, return_type: str) -> Callable[[Column], Column]:
-    """A column function from one that maps an Arrow array of texts or bytes to an array of results.
+    """A column function from one that maps an Arrow array of texts to an array of small results.
 
     It is called on a few megabytes at a time, so its memory does not depend on Spark's batch size.
     """
@@ -51,6 +52,26 @@ def column_function(worker: PerWorker, return_type: str) -> Callable[[Column], C
     return F.arrow_udf(apply, return_type)
 
 
+def with_binary_columns(rows: DataFrame, worker: PerWorker, source: Column, names: Sequence[str]) -> DataFrame:
+    """Add or replace the binary columns ``names`` by a function that maps an array of ``source`` to one for each.
+
+    For results as large as the texts: they leave Python a slice at a time, where those of a
+    ``column_function`` wait for their whole batch. In return all other columns pass through Python.
+    """
+    kept = rows.withColumn(names[0], source).drop(*names[1:])
+    at, schema = kept.columns.index(names[0]), StructType(list(rows.drop(*names).schema))
+    for name in names:
+        schema.add(name, "binary")
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text.slices(text.byte_lengths(batch[at])):
+                columns = [*batch[part].remove_column(at).columns, *worker.get()(batch[at][part])]
+                yield pa.record_batch(columns, names=schema.names)
+
+    return kept.mapInArrow(apply, schema)
+
+
 def fit_on_sample(sample: DataFrame, fit: Callable[[pa.Table], Weights], max_bytes: int) -> Weights:
     """Run ``fit`` in one task on a sample of bounded rows, and return the weights that it finds.
 

@@ -50,5 +50,5 @@ def test_a_vocabulary_without_every_byte_is_refused():
 
 def test_the_job_enters_python_once_and_shuffles_nothing(spark):
     plan = final_plan(jobs.token_digests(spark, given_tables("sf0.001")))
-    assert plan.count("ArrowEvalPython") == plan.count("apply(") == 1
+    assert plan.count("MapInArrow") == plan.count("apply(") == 1
     assert "Exchange" not in plan
