@@ -3,6 +3,9 @@
 Each position attends to itself and to those before it, with a learned bias for every distance. Its
 own vector and what it gathered feed one hidden layer and a softmax. There is a single head, so the
 key and value projections fold into the query and hidden matrices and are not stored apart.
+
+The softmax multiplies fixed ``prior`` odds of each class after the current token. That leaves the
+whole network free for what the tokens before it add.
 """
 
 from __future__ import annotations
@@ -40,7 +43,7 @@ def _exp(values: np.ndarray) -> np.ndarray:
 class Pass:
     """The network applied to ``rows`` (window, position) of the embedding table, to predict ``targets``."""
 
-    def __init__(self, weights: Weights, rows: np.ndarray, targets: np.ndarray):
+    def __init__(self, weights: Weights, rows: np.ndarray, targets: np.ndarray, prior: np.ndarray):
         self._weights, self._rows = weights, rows.ravel()
         window = rows.shape[1]
         self._distance = np.arange(window)[:, None] - np.arange(window)
@@ -61,6 +64,7 @@ class Pass:
         self._hidden += weights["hidden_bias"]
         np.clip(self._hidden, 0, np.inf, out=self._hidden)
         self._odds = _exp(weights["output"] @ self._hidden)
+        self._odds *= prior.take(self._rows, axis=0).T
         self._total = self._odds.sum(axis=0)
         self._chosen = targets.ravel() * rows.size + np.arange(rows.size)
 

@@ -21,9 +21,10 @@ from nearsky.llm.kernels.optimiser import Adam, Weights
 
 TRAINED = ("embedding", "query", "distance_bias", "own", "context", "hidden_bias", "output")
 COUNTED = ("id_counts", "pair_counts")
-_TOKENS_PER_PASS = 2560
+_TOKENS_PER_PASS = 5120
 _UNSEEN_COUNT = 0.02
-_PAIR_SMOOTHING = 3.0
+_PAIR_DISCOUNT = 0.8
+_PRIOR_SMOOTHING = 10
 
 
 @dataclass(frozen=True)
@@ -88,7 +89,7 @@ def _passes(model: Weights, ids: np.ndarray, windows: np.ndarray) -> Iterator[tu
         _, start, low, high = windows[first : first + per_pass].T
         batch = rows[start].astype(np.intp)
         counted = (position >= low[:, None]) & (position < high[:, None])
-        yield attention.Pass(model, batch[:, :-1], model["class_of"].take(batch[:, 1:])), counted
+        yield attention.Pass(model, batch[:, :-1], model["class_of"].take(batch[:, 1:]), model["prior"]), counted
 
 
 def learn(model: Weights, optimiser: Adam, ids: np.ndarray, ends: np.ndarray, rates: Iterator[float]) -> int:
@@ -122,15 +123,24 @@ def _classes(rows: np.ndarray, shape: Shape) -> np.ndarray:
     return class_of
 
 
+def _prior(rows: np.ndarray, class_of: np.ndarray, shape: Shape) -> np.ndarray:
+    """The share of each class after each embedding row, smoothed towards the classes' overall shares."""
+    counts = np.zeros((shape.rows, shape.classes), np.float32)
+    np.add.at(counts.ravel(), rows[:-1] * shape.classes + class_of[rows[1:]], np.float32(1))
+    counts += _PRIOR_SMOOTHING * (counts.sum(axis=0) + 1) / (counts.sum() + shape.classes)
+    return counts / counts.sum(axis=1, keepdims=True)
+
+
 def warm_start(ids: np.ndarray, ends: np.ndarray, shape: Shape, steps: int, seed: int) -> Weights:
-    """A network with its rows and classes laid out from a sample, trained on it for ``steps`` steps or 8 passes."""
+    """A network with its rows, classes and prior taken from a sample, trained on it for ``steps`` steps or 8 passes."""
     frequency = np.bincount(ids)
     rank = np.argsort(np.argsort(-frequency, kind="stable"))
     half = shape.rows // 2
     row_of = np.where(rank < half, rank, half + rank % half).astype(np.int32)
     generator = np.random.default_rng(seed)
     model = attention.initial_weights(generator, shape.rows, shape.width, shape.window, shape.hidden, shape.classes)
-    model |= {"row_of": row_of, "class_of": _classes(row_of[ids], shape)}
+    class_of = _classes(row_of[ids], shape)
+    model |= {"row_of": row_of, "class_of": class_of, "prior": _prior(row_of[ids], class_of, shape)}
     steps = min(steps, 8 * -(-ends[-1] // _TOKENS_PER_PASS))
     optimiser, rates, done = Adam(model), np.linspace(0.03, 0.003, steps).tolist(), 0
     while done < steps:
@@ -145,12 +155,21 @@ def with_empty_counts(network: Weights) -> Weights:
 
 
 def finish(model: Weights) -> Weights:
-    """The model with its counts turned into log shares: of each id in its row, and of each row in its class."""
+    """The model with its counts turned into log shares: of each id in its row, and of each row in its class.
+
+    Every pair gives up part of its count. That is shared out by how many different rows each row
+    follows (Kneser and Ney, 1995), which says more about a new pair than the row's own frequency.
+    """
     row_of, class_of, ids = model["row_of"], model["class_of"], model["id_counts"] + _UNSEEN_COUNT
-    rows = np.maximum(np.bincount(row_of, ids, len(class_of)), 1e-9)
-    pairs = (model["pair_counts"] + _PAIR_SMOOTHING * rows / np.bincount(class_of, rows)[class_of]).astype(np.float32)
-    pairs /= (pairs @ np.eye(len(model["output"]), dtype=np.float32)[class_of])[:, class_of]
-    shares = {"id_in_row": np.log(ids / rows[row_of], dtype=np.float32), "row_in_class": np.log(pairs)}
+    membership = np.eye(len(model["output"]), dtype=np.float32)[class_of]
+    pairs = model["pair_counts"].astype(np.float32)
+    given_up = np.minimum(pairs, _PAIR_DISCOUNT)
+    variety = given_up.sum(axis=0) + _UNSEEN_COUNT * np.bincount(row_of, minlength=len(class_of)) + 1e-9
+    variety = (variety / np.bincount(class_of, variety)[class_of]).astype(np.float32)
+    pairs += (given_up @ membership + 1)[:, class_of] * variety - given_up
+    pairs /= (pairs @ membership)[:, class_of]
+    in_row = np.log(ids / np.bincount(row_of, ids)[row_of], dtype=np.float32)
+    shares = {"id_in_row": in_row, "row_in_class": np.log(pairs)}
     return {name: values for name, values in model.items() if name not in COUNTED} | shares
 
 

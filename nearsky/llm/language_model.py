@@ -90,7 +90,7 @@ class LanguageModel:
         shape: Shape = Shape(),
         warm_documents: int = 2_000,
         warm_bytes: int = 6 << 20,
-        warm_steps: int = 600,
+        warm_steps: int = 2_000,
         seed: int = 0,
     ) -> LanguageModel:
         """Learn from every token of every row of ``docs`` (doc_id, text), repeated rows included.

@@ -45,13 +45,14 @@ def network():
 def test_gradients_equal_finite_differences(network):
     rng = np.random.default_rng(1)
     rows, targets, importance = rng.integers(6, size=(4, 5)), rng.integers(3, size=(4, 5)), rng.random(20)
-    apply = partial(attention.Pass, network, rows, targets)
+    apply = partial(attention.Pass, network, rows, targets, prior=rng.random((6, 3)))
     assert_gradients(lambda: -apply().log_probabilities() @ importance, network, apply().gradients(importance))
 
 
 def test_a_token_affects_its_own_and_later_predictions_only(network):
     rows = np.array([[0, 1, 2, 3, 4], [0, 1, 5, 3, 4]])
-    first, second = attention.Pass(network, rows, np.zeros_like(rows)).log_probabilities().reshape(2, 5)
+    result = attention.Pass(network, rows, np.zeros_like(rows), prior=np.ones((6, 3)))
+    first, second = result.log_probabilities().reshape(2, 5)
     assert np.isclose(first, second, rtol=0, atol=1e-12).tolist() == [True, True, False, False, False]
 
 
