@@ -1,4 +1,7 @@
-"""A text classifier that scores every overlapping window of words with a recurrent network and takes the highest.
+"""A text classifier that scores every overlapping window of words with a recurrent network.
+
+A window gives evidence of zero or more, and a text's log odds add up that of its few worst windows.
+Clean passages therefore dilute nothing, and a doubtful word counts for more if others follow it.
 
 Each word enters the network four ways: a learned vector for the word, the mean of learned vectors
 for its character trigrams, and the log-count ratios (Wang and Manning, 2012) of the word and of
@@ -21,6 +24,7 @@ from nearsky.llm.kernels.optimiser import Adam, Weights
 
 WINDOW_WORDS = 32
 STRIDE_WORDS = 24
+WORST_WINDOWS = 4
 HIDDEN = 12
 VECTOR_SIZE = 6
 VECTOR_BITS = 16
@@ -99,24 +103,44 @@ def _window_logits(weights: Weights, features: np.ndarray, words: np.ndarray, pr
     return np.concatenate([_apply(weights, features, words[:, part], present[:, part]).logits for part in parts])
 
 
+def _suspicion(features: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """The sum of the two ratios of every word of every window."""
+    return features[:, -2:].sum(axis=1)[words]
+
+
+def _worst_windows(owner: np.ndarray, words: np.ndarray, suspicion: np.ndarray, alarm: np.ndarray) -> np.ndarray:
+    """The places of each text's ``WORST_WINDOWS`` windows with the highest alarm. ``owner`` is ascending.
+
+    Of two neighbours with the same most suspect word only the worse stays, so a word in their overlap counts once.
+    """
+    suspect = words[suspicion.argmax(axis=0), np.arange(len(owner))]
+    twins = np.flatnonzero((np.diff(owner) == 0) & (np.diff(suspect) == 0))
+    kept = np.delete(np.arange(len(owner)), twins + (alarm[twins] >= alarm[twins + 1]))
+    rank = np.arange(len(kept)) - np.searchsorted(owner[kept], owner[kept])
+    return kept[np.lexsort((-alarm[kept], owner[kept]))[rank < WORST_WINDOWS]]
+
+
+def _text_logits(weights: Weights, owner: np.ndarray, window_logits: np.ndarray, texts: int) -> np.ndarray:
+    return weights["text_bias"] + np.bincount(owner, np.logaddexp(0, window_logits), texts)
+
+
 def _stored_ratios(weights: Weights, kind: str, keys: np.ndarray) -> np.ndarray:
     entry = weights[f"{kind}_ratios"].take(_slots(keys, RATIO_BITS))
     return entry["ratio"] * (entry["check"] == keys.astype(np.uint32))
 
 
 def score(weights: Weights, texts: pa.Array) -> np.ndarray:
-    """The probability of label 1 for each text: that of its worst window, or 0 if it has no words."""
-    batch = _Texts(texts)
-    highest = np.full(len(texts), -np.inf)
-    if "input" not in weights:
-        highest[np.diff(batch.bounds) > 0] = weights["output_bias"]
-    elif len(batch.tokens):
+    """The probability of label 1 for each text, or 0 if it has no words."""
+    batch, logits = _Texts(texts), weights["text_bias"]
+    if "input" in weights and len(batch.tokens):
         by_character = np.maximum.reduce([_stored_ratios(weights, "gram", keys) for keys in batch.grams(GRAM_SIZES)])
         ratios = [_stored_ratios(weights, "word", batch.word_keys), np.maximum.reduceat(by_character, batch.starts)]
         features = np.column_stack([batch.vectors(weights, np.arange(len(batch.starts))), *ratios])
         owner, words, present = batch.windows(np.arange(len(texts)))
-        np.maximum.at(highest, owner, _window_logits(weights, features, words, present))
-    return gru.sigmoid(highest)
+        by_window = _window_logits(weights, features, words, present)
+        worst = _worst_windows(owner, words, _suspicion(features, words), by_window)
+        logits = _text_logits(weights, owner[worst], by_window[worst], len(texts))
+    return gru.sigmoid(logits.astype(np.float64)) * (np.diff(batch.bounds) > 0)
 
 
 def _unlike_rows(batch: _Texts, labels: np.ndarray) -> np.ndarray:
@@ -135,9 +159,13 @@ def _unlike_rows(batch: _Texts, labels: np.ndarray) -> np.ndarray:
 
 
 def _ratios(counts: np.ndarray, share: float) -> np.ndarray:
-    """How far the log odds of label 1 lie above those at ``share``, from counts by label, scaled to about 0 to 3."""
-    odds = (counts[1] + 2 * share) / (counts[0] + 2 * (1 - share)) * (1 - share) / share
-    return (np.log(np.maximum(odds, 1)) / 2).astype(np.float32)
+    """How far the log odds of label 1 lie above those at ``share``, from counts by label, scaled to about 0 to 3.
+
+    One standard error is taken off, because among many rare words some side with a label by chance.
+    """
+    against, in_favour = counts[0] + 2 * (1 - share), counts[1] + 2 * share
+    lead = np.log(in_favour / against * (1 - share) / share) - np.sqrt(1 / in_favour + 1 / against)
+    return (np.maximum(lead, 0) / 2).astype(np.float32)
 
 
 def _ratio_table(keys: np.ndarray, ratios: np.ndarray) -> np.ndarray:
@@ -153,10 +181,12 @@ def _count_ratios(batch: _Texts, rows: np.ndarray, labels: np.ndarray) -> tuple[
     """The ratio tables of all rows, and each word's two ratios as counted without each fold.
 
     The network trains on ratios that a text's own label had no part in, as those of new texts will be.
+    A text counts a word at most ``WORST_WINDOWS`` times, so that one repetitive text cannot brand it.
     """
     counts = np.zeros((_FOLDS + 1, 2, len(batch.starts)), np.int32)
     for row in rows:
-        counts[row % _FOLDS, labels[row], batch.tokens[batch.bounds[row] : batch.bounds[row + 1]]] += 1
+        words, times = np.unique(batch.tokens[batch.bounds[row] : batch.bounds[row + 1]], return_counts=True)
+        counts[row % _FOLDS, labels[row], words] += np.minimum(times, WORST_WINDOWS)
     counts = counts.sum(axis=0, dtype=np.int32) - counts
     share = counts[-1, 1].sum() / counts[-1].sum()
     ratios = np.zeros((_FOLDS + 1, len(batch.starts), 2), np.float32)
@@ -182,8 +212,8 @@ def _count_ratios(batch: _Texts, rows: np.ndarray, labels: np.ndarray) -> tuple[
 def fit(texts: pa.Array, labels: np.ndarray, positive_share: float, steps: int, seed: int) -> Weights:
     """Train on texts labelled 0 or 1. Without texts of both labels, the model always answers the label it saw, or 0.
 
-    A label says only that some window is at fault, so each step learns from the window of each text
-    that now scores highest. At first, while scores mean nothing, that with the highest ratio stands in.
+    A label says only that some window is at fault, so each step learns from the windows of each text
+    that now score highest. At first, while scores mean nothing, those with the highest ratios stand in.
 
     Args:
         texts: The training texts.
@@ -196,10 +226,12 @@ def fit(texts: pa.Array, labels: np.ndarray, positive_share: float, steps: int,
     rows = _unlike_rows(batch, labels)
     by_label = [rows[labels[rows] == label] for label in (0, 1)]
     if not all(map(len, by_label)):
-        return {"output_bias": np.array([np.inf if len(by_label[1]) else -np.inf])}
+        return {"text_bias": np.array([np.inf if len(by_label[1]) else -np.inf])}
     release_memory()
     tables, ratios = _count_ratios(batch, rows, labels)
     weights = tables | gru.initial_weights(generator, 2 * VECTOR_SIZE + 2, HIDDEN)
+    # This offsets the evidence that an untrained network sees in every window.
+    weights["text_bias"] = np.array([-WORST_WINDOWS], np.float32)
     for name in ("word_vectors", "trigram_vectors"):
         weights[name] = np.zeros((1 << VECTOR_BITS, VECTOR_SIZE), np.float32)
 
@@ -210,21 +242,20 @@ def fit(texts: pa.Array, labels: np.ndarray, positive_share: float, steps: int,
         seen, places = np.unique(drawn[owner] % _FOLDS * len(batch.starts) + words, return_inverse=True)
         fold, word = np.divmod(seen, len(batch.starts))
         features = np.hstack([batch.vectors(weights, word), ratios[fold, word]])
-        if step < steps // 2:
-            alarm = features[:, -2:].sum(axis=1)[places].max(axis=0)
-        else:
-            alarm = _window_logits(weights, features, places, present)
-        worst = np.lexsort((alarm, owner))[np.cumsum(np.bincount(owner)) - 1]
+        suspicion = _suspicion(features, places)
+        alarm = suspicion.max(axis=0) if step < steps // 2 else _window_logits(weights, features, places, present)
+        worst = _worst_windows(owner, places, suspicion, alarm)
 
         features += generator.normal(0, _INPUT_NOISE, features.shape)
         result = _apply(weights, features, places[:, worst], present[:, worst])
-        errors = gru.sigmoid(result.logits) - labels[drawn].astype(np.float32)
-        gradients, by_input = result.gradients(errors / len(drawn))
+        logits = _text_logits(weights, owner[worst], result.logits, len(drawn))
+        errors = ((gru.sigmoid(logits) - labels[drawn]) / len(drawn)).astype(np.float32)
+        gradients, by_input = result.gradients(errors[owner[worst]] * gru.sigmoid(result.logits))
         rate = 0.03 * min(1, 2 * (1 - step / steps))
-        optimiser.step(gradients, rate)
+        optimiser.step(gradients | {"text_bias": errors.sum(keepdims=True)}, rate)
         _move_vectors(weights, batch, words[:, worst][present[:, worst]], -rate * by_input.mT[present[:, worst]])
 
-    weights["output_bias"] += np.log(positive_share / (1 - positive_share) * _BATCH[0] / _BATCH[1])
+    weights["text_bias"] += np.log(positive_share / (1 - positive_share) * _BATCH[0] / _BATCH[1])
     return weights
 
 

@@ -61,8 +61,8 @@ def _scorer(model: Weights) -> Callable[[pa.Array], pa.Array]:
 def score_toxicity(docs: DataFrame, model: Weights, threshold: float = THRESHOLD) -> DataFrame:
     """Add or replace ``toxicity`` (0 to 1) and ``is_toxic`` (at least ``threshold``), row by row and without a shuffle.
 
-    The score is that of the worst window, so an insult counts the same in a short text and at the
-    end of a long one. A text that is null or has no words scores 0.
+    The score adds up the evidence of the few worst windows, so an insult is not diluted by a long
+    text, and doubtful words weigh more together than alone. A text that is null or has no words scores 0.
     """
     score = column_function(PerWorker(docs.sparkSession, _scorer, model), "double")
     return docs.withColumn("toxicity", score(text_of())).withColumn("is_toxic", F.col("toxicity") >= threshold)

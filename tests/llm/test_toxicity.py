@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pytest
 
@@ -58,6 +60,17 @@ def test_one_insult_is_found_anywhere_in_a_long_text_and_odd_rows_are_harmless(s
     assert [row.toxicity for row in rows[:3]] == [0, 0, 0]
 
 
+def test_a_word_that_is_harmless_once_is_toxic_when_it_recurs_in_distant_windows(spark):
+    def with_mentions(seed):
+        places = [seed % 53 + 70 * step for step in range((4, 1, 0, 0, 0)[seed % 5])]
+        return reduce(with_insult, places, prose(seed, 300, LETTERS))
+
+    docs = documents(spark, map(with_mentions, range(340)))
+    labels = frame(spark, "doc_id bigint, toxic int", [(seed, int(seed % 5 == 0)) for seed in range(300)])
+    scored = toxicity.score_toxicity(docs.where("doc_id >= 300"), toxicity.train(docs, labels))
+    assert values(scored, "doc_id", "is_toxic") == [(seed, seed % 5 == 0) for seed in range(300, 340)]
+
+
 @pytest.mark.parametrize(("marks", "score"), [([], 0), ([(0, 0)], 0), ([(0, 1)], 1)])
 def test_without_both_labels_the_score_is_constant(spark, marks, score):
     docs = documents(spark, ["some words", None])
