@@ -8,7 +8,7 @@ vocabulary at the cost of a few dozen logits, cheap enough to train on every tok
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from itertools import islice
 
@@ -20,12 +20,16 @@ from nearsky.llm.kernels import attention, text
 from nearsky.llm.kernels.optimiser import Adam, Weights
 
 TRAINED = ("embedding", "query", "distance_bias", "own", "context", "hidden_bias", "output")
-COUNTED = ("id_counts", "pair_counts")
 _TOKENS_PER_PASS = 5120
 _UNSEEN_COUNT = 0.02
 _PAIR_DISCOUNT = 0.8
 _PRIOR_SMOOTHING = 10
 
+# Puts pairs of subwords into numbered cells, by their first and their second ids.
+CellOf = Callable[[np.ndarray, np.ndarray], np.ndarray]
+# For each of so many cells: how often its pairs occur in the whole corpus.
+Tally = Callable[[CellOf, int], np.ndarray]
+
 
 @dataclass(frozen=True)
 class Shape:
@@ -102,18 +106,18 @@ def learn(model: Weights, optimiser: Adam, ids: np.ndarray, ends: np.ndarray, ra
     return steps
 
 
-def count(model: Weights, ids: np.ndarray) -> None:
-    """Add the subwords of some texts, and the pairs of their embedding rows, to the model's counts."""
-    rows = model["row_of"].take(ids)
-    np.add.at(model["id_counts"], ids[1:], 1.0)
-    np.add.at(model["pair_counts"].ravel(), rows[:-1] * len(model["pair_counts"]) + rows[1:], 1.0)
+def pairs_of(ids: np.ndarray) -> np.ndarray:
+    """Every two neighbouring ids as one number."""
+    return ids[:-1].astype(np.int64) << 32 | ids[1:]
+
 
+def ids_of(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first and the second id of each pair."""
+    return pairs >> 32, pairs & 0xFFFFFFFF
 
-def _classes(rows: np.ndarray, shape: Shape) -> np.ndarray:
+
+def _classes(preceding: np.ndarray, shape: Shape) -> np.ndarray:
     """Group the embedding rows by the rows that precede them: k-means with the likelihood as closeness."""
-    preceding = np.zeros(shape.rows**2, np.float32)
-    np.add.at(preceding, rows[1:] * shape.rows + rows[:-1], np.float32(1))
-    preceding = preceding.reshape(shape.rows, shape.rows)
     usual = (preceding.sum(axis=0) + 1) / (preceding.sum() + shape.rows)
     profiles = preceding[: shape.classes]
     for _ in range(12):
@@ -123,54 +127,55 @@ def _classes(rows: np.ndarray, shape: Shape) -> np.ndarray:
     return class_of
 
 
-def _prior(rows: np.ndarray, class_of: np.ndarray, shape: Shape) -> np.ndarray:
+def _prior(row_pairs: np.ndarray, class_of: np.ndarray, shape: Shape) -> np.ndarray:
     """The share of each class after each embedding row, smoothed towards the classes' overall shares."""
-    counts = np.zeros((shape.rows, shape.classes), np.float32)
-    np.add.at(counts.ravel(), rows[:-1] * shape.classes + class_of[rows[1:]], np.float32(1))
+    counts = row_pairs @ np.eye(shape.classes)[class_of]
     counts += _PRIOR_SMOOTHING * (counts.sum(axis=0) + 1) / (counts.sum() + shape.classes)
-    return counts / counts.sum(axis=1, keepdims=True)
+    return (counts / counts.sum(axis=1, keepdims=True)).astype(np.float32)
 
 
-def warm_start(ids: np.ndarray, ends: np.ndarray, shape: Shape, steps: int, seed: int) -> Weights:
-    """A network with its rows, classes and prior taken from a sample, trained on it for ``steps`` steps or 8 passes."""
-    frequency = np.bincount(ids)
+def counted_tables(tally: Tally, vocabulary: int, shape: Shape) -> Weights:
+    """All that a model takes from the counts of its corpus: the rows, the classes, the prior and the shares."""
+    frequency = tally(lambda _, second: second, vocabulary)
     rank = np.argsort(np.argsort(-frequency, kind="stable"))
     half = shape.rows // 2
     row_of = np.where(rank < half, rank, half + rank % half).astype(np.int32)
+    row_pairs = tally(lambda first, second: row_of[first] * shape.rows + row_of[second], shape.rows**2)
+    row_pairs = row_pairs.reshape(shape.rows, shape.rows)
+    class_of = _classes(row_pairs.T, shape)
+    tables = {"row_of": row_of, "class_of": class_of, "prior": _prior(row_pairs, class_of, shape)}
+    return tables | {"id_counts": frequency} | _shares(frequency, row_pairs, row_of, class_of, shape)
+
+
+def warm_start(tables: Weights, ids: np.ndarray, ends: np.ndarray, shape: Shape, steps: int, seed: int) -> Weights:
+    """Starting weights to go with the ``counted_tables``, trained on a sample for ``steps`` steps or 8 passes."""
     generator = np.random.default_rng(seed)
-    model = attention.initial_weights(generator, shape.rows, shape.width, shape.window, shape.hidden, shape.classes)
-    class_of = _classes(row_of[ids], shape)
-    model |= {"row_of": row_of, "class_of": class_of, "prior": _prior(row_of[ids], class_of, shape)}
+    network = attention.initial_weights(generator, shape.rows, shape.width, shape.window, shape.hidden, shape.classes)
+    model = tables | network
     steps = min(steps, 8 * -(-ends[-1] // _TOKENS_PER_PASS))
     optimiser, rates, done = Adam(model), np.linspace(0.03, 0.003, steps).tolist(), 0
     while done < steps:
         done += learn(model, optimiser, ids, ends, islice(rates, done, None))
-    return model
-
-
-def with_empty_counts(network: Weights) -> Weights:
-    """A copy of a network that is ready to ``learn`` and ``count``."""
-    counts = {"id_counts": np.zeros(len(network["row_of"])), "pair_counts": np.zeros((len(network["class_of"]),) * 2)}
-    return {name: values.copy() for name, values in network.items()} | counts
+    return network
 
 
-def finish(model: Weights) -> Weights:
-    """The model with its counts turned into log shares: of each id in its row, and of each row in its class.
+def _shares(
+    frequency: np.ndarray, row_pairs: np.ndarray, row_of: np.ndarray, class_of: np.ndarray, shape: Shape
+) -> Weights:
+    """The counts turned into log shares: of each id in its row, and of each row in its class.
 
     Every pair gives up part of its count. That is shared out by how many different rows each row
     follows (Kneser and Ney, 1995), which says more about a new pair than the row's own frequency.
     """
-    row_of, class_of, ids = model["row_of"], model["class_of"], model["id_counts"] + _UNSEEN_COUNT
-    membership = np.eye(len(model["output"]), dtype=np.float32)[class_of]
-    pairs = model["pair_counts"].astype(np.float32)
+    ids, pairs = frequency + _UNSEEN_COUNT, row_pairs.astype(np.float32)
+    membership = np.eye(shape.classes, dtype=np.float32)[class_of]
     given_up = np.minimum(pairs, _PAIR_DISCOUNT)
     variety = given_up.sum(axis=0) + _UNSEEN_COUNT * np.bincount(row_of, minlength=len(class_of)) + 1e-9
     variety = (variety / np.bincount(class_of, variety)[class_of]).astype(np.float32)
     pairs += (given_up @ membership + 1)[:, class_of] * variety - given_up
     pairs /= (pairs @ membership)[:, class_of]
     in_row = np.log(ids / np.bincount(row_of, ids)[row_of], dtype=np.float32)
-    shares = {"id_in_row": in_row, "row_in_class": np.log(pairs)}
-    return {name: values for name, values in model.items() if name not in COUNTED} | shares
+    return {"id_in_row": in_row, "row_in_class": np.log(pairs)}
 
 
 def log10_probabilities(model: Weights, ids: np.ndarray, ends: np.ndarray, overlap: int) -> np.ndarray:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from functools import partial
 from itertools import repeat
 
 import numpy as np
@@ -18,8 +19,9 @@ from pyspark.sql import functions as F
 
 from nearsky.llm.documents import draw_ids, one_row_per_id, text_of
 from nearsky.llm.kernels import subword_model, text
+from nearsky.llm.kernels.memory import release_memory
 from nearsky.llm.kernels.optimiser import Adam, Weights
-from nearsky.llm.kernels.subword_model import COUNTED, TRAINED, Shape, Subwords
+from nearsky.llm.kernels.subword_model import TRAINED, CellOf, Shape, Subwords
 from nearsky.llm.tasks import PerWorker, fit_on_sample, most_frequent
 from nearsky.workspace import stage
 
@@ -31,39 +33,73 @@ _LEARNING_RATE = 0.004
 _SLICE_BYTES = 12 << 20
 
 
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield from (batch[part] for part in text.slices(text.byte_lengths(batch["text"]), _SLICE_BYTES))
+        yield from (batch[part] for part in text.slices(text.byte_lengths(batch[column]), _SLICE_BYTES))
+    release_memory()
 
 
-def _gather(texts: DataFrame, subwords: PerWorker, network: Weights) -> DataFrame:
-    """One pass over all texts, in which every task trains its own copy of the network and counts what it sees.
+def _spell_and_count(texts: DataFrame, subwords: PerWorker, id_type: np.dtype) -> DataFrame:
+    """One pass over all texts that counts them and keeps their spelling, so that training need not repeat it.
 
     Returns:
-        The sums over all tasks, as ``amount``. A row without a ``slot`` counts the word ``name``. Any
-        other is a cell of the model's array ``name``; trained ones are multiplied by their tasks' tokens.
+        Rows of three kinds: a ``word`` with its ``count`` in a slice of the texts; the same for a ``pair`` of
+        subwords; and the ``ids`` of one text, followed by the end id.
     """
-    start = texts.sparkSession.sparkContext.broadcast(network)
+    schema = pa.schema({"word": pa.string(), "pair": pa.int64(), "count": pa.int64(), "ids": pa.binary()})
 
-    def rows(names: pa.Array, slots: pa.Array | np.ndarray, amounts: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch({"name": names, "slot": slots, "amount": amounts.astype(np.float64)})
+    def rows(**columns: pa.Array | np.ndarray) -> pa.RecordBatch:
+        size = max(map(len, columns.values()))
+        return pa.record_batch({field.name: pa.nulls(size, field.type) for field in schema} | columns)
 
-    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = subword_model.with_empty_counts(start.value)
-        optimiser = Adam(model)
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches):
             words, tokens, bounds = text.split_words(batch["text"])
             ids, ends = subwords.get()(words, tokens, bounds)
-            subword_model.learn(model, optimiser, ids, ends, repeat(_LEARNING_RATE))
-            subword_model.count(model, ids)
-            yield rows(words, pa.nulls(len(words), pa.int64()), np.bincount(tokens))
-        if seen := model["id_counts"].sum():
-            for name in (*TRAINED, *COUNTED):
-                slots, weight = np.flatnonzero(model[name]), seen if name in TRAINED else 1
-                yield rows(pa.repeat(name, len(slots)), slots, model[name].take(slots) * weight)
+            pairs, counts = np.unique(subword_model.pairs_of(ids), return_counts=True)
+            yield rows(word=words, count=np.bincount(tokens))
+            yield rows(pair=pairs, count=counts)
+            yield rows(ids=text.from_flat(ends * id_type.itemsize, ids[1:].astype(id_type)))
+
+    return texts.select("text").mapInArrow(spell, "word string, pair bigint, count bigint, ids binary")
+
+
+def _tally(pairs: DataFrame, cell_of: CellOf, cells: int) -> np.ndarray:
+    """Sum the counts of all pairs by cell. Only the sums are fetched, and the model's shape bounds their number."""
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cell = cell_of(*subword_model.ids_of(batch["pair"].to_numpy()))
+            yield pa.record_batch({"cell": cell.astype(np.int64), "count": batch["count"]})
 
-    parts = texts.select("text").mapInArrow(learn, "name string, slot bigint, amount double")
-    return parts.groupBy("name", "slot").agg(F.sum("amount").alias("amount"))
+    placed = pairs.mapInArrow(place, "cell bigint, count bigint")
+    cell, counts = placed.groupBy("cell").agg(F.sum("count")).toArrow().columns
+    return np.bincount(cell.to_numpy(), counts.to_numpy(), cells)
+
+
+def _average_network(spelled: DataFrame, id_type: np.dtype, model: Weights) -> Weights:
+    """One pass over all spelled texts, in which every task trains its own copy of the network, averaged by tokens."""
+    needed = {name: model[name] for name in (*TRAINED, "row_of", "class_of", "prior")}
+    start, end = spelled.sparkSession.sparkContext.broadcast(needed), len(model["row_of"]) - 1
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = {name: values.copy() for name, values in start.value.items()}
+        optimiser, seen = Adam(own), 0
+        for batch in _slices(batches, "ids"):
+            ids = np.insert(text.flat(batch["ids"])[1].view(id_type), 0, end)
+            subword_model.learn(own, optimiser, ids, np.flatnonzero(ids == end), repeat(_LEARNING_RATE))
+            seen += len(ids) - 1
+        for name in TRAINED if seen else ():
+            slots, amounts = np.arange(own[name].size), own[name].ravel().astype(np.float64) * seen
+            yield pa.record_batch({"name": pa.repeat(name, len(slots)), "slot": slots, "amount": amounts})
+
+    parts = spelled.mapInArrow(learn, "name string, slot bigint, amount double")
+    sums = parts.groupBy("name", "slot").agg(F.sum("amount").alias("amount")).toArrow()
+    network = {name: model[name].copy() for name in TRAINED}
+    for name, values in network.items():
+        cells = sums.filter(pc.field("name") == name)
+        values.put(cells["slot"].to_numpy(), cells["amount"].to_numpy() / model["id_counts"].sum())
+    return network
 
 
 @dataclass(frozen=True)
@@ -95,9 +131,10 @@ class LanguageModel:
     ) -> LanguageModel:
         """Learn from every token of every row of ``docs`` (doc_id, text), repeated rows included.
 
-        The network gets a warm start on a bounded sample. From there each task trains it on its own
-        partition, and the results are averaged by tokens. Its weights therefore vary a little with
-        the partitioning; all counts are exact. Without any rows the network stays untrained.
+        Words and pairs of subwords are counted over all rows first. A bounded sample then sets only the
+        network's starting weights. From there each task trains it on its own partition, and the results
+        are averaged by tokens. Its weights therefore vary a little with the partitioning; all counts are
+        exact. Without any rows the network stays untrained.
 
         Args:
             docs: The training documents.
@@ -109,24 +146,22 @@ class LanguageModel:
             seed: Fixes the starting weights.
         """
         subwords = PerWorker(docs.sparkSession, Subwords, dict(ranks))
+        end = max(ranks.values()) + 1
+        texts, id_type = docs.select("doc_id", text_of().alias("text")), np.min_scalar_type(end)
+        spelled = stage(_spell_and_count(texts, subwords, id_type), "spelled")
+        sums = spelled.where(F.col("count").isNotNull()).groupBy("word", "pair").agg(F.sum("count").alias("count"))
+        sums = stage(sums, "language-model")
+        words, pairs = (sums.where(F.col(key).isNotNull()).select(key, "count") for key in ("word", "pair"))
+        tables = subword_model.counted_tables(partial(_tally, pairs), end + 1, shape)
 
         def warm_start(sample: pa.Table) -> Weights:
             ids, ends = subwords.get()(*text.split_words(sample["text"].combine_chunks()))
-            return subword_model.warm_start(ids, ends, shape, warm_steps, seed)
+            return subword_model.warm_start(tables, ids, ends, shape, warm_steps, seed)
 
-        texts = docs.select("doc_id", text_of().alias("text"))
         sample = texts.join(F.broadcast(draw_ids(docs.select("doc_id"), warm_documents)), "doc_id", "semi")
-        network = fit_on_sample(sample, warm_start, warm_bytes)
-        sums = stage(_gather(texts, subwords, network), "language-model")
-
-        model = subword_model.with_empty_counts(network)
-        cells = sums.where(F.col("slot").isNotNull()).toArrow()
-        for name in (*COUNTED, *TRAINED):
-            own = cells.filter(pc.field("name") == name)
-            tokens = model["id_counts"].sum() if name in TRAINED else 1
-            model[name].put(own["slot"].to_numpy(), own["amount"].to_numpy() / tokens)
-        words = sums.where(F.col("slot").isNull()).select("name", F.col("amount").cast("bigint")).toDF("word", "count")
-        return cls(subwords, subword_model.finish(model), words, int(model["id_counts"][-1]))
+        start = tables | fit_on_sample(sample, warm_start, warm_bytes)
+        network = _average_network(spelled.select("ids").dropna(), id_type, start)
+        return cls(subwords, tables | network, words, int(tables["id_counts"][end]))
 
     def score(
         self, docs: DataFrame, overlap: int = WINDOW_OVERLAP, broadcast_words: int = BROADCAST_WORDS

@@ -6,14 +6,16 @@ import math
 import random
 from collections import Counter
 from functools import partial
-from itertools import product
+from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from nearsky.llm import bpe, jobs
 from nearsky.llm.documents import tokenizer_file
 from nearsky.llm.kernels import attention, subword_model
+from nearsky.llm.kernels.text import split_words
 from nearsky.llm.language_model import LanguageModel
 from tests.llm.corpus import ODD_TEXTS, documents, given_rows, prose, with_clashes, words_of
 from tests.llm.gradients import assert_gradients
@@ -42,6 +44,11 @@ def network():
     return {name: rng.normal(0, 0.7, array.shape) for name, array in shapes.items()}
 
 
+def count_pairs(ranks, texts):
+    ids, _ = subword_model.Subwords(ranks)(*split_words(pa.array([text or "" for text in texts])))
+    return Counter(pairwise(ids.tolist()))
+
+
 def test_gradients_equal_finite_differences(network):
     rng = np.random.default_rng(1)
     rows, targets, importance = rng.integers(6, size=(4, 5)), rng.integers(3, size=(4, 5)), rng.random(20)
@@ -62,16 +69,36 @@ def test_the_probabilities_of_all_texts_add_up_to_one_so_each_token_is_scored_on
         ids = np.array([2, *(token for text in texts for token in (*text, 2))])
         return ids, np.flatnonzero(ids == 2)
 
+    def tally(cell_of, cells):
+        return np.bincount(cell_of(ids[:-1], ids[1:]), minlength=cells)
+
     rng = np.random.default_rng(2)
     ids, ends = joined(rng.integers(2, size=length - 1) for length in rng.geometric(0.5, 20_000))
     shape = subword_model.Shape(window=3, classes=2, rows=8)
-    trained = subword_model.with_empty_counts(subword_model.warm_start(ids, ends, shape, steps=100, seed=0))
-    subword_model.count(trained, ids)
+    tables = subword_model.counted_tables(tally, 3, shape)
+    trained = tables | subword_model.warm_start(tables, ids, ends, shape, steps=100, seed=0)
     every_text = joined(text for length in range(15) for text in product((0, 1), repeat=length))
-    total = (10 ** subword_model.log10_probabilities(subword_model.finish(trained), *every_text, overlap)).sum()
+    total = (10 ** subword_model.log10_probabilities(trained, *every_text, overlap)).sum()
     assert total == pytest.approx(1, abs=1e-3)
 
 
+def test_rows_classes_and_prior_count_every_text_however_small_the_warm_start(spark, ranks, model, texts):
+    corpus = [*texts[:800], *ODD_TEXTS]
+    weights = LanguageModel.train(documents(spark, corpus).repartition(3), ranks, warm_documents=5).weights
+    for name in ("row_of", "class_of", "prior"):
+        np.testing.assert_array_equal(weights[name], model.weights[name])
+
+    row_of, class_of = weights["row_of"], weights["class_of"]
+    frequency, following = Counter(), np.zeros(weights["prior"].shape)
+    for (first, second), count in count_pairs(ranks, corpus).items():
+        frequency[second] += count
+        following[row_of[first], class_of[row_of[second]]] += count
+    commonest = sorted(frequency, key=lambda subword: (-frequency[subword], subword))[:1024]
+    assert row_of[commonest].tolist() == list(range(1024))
+    following += 10 * (following.sum(axis=0) + 1) / (following.sum() + 24)
+    np.testing.assert_allclose(weights["prior"], following / following.sum(axis=1, keepdims=True), rtol=1e-6)
+
+
 def test_the_baseline_is_exact_whether_words_are_broadcast_or_joined(spark, model, texts):
     counts = Counter(token for text in [*texts[:800], *ODD_TEXTS] for token in [*words_of(text), None])
     trained = counts.total()
