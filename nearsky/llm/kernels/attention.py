@@ -41,9 +41,14 @@ def _exp(values: np.ndarray) -> np.ndarray:
 
 
 class Pass:
-    """The network applied to ``rows`` (window, position) of the embedding table, to predict ``targets``."""
+    """The network applied to ``rows`` (window, position) of the embedding table, to predict ``targets``.
 
-    def __init__(self, weights: Weights, rows: np.ndarray, targets: np.ndarray, prior: np.ndarray):
+    The ``prior`` is looked up by the tokens' ``ids``, which default to their rows.
+    """
+
+    def __init__(
+        self, weights: Weights, rows: np.ndarray, targets: np.ndarray, prior: np.ndarray, ids: np.ndarray | None = None
+    ):
         self._weights, self._rows = weights, rows.ravel()
         window = rows.shape[1]
         self._distance = np.arange(window)[:, None] - np.arange(window)
@@ -64,7 +69,7 @@ class Pass:
         self._hidden += weights["hidden_bias"]
         np.clip(self._hidden, 0, np.inf, out=self._hidden)
         self._odds = _exp(weights["output"] @ self._hidden)
-        self._odds *= prior.take(self._rows, axis=0).T
+        self._odds *= prior.take(self._rows if ids is None else ids.ravel(), axis=0).T
         self._total = self._odds.sum(axis=0)
         self._chosen = targets.ravel() * rows.size + np.arange(rows.size)
 

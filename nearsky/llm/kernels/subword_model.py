@@ -27,8 +27,8 @@ _PRIOR_SMOOTHING = 10
 
 # Puts pairs of subwords into numbered cells, by their first and their second ids.
 CellOf = Callable[[np.ndarray, np.ndarray], np.ndarray]
-# For each of so many cells: how often its pairs occur in the whole corpus.
-Tally = Callable[[CellOf, int], np.ndarray]
+# For each of so many cells: how often its pairs occur in the whole corpus, and how many different ones do.
+Tally = Callable[[CellOf, int], tuple[np.ndarray, np.ndarray]]
 
 
 @dataclass(frozen=True)
@@ -41,6 +41,7 @@ class Shape:
         hidden: The units of the hidden layer.
         classes: The number of output classes.
         rows: The vectors of the embedding table. Frequent subwords own the first half, and the rest share the second.
+            Subwords that share a row share its class too, but each has its own pair counts and prior.
     """
 
     window: int = 20
@@ -85,15 +86,15 @@ def _windows(ends: np.ndarray, window: int, overlap: int) -> np.ndarray:
 def _passes(model: Weights, ids: np.ndarray, windows: np.ndarray) -> Iterator[tuple[attention.Pass, np.ndarray]]:
     """The network applied to one batch of windows after another, with the positions that count."""
     position = np.arange(len(model["distance_bias"]))
-    rows = np.lib.stride_tricks.sliding_window_view(
-        np.pad(model["row_of"].take(ids), (0, len(position))), len(position) + 1
-    )
+    spans = np.lib.stride_tricks.sliding_window_view(np.pad(ids, (0, len(position))), len(position) + 1)
     per_pass = max(1, _TOKENS_PER_PASS // len(position))
     for first in range(0, len(windows), per_pass):
         _, start, low, high = windows[first : first + per_pass].T
-        batch = rows[start].astype(np.intp)
+        batch = spans[start].astype(np.intp)
+        rows = model["row_of"].take(batch)
         counted = (position >= low[:, None]) & (position < high[:, None])
-        yield attention.Pass(model, batch[:, :-1], model["class_of"].take(batch[:, 1:]), model["prior"]), counted
+        targets = model["class_of"].take(rows[:, 1:])
+        yield attention.Pass(model, rows[:, :-1], targets, model["prior"], batch[:, :-1]), counted
 
 
 def learn(model: Weights, optimiser: Adam, ids: np.ndarray, ends: np.ndarray, rates: Iterator[float]) -> int:
@@ -127,24 +128,33 @@ def _classes(preceding: np.ndarray, shape: Shape) -> np.ndarray:
     return class_of
 
 
-def _prior(row_pairs: np.ndarray, class_of: np.ndarray, shape: Shape) -> np.ndarray:
-    """The share of each class after each embedding row, smoothed towards the classes' overall shares."""
-    counts = row_pairs @ np.eye(shape.classes)[class_of]
-    counts += _PRIOR_SMOOTHING * (counts.sum(axis=0) + 1) / (counts.sum() + shape.classes)
+def _prior(following: np.ndarray, shape: Shape) -> np.ndarray:
+    """The share of each class after each subword, smoothed towards the classes' overall shares."""
+    counts = following + _PRIOR_SMOOTHING * (following.sum(axis=0) + 1) / (following.sum() + shape.classes)
     return (counts / counts.sum(axis=1, keepdims=True)).astype(np.float32)
 
 
 def counted_tables(tally: Tally, vocabulary: int, shape: Shape) -> Weights:
-    """All that a model takes from the counts of its corpus: the rows, the classes, the prior and the shares."""
-    frequency = tally(lambda _, second: second, vocabulary)
+    """All that a model takes from the counts of its corpus: rows, classes, prior, and the sums for ``log10_shares``."""
+    frequency, predecessors = tally(lambda _, second: second, vocabulary)
     rank = np.argsort(np.argsort(-frequency, kind="stable"))
     half = shape.rows // 2
-    row_of = np.where(rank < half, rank, half + rank % half).astype(np.int32)
-    row_pairs = tally(lambda first, second: row_of[first] * shape.rows + row_of[second], shape.rows**2)
-    row_pairs = row_pairs.reshape(shape.rows, shape.rows)
-    class_of = _classes(row_pairs.T, shape)
-    tables = {"row_of": row_of, "class_of": class_of, "prior": _prior(row_pairs, class_of, shape)}
-    return tables | {"id_counts": frequency} | _shares(frequency, row_pairs, row_of, class_of, shape)
+    row_of = np.where(rank < half, rank, half + rank % half)
+    preceding, _ = tally(lambda first, second: row_of[second] * shape.rows + row_of[first], shape.rows**2)
+    class_of = _classes(preceding.reshape(shape.rows, shape.rows), shape)
+    id_class = class_of[row_of]
+    by_class = tally(lambda first, second: first * shape.classes + id_class[second], vocabulary * shape.classes)
+    following, different = (sums.reshape(vocabulary, shape.classes) for sums in by_class)
+    variety = _PAIR_DISCOUNT * predecessors + _UNSEEN_COUNT
+    return {
+        "id_counts": frequency,
+        "row_of": row_of,
+        "class_of": class_of,
+        "prior": _prior(following, shape),
+        "variety": variety / np.bincount(id_class, variety)[id_class],
+        "given_up": (_PAIR_DISCOUNT * different + 1).astype(np.float32),
+        "total": (following + 1).astype(np.float32),
+    }
 
 
 def warm_start(tables: Weights, ids: np.ndarray, ends: np.ndarray, shape: Shape, steps: int, seed: int) -> Weights:
@@ -159,33 +169,26 @@ def warm_start(tables: Weights, ids: np.ndarray, ends: np.ndarray, shape: Shape,
     return network
 
 
-def _shares(
-    frequency: np.ndarray, row_pairs: np.ndarray, row_of: np.ndarray, class_of: np.ndarray, shape: Shape
-) -> Weights:
-    """The counts turned into log shares: of each id in its row, and of each row in its class.
+def log10_shares(model: Weights, pairs: np.ndarray, counts: np.ndarray | int) -> np.ndarray:
+    """The logarithm of each second subword's share of its class after the first, by the pairs' ``counts`` in training.
 
-    Every pair gives up part of its count. That is shared out by how many different rows each row
-    follows (Kneser and Ney, 1995), which says more about a new pair than the row's own frequency.
+    Every pair gives up part of its count. That is shared out by how many different subwords each one
+    follows (Kneser and Ney, 1995), which says more about a new pair than the subword's own frequency.
     """
-    ids, pairs = frequency + _UNSEEN_COUNT, row_pairs.astype(np.float32)
-    membership = np.eye(shape.classes, dtype=np.float32)[class_of]
-    given_up = np.minimum(pairs, _PAIR_DISCOUNT)
-    variety = given_up.sum(axis=0) + _UNSEEN_COUNT * np.bincount(row_of, minlength=len(class_of)) + 1e-9
-    variety = (variety / np.bincount(class_of, variety)[class_of]).astype(np.float32)
-    pairs += (given_up @ membership + 1)[:, class_of] * variety - given_up
-    pairs /= (pairs @ membership)[:, class_of]
-    in_row = np.log(ids / np.bincount(row_of, ids)[row_of], dtype=np.float32)
-    return {"id_in_row": in_row, "row_in_class": np.log(pairs)}
-
-
-def log10_probabilities(model: Weights, ids: np.ndarray, ends: np.ndarray, overlap: int) -> np.ndarray:
-    """The logarithm of each text's probability under a finished model: of all its subwords and of its end."""
+    first, second = ids_of(pairs)
+    cell = first, model["class_of"][model["row_of"][second]]
+    kept = np.maximum(counts - _PAIR_DISCOUNT, 0)
+    return np.log10((kept + model["given_up"][cell] * model["variety"][second]) / model["total"][cell])
+
+
+def log10_probabilities(
+    model: Weights, ids: np.ndarray, ends: np.ndarray, shares: np.ndarray, overlap: int
+) -> np.ndarray:
+    """The logarithm of each text's probability, of all its subwords and its end, given their ``log10_shares``."""
     windows = _windows(ends, len(model["distance_bias"]), overlap)
     by_window = [
         (result.log_probabilities().reshape(counted.shape) * counted).sum(axis=1, dtype=np.float64)
         for result, counted in _passes(model, ids, windows)
     ]
-    rows, pairs = model["row_of"].take(ids), model["row_in_class"]
-    within_class = model["id_in_row"].take(ids[1:]) + pairs.take(rows[:-1] * len(pairs) + rows[1:])
     of_classes = np.bincount(windows[:, 0], np.concatenate(by_window))
-    return (of_classes + np.add.reduceat(within_class, ends[:-1], dtype=np.float64)) / np.log(10)
+    return of_classes / np.log(10) + np.add.reduceat(shares, ends[:-1])

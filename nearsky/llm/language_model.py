@@ -27,6 +27,7 @@ from nearsky.workspace import stage
 
 WINDOW_OVERLAP = 4
 BROADCAST_WORDS = 400_000
+BROADCAST_PAIRS = 500_000
 _LONGEST_BROADCAST_WORD = 32
 _LEARNING_RATE = 0.004
 # Each different word of a slice is spelled and counted once, so large slices pay.
@@ -64,8 +65,8 @@ def _spell_and_count(texts: DataFrame, subwords: PerWorker, id_type: np.dtype) -
     return texts.select("text").mapInArrow(spell, "word string, pair bigint, count bigint, ids binary")
 
 
-def _tally(pairs: DataFrame, cell_of: CellOf, cells: int) -> np.ndarray:
-    """Sum the counts of all pairs by cell. Only the sums are fetched, and the model's shape bounds their number."""
+def _tally(pairs: DataFrame, cell_of: CellOf, cells: int) -> tuple[np.ndarray, np.ndarray]:
+    """The occurrences and the different pairs in each cell. Only these sums are fetched; the model bounds the cells."""
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -73,8 +74,8 @@ def _tally(pairs: DataFrame, cell_of: CellOf, cells: int) -> np.ndarray:
             yield pa.record_batch({"cell": cell.astype(np.int64), "count": batch["count"]})
 
     placed = pairs.mapInArrow(place, "cell bigint, count bigint")
-    cell, counts = placed.groupBy("cell").agg(F.sum("count")).toArrow().columns
-    return np.bincount(cell.to_numpy(), counts.to_numpy(), cells)
+    cell, counts, different = placed.groupBy("cell").agg(F.sum("count"), F.count("*")).toArrow().columns
+    return tuple(np.bincount(cell.to_numpy(), sums.to_numpy(), cells) for sums in (counts, different))
 
 
 def _average_network(spelled: DataFrame, id_type: np.dtype, model: Weights) -> Weights:
@@ -102,20 +103,29 @@ def _average_network(spelled: DataFrame, id_type: np.dtype, model: Weights) -> W
     return network
 
 
+def _look_up(table: pa.Table, keys: pa.Array, tokens: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """The count of each key in a table of frequent ones, or 0, and the keys of each text's tokens that it lacks."""
+    counts = table["count"].take(pc.index_in(keys, table[0])).fill_null(0).to_numpy()
+    rare = np.flatnonzero((counts == 0)[tokens])
+    return counts, text.lists(keys.take(tokens[rare]), np.diff(np.searchsorted(rare, bounds)))
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """A trained model.
 
     Attributes:
         subwords: Spells words in subword ids.
-        weights: The network and its output tables, about 17 MB at the default shape.
+        weights: The network and its output tables, about 16 MB for 50,000 subwords at the default shape.
         words: The ``count`` of every ``word`` of the training texts, a table that grows with them.
+        pairs: The same for every ``pair`` of neighbouring subword ids, as ``subword_model.pairs_of`` numbers them.
         documents: The number of training texts, which is the count of the end token.
     """
 
     subwords: PerWorker
     weights: Weights
     words: DataFrame
+    pairs: DataFrame
     documents: int
 
     @classmethod
@@ -161,10 +171,14 @@ class LanguageModel:
         sample = texts.join(F.broadcast(draw_ids(docs.select("doc_id"), warm_documents)), "doc_id", "semi")
         start = tables | fit_on_sample(sample, warm_start, warm_bytes)
         network = _average_network(spelled.select("ids").dropna(), id_type, start)
-        return cls(subwords, tables | network, words, int(tables["id_counts"][end]))
+        return cls(subwords, tables | network, words, pairs, int(tables["id_counts"][end]))
 
     def score(
-        self, docs: DataFrame, overlap: int = WINDOW_OVERLAP, broadcast_words: int = BROADCAST_WORDS
+        self,
+        docs: DataFrame,
+        overlap: int = WINDOW_OVERLAP,
+        broadcast_words: int = BROADCAST_WORDS,
+        broadcast_pairs: int = BROADCAST_PAIRS,
     ) -> DataFrame:
         """Score every whole text, once per id as in ``one_row_per_id``. Other columns are ignored.
 
@@ -173,6 +187,7 @@ class LanguageModel:
             overlap: The subwords that each context window repeats from the one before it.
             broadcast_words: How many of the most frequent words may be looked up within the task. The
                 others are joined with their counts, and none of them is frequent enough to skew the join.
+            broadcast_pairs: The same for pairs of subwords. Neither number changes the result.
 
         Returns:
             ``doc_id``; ``n_tokens`` (words and the end) and how many of them are ``n_known`` from the
@@ -184,46 +199,68 @@ class LanguageModel:
         distinct, occurrences = self.words.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
         train_tokens, end_is_known = occurrences + self.documents, int(self.documents > 0)
 
-        scored = stage(self._score_in_tasks(one_row_per_id(docs), overlap, broadcast_words), "scores")
-        rare = scored.select("doc_id", F.explode("rare").alias("word")).join(self.words.hint("shuffle_hash"), "word")
+        scored = stage(self._score_in_tasks(one_row_per_id(docs), overlap, broadcast_words, broadcast_pairs), "scores")
+        words = scored.select("doc_id", F.explode("rare").alias("word")).join(self.words.hint("shuffle_hash"), "word")
+        pairs = scored.select("doc_id", F.explode("rare_pairs").alias("pair"))
+        pairs = pairs.join(self._pair_gains().hint("shuffle_hash"), "pair")
+        rare = words.unionByName(pairs, allowMissingColumns=True)
         found = rare.groupBy("doc_id").agg(
-            F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("rare_logs")
+            F.count("count").alias("rare_known"),
+            F.sum(F.log10(F.col("count") + 1)).alias("rare_logs"),
+            F.sum("gain").alias("gain"),
         )
         logs = F.col("logs") + F.zeroifnull("rare_logs") + F.log10(F.lit(self.documents + 1))
-        return scored.drop("rare").join(found, "doc_id", "left").select(
+        return scored.drop("rare", "rare_pairs").join(found, "doc_id", "left").select(
             "doc_id",
             "n_tokens",
             (F.col("known") + F.zeroifnull("rare_known") + end_is_known).alias("n_known"),
             F.lit(train_tokens).cast("bigint").alias("train_tokens"),
             (logs - F.col("n_tokens") * F.log10(F.lit(train_tokens + distinct + end_is_known + 1))).alias("base_score"),
-            "score",
+            (F.col("score") + F.zeroifnull("gain")).alias("score"),
         )
 
-    def _score_in_tasks(self, docs: DataFrame, overlap: int, broadcast_words: int) -> DataFrame:
-        """Each document's score, its sums over the frequent words, and its ``rare`` words."""
+    def _pair_gains(self) -> DataFrame:
+        """The ``gain`` of every ``pair``: what its count adds to a score that took it for unseen."""
+        weights = self.weights
+
+        def gains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                shares = partial(subword_model.log10_shares, weights, batch["pair"].to_numpy())
+                yield pa.record_batch({"pair": batch["pair"], "gain": shares(batch["count"].to_numpy()) - shares(0)})
+
+        return self.pairs.mapInArrow(gains, "pair bigint, gain double")
+
+    def _score_in_tasks(self, docs: DataFrame, overlap: int, broadcast_words: int, broadcast_pairs: int) -> DataFrame:
+        """Each text's sums over the frequent words, its ``rare`` words, and its score with ``rare_pairs`` unseen."""
         short = self.words.where(F.octet_length("word") <= _LONGEST_BROADCAST_WORD)
-        frequent = most_frequent(short, broadcast_words)
-        shared, subwords = docs.sparkSession.sparkContext.broadcast((self.weights, frequent)), self.subwords
+        frequent = most_frequent(short, broadcast_words), most_frequent(self.pairs, broadcast_pairs)
+        shared, subwords = docs.sparkSession.sparkContext.broadcast((self.weights, *frequent)), self.subwords
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in _slices(batches):
-                weights, table = shared.value
+                weights, frequent_words, frequent_pairs = shared.value
                 words, tokens, bounds = text.split_words(batch["text"])
-                counts = table["count"].take(pc.index_in(words, table["word"])).fill_null(0).to_numpy()
-                owner, rare = np.repeat(np.arange(len(batch)), np.diff(bounds)), np.flatnonzero((counts == 0)[tokens])
-                rare_counts = np.diff(np.searchsorted(rare, bounds))
+                counts, rare = _look_up(frequent_words, words, tokens, bounds)
+                owner = np.repeat(np.arange(len(batch)), np.diff(bounds))
+                ids, ends = subwords.get()(words, tokens, bounds)
+                pairs = pa.array(subword_model.pairs_of(ids)).dictionary_encode()
+                pair_at = pairs.indices.to_numpy()
+                pair_counts, rare_pairs = _look_up(frequent_pairs, pairs.dictionary, pair_at, ends)
+                shares = subword_model.log10_shares(weights, pairs.dictionary.to_numpy(), pair_counts)
                 yield pa.record_batch(
                     {
                         "doc_id": batch["doc_id"],
                         "n_tokens": np.diff(bounds) + 1,
-                        "known": np.diff(bounds) - rare_counts,
+                        "known": np.diff(bounds) - rare.value_lengths().to_numpy(),
                         "logs": np.bincount(owner, np.log10(counts + 1.0)[tokens], len(batch)).astype(np.float64),
-                        "rare": text.lists(words.take(tokens[rare]), rare_counts),
-                        "score": subword_model.log10_probabilities(
-                            weights, *subwords.get()(words, tokens, bounds), overlap
-                        ),
+                        "rare": rare,
+                        "rare_pairs": rare_pairs,
+                        "score": subword_model.log10_probabilities(weights, ids, ends, shares[pair_at], overlap),
                     }
                 )
 
-        schema = "doc_id bigint, n_tokens bigint, known bigint, logs double, rare array<string>, score double"
+        schema = (
+            "doc_id bigint, n_tokens bigint, known bigint, logs double, "
+            "rare array<string>, rare_pairs array<bigint>, score double"
+        )
         return docs.select(F.col("doc_id").cast("bigint"), text_of().alias("text")).mapInArrow(score, schema)

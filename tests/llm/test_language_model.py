@@ -70,15 +70,19 @@ def test_the_probabilities_of_all_texts_add_up_to_one_so_each_token_is_scored_on
         return ids, np.flatnonzero(ids == 2)
 
     def tally(cell_of, cells):
-        return np.bincount(cell_of(ids[:-1], ids[1:]), minlength=cells)
+        cell = cell_of(*np.nonzero(counts))
+        return np.bincount(cell, counts[counts > 0], cells), np.bincount(cell, minlength=cells)
 
     rng = np.random.default_rng(2)
     ids, ends = joined(rng.integers(2, size=length - 1) for length in rng.geometric(0.5, 20_000))
+    counts = np.bincount(3 * ids[:-1] + ids[1:]).reshape(3, 3)
     shape = subword_model.Shape(window=3, classes=2, rows=8)
     tables = subword_model.counted_tables(tally, 3, shape)
     trained = tables | subword_model.warm_start(tables, ids, ends, shape, steps=100, seed=0)
     every_text = joined(text for length in range(15) for text in product((0, 1), repeat=length))
-    total = (10 ** subword_model.log10_probabilities(trained, *every_text, overlap)).sum()
+    spelled = every_text[0]
+    shares = subword_model.log10_shares(trained, subword_model.pairs_of(spelled), counts[spelled[:-1], spelled[1:]])
+    total = (10 ** subword_model.log10_probabilities(trained, *every_text, shares, overlap)).sum()
     assert total == pytest.approx(1, abs=1e-3)
 
 
@@ -92,13 +96,28 @@ def test_rows_classes_and_prior_count_every_text_however_small_the_warm_start(sp
     frequency, following = Counter(), np.zeros(weights["prior"].shape)
     for (first, second), count in count_pairs(ranks, corpus).items():
         frequency[second] += count
-        following[row_of[first], class_of[row_of[second]]] += count
+        following[first, class_of[row_of[second]]] += count
     commonest = sorted(frequency, key=lambda subword: (-frequency[subword], subword))[:1024]
     assert row_of[commonest].tolist() == list(range(1024))
     following += 10 * (following.sum(axis=0) + 1) / (following.sum() + 24)
     np.testing.assert_allclose(weights["prior"], following / following.sum(axis=1, keepdims=True), rtol=1e-6)
 
 
+def test_subwords_that_share_an_embedding_row_keep_their_own_pairs(spark, ranks):
+    docs = documents(spark, ["red apple", "blue sky"] * 50)
+    narrow = LanguageModel.train(docs, ranks, subword_model.Shape(classes=2, rows=2))
+    scores = dict(values(narrow.score(documents(spark, ["red apple", "red sky"])), "doc_id", "score"))
+    assert scores[0] > scores[1] + 1
+
+
+def test_every_pair_is_counted_and_scores_alike_whether_broadcast_or_joined(spark, ranks, model, texts):
+    counted = {subword_model.ids_of(pair): count for pair, count in model.pairs.collect()}
+    assert counted == count_pairs(ranks, [*texts[:800], *ODD_TEXTS])
+    docs = documents(spark, [*texts[790:810], *ODD_TEXTS])
+    joined = dict(values(model.score(docs, broadcast_pairs=0), "doc_id", "score"))
+    assert joined == pytest.approx(dict(values(model.score(docs), "doc_id", "score")), rel=1e-9)
+
+
 def test_the_baseline_is_exact_whether_words_are_broadcast_or_joined(spark, model, texts):
     counts = Counter(token for text in [*texts[:800], *ODD_TEXTS] for token in [*words_of(text), None])
     trained = counts.total()
