@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-from contextlib import closing
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
@@ -28,6 +27,13 @@ def count_entries(spark: SparkSession, folder: str) -> int:
     return len(system.listStatus(located)) if system.exists(located) else 0
 
 
+def entry_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The names directly in ``folder`` that match a glob ``pattern``."""
+    literal_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
+    system, located = _locate(spark, f"{literal_folder}/{pattern}")
+    return [entry.getPath().getName() for entry in system.globStatus(located) or ()]
+
+
 def change_suffix(spark: SparkSession, folder: str, old: str, new: str) -> None:
     """Give the files that Spark has just written to ``folder`` the ending ``new`` in place of ``old``."""
     system, located = _locate(spark, folder)
@@ -66,20 +72,6 @@ def mark(spark: SparkSession, path: str) -> None:
     system.create(located).close()
 
 
-def write_note(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file."""
-    system, located = _locate(spark, path)
-    with closing(system.create(located)) as stream:
-        stream.write(text.encode())
-
-
-def read_note(spark: SparkSession, path: str) -> str:
-    """The content of a small text file."""
-    system, located = _locate(spark, path)
-    with closing(system.open(located)) as stream:
-        return stream.readAllBytes().decode()
-
-
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)

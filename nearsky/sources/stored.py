@@ -2,24 +2,19 @@
 
 from __future__ import annotations
 
-import json
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from typing import NamedTuple
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from nearsky.operators.ranking import first_per_group
 from nearsky.sources import files
 from nearsky.workspace import materialize
 
 CHANGE, PART = "change", "part"
-
-
-class _Layer(NamedTuple):
-    change: int
-    rows: int
+COMPACT_AFTER = 16
+_WHOLE = ".whole"
 
 
 def by_month(day: str | Column) -> Column:
@@ -29,28 +24,23 @@ def by_month(day: str | Column) -> Column:
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
     """The current rows of the stored table at ``path``. Later changes do not disturb them."""
-    manifest = _manifest(spark, path)
-    if manifest is None:
+    if not _changes_done(spark, path):
         raise FileNotFoundError(f"there is no stored table at {path}")
-    return StoredTable(spark, path, StructType.fromJson(manifest["schema"]), manifest["key"]).read()
+    schema = spark.read.parquet(f"{path}/columns").schema
+    return StoredTable(spark, path, schema, [field.name for field in schema if field.metadata["key"]]).read()
 
 
 def _changes_done(spark: SparkSession, path: str) -> int:
     return files.count_entries(spark, f"{path}/log/done")
 
 
-def _manifest(spark: SparkSession, path: str) -> dict | None:
-    done = _changes_done(spark, path)
-    return json.loads(files.read_note(spark, f"{path}/log/manifests/{done - 1}.json")) if done else None
-
-
 class StoredTable:
-    """Layers of Parquet files under ``<path>/rows``, in which a key's newest row counts. One writer at a time.
+    """Numbered changes as Parquet under ``<path>/rows``, in which a key's newest row counts. One writer at a time.
 
-    A change is written once, as a new layer on each partition that it touches, and a marker in
-    ``<path>/log`` then publishes it. A stop before the marker leaves the table as it was. A new layer
-    takes in those under it that are at most twice its size, so a partition has a logarithmic number
-    of layers and a row is rewritten a logarithmic number of times. Nothing published is ever deleted.
+    A change is appended, and a marker in ``<path>/log/done`` then publishes it. A stop before the marker
+    leaves the table as it was. Once ``COMPACT_AFTER`` changes are in use, the next rewrites the whole
+    table, and reads start from there. Nothing published is ever deleted. The empty Parquet table
+    ``<path>/columns`` tells ``read_stored`` the columns and the key.
 
     Args:
         spark: The session that reads the table.
@@ -76,12 +66,17 @@ class StoredTable:
 
     def read(self, parts: Sequence[int] | None = None) -> DataFrame:
         """The rows as they are now, of all partitions or of some."""
-        return self._resolve({part: own for part, own in self._layers().items() if parts is None or part in parts})
+        changes = self._changes_in_use()
+        if not changes:
+            return files.no_rows(self._spark, self._schema)
+        whole = self._load(changes[:1], parts)
+        if len(changes) == 1:
+            return whole.select(self._schema.names)
+        return self._overlay(whole, first_per_group(self._load(changes[1:], parts), self._key, [F.desc(CHANGE)]))
 
     def folders_in_use(self) -> list[str]:
         """The folders that hold the current rows. A retention rule may remove the others of earlier changes."""
-        layers = self._layers().items()
-        return [f"{self._folder(layer.change)}/{PART}={part}" for part, own in layers for layer in own]
+        return [self._folder(change) for change in self._changes_in_use()]
 
     def parts_of(self, rows: DataFrame) -> list[int]:
         """The partitions that ``rows`` belong to. The calendar bounds their number."""
@@ -103,60 +98,53 @@ class StoredTable:
 
     def upsert(self, changes: DataFrame) -> None:
         """Store materialized ``changes``, which have one row per key, in place of any rows with their keys."""
-        number, layers, absorbed = _changes_done(self._spark, self._path), self._layers(), {}
-        for part, rows in changes.groupBy(self._partition).count().collect():
-            own = layers.setdefault(part, [])
-            while own and own[-1].rows <= 2 * rows:
-                rows += own[-1].rows
-                absorbed.setdefault(part, []).insert(0, own.pop())
-            own.append(_Layer(number, rows))
-        self._write(self._overlay(self._resolve(absorbed), changes), number)
-        self._publish(layers, number)
+        in_use = self._changes_in_use()
+        if 0 < len(in_use) < COMPACT_AFTER:
+            self._write(changes, in_use.stop, whole=False)
+        else:
+            self._write(self._overlay(self.read(), changes), in_use.stop, whole=True)
 
     def replace_parts(self, new_rows: Callable[[], DataFrame], number: int) -> None:
-        """Apply change ``number``, unless it is done: replace every partition that ``new_rows()`` has rows for."""
-        if number >= _changes_done(self._spark, self._path):
-            self._write(new_rows(), number)
-            written = self._load([number]).groupBy(PART).count().collect()
-            self._publish(self._layers() | {part: [_Layer(number, rows)] for part, rows in written}, number)
-
-    def _layers(self) -> dict[int, list[_Layer]]:
-        listed = (_manifest(self._spark, self._path) or {"layers": {}})["layers"]
-        return {int(part): [_Layer(*layer) for layer in own] for part, own in listed.items()}
-
-    def _resolve(self, layers: Mapping[int, list[_Layer]]) -> DataFrame:
-        """The newest row of each key. The lowest layers hold most of the rows, and only meet the others' keys."""
-        lowest = self._select([(own[0].change, part) for part, own in layers.items()])
-        upper = [(layer.change, part) for part, own in layers.items() for layer in own[1:]]
-        if not upper:
-            return lowest.select(self._schema.names)
-        return self._overlay(lowest, first_per_group(self._select(upper), self._key, [F.desc(CHANGE)]))
+        """Apply change ``number``, unless it is done: replace every partition that ``new_rows()`` has rows for.
+
+        This rewrites the whole table, so it suits the first filling and small summaries.
+        """
+        done = _changes_done(self._spark, self._path)
+        if number >= done:
+            rows = new_rows()
+            if done:
+                rows = materialize(rows.select(self._schema.names))
+                rows = rows.union(self.read().where(~self._partition.isin(self.parts_of(rows))))
+            self._write(rows, number, whole=True)
+
+    def _changes_in_use(self) -> range:
+        """The last change that wrote the whole table, and all after it."""
+        done = _changes_done(self._spark, self._path)
+        markers = files.entry_names(self._spark, f"{self._path}/log/done", f"*{_WHOLE}")
+        whole = [number for name in markers if (number := int(name.removesuffix(_WHOLE))) < done]
+        if done and not whole:
+            raise ValueError(f"the stored table at {self._path} has an earlier layout and must be built again")
+        return range(max(whole, default=0), done)
 
     def _overlay(self, older: DataFrame, newer: DataFrame) -> DataFrame:
         kept = older.join(newer.select(self._key), self._key, "left_anti")
         return kept.select(self._schema.names).union(newer.select(self._schema.names))
 
-    def _select(self, layers: Sequence[tuple[int, int]]) -> DataFrame:
-        if not layers:
-            return files.no_rows(self._spark, self._schema)
-        wanted = F.concat_ws("/", CHANGE, PART).isin([f"{change}/{part}" for change, part in layers])
-        return self._load({change for change, _ in layers}).where(wanted)
-
-    def _load(self, changes: Iterable[int]) -> DataFrame:
+    def _load(self, changes: Iterable[int], parts: Sequence[int] | None) -> DataFrame:
         schema = StructType(list(self._schema)).add(CHANGE, "integer").add(PART, "integer")
         reader = self._spark.read.schema(schema).option("basePath", f"{self._path}/rows")
-        return reader.parquet(*map(self._folder, changes))
+        rows = reader.parquet(*map(self._folder, changes))
+        return rows if parts is None else rows.where(F.col(PART).isin(list(parts)))
 
-    def _write(self, rows: DataFrame, number: int) -> None:
+    def _write(self, rows: DataFrame, number: int, whole: bool) -> None:
         """Rebalancing gives a small partition one file and spreads a large one over many tasks."""
         laid_out = rows.select(*self._schema.names, self._partition).hint("rebalance", PART)
         writer = files.replacing(laid_out, self._folder(number), "parquet", partition_by=PART)
         writer.option("partitionOverwriteMode", "static").save()
-
-    def _publish(self, layers: Mapping[int, list[_Layer]], number: int) -> None:
-        manifest = {"schema": self._schema.jsonValue(), "key": self._key, "layers": layers}
-        files.write_note(self._spark, f"{self._path}/log/manifests/{number}.json", json.dumps(manifest))
-        files.mark(self._spark, f"{self._path}/log/done/{number}")
+        if number == 0:
+            fields = [StructField(own.name, own.dataType, True, {"key": own.name in self._key}) for own in self._schema]
+            files.replace_table(files.no_rows(self._spark, StructType(fields)), f"{self._path}/columns")
+        files.mark(self._spark, f"{self._path}/log/done/{number}{_WHOLE if whole else ''}")
 
     def _folder(self, change: int) -> str:
         return f"{self._path}/rows/{CHANGE}={change}"

@@ -56,14 +56,24 @@ def test_a_change_writes_only_the_partitions_that_it_touches_and_each_once(spark
 
 def test_small_changes_to_a_large_table_cost_about_their_own_size(spark, tmp_path):
     table = StoredTable.open(str(tmp_path), spark.range(20_000).withColumn("version", F.lit(0)), ["id"])
-    expected = dict.fromkeys(range(20_000), 0)
+    expected, changed = dict.fromkeys(range(20_000), 0), 0
     for version in range(1, 8):
         keys = range(100 * (version % 3), 20_000, 200)
         table.upsert(frame(spark, "id bigint, version int", [(key, version) for key in keys]))
         expected |= dict.fromkeys(keys, version)
+        changed += len(keys)
     assert dict(values(read_stored(spark, str(tmp_path)))) == expected
-    assert rows_written(tmp_path) - 20_000 <= 3 * 700
-    assert len(table.folders_in_use()) == 3
+    assert rows_written(tmp_path) - 20_000 == changed
+    assert table.folders_in_use() == [f"{tmp_path}/rows/change={change}" for change in range(8)]
+
+
+def test_changes_are_appended_until_one_rewrite_compacts_them(spark, tmp_path):
+    table = open_table(spark, tmp_path)
+    for amount in range(1, 18):
+        table.upsert(amounts(spark, (MARCH if amount < 16 else FEBRUARY, amount)))
+    assert [rows_written(tmp_path / "rows" / f"change={change}") for change in range(18)] == [2, *[1] * 15, 3, 1]
+    assert table.folders_in_use() == [f"{tmp_path}/rows/change={change}" for change in (16, 17)]
+    assert values(read_stored(spark, str(tmp_path))) == [(JANUARY, 1), (FEBRUARY, 17), (MARCH, 15)]
 
 
 @pytest.mark.parametrize("when", ["before", "after"])
