@@ -10,6 +10,9 @@ whole network free for what the tokens before it add.
 
 from __future__ import annotations
 
+import math
+import platform
+
 import numpy as np
 
 from nearsky.llm.kernels.optimiser import Weights, random_weights
@@ -40,6 +43,61 @@ def _exp(values: np.ndarray) -> np.ndarray:
     return np.exp(values, out=values)
 
 
+def exp_by_arithmetic(values: np.ndarray) -> np.ndarray:
+    """The capped exponential of 32-bit values, in place. On ARM, numpy's own takes them one at a time."""
+    np.clip(values, -_MAX_EXPONENT, _MAX_EXPONENT, out=values)
+    values *= math.log2(math.e)
+    # Adding this rounds to a whole power of two, and leaves that power in the lowest bits.
+    rounder = np.float32(3 << 22)
+    power = values + rounder
+    even = power - rounder
+    values -= even
+    # Two to the remaining fraction is a ratio of quadratics, to within a millionth.
+    np.multiply(values, values, out=even)
+    even += 25.0390617
+    values *= 8.6778234
+    below = even - values
+    values += even
+    values /= below
+    bits, exponent = values.view(np.uint32), power.view(np.uint32)
+    exponent <<= 23
+    bits += exponent
+    return values
+
+
+class Scorer:
+    """The probabilities of ``Pass`` for weights that no longer change.
+
+    It takes one position of all windows at a time, so nothing is computed for later tokens, or for
+    positions that are only context.
+    """
+
+    def __init__(self, weights: Weights, prior: np.ndarray):
+        self._weights, self._prior = weights, prior
+        self._layer = np.concatenate([weights["own"], weights["context"], weights["hidden_bias"]], axis=1)
+        self._features = np.ascontiguousarray(weights["embedding"].T)
+        self._bias = np.exp(weights["distance_bias"])[:, None]
+        self._exp = exp_by_arithmetic if self._layer.dtype == np.float32 and platform.machine() == "aarch64" else _exp
+
+    def log_probabilities(self, rows: np.ndarray, targets: np.ndarray, ids: np.ndarray, first: int = 0) -> np.ndarray:
+        """The natural logarithm of each target's probability, by (position, window); 0 before position ``first``."""
+        tokens, width = self._features.take(rows, axis=1), len(self._features)
+        inputs, result = np.ones((2 * width + 1, rows.shape[1]), tokens.dtype), np.zeros(rows.shape, tokens.dtype)
+        starts = np.arange(rows.shape[1]) * self._prior.shape[1]
+        for position in range(first, len(rows)):
+            inputs[:width] = tokens[:, position]
+            queries = self._weights["query"].T @ inputs[:width]
+            attention = self._exp(np.einsum("fw,fkw->kw", queries, tokens[:, : position + 1]))
+            attention *= self._bias[position::-1]
+            gathered = np.einsum("kw,fkw->fw", attention, tokens[:, : position + 1])
+            np.multiply(gathered, 1 / attention.sum(axis=0), out=inputs[width:-1])
+            hidden = self._layer @ inputs
+            odds = self._exp(np.clip(hidden, 0, np.inf, out=hidden).T @ self._weights["output"].T)
+            odds *= self._prior.take(ids[position], axis=0)
+            result[position] = np.log(odds.take(starts + targets[position])) - np.log(odds @ np.ones_like(odds[0]))
+        return result
+
+
 class Pass:
     """The network applied to ``rows`` (window, position) of the embedding table, to predict ``targets``.
 

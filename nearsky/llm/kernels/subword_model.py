@@ -21,6 +21,7 @@ from nearsky.llm.kernels.optimiser import Adam, Weights
 
 TRAINED = ("embedding", "query", "distance_bias", "own", "context", "hidden_bias", "output")
 _TOKENS_PER_PASS = 5120
+_WINDOWS_PER_SCORING = 3000
 _UNSEEN_COUNT = 0.02
 _PAIR_DISCOUNT = 0.8
 _PRIOR_SMOOTHING = 10
@@ -186,9 +187,16 @@ def log10_probabilities(
 ) -> np.ndarray:
     """The logarithm of each text's probability, of all its subwords and its end, given their ``log10_shares``."""
     windows = _windows(ends, len(model["distance_bias"]), overlap)
-    by_window = [
-        (result.log_probabilities().reshape(counted.shape) * counted).sum(axis=1, dtype=np.float64)
-        for result, counted in _passes(model, ids, windows)
-    ]
+    # Windows that start with the same amount of context go together, so that a batch can skip it.
+    windows = windows[np.argsort(windows[:, 2], kind="stable")]
+    scorer, position = attention.Scorer(model, model["prior"]), np.arange(len(model["distance_bias"]) + 1)[:, None]
+    by_window = []
+    for first in range(0, len(windows), _WINDOWS_PER_SCORING):
+        _, start, low, high = windows[first : first + _WINDOWS_PER_SCORING].T.copy()
+        batch = ids.take(start + position, mode="clip").astype(np.intp)
+        rows = model["row_of"].take(batch)
+        logs = scorer.log_probabilities(rows[:-1], model["class_of"].take(rows[1:]), batch[:-1], low.min())
+        counted = (position[:-1] >= low) & (position[:-1] < high)
+        by_window.append((logs * counted).sum(axis=0, dtype=np.float64))
     of_classes = np.bincount(windows[:, 0], np.concatenate(by_window))
     return of_classes / np.log(10) + np.add.reduceat(shares, ends[:-1])

@@ -63,6 +63,22 @@ def test_a_token_affects_its_own_and_later_predictions_only(network):
     assert np.isclose(first, second, rtol=0, atol=1e-12).tolist() == [True, True, False, False, False]
 
 
+def test_the_arithmetic_exponential_is_as_precise_as_its_argument():
+    exponents = np.linspace(-60, 60, 200_001, dtype=np.float32)
+    error = np.abs(attention.exp_by_arithmetic(exponents.copy()) / np.exp(exponents.astype(np.float64)) - 1)
+    assert (error <= 1e-6 + np.abs(exponents) * np.finfo(np.float32).eps).all()
+
+
+@pytest.mark.parametrize("first", [0, 2])
+def test_fixed_weights_score_as_in_training_and_skip_what_is_only_context(network, first):
+    rng = np.random.default_rng(3)
+    ids, targets, prior = rng.integers(12, size=(7, 5)), rng.integers(3, size=(7, 5)), rng.random((12, 3))
+    expected = attention.Pass(network, ids % 6, targets, prior, ids).log_probabilities().reshape(7, 5)
+    expected[:, :first] = 0
+    found = attention.Scorer(network, prior).log_probabilities(ids.T % 6, targets.T, ids.T, first)
+    np.testing.assert_allclose(found.T, expected, rtol=1e-9, atol=1e-12)
+
+
 @pytest.mark.parametrize("overlap", [0, 1, 2])
 def test_the_probabilities_of_all_texts_add_up_to_one_so_each_token_is_scored_once(overlap):
     def joined(texts):
