@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
 from datetime import date, timedelta
 from functools import cache
 
@@ -19,6 +21,11 @@ STATION_DAY = ["station", "obs_day"]
 RECORD_VALUES = [*MEASURES, "rain_today"]
 WEATHER = ["conditions", *READINGS]
 
+# The history is shuffled to as many tasks as leave each about this many records.
+RECORDS_PER_TASK = 400_000
+# A station with more records than this has repeats: they would cover 137 years.
+_BUSY_STATION_RECORDS = 50_000
+
 
 def dated_between(raw: DataFrame, first: date, last: date) -> DataFrame:
     """Drop the raw records that cannot lie in a range of days, ends included.
@@ -84,6 +91,29 @@ def filled_flags() -> list[Column]:
     return [F.col(source).isNull().alias(f"{reading}_filled") for reading, source in READINGS.items()]
 
 
+def task_count(rows: DataFrame, records: int) -> int:
+    """Enough tasks to hold so many ``records`` of ``rows``, and at least one per core."""
+    return max(math.ceil(records / RECORDS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)
+
+
+def _ready_to_shuffle(
+    observations: DataFrame, parse: Callable[[DataFrame], DataFrame], collapse: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, int]:
+    """The parsed records with the repeats of busy stations collapsed, and the number of tasks that they need.
+
+    Most station-days have one record. Collapsing them all before the shuffle would save little, and
+    every task would have to hold or spill its whole input to do it.
+    """
+    counts = observations.groupBy("station").count()
+    busy_name = F.when(F.col("count") > _BUSY_STATION_RECORDS, F.col("station"))
+    total, busy = counts.agg(F.sum("count"), F.collect_list(busy_name)).first()
+    tasks = task_count(observations, total or 0)
+    if not busy:
+        return parse(observations), tasks
+    is_busy = F.col("station").isin(busy)
+    return parse(observations.where(~is_busy)).unionByName(collapse(parse(observations.where(is_busy)))), tasks
+
+
 def latest_records(observations: DataFrame) -> DataFrame:
     """One typed record per station and day: the one delivered last, whole, and the number of ``records``.
 
@@ -94,16 +124,25 @@ def latest_records(observations: DataFrame) -> DataFrame:
     return station_days.select(*STATION_DAY, "latest.*", "records")
 
 
-def daily_history(observations: DataFrame, settings: Settings = STANDARD) -> DataFrame:
+def daily_history(observations: DataFrame, settings: Settings = STANDARD, by_station: bool = False) -> DataFrame:
     """The ``latest_records``, labelled and without raw text, for analyses that read only some of their columns.
 
     Each column is picked by an aggregate of its own, so Spark parses and shuffles just those that are used.
+    The rows lie in tasks of bounded size, ready for joins on station and day. With ``by_station`` a task
+    has whole stations instead, so that windows and groups within a station need no further shuffle.
     """
-    records = label(typed(dated(observations)), settings)
     values = [*MEASURES, "rain_flag", "mid_temp", "rule_no"]
-    latest = records.groupBy(*STATION_DAY).agg(
-        F.max("record_id").alias("record_id"), *(F.max_by(name, "record_id").alias(name) for name in values)
-    )
+
+    def parse(raw: DataFrame) -> DataFrame:
+        return label(typed(dated(raw)), settings).select(*STATION_DAY, "record_id", *values)
+
+    def collapse(records: DataFrame) -> DataFrame:
+        return records.groupBy(*STATION_DAY).agg(
+            F.max("record_id").alias("record_id"), *(F.max_by(name, "record_id").alias(name) for name in values)
+        )
+
+    records, tasks = _ready_to_shuffle(observations, parse, collapse)
+    latest = collapse(records.repartition(tasks, *(["station"] if by_station else STATION_DAY)))
     return latest.withColumn("conditions", rule_label(F.col("rule_no")))
 
 

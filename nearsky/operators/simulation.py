@@ -28,14 +28,18 @@ def _pool_names(day: Column, previous_digit: Column) -> list[Column]:
 
 
 def _pools(station_days: DataFrame) -> DataFrame:
-    """Each station's ``pools``: a map from name to days in order. The calendar bounds its size."""
+    """Each station's ``days`` in order, and its named ``pools`` of places among them. The calendar bounds both."""
     follows_on = F.lag("obs_day").over(along_station_days()) == F.date_sub("obs_day", 1)
     previous = F.when(follows_on, F.lag(_label_digit(F.col("conditions"))).over(along_station_days()))
     names = F.array_compact(F.array(*_pool_names(F.col("obs_day"), F.col("previous"))))
-    members = station_days.withColumn("previous", previous).withColumn("pool", F.explode(names))
-    days = F.sort_array(F.collect_list(F.struct(F.col("obs_day").alias("source_day"), *WEATHER))).alias("days")
-    pools = F.map_from_entries(F.collect_list(F.struct("pool", "days"))).alias("pools")
-    return members.groupBy("station", "pool").agg(days).groupBy("station").agg(pools)
+    numbered = station_days.withColumns({"previous": previous, "place": F.row_number().over(along_station_days()) - 1})
+    members = numbered.withColumn("pool", F.explode(names))
+    day = F.when(F.col("pool") == _WHOLE_HISTORY, F.struct(F.col("obs_day").alias("source_day"), *WEATHER))
+    by_pool = members.groupBy("station", "pool").agg(
+        F.sort_array(F.collect_list("place")).alias("places"), F.sort_array(F.collect_list(day)).alias("days")
+    )
+    pools = F.map_from_entries(F.collect_list(F.struct("pool", "places"))).alias("pools")
+    return by_pool.groupBy("station").agg(pools, F.flatten(F.collect_list("days")).alias("days"))
 
 
 def simulate_year(daily: DataFrame, year: int, settings: Settings = STANDARD) -> DataFrame:
@@ -52,7 +56,7 @@ def simulate_year(daily: DataFrame, year: int, settings: Settings = STANDARD) ->
 
     def pick(step: Column, previous_digit: Column) -> Column:
         pool = F.coalesce(*(F.try_element_at("pools", name) for name in _pool_names(step["day"], previous_digit)))
-        return F.get(pool, F.floor(step["draw"] * F.size(pool)).cast("int"))
+        return F.get("days", F.get(pool, F.floor(step["draw"] * F.size(pool)).cast("int")))
 
     def extend(chain: Column, step: Column) -> Column:
         return F.concat(chain, _label_digit(pick(step, F.right(chain, F.lit(1)))["conditions"]))
