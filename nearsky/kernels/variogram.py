@@ -50,18 +50,21 @@ def krige(model: Variogram, used: np.ndarray, *columns: np.ndarray) -> np.ndarra
     starts, results = np.cumsum(used) - used, np.zeros((2, len(used)))
     for count in np.unique(used[used > 0]):
         rows = starts[used == count, None] + np.arange(count)
-        results[:, used == count] = _solve(model, *(values[rows] for values in columns))
+        *sites, value = (values[rows] for values in columns)
+        weights, deviation = weigh(model, *sites)
+        results[:, used == count] = (weights * value).sum(axis=1), deviation
     return results
 
 
-def _solve(
-    model: Variogram, latitude: np.ndarray, longitude: np.ndarray, miles: np.ndarray, value: np.ndarray
+def weigh(
+    model: Variogram, latitude: np.ndarray, longitude: np.ndarray, miles: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    places, count = value.shape
+    """The kriging weights for each place's line of stations, and the standard deviation of its estimate."""
+    places, count = miles.shape
     position = unit_vectors(latitude, longitude)
     system = np.ones((places, count + 1, count + 1))
     system[:, :count, :count] = model.at(np.linalg.norm(position[:, :, None] - position[:, None], axis=-1))
     system[:, np.arange(count + 1), np.arange(count + 1)] = 0
     target = np.column_stack([model.at(chord(miles)), np.ones(places)])
     weights = np.linalg.solve(system, target[:, :, None])[:, :, 0]
-    return (weights[:, :count] * value).sum(axis=1), np.sqrt(np.maximum((weights * target).sum(axis=1), 0))
+    return weights[:, :count], np.sqrt(np.maximum((weights * target).sum(axis=1), 0))

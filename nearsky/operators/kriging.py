@@ -4,22 +4,28 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nearsky.functions.geo import valid_point
 from nearsky.functions.measures import plausible
-from nearsky.kernels import variogram
+from nearsky.kernels import validation, variogram
+from nearsky.kernels.validation import LEAST_SQUARED_MILES, METHODS
 from nearsky.kernels.variogram import Variogram
-from nearsky.operators.joins import broadcast_if_small, never_broadcast
+from nearsky.operators.joins import never_broadcast
 from nearsky.operators.nearest import StationSearch
 from nearsky.operators.network import station_points
-from nearsky.operators.records import STATION_DAY
+from nearsky.operators.records import STATION_DAY, task_count
 from nearsky.workspace import materialize
 
 _MAX_THINNINGS = 40
-# Gives a station at the very point a finite, overwhelming weight.
-_LEAST_SQUARED_MILES = 1e-12
+# A station's temperatures travel in one row for each period of this many days.
+_PERIOD_DAYS = 1024
+# Neighbours listed for each one that is needed, to stand in for those that are silent on a day.
+_LISTED_PER_NEEDED = 4
+_CURVE_BITS = 20
+_POINT = ["station", "latitude", "longitude"]
+_EQUAL_WEIGHTS = Variogram(nugget=1.0, slope=0.0, exponent=1.0)
 
 
 def located_temperatures(daily: DataFrame, stations: DataFrame) -> DataFrame:
@@ -28,13 +34,23 @@ def located_temperatures(daily: DataFrame, stations: DataFrame) -> DataFrame:
     return sound.join(station_points(stations), "station")
 
 
+def _series(temperatures: DataFrame) -> tuple[DataFrame, int]:
+    """The ``days`` and ``readings`` of each station and ``period``, and the number of tasks that they need."""
+    tasks, day = task_count(temperatures, temperatures.count()), F.unix_date("obs_day")
+    periods = temperatures.repartition(tasks, "station").groupBy(*_POINT, F.floor(day / _PERIOD_DAYS).alias("period"))
+    entry = F.struct(day.alias("days"), F.col("mid_temp").cast("double").alias("readings"))
+    packed = periods.agg(F.collect_list(entry).alias("entries"))
+    return materialize(packed.select(*_POINT, "period", "entries.days", "entries.readings")), tasks
+
+
 def empirical_variogram(temperatures: DataFrame) -> DataFrame:
     """Half the mean squared difference between stations on one day, by bands of doubling distance.
 
     Stations are only paired with their nearest neighbour, first among all stations, then among a
     random half, a quarter and so on. That covers every distance with about two pairs per station.
     """
-    points = temperatures.select("station", "latitude", "longitude").distinct()
+    series, tasks = _series(temperatures)
+    points = series.select(_POINT).distinct()
     draw = (F.pmod(F.xxhash64("station"), F.lit(2**_MAX_THINNINGS)) + 1) / 2**_MAX_THINNINGS
     thinned = points.withColumn("thinning", F.explode(F.sequence(F.lit(0), F.floor(-F.log2(draw)).cast("int"))))
     thinned = materialize(thinned)
@@ -46,12 +62,15 @@ def empirical_variogram(temperatures: DataFrame) -> DataFrame:
         .toDF("first", "second", "distance")
         .distinct()
     )
-    readings = temperatures.select(*STATION_DAY, "mid_temp")
-    firsts = readings.toDF("first", "obs_day", "here").join(broadcast_if_small(links), "first")
-    pairs = firsts.join(never_broadcast(readings.toDF("second", "obs_day", "there")), ["second", "obs_day"])
+    readings = series.select("station", "period", F.map_from_arrays("days", "readings"))
+    firsts = links.repartition(tasks, "first").join(never_broadcast(readings.toDF("first", "period", "here")), "first")
+    seconds = never_broadcast(readings.toDF("second", "period", "there"))
+    both = firsts.repartition(tasks, "second", "period").join(seconds, ["second", "period"])
+    differences = F.map_values(F.map_zip_with("here", "there", lambda _, here, there: here - there))
+    pairs = both.select("distance", F.explode_outer(differences).alias("difference")).dropna(subset="difference")
     return pairs.groupBy(F.floor(F.log2(F.col("distance") + 1)).cast("int").alias("band_no")).agg(
         F.avg("distance").alias("mean_distance"),
-        (F.avg(F.pow(F.col("here") - F.col("there"), 2)) / 2).alias("semivariance"),
+        (F.avg(F.pow("difference", 2)) / 2).alias("semivariance"),
         F.count("*").alias("pair_days"),
     )
 
@@ -80,13 +99,69 @@ def krige(points: DataFrame, temperatures: DataFrame, model: Variogram | None, c
 
 
 def leave_one_out_errors(temperatures: DataFrame, model: Variogram | None, count: int) -> DataFrame:
-    """Estimate every station-day from its ``count`` nearest other stations, and give each method's errors."""
-    targets = temperatures.withColumnsRenamed({"station": "origin", "mid_temp": "observed"})
+    """Estimate every station-day from its ``count`` nearest other stations, and give each method's errors.
+
+    A station has one point, as in ``located_temperatures``, so its neighbours are listed once for all days.
+    Only the days on which too few of those reported are searched for among all stations.
+    """
+    sums = materialize(_errors_from_neighbours(temperatures, model, count))
+    unserved = sums.select(*_POINT, F.inline(F.arrays_zip("open_days", "open_readings")))
+    if not unserved.isEmpty():
+        targets = unserved.withColumn("open_days", F.date_from_unix_date("open_days"))
+        targets = targets.toDF("origin", "latitude", "longitude", "obs_day", "observed")
+        same_days = temperatures.join(F.broadcast(targets.select("obs_day").distinct()), "obs_day", "left_semi")
+        searched = _errors_from_search(targets, same_days, model, count)
+        sums = sums.select(searched.columns).union(searched)
+
+    by_method = F.inline(F.arrays_zip(F.lit(list(METHODS)).alias("method"), "absolute", "squared"))
+    days = F.sum("station_days")
+    return (
+        sums.select("station_days", by_method)
+        .groupBy("method")
+        .agg(
+            days.alias("station_days"),
+            F.try_divide(F.sum("absolute"), days).alias("mean_absolute_error"),
+            F.sqrt(F.try_divide(F.sum("squared"), days)).alias("rmse"),
+        )
+    )
+
+
+def _curve_position() -> Column:
+    """A point's place on the Z-order curve, along which most neighbours stay close together."""
+    axes = [f"cast(({axis} + 180) / 361 * {2**_CURVE_BITS} as bigint)" for axis in ("latitude", "longitude")]
+    # Binary digits that are read in base four have a gap after each, for the digits of the other axis.
+    north, east = (F.conv(F.bin(F.expr(axis)), 4, 10).cast("long") for axis in axes)
+    return 2 * north + east
+
+
+def _errors_from_neighbours(temperatures: DataFrame, model: Variogram | None, count: int) -> DataFrame:
+    """The ``tile_errors`` of even tiles of nearby stations, each of which also gets the series of their neighbours."""
+    series, tasks = _series(temperatures)
+    listed, weighting = _LISTED_PER_NEEDED * count + 1, model or _EQUAL_WEIGHTS
+    points = series.select(_POINT).distinct().repartitionByRange(tasks, _curve_position(), "station")
+    points = materialize(points.withColumn("tile", F.spark_partition_id()))
+    others = F.filter("matches", lambda match: match["station"] != F.col("station")).alias("neighbours")
+    complete = (F.size("matches") < listed).alias("complete")
+    own = materialize(StationSearch(points, listed).with_matches(points).select("tile", "station", others, complete))
+
+    lenders = own.select("tile", F.explode("neighbours.station").alias("station")).distinct()
+    visitors = lenders.join(never_broadcast(points), ["tile", "station"], "left_anti")
+    members = own.unionByName(visitors, allowMissingColumns=True).repartition(tasks, "station")
+    tiles = members.join(never_broadcast(series), "station").repartitionById(tasks, "tile").groupBy("tile", "period")
+    schema = (
+        "station string, latitude double, longitude double, station_days bigint, absolute array<double>, "
+        "squared array<double>, open_days array<int>, open_readings array<double>"
+    )
+    return tiles.applyInArrow(lambda tile: validation.tile_errors(tile, weighting, count), schema)
+
+
+def _errors_from_search(targets: DataFrame, temperatures: DataFrame, model: Variogram | None, count: int) -> DataFrame:
+    """The errors of single station-days by ``METHODS``, each from a search of all stations that reported that day."""
     matched = StationSearch(temperatures, count + 1, within="obs_day").with_matches(targets)
     others = F.slice(F.filter("matches", lambda match: match["station"] != F.col("origin")), 1, count)
 
     stations = [F.get("matches", index) for index in range(count)]
-    weights = [F.coalesce(1 / (station["distance"] ** 2 + _LEAST_SQUARED_MILES), F.lit(0.0)) for station in stations]
+    weights = [F.coalesce(1 / (station["distance"] ** 2 + LEAST_SQUARED_MILES), F.lit(0.0)) for station in stations]
     weighted = (F.coalesce(weight * station["mid_temp"], F.lit(0.0)) for weight, station in zip(weights, stations))
     estimates = _with_estimate(matched.withColumn("matches", others), model).select(
         "observed",
@@ -94,20 +169,16 @@ def leave_one_out_errors(temperatures: DataFrame, model: Variogram | None, count
         F.try_divide(sum(weighted), sum(weights)).alias("inverse_distance"),
         F.col("estimate.temperature").alias("kriging"),
     )
-    error = F.col("estimate") - F.col("observed")
-    return (
-        estimates.unpivot("observed", None, "method", "estimate")
-        .groupBy("method")
-        .agg(
-            F.count("estimate").alias("station_days"),
-            F.avg(F.abs(error)).alias("mean_absolute_error"),
-            F.sqrt(F.avg(error * error)).alias("rmse"),
-        )
+    errors = [F.col(method) - F.col("observed") for method in METHODS]
+    return estimates.select(
+        F.col("nearest").isNotNull().cast("bigint").alias("station_days"),
+        F.array(*map(F.abs, errors)).alias("absolute"),
+        F.array(*(error * error for error in errors)).alias("squared"),
     )
 
 
 def _with_estimate(matched: DataFrame, model: Variogram | None) -> DataFrame:
-    weighting = model or Variogram(nugget=1.0, slope=0.0, exponent=1.0)
+    weighting = model or _EQUAL_WEIGHTS
 
     @F.arrow_udf("temperature double, uncertainty double")
     def krige_batch(matches: pa.Array) -> pa.Array:

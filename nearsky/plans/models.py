@@ -11,7 +11,7 @@ from nearsky.operators import kriging, models, records, simulation
 from nearsky.operators.places import PLACE_POINT, with_drawn_day
 from nearsky.settings import STANDARD, Settings
 from nearsky.sources.tables import Tables
-from nearsky.workspace import materialize
+from nearsky.workspace import stage
 
 HELD_OUT_FROM = date(2017, 1, 1)
 KRIGING_STATIONS = 8
@@ -24,7 +24,7 @@ def _daily(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) ->
 
 def _temperatures(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     stations = Tables(spark, data_dir)["stations"]
-    return materialize(kriging.located_temperatures(_daily(spark, data_dir, settings), stations))
+    return stage(kriging.located_temperatures(_daily(spark, data_dir, settings), stations), "temperatures")
 
 
 def fit_seasonal_temperature(spark: SparkSession, data_dir: str, *, settings: Settings = STANDARD) -> DataFrame:

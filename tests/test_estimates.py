@@ -12,7 +12,7 @@ from nearsky.kernels import variogram
 from nearsky.kernels.sphere import chord, unit_vectors
 from nearsky.operators import kriging
 from nearsky.plans import history, models, quality
-from tests.support import add_files, frame, given_tables, run_sql, values
+from tests.support import add_files, frame, given_tables, miles_between, run_sql, values
 
 NEW_YEAR = date(2017, 1, 1)
 STATION_DAY = ["station", "obs_day"]
@@ -219,3 +219,36 @@ def test_methods_are_scored_without_the_station_itself(spark):
     blend_error = np.abs(np.subtract(blends, [10, 12, 20])).mean()
     expected = {"nearest": (2 + 2 + 8) / 3, "inverse_distance": blend_error, "kriging": (6 + 3 + 9) / 3}
     assert scores == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("sparse_days", [0, 3])
+def test_listed_neighbours_score_like_a_search_of_each_day(spark, monkeypatch, sparse_days):
+    rng, model, count = np.random.default_rng(0), variogram.Variogram(0.5, 0.02, 1.2), 3
+    points = rng.uniform(-5, 5, (40, 2))
+    reporting = [rng.permutation(40)[:size] for size in [34] * 5 + [1, 2, 6][:sparse_days]]
+    rows, errors = [], []
+    for offset, present in enumerate(reporting):
+        day, readings = date(2010 + offset, 1, 1), rng.normal(20, 4, 40)
+        for own in present:
+            rows.append((f"S{own}", day, readings[own], *points[own]))
+            ranked = sorted((miles_between(points[own], points[other]), other) for other in present if other != own)
+            if ranked:
+                miles, near = map(np.array, zip(*ranked[:count]))
+                kriged = variogram.krige(model, np.array([len(near)]), *points[near].T, miles, readings[near])
+                estimates = [readings[near[0]], np.average(readings[near], weights=miles**-2), kriged[0, 0]]
+                errors.append(np.subtract(estimates, readings[own]))
+
+    layers, search = [], kriging.StationSearch
+
+    def watched(stations, count, within=None):
+        layers.append(within)
+        return search(stations, count, within)
+
+    monkeypatch.setattr(kriging, "StationSearch", watched)
+    known = frame(spark, "station string, obs_day date, mid_temp double, latitude double, longitude double", rows)
+    scores = table(kriging.leave_one_out_errors(known, model, count)).set_index("method")
+    scores = scores.loc[["nearest", "inverse_distance", "kriging"]]
+    assert scores.station_days.tolist() == [len(errors)] * 3
+    np.testing.assert_allclose(scores.mean_absolute_error, np.abs(errors).mean(axis=0), rtol=1e-9)
+    np.testing.assert_allclose(scores.rmse, np.sqrt(np.square(errors).mean(axis=0)), rtol=1e-9)
+    assert ("obs_day" in layers) == bool(sparse_days)
