@@ -42,3 +42,7 @@ def assert_job_shuffles_once(spark, data_dir, name):
 
 def test_a_year_is_simulated_with_one_shuffle(spark, history_dir):
     assert_job_shuffles_once(spark, history_dir, "simulate_station_year")
+
+
+def test_spells_are_found_with_one_shuffle(spark, history_dir):
+    assert_job_shuffles_once(spark, history_dir, "condition_spells")
