@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from nearsky.workspace import materialize
 
 BROADCAST_BYTES = 32 << 20
+# Words of 64 bits, which with their numbers stay within a broadcast.
+_KEY_FILTER_WORDS = 1 << 20
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -52,3 +54,20 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     """
     table = materialize(table)
     return F.broadcast(table) if fits_broadcast(table) else table
+
+
+def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` that may match one of ``keys``, and those that cannot. Neither part is shuffled.
+
+    The keys are broadcast as a Bloom filter of bounded size, so that only the first part needs an exact
+    join. The more keys there are, the more rows it has in vain. Both sides must use the same types.
+    """
+    digest, one = F.xxhash64(*keys.columns), F.lit(1).cast("long")
+    word = F.pmod(digest, F.lit(_KEY_FILTER_WORDS))
+    places = (F.shiftright(digest, skipped).bitwiseAND(63).cast("int") for skipped in (40, 46, 52))
+    first, second, third = (F.call_function("shiftleft", one, place) for place in places)
+    mask = first.bitwiseOR(second).bitwiseOR(third)
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    tested = rows.withColumn("_word", word).join(F.broadcast(words), "_word", "left")
+    possible = F.col("_bits").bitwiseAND(mask).eqNullSafe(mask)
+    return tested.where(possible).select(rows.columns), tested.where(~possible).select(rows.columns)

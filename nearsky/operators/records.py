@@ -117,11 +117,19 @@ def _ready_to_shuffle(
 def latest_records(observations: DataFrame) -> DataFrame:
     """One typed record per station and day: the one delivered last, whole, and the number of ``records``.
 
-    A station's repeats collapse before the shuffle.
+    The rows lie in tasks of bounded size, by month and then by station, so they can be stored by month as they are.
     """
-    latest = F.max_by(F.struct("record_id", *RECORD_VALUES), "record_id").alias("latest")
-    station_days = typed(dated(observations)).groupBy(*STATION_DAY).agg(latest, F.count("*").alias("records"))
-    return station_days.select(*STATION_DAY, "latest.*", "records")
+
+    def parse(raw: DataFrame) -> DataFrame:
+        whole, month = F.struct("record_id", *RECORD_VALUES).alias("latest"), F.trunc("obs_day", "month")
+        return typed(dated(raw)).select(month.alias("month"), *STATION_DAY, whole, F.lit(1).alias("records"))
+
+    def collapse(records: DataFrame) -> DataFrame:
+        latest = F.max_by("latest", "latest.record_id").alias("latest")
+        return records.groupBy("month", *STATION_DAY).agg(latest, F.sum("records").alias("records"))
+
+    records, tasks = _ready_to_shuffle(observations, parse, collapse)
+    return collapse(records.repartitionByRange(tasks, "month", "station")).select(*STATION_DAY, "latest.*", "records")
 
 
 def daily_history(observations: DataFrame, settings: Settings = STANDARD, by_station: bool = False) -> DataFrame:

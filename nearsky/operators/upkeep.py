@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from nearsky.functions.geo import valid_point
 from nearsky.operators import records
-from nearsky.operators.joins import fits_broadcast, never_broadcast
+from nearsky.operators.joins import fits_broadcast, never_broadcast, split_by_keys
 from nearsky.operators.nearest import nearest_station
 from nearsky.operators.places import PLACE_POINT
 from nearsky.operators.ranking import first_per_group
@@ -31,12 +31,14 @@ def newer_than_stored(
     """The newest arrival of each key if it is newer than the stored row, and whether there ``was_stored`` one.
 
     Applying only these makes it harmless to merge a feed again, or to merge feeds out of order.
-    While the arrivals are few, only the stored rows that they concern are shuffled.
+    Only the stored rows that the arrivals may concern are shuffled.
     """
     newest = materialize(first_per_group(arrived, key, [F.desc(name) for name in version]))
     known = stored.select(*key, F.struct(*version).alias("stored"))
     if fits_broadcast(newest.select(*key)):
         known = known.join(F.broadcast(newest.select(*key)), list(key), "left_semi")
+    else:
+        known, _ = split_by_keys(known, newest.select(*key).to(known.select(*key).schema.toNullable()))
     # Null sorts below everything, so any message is newer than a row that came from none.
     is_newer = F.col("stored").isNull() | (F.struct(*version) > F.col("stored"))
     both = newest.join(never_broadcast(known), list(key), "left")

@@ -21,7 +21,8 @@ def upsert_history(spark: SparkSession, data_dir: str, *, output: str | None = N
     """Merge late, corrected and new records from the feed into the stored daily history, and return it."""
     tables = Tables(spark, data_dir)
     initial = upkeep.as_stored_history(records.latest_records(tables["observations"]))
-    history = StoredTable.open(output or new_folder(spark, "history"), initial, STATION_DAY, by_month("obs_day"))
+    path = output or new_folder(spark, "history")
+    history = StoredTable.open(path, initial, STATION_DAY, by_month("obs_day"), laid_out=True)
     history.merge(records.usable_messages(tables["observation_feed"]), upkeep.history_changes)
     return history.read().drop("received_at")
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from nearsky.operators.joins import fits_broadcast, never_broadcast, split_by_keys
 from nearsky.operators.ranking import first_per_group
 from nearsky.sources import files
 from nearsky.workspace import materialize
@@ -58,10 +59,16 @@ class StoredTable:
         self._partition = (F.lit(0) if partition is None else partition).alias(PART)
 
     @classmethod
-    def open(cls, path: str, initial: DataFrame, key: Sequence[str], partition: Column | None = None) -> StoredTable:
-        """The table at ``path``; ``initial`` fills it if it does not exist yet."""
+    def open(
+        cls, path: str, initial: DataFrame, key: Sequence[str], partition: Column | None = None, laid_out: bool = False
+    ) -> StoredTable:
+        """The table at ``path``; ``initial`` fills it if it does not exist yet.
+
+        Rows that are ``laid_out`` already, in even tasks of few partitions each, are stored without a shuffle.
+        """
         table = cls(initial.sparkSession, path, initial.schema, key, partition)
-        table.replace_parts(lambda: initial, 0)
+        if not _changes_done(initial.sparkSession, path):
+            table._write(initial, 0, whole=True, laid_out=laid_out)
         return table
 
     def read(self, parts: Sequence[int] | None = None) -> DataFrame:
@@ -72,7 +79,8 @@ class StoredTable:
         whole = self._load(changes[:1], parts)
         if len(changes) == 1:
             return whole.select(self._schema.names)
-        return self._overlay(whole, first_per_group(self._load(changes[1:], parts), self._key, [F.desc(CHANGE)]))
+        later = self._load(changes[1:], parts)
+        return self._overlay(whole, first_per_group(later, self._key, [F.desc(CHANGE)]), later.select(self._key))
 
     def folders_in_use(self) -> list[str]:
         """The folders that hold the current rows. A retention rule may remove the others of earlier changes."""
@@ -102,7 +110,7 @@ class StoredTable:
         if 0 < len(in_use) < COMPACT_AFTER:
             self._write(changes, in_use.stop, whole=False)
         else:
-            self._write(self._overlay(self.read(), changes), in_use.stop, whole=True)
+            self._write(self._overlay(self.read(), changes, changes.select(self._key)), in_use.stop, whole=True)
 
     def replace_parts(self, new_rows: Callable[[], DataFrame], number: int) -> None:
         """Apply change ``number``, unless it is done: replace every partition that ``new_rows()`` has rows for.
@@ -126,8 +134,13 @@ class StoredTable:
             raise ValueError(f"the stored table at {self._path} has an earlier layout and must be built again")
         return range(max(whole, default=0), done)
 
-    def _overlay(self, older: DataFrame, newer: DataFrame) -> DataFrame:
-        kept = older.join(newer.select(self._key), self._key, "left_anti")
+    def _overlay(self, older: DataFrame, newer: DataFrame, keys: DataFrame) -> DataFrame:
+        """``newer``, and the ``older`` rows without any of its ``keys``. Only doubtful rows are shuffled."""
+        if fits_broadcast(keys):
+            kept = older.join(F.broadcast(keys), self._key, "left_anti")
+        else:
+            doubtful, untouched = split_by_keys(older, keys.to(older.select(self._key).schema.toNullable()))
+            kept = untouched.unionByName(doubtful.join(never_broadcast(keys), self._key, "left_anti"))
         return kept.select(self._schema.names).union(newer.select(self._schema.names))
 
     def _load(self, changes: Iterable[int], parts: Sequence[int] | None) -> DataFrame:
@@ -136,10 +149,11 @@ class StoredTable:
         rows = reader.parquet(*map(self._folder, changes))
         return rows if parts is None else rows.where(F.col(PART).isin(list(parts)))
 
-    def _write(self, rows: DataFrame, number: int, whole: bool) -> None:
+    def _write(self, rows: DataFrame, number: int, whole: bool, laid_out: bool = False) -> None:
         """Rebalancing gives a small partition one file and spreads a large one over many tasks."""
-        laid_out = rows.select(*self._schema.names, self._partition).hint("rebalance", PART)
-        writer = files.replacing(laid_out, self._folder(number), "parquet", partition_by=PART)
+        rows = rows.select(*self._schema.names, self._partition)
+        balanced = rows if laid_out else rows.hint("rebalance", PART)
+        writer = files.replacing(balanced, self._folder(number), "parquet", partition_by=PART)
         writer.option("partitionOverwriteMode", "static").save()
         if number == 0:
             fields = [StructField(own.name, own.dataType, True, {"key": own.name in self._key}) for own in self._schema]

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from nearsky.operators import joins, records
 from nearsky.plans import upkeep
 from nearsky.sources import files
 from nearsky.sources.stored import StoredTable, by_month, read_stored
@@ -145,3 +146,20 @@ def test_an_older_feed_applied_later_does_not_undo_a_refreshed_record(spark, tmp
         changes = upkeep.refresh_place_records(spark, data_dir, output=f"{tmp_path}/records")
     assert changes.count() == 0
     assert values(read_stored(spark, f"{tmp_path}/records"), "temperature", "message_id") == [(30, 1)]
+
+
+def test_only_rows_that_may_have_a_changed_key_need_the_join(spark):
+    doubtful, untouched = joins.split_by_keys(spark.range(5_000), spark.range(0, 5_000, 50))
+    assert values(doubtful) == list(range(0, 5_000, 50))
+    assert untouched.count() == 4_900
+
+
+@pytest.mark.parametrize("words", [1, 1024], ids=["crowded_filter", "roomy_filter"])
+def test_a_feed_too_large_to_broadcast_is_merged_exactly(spark, monkeypatch, tmp_path, words):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "_KEY_FILTER_WORDS", words)
+    monkeypatch.setattr(records, "_BUSY_STATION_RECORDS", 3)
+    observations = [(n, f"2016-0{1 + n % 2}-01", f"S{min(n // 2, 80)}", str(n)) for n in range(200)]
+    feed = [(n, datetime(2017, 7, 1, tzinfo=UTC), "2016-01-01", f"S{n}", "-1") for n in range(0, 100, 2)]
+    data_dir = add_files(tmp_path, observations=observations, observation_feed=feed)
+    assert_same_rows(upkeep.upsert_history(spark, data_dir), run_sql(data_dir, "upsert_history"))
