@@ -46,3 +46,19 @@ def test_a_year_is_simulated_with_one_shuffle(spark, history_dir):
 
 def test_spells_are_found_with_one_shuffle(spark, history_dir):
     assert_job_shuffles_once(spark, history_dir, "condition_spells")
+
+
+def features_of(spark, monkeypatch, data_dir, name):
+    """The table that a model's features are made from, before it is stored."""
+
+    def stop(rows):
+        raise InterruptedError(rows)
+
+    monkeypatch.setattr("nearsky.operators.models.materialize", stop)
+    with pytest.raises(InterruptedError) as stopped:
+        plans.jobs()[name](spark, data_dir)
+    return stopped.value.args[0]
+
+
+def test_sunshine_features_are_made_in_tasks_of_bounded_size(spark, monkeypatch, history_dir):
+    assert_one_sized_shuffle(features_of(spark, monkeypatch, history_dir, "learn_missing_sunshine"))
