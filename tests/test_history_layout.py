@@ -62,3 +62,7 @@ def features_of(spark, monkeypatch, data_dir, name):
 
 def test_sunshine_features_are_made_in_tasks_of_bounded_size(spark, monkeypatch, history_dir):
     assert_one_sized_shuffle(features_of(spark, monkeypatch, history_dir, "learn_missing_sunshine"))
+
+
+def test_rain_labels_need_no_shuffle_of_their_own(spark, monkeypatch, history_dir):
+    assert_one_sized_shuffle(features_of(spark, monkeypatch, history_dir, "predict_rain_tomorrow"))
