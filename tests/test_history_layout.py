@@ -66,3 +66,7 @@ def test_sunshine_features_are_made_in_tasks_of_bounded_size(spark, monkeypatch,
 
 def test_rain_labels_need_no_shuffle_of_their_own(spark, monkeypatch, history_dir):
     assert_one_sized_shuffle(features_of(spark, monkeypatch, history_dir, "predict_rain_tomorrow"))
+
+
+def test_months_are_summarised_with_one_shuffle(spark, history_dir):
+    assert_job_shuffles_once(spark, history_dir, "station_monthly_climate")
