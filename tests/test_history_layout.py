@@ -70,3 +70,7 @@ def test_rain_labels_need_no_shuffle_of_their_own(spark, monkeypatch, history_di
 
 def test_months_are_summarised_with_one_shuffle(spark, history_dir):
     assert_job_shuffles_once(spark, history_dir, "station_monthly_climate")
+
+
+def test_normals_are_filled_in_with_one_shuffle(spark, history_dir):
+    assert_job_shuffles_once(spark, history_dir, "fill_from_station_normals")
