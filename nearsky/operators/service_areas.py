@@ -96,7 +96,10 @@ def _with_intruders(cells: DataFrame, search: StationSearch) -> DataFrame:
         .groupBy(_SITE)
         .agg(F.any_value("cell", True).alias("cell"), F.collect_list(F.transform(nearer, _position_of)).alias("found"))
     )
-    return tested.select(*_SITE, "cell.*", F.array_except(F.flatten("found"), "cell.rivals").alias("intruders"))
+    # Rounding can make a site seem nearer to a far corner than it is itself, but it is never its own rival.
+    own = F.struct(F.col("site_latitude").alias("latitude"), F.col("site_longitude").alias("longitude"))
+    known = F.concat("cell.rivals", F.array(own))
+    return tested.select(*_SITE, "cell.*", F.array_except(F.flatten("found"), known).alias("intruders"))
 
 
 def _well_known_text(corners: Column) -> Column:
