@@ -19,7 +19,7 @@ def _inputs(
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Places, stations and the daily history of a range of days, by default the drawn year."""
     tables = Tables(spark, data_dir)
-    needed = records.dated_between(tables["observations"], first or settings.first_day, last or settings.last_day)
+    needed = records.dated_between(tables.history(), first or settings.first_day, last or settings.last_day)
     return tables["places"], tables["stations"], records.daily_history(needed, settings)
 
 
@@ -45,8 +45,9 @@ def place_report_complete(
     spark: SparkSession, data_dir: str, *, output: str | None = None, settings: Settings = STANDARD
 ) -> DataFrame:
     """Write a report with exactly one line per valid place, passing over stations that are silent or have no code."""
-    places, stations, observations, codes = Tables(spark, data_dir).report_inputs()
-    rows = borrowing.complete_report(places, stations, records.daily_history(observations, settings), codes, settings)
+    tables = Tables(spark, data_dir)
+    daily = records.daily_history(tables.history(), settings)
+    rows = borrowing.complete_report(tables["places"], tables["stations"], daily, tables["station_codes"], settings)
     lines = materialize(report.render(rows, settings, keep=["place_id"]))
     write_report(lines.drop("place_id"), output or new_folder(spark, "report"))
     return lines

@@ -19,7 +19,7 @@ SIMULATED_YEAR = 2018
 
 
 def _daily(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
-    return records.daily_history(Tables(spark, data_dir)["observations"], settings, by_station=True)
+    return records.daily_history(Tables(spark, data_dir).history(), settings, by_station=True)
 
 
 def _temperatures(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:

@@ -48,5 +48,5 @@ def approx_report_variety(spark: SparkSession, data_dir: str, *, settings: Setti
 def borrowing_error(spark: SparkSession, data_dir: str, *, settings: Settings = STANDARD) -> DataFrame:
     """Measure how well borrowing works, by comparing each station's own records with its neighbour's."""
     tables = Tables(spark, data_dir)
-    daily = records.daily_history(tables["observations"], settings)
+    daily = records.daily_history(tables.history(), settings)
     return quality.borrowing_error(network.neighbours(tables["stations"]), daily)

@@ -20,7 +20,7 @@ from nearsky.workspace import materialize, new_folder
 def upsert_history(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Merge late, corrected and new records from the feed into the stored daily history, and return it."""
     tables = Tables(spark, data_dir)
-    initial = upkeep.as_stored_history(records.latest_records(tables["observations"]))
+    initial = upkeep.as_stored_history(records.latest_records(tables.history()))
     path = output or new_folder(spark, "history")
     history = StoredTable.open(path, initial, STATION_DAY, by_month("obs_day"), laid_out=True)
     history.merge(records.usable_messages(tables["observation_feed"]), upkeep.history_changes)
@@ -32,7 +32,7 @@ def refresh_place_records(
 ) -> DataFrame:
     """Bring stored place records up to date from the feed, and list the places whose weather was added or changed."""
     tables = Tables(spark, data_dir)
-    daily = records.daily_history(records.in_drawn_year(tables["observations"], settings), settings)
+    daily = records.daily_history(records.in_drawn_year(tables.history(), settings), settings)
     initial = upkeep.place_records(tables["places"], tables["stations"], daily, settings)
     stored = StoredTable.open(output or new_folder(spark, "place-records"), initial, ["place_id"], by_month("obs_day"))
 

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import re
+from contextlib import suppress
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
@@ -23,12 +26,28 @@ SCHEMAS = {
 }
 REPORT_INPUTS = ("places", "stations", "observations", "station_codes")
 
+# About two million observations. They compress so well that Spark's usual split unpacks to gigabytes.
+HISTORY_SPLIT_BYTES = 16 * 1024**2
+_SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
+
 
 def read_parquet(spark: SparkSession, name: str, path: str) -> DataFrame:
     """The Parquet file or folder at ``path``, as the input table ``name``."""
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
+def _with_splits_up_to(spark: SparkSession, limit: int) -> SparkSession:
+    """A new session with the settings of ``spark``, whose file splits have at most ``limit`` bytes."""
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        # Settings of the whole application are refused, and both sessions share them anyway.
+        with suppress(AnalysisException):
+            session.conf.set(key, value)
+    number, unit = re.search(r"(\d+)([kmgtp]?)", spark.conf.get(_SPLIT_SETTING).lower()).groups()
+    session.conf.set(_SPLIT_SETTING, min(limit, int(number) * 1024 ** "bkmgtp".index(unit or "b")))
+    return session
+
+
 def file_stream(spark: SparkSession, schema: str) -> DataStreamReader:
     """A reader of arriving files that takes them whatever their timestamps.
 
@@ -47,6 +66,15 @@ class Tables:
     def __getitem__(self, name: str) -> DataFrame:
         return read_parquet(self.spark, name, f"{self.folder}/{name}.parquet")
 
+    def history(self) -> DataFrame:
+        """The observations in small splits, for jobs that shuffle them all: a reading task buffers what it sends.
+
+        A scan is split by the settings of the session that opened it, so the caller's stay as they are.
+        The union with no rows hands the scan back to the caller's session.
+        """
+        rows = Tables(_with_splits_up_to(self.spark, HISTORY_SPLIT_BYTES), self.folder)["observations"]
+        return self.spark.createDataFrame([], rows.schema).limit(0).union(rows)
+
     def report_inputs(self) -> list[DataFrame]:
         """Places, stations, observations and station codes, in the order that the reports take them."""
         return [self[name] for name in REPORT_INPUTS]

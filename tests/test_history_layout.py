@@ -5,10 +5,12 @@ from __future__ import annotations
 import re
 from datetime import date, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 
 from nearsky import plans
 from nearsky.operators import records
+from nearsky.sources.tables import Tables
 from tests.support import add_files, assert_same_rows, final_plan, run_sql
 
 RECORDS = 240
@@ -74,3 +76,65 @@ def test_months_are_summarised_with_one_shuffle(spark, history_dir):
 
 def test_normals_are_filled_in_with_one_shuffle(spark, history_dir):
     assert_job_shuffles_once(spark, history_dir, "fill_from_station_normals")
+
+
+@pytest.fixture
+def heavy_dir(history_dir, tmp_path, configure):
+    """The same history in twelve files of twenty records. Each counts as 8 MB, so all fit in Spark's usual split."""
+    configure({"spark.sql.files.openCostInBytes": "8m", "spark.sql.files.minPartitionNum": "1"})
+    for batch in pq.read_table(f"{history_dir}/observations.parquet").to_batches(20):
+        add_files(tmp_path / "heavy", observations=batch.to_pylist())
+    return str(tmp_path / "heavy")
+
+
+def records_by_task(rows):
+    return [row["count"] for row in rows.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()]
+
+
+def run_on_small_splits(spark, monkeypatch, data_dir, name):
+    """A job's result. The tasks that feed its history's shuffle must read two files each."""
+    ready_to_shuffle, loads = records._ready_to_shuffle, []
+
+    def watched(observations, *steps):
+        loads.extend(records_by_task(observations))
+        return ready_to_shuffle(observations, *steps)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(records, "_ready_to_shuffle", watched)
+        result = plans.jobs()[name](spark, data_dir)
+    assert loads == [40] * 6
+    return result
+
+
+def test_sunshine_is_learned_from_small_splits(spark, monkeypatch, history_dir, heavy_dir):
+    result = run_on_small_splits(spark, monkeypatch, heavy_dir, "learn_missing_sunshine")
+    assert_same_rows(result, plans.jobs()["learn_missing_sunshine"](spark, history_dir))
+
+
+@pytest.mark.parametrize(("split", "loads"), [("1g", [40] * 6), ("134217728", [40] * 6), ("4MB", [20] * 12)])
+def test_small_splits_respect_a_smaller_setting_and_leave_the_session_alone(spark, configure, heavy_dir, split, loads):
+    configure({"spark.sql.files.maxPartitionBytes": split})
+    tables, settings = Tables(spark, heavy_dir), spark.conf.getAll
+    history = tables.history()
+    assert records_by_task(history) == loads
+    assert_same_rows(history, tables["observations"])
+    assert history.sparkSession is spark
+    assert spark.conf.getAll == settings
+
+
+def test_filters_and_column_choices_reach_the_scan_of_small_splits(spark, configure, heavy_dir):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    plan = final_plan(Tables(spark, heavy_dir).history().where("station = 'Alder'").select("sunshine"))
+    assert "EqualTo(station,Alder)" in plan
+    assert "struct<station:string,sunshine:string>" in plan
+    assert "Union" not in plan
+
+
+def test_small_splits_are_read_with_the_settings_of_the_session(spark, tmp_path, history_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.ignoreCorruptFiles", "true")
+    # A builder leaves a setting like this behind when it finds a running session.
+    session._jsparkSession.sessionState().conf().setConfString("spark.driver.memory", "3g")
+    # This broken file is made up for the test.
+    (tmp_path / "observations.parquet" / "broken.parquet").write_text("not a table")
+    assert Tables(session, history_dir).history().count() == RECORDS
