@@ -138,3 +138,8 @@ def test_small_splits_are_read_with_the_settings_of_the_session(spark, tmp_path,
     # This broken file is made up for the test.
     (tmp_path / "observations.parquet" / "broken.parquet").write_text("not a table")
     assert Tables(session, history_dir).history().count() == RECORDS
+
+
+def test_rain_is_predicted_across_small_splits(spark, monkeypatch, history_dir, heavy_dir):
+    result = run_on_small_splits(spark, monkeypatch, heavy_dir, "predict_rain_tomorrow")
+    assert_same_rows(result, plans.jobs()["predict_rain_tomorrow"](spark, history_dir))
