@@ -18,7 +18,7 @@ def _labelled(spark: SparkSession, data_dir: str, settings: Settings) -> DataFra
 
 
 def _daily(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    return records.daily_history(Tables(spark, data_dir)["observations"], settings, by_station=True)
+    return records.daily_history(Tables(spark, data_dir).history(), settings, by_station=True)
 
 
 def classify_condition(spark: SparkSession, data_dir: str, *, settings: Settings = STANDARD) -> DataFrame:
@@ -35,7 +35,7 @@ def fill_measures(spark: SparkSession, data_dir: str, *, settings: Settings = ST
 def daily_history(spark: SparkSession, data_dir: str, *, settings: Settings = STANDARD) -> DataFrame:
     """Reduce the raw history to one labelled record per station and day: the one delivered last."""
     columns = [*STATION_DAY, "record_id", *RECORD_VALUES, "conditions", "mid_temp", "records"]
-    return records.label(records.latest_records(Tables(spark, data_dir)["observations"]), settings).select(columns)
+    return records.label(records.latest_records(Tables(spark, data_dir).history()), settings).select(columns)
 
 
 def history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -143,3 +143,8 @@ def test_small_splits_are_read_with_the_settings_of_the_session(spark, tmp_path,
 def test_rain_is_predicted_across_small_splits(spark, monkeypatch, history_dir, heavy_dir):
     result = run_on_small_splits(spark, monkeypatch, heavy_dir, "predict_rain_tomorrow")
     assert_same_rows(result, plans.jobs()["predict_rain_tomorrow"](spark, history_dir))
+
+
+@pytest.mark.parametrize("name", ["station_monthly_climate", "daily_history"])
+def test_days_and_months_are_summarised_across_small_splits(spark, monkeypatch, heavy_dir, name):
+    assert_same_rows(run_on_small_splits(spark, monkeypatch, heavy_dir, name), run_sql(heavy_dir, name))
