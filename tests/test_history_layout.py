@@ -148,3 +148,8 @@ def test_rain_is_predicted_across_small_splits(spark, monkeypatch, history_dir,
 @pytest.mark.parametrize("name", ["station_monthly_climate", "daily_history"])
 def test_days_and_months_are_summarised_across_small_splits(spark, monkeypatch, heavy_dir, name):
     assert_same_rows(run_on_small_splits(spark, monkeypatch, heavy_dir, name), run_sql(heavy_dir, name))
+
+
+def test_normals_are_filled_in_from_small_splits(spark, monkeypatch, heavy_dir):
+    result = run_on_small_splits(spark, monkeypatch, heavy_dir, "fill_from_station_normals")
+    assert_same_rows(result, run_sql(heavy_dir, "fill_from_station_normals"))
