@@ -22,7 +22,7 @@ from nearsky.llm.kernels import subword_model, text
 from nearsky.llm.kernels.memory import release_memory
 from nearsky.llm.kernels.optimiser import Adam, Weights
 from nearsky.llm.kernels.subword_model import TRAINED, CellOf, Shape, Subwords
-from nearsky.llm.tasks import PerWorker, fit_on_sample, most_frequent
+from nearsky.llm.tasks import PerWorker, batches_up_to, fit_on_sample, most_frequent
 from nearsky.workspace import stage
 
 WINDOW_OVERLAP = 4
@@ -30,13 +30,16 @@ BROADCAST_WORDS = 400_000
 BROADCAST_PAIRS = 500_000
 _LONGEST_BROADCAST_WORD = 32
 _LEARNING_RATE = 0.004
-# Each different word of a slice is spelled and counted once, so large slices pay.
-_SLICE_BYTES = 12 << 20
+# Each different word of a slice is spelled and counted once, so large slices pay. But the work on a slice of
+# texts takes over ten times its size in memory, where training needs little more than the ids themselves.
+_COUNTING_BYTES = 6 << 20
+_TRAINING_BYTES = 12 << 20
+_SCORING_BYTES = 4 << 20
 
 
-def _slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+def _slices(batches: Iterator[pa.RecordBatch], column: str, limit: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield from (batch[part] for part in text.slices(text.byte_lengths(batch[column]), _SLICE_BYTES))
+        yield from (batch[part] for part in text.slices(text.byte_lengths(batch[column]), limit))
     release_memory()
 
 
@@ -54,7 +57,7 @@ def _spell_and_count(texts: DataFrame, subwords: PerWorker, id_type: np.dtype) -
         return pa.record_batch({field.name: pa.nulls(size, field.type) for field in schema} | columns)
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _slices(batches):
+        for batch in _slices(batches, "text", _COUNTING_BYTES):
             words, tokens, bounds = text.split_words(batch["text"])
             ids, ends = subwords.get()(words, tokens, bounds)
             pairs, counts = np.unique(subword_model.pairs_of(ids), return_counts=True)
@@ -86,7 +89,7 @@ def _average_network(spelled: DataFrame, id_type: np.dtype, model: Weights) -> W
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = {name: values.copy() for name, values in start.value.items()}
         optimiser, seen = Adam(own), 0
-        for batch in _slices(batches, "ids"):
+        for batch in _slices(batches, "ids", _TRAINING_BYTES):
             ids = np.insert(text.flat(batch["ids"])[1].view(id_type), 0, end)
             subword_model.learn(own, optimiser, ids, np.flatnonzero(ids == end), repeat(_LEARNING_RATE))
             seen += len(ids) - 1
@@ -95,7 +98,8 @@ def _average_network(spelled: DataFrame, id_type: np.dtype, model: Weights) -> W
             yield pa.record_batch({"name": pa.repeat(name, len(slots)), "slot": slots, "amount": amounts})
 
     parts = spelled.mapInArrow(learn, "name string, slot bigint, amount double")
-    sums = parts.groupBy("name", "slot").agg(F.sum("amount").alias("amount")).toArrow()
+    with batches_up_to(spelled.sparkSession, _TRAINING_BYTES):
+        sums = parts.groupBy("name", "slot").agg(F.sum("amount").alias("amount")).toArrow()
     network = {name: model[name].copy() for name in TRAINED}
     for name, values in network.items():
         cells = sums.filter(pc.field("name") == name)
@@ -105,7 +109,9 @@ def _average_network(spelled: DataFrame, id_type: np.dtype, model: Weights) -> W
 
 def _look_up(table: pa.Table, keys: pa.Array, tokens: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, pa.Array]:
     """The count of each key in a table of frequent ones, or 0, and the keys of each text's tokens that it lacks."""
-    counts = table["count"].take(pc.index_in(keys, table[0])).fill_null(0).to_numpy()
+    # A slice has fewer keys than a full table, so they are the side to hash.
+    places, counts = pc.index_in(table[0], keys), np.zeros(len(keys), np.int64)
+    counts[places.drop_null().to_numpy()] = table["count"].filter(places.is_valid()).to_numpy()
     rare = np.flatnonzero((counts == 0)[tokens])
     return counts, text.lists(keys.take(tokens[rare]), np.diff(np.searchsorted(rare, bounds)))
 
@@ -158,7 +164,8 @@ class LanguageModel:
         subwords = PerWorker(docs.sparkSession, Subwords, dict(ranks))
         end = max(ranks.values()) + 1
         texts, id_type = docs.select("doc_id", text_of().alias("text")), np.min_scalar_type(end)
-        spelled = stage(_spell_and_count(texts, subwords, id_type), "spelled")
+        with batches_up_to(docs.sparkSession, _COUNTING_BYTES):
+            spelled = stage(_spell_and_count(texts, subwords, id_type), "spelled")
         sums = spelled.where(F.col("count").isNotNull()).groupBy("word", "pair").agg(F.sum("count").alias("count"))
         sums = stage(sums, "language-model")
         words, pairs = (sums.where(F.col(key).isNotNull()).select(key, "count") for key in ("word", "pair"))
@@ -199,7 +206,9 @@ class LanguageModel:
         distinct, occurrences = self.words.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
         train_tokens, end_is_known = occurrences + self.documents, int(self.documents > 0)
 
-        scored = stage(self._score_in_tasks(one_row_per_id(docs), overlap, broadcast_words, broadcast_pairs), "scores")
+        scored = self._score_in_tasks(one_row_per_id(docs), overlap, broadcast_words, broadcast_pairs)
+        with batches_up_to(docs.sparkSession, _SCORING_BYTES):
+            scored = stage(scored, "scores")
         words = scored.select("doc_id", F.explode("rare").alias("word")).join(self.words.hint("shuffle_hash"), "word")
         pairs = scored.select("doc_id", F.explode("rare_pairs").alias("pair"))
         pairs = pairs.join(self._pair_gains().hint("shuffle_hash"), "pair")
@@ -237,7 +246,7 @@ class LanguageModel:
         shared, subwords = docs.sparkSession.sparkContext.broadcast((self.weights, *frequent)), self.subwords
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in _slices(batches):
+            for batch in _slices(batches, "text", _SCORING_BYTES):
                 weights, frequent_words, frequent_pairs = shared.value
                 words, tokens, bounds = text.split_words(batch["text"])
                 counts, rare = _look_up(frequent_words, words, tokens, bounds)

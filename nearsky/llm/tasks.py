@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import math
 import pickle
+import re
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from itertools import accumulate
 from typing import Any
 
@@ -20,6 +22,8 @@ from nearsky.llm.kernels import text
 from nearsky.llm.kernels.memory import release_memory
 from nearsky.llm.kernels.optimiser import Weights
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 class PerWorker:
     """The result of ``build(*arguments)``, made once in each Python worker and kept for its later tasks.
@@ -39,6 +43,24 @@ class PerWorker:
         return cell["built"]
 
 
+@contextmanager
+def batches_up_to(spark: SparkSession, limit: int) -> Iterator[None]:
+    """Jobs run inside this block end each batch for Python at ``limit`` bytes, or at the session's smaller limit.
+
+    A batch is held several times over, outside the heap and in the worker. The session's setting is put back after.
+    """
+    earlier = spark.conf.get(_BATCH_SETTING, None)
+    number, unit = re.search(r"(\d+)([kmgtp]?)", spark.conf.get(_BATCH_SETTING).lower()).groups()
+    spark.conf.set(_BATCH_SETTING, min(limit, int(number) * 1024 ** "bkmgtp".index(unit or "b")))
+    try:
+        yield
+    finally:
+        if earlier is None:
+            spark.conf.unset(_BATCH_SETTING)
+        else:
+            spark.conf.set(_BATCH_SETTING, earlier)
+
+
 def column_function(worker: PerWorker, return_type: str) -> Callable[[Column], Column]:
     """A column function from one that maps an Arrow array of texts to an array of small results.
 
