@@ -4,6 +4,10 @@ Every stage takes the session, the documents that the stage before it kept and t
 tables. All but the last return the columns of ``documents``, and drop any others. Each result is
 written to the shared folder and read back, so a lost executor never sends the work back a stage.
 
+Executors keep much of the memory that earlier stages took, so all stages send Python small batches.
+Spark reads that limit only when a result is computed. A stage called on its own therefore leaves it
+set in the session, while ``run`` puts the session's own setting back.
+
     spark-submit --conf spark.checkpoint.dir=hdfs:///scratch corpus_pipeline.py /data/corpus /data/packed
 """
 
@@ -16,20 +20,24 @@ from pyspark.sql import functions as F
 
 from nearsky.llm import boilerplate, jobs, language, toxicity
 from nearsky.llm.jaccard import JaccardJoin
+from nearsky.llm.tasks import batches_up_to, limit_batches
 from nearsky.session import build_session
 from nearsky.workspace import stage
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+BATCH_BYTES = 1 << 20
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier trained on the folder's labels finds toxic. Null and empty texts stay."""
+    limit_batches(spark, BATCH_BYTES)
     scored = toxicity.score_toxicity(docs, jobs.toxicity_model(spark, sf_dir))
     return scored.where(~F.col("is_toxic")).select(*COLUMNS)
 
 
 def drop_unclear_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are not clearly in one language of the corpus, and those without a letter."""
+    limit_batches(spark, BATCH_BYTES)
     named = language.identify_language(docs, language.train_dictionaries(docs))
     return named.where(~F.col("lang_rejected")).select(*COLUMNS)
 
@@ -42,11 +50,13 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group linked by a similarity of 0.8 on five-word shingles, and each id once."""
+    limit_batches(spark, BATCH_BYTES)
     return JaccardJoin(docs.select(*COLUMNS)).survivors()
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the documents into sequences of 2048 tokens, and give every piece with its token ids and its place."""
+    limit_batches(spark, BATCH_BYTES)
     return jobs.packed_pieces(docs)
 
 
@@ -62,8 +72,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` in ``sf_dir``, and return the result of the last."""
     docs = jobs.read_table(spark, sf_dir, "documents")
-    for name, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir), name)
+    with batches_up_to(spark, BATCH_BYTES):
+        for name, apply in STAGES:
+            docs = stage(apply(spark, docs, sf_dir), name)
     return docs
 
 

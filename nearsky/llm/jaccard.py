@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from nearsky.llm.components import connected_components, relabel
 from nearsky.llm.documents import one_row_per_id, text_of
 from nearsky.llm.kernels import shingles, text
+from nearsky.llm.kernels.memory import release_memory
 from nearsky.llm.prefixes import document_prefixes
 from nearsky.operators.joins import broadcast_if_small, lookup
 from nearsky.operators.ranking import first_per_group
@@ -165,6 +166,7 @@ class JaccardJoin:
                     yield pa.record_batch(
                         {"a": batch["a"][part], "b": batch["b"][part], "shared": shared, "combined": combined}
                     )
+            release_memory()
 
         expanded = candidates
         for side in (members, _as_other(members)):

@@ -104,7 +104,8 @@ class WordwiseEncoder:
 
     def __init__(self, encode_words: Callable[[list[str]], list[bytes]], capacity: int = 600_000):
         self._encode_words, self._capacity = encode_words, capacity
-        self._known: dict[str, bytes] = {}
+        # Flat arrays, because a dictionary of Python objects takes several times the memory in every worker.
+        self._known = pa.schema({"word": pa.string(), "ids": pa.binary()}).empty_table()
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         bounds, data = flat(texts)
@@ -116,14 +117,21 @@ class WordwiseEncoder:
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = from_flat(cuts, data).view(pa.string()).dictionary_encode()
-        ids = self._ids_of(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        return concatenate(pa.array(ids, pa.binary()), words.indices.to_numpy(), np.searchsorted(cuts, bounds))
-
-    def _ids_of(self, words: list[str]) -> list[bytes]:
-        ids = list(map(self._known.get, words))
-        missing = [index for index, found in enumerate(ids) if found is None]
-        for index, encoded in zip(missing, self._encode_words([words[index] for index in missing]), strict=True):
-            ids[index] = encoded
-            if len(self._known) < self._capacity and len(words[index]) <= self.LONGEST_REMEMBERED:
-                self._known[words[index]] = encoded
+        return concatenate(self._ids_of(words.dictionary), words.indices.to_numpy(), np.searchsorted(cuts, bounds))
+
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The ids of each of ``words``, which are all different."""
+        places = pc.index_in(self._known["word"], words)
+        found, remembered = places.drop_null().to_numpy(), self._known["ids"].filter(places.is_valid())
+        missing = np.delete(np.arange(len(words)), found)
+        ids = pa.concat_arrays([*remembered.chunks, self._learn(words.take(missing))])
+        return ids.take(np.argsort(np.concatenate([found, missing])))
+
+    def _learn(self, words: pa.Array) -> pa.Array:
+        """Ask the tokenizer for the ids of new words, and remember the short ones while there is room."""
+        ids = pa.array(self._encode_words(words.to_numpy(zero_copy_only=False).tolist()), pa.binary())
+        if room := self._capacity - len(self._known):
+            is_short = pc.less_equal(pc.utf8_length(words), self.LONGEST_REMEMBERED)
+            new = pa.table({"word": words, "ids": ids}).filter(is_short)
+            self._known = pa.concat_tables([self._known, new[:room]]).combine_chunks()
         return ids

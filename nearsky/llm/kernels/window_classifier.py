@@ -32,6 +32,7 @@ RATIO_BITS = 19
 GRAM_SIZES = range(4, 9)
 
 _FOLDS = 8
+_GRAM_PART_BITS = 3
 # The texts of label 0 and of label 1 in each training step.
 _BATCH = np.array([24, 8])
 _WINDOWS_PER_PASS = 512
@@ -177,6 +178,16 @@ def _ratio_table(keys: np.ndarray, ratios: np.ndarray) -> np.ndarray:
     return table
 
 
+def _grams_in_parts(batch: _Texts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All n-grams' hashes and words, one range of hashes at a time, as sorting takes several times their memory."""
+    word_at = np.repeat(np.arange(len(batch.starts), dtype=np.int32), batch.lengths + 1)
+    for hashes in batch.grams(GRAM_SIZES):
+        parts = _slots(hashes, _GRAM_PART_BITS).astype(np.uint8)
+        for part in range(1 << _GRAM_PART_BITS):
+            places = np.flatnonzero((parts == part) & (hashes != 0))
+            yield hashes[places], word_at[places]
+
+
 def _count_ratios(batch: _Texts, rows: np.ndarray, labels: np.ndarray) -> tuple[Weights, np.ndarray]:
     """The ratio tables of all rows, and each word's two ratios as counted without each fold.
 
@@ -192,11 +203,9 @@ def _count_ratios(batch: _Texts, rows: np.ndarray, labels: np.ndarray) -> tuple[
     ratios = np.zeros((_FOLDS + 1, len(batch.starts), 2), np.float32)
     ratios[..., 0] = [_ratios(rest, share) for rest in counts]
 
-    word_at = np.repeat(np.arange(len(batch.starts), dtype=np.int32), batch.lengths + 1)
     all_keys, all_ratios = [], []
-    for hashes in batch.grams(GRAM_SIZES):
-        words = word_at[hashes != 0]
-        keys, grams = np.unique(hashes[hashes != 0], return_inverse=True)
+    for hashes, words in _grams_in_parts(batch):
+        keys, grams = np.unique(hashes, return_inverse=True)
         for fold, rest in enumerate(counts):
             of_grams = _ratios(np.array([np.bincount(grams, label[words]) for label in rest]), share)
             np.maximum.at(ratios[fold, :, 1], words, of_grams[grams])

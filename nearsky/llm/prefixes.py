@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearsky.llm.kernels import shingles, text
+from nearsky.llm.kernels.memory import release_memory
 from nearsky.llm.tasks import PerWorker, bucket_count, most_frequent, parcels, unpack
 from nearsky.workspace import stage
 
@@ -26,6 +27,7 @@ def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[np.nd
     for batch in batches:
         for part in text.slices(text.byte_lengths(batch["text"]) + _BYTES_PER_DOCUMENT):
             yield batch["doc_id"][part].to_numpy(), *shingles.shingle_sets(batch["text"][part], width)
+    release_memory()
 
 
 def _home(doc_ids: np.ndarray, buckets: int) -> np.ndarray:

@@ -23,6 +23,7 @@ from nearsky.llm.kernels.memory import release_memory
 from nearsky.llm.kernels.optimiser import Weights
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_LAST_LIMIT_SETTING = "nearsky.lastBatchLimit"
 
 
 class PerWorker:
@@ -43,22 +44,34 @@ class PerWorker:
         return cell["built"]
 
 
-@contextmanager
-def batches_up_to(spark: SparkSession, limit: int) -> Iterator[None]:
-    """Jobs run inside this block end each batch for Python at ``limit`` bytes, or at the session's smaller limit.
+def limit_batches(spark: SparkSession, limit: int) -> None:
+    """From now on, the session's jobs end each batch for Python at ``limit`` bytes, or at its own smaller limit.
 
-    A batch is held several times over, outside the heap and in the worker. The session's setting is put back after.
+    A batch is held several times over, outside the heap and in the worker. A limit from an earlier
+    call does not count as the session's own, so one job's choice never overrides another's.
     """
-    earlier = spark.conf.get(_BATCH_SETTING, None)
-    number, unit = re.search(r"(\d+)([kmgtp]?)", spark.conf.get(_BATCH_SETTING).lower()).groups()
-    spark.conf.set(_BATCH_SETTING, min(limit, int(number) * 1024 ** "bkmgtp".index(unit or "b")))
+    current = spark.conf.get(_BATCH_SETTING)
+    applied, _, replaced = spark.conf.get(_LAST_LIMIT_SETTING, "").partition(" ")
+    own = replaced if current == applied else current
+    number, unit = re.search(r"(\d+)([kmgtp]?)", own.lower()).groups()
+    limit = min(limit, int(number) * 1024 ** "bkmgtp".index(unit or "b"))
+    spark.conf.set(_BATCH_SETTING, limit)
+    spark.conf.set(_LAST_LIMIT_SETTING, f"{limit} {own}")
+
+
+@contextmanager
+def batches_up_to(spark: SparkSession, limit: int) -> Iterator[None]:
+    """Apply ``limit_batches`` to the jobs run inside this block. The session's setting is put back after."""
+    earlier = {key: spark.conf.get(key, None) for key in (_BATCH_SETTING, _LAST_LIMIT_SETTING)}
+    limit_batches(spark, limit)
     try:
         yield
     finally:
-        if earlier is None:
-            spark.conf.unset(_BATCH_SETTING)
-        else:
-            spark.conf.set(_BATCH_SETTING, earlier)
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def column_function(worker: PerWorker, return_type: str) -> Callable[[Column], Column]:

@@ -5,8 +5,9 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from nearsky.llm import language_model, tasks
-from tests.support import values
+import corpus_pipeline
+from nearsky.llm import jobs, language_model, tasks
+from tests.support import frame, values
 
 SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -36,3 +37,77 @@ def test_a_smaller_limit_of_the_session_holds_and_its_setting_survives_a_failure
         assert spark.conf.get(SETTING) == str(applied)
         raise InterruptedError
     assert spark.conf.get(SETTING) == own
+
+
+def test_a_limit_left_by_one_job_gives_way_to_that_of_the_next_but_the_users_own_holds(spark, configure):
+    configure({SETTING: "3k"})
+    tasks.limit_batches(spark, 1000)
+    with tasks.batches_up_to(spark, 4096):
+        assert spark.conf.get(SETTING) == "3072"
+    assert spark.conf.get(SETTING) == "1000"
+    tasks.limit_batches(spark, 2000)
+    assert spark.conf.get(SETTING) == "2000"
+    configure({SETTING: "500"})
+    with tasks.batches_up_to(spark, 4096):
+        assert spark.conf.get(SETTING) == "500"
+
+
+@pytest.fixture
+def only_small_batches(spark, configure, monkeypatch):
+    """Keeps rows together in one partition, and fails any job that sends a worker more than 2 MB at once."""
+    configure({"spark.sql.shuffle.partitions": "1", SETTING: "64m"})
+    kind = type(spark.range(0))
+    map_in_arrow, arrow_udf = kind.mapInArrow, F.arrow_udf
+
+    def small(batch):
+        if batch.nbytes > 2 << 20:
+            raise ValueError(f"a worker was sent {batch.nbytes} bytes at once")
+        return batch
+
+    def checked_map(rows, function, schema):
+        return map_in_arrow(rows, lambda batches: function(map(small, batches)), schema)
+
+    def checked_udf(function, return_type):
+        return arrow_udf(lambda texts: function(small(texts)), return_type)
+
+    monkeypatch.setattr(kind, "mapInArrow", checked_map)
+    monkeypatch.setattr(F, "arrow_udf", checked_udf)
+
+
+def documents(spark, texts):
+    rows = [(number, text, "en", "web", len(text)) for number, text in enumerate(texts)]
+    return frame(spark, jobs.SCHEMAS["documents"], rows).coalesce(1)
+
+
+@pytest.fixture(scope="module")
+def long_texts_dir(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("long-texts")
+    docs = documents(spark, ["red" + f"apple{number}".rjust(100_000) for number in range(60)])
+    docs.write.parquet(f"{folder}/documents.parquet")
+    docs.select("doc_id", F.lit(0).alias("toxic")).write.parquet(f"{folder}/labels.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("name", ["toxicity", "language_id"])
+def test_long_texts_are_classified_in_small_batches(spark, long_texts_dir, only_small_batches, name):
+    docs = jobs.read_table(spark, long_texts_dir, "documents")
+    assert values(dict(corpus_pipeline.STAGES)[name](spark, docs, long_texts_dir), "doc_id") == list(range(60))
+
+
+def test_the_whole_pipeline_uses_small_batches_and_puts_the_setting_back(spark, long_texts_dir, only_small_batches):
+    assert values(corpus_pipeline.run(spark, long_texts_dir).where("piece = 0"), "doc_id") == list(range(60))
+    assert spark.conf.get(SETTING) == "64m"
+
+
+def test_long_texts_are_tokenized_and_their_pieces_placed_in_small_batches(spark, only_small_batches):
+    docs = documents(spark, [" ".join(["the"] * (10 * 2048 - 1))] * 100)
+    packed = corpus_pipeline.pack_sequences(spark, docs, "").withColumn("bytes", F.octet_length("ids"))
+    expected = [(number, piece, 2048, 4 * 2048, 0) for number in range(100) for piece in range(10)]
+    assert values(packed, "doc_id", "piece", "length", "bytes", "offset") == expected
+    assert len(set(values(packed, "sequence_id"))) == len(expected)
+
+
+def test_long_near_copies_are_shingled_and_compared_in_small_batches(spark, only_small_batches):
+    shared = [" ".join(f"word{number // 2}-{place}" for place in range(40)) for number in range(80)]
+    docs = documents(spark, [words + f"end{number}".rjust(100_000) for number, words in enumerate(shared)])
+    assert values(corpus_pipeline.drop_near_duplicates(spark, docs, ""), "doc_id") == list(range(0, 80, 2))

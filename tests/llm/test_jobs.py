@@ -20,6 +20,12 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(autouse=True)
+def default_batch_limit(configure):
+    """Keeps the limit that a stage of the pipeline sets from reaching other tests."""
+    configure({"spark.sql.execution.arrow.maxBytesPerBatch": "64m"})
+
+
 @pytest.fixture(scope="module")
 def empty_corpus(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty-corpus")
